@@ -8,10 +8,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.models.features import labelled_by
+from cardledger.models.features import labelled_by, price_signals
 from cardledger.models.forecaster import Forecaster, Trainer, no_change_error
+from cardledger.operators.series import daily_prices, priced_span
+from cardledger.operators.snapshot import append_history
+from cardledger.sources.ledger import Ledger
 from cardledger.sources.partitioned import PartitionedTable
 from cardledger.sources.storage import Location
+from cardledger.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -62,6 +66,16 @@ class ForecastDesk:
         )
 
 
+def retrain_on_ledger(log: DataFrame, ledger: Ledger, path: str) -> ForecastDesk:
+    """Run the cycle for each new day in ``ledger``, learning from it and from an older ``log``."""
+    prices = append_history(log, ledger.history.read())
+    first_day, _ = priced_span(prices)
+    signals = materialize(price_signals(daily_prices(prices), first_day), "signals")
+    desk = ForecastDesk(log.sparkSession, path)
+    desk.catch_up(signals, [run_ts.date() for run_ts in ledger.runs()])
+    return desk
+
+
 def _decide(trainer: Trainer, signals: DataFrame, day: date, previous: dict) -> dict:
     fitted_on = day - timedelta(days=HOLDOUT_DAYS)
     champion, challenger = Forecaster(**previous["model"]), trainer.fit(fitted_on)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.operators.series import dated, log_rows
+from cardledger.operators.series import by_day, dated, log_rows
 from cardledger.operators.skew import lookup_join
 from cardledger.workspace import materialize
 
@@ -31,6 +31,21 @@ def identity_groups(log: DataFrame) -> DataFrame:
     return sized.select("card_id", "group_id", size.alias("group_size"))
 
 
+def stitch_series(daily: DataFrame, groups: DataFrame) -> DataFrame:
+    """One daily price series per identity group, running on across its changes of id.
+
+    On a day with prices for several of a group's ids, the id that was first priced last stands
+    for the group; ties go to the greater id. ``n_ids`` counts the ids priced that day.
+    """
+    started = daily.withColumn("since", F.first("day").over(by_day()))
+    return (
+        started.join(groups, "card_id")
+        .groupBy("group_id", "day")
+        .agg(F.max(F.struct("since", "card_id", "usd")).alias("newest"), F.count("*").alias("n_ids"))
+        .select("group_id", "day", "newest.card_id", "newest.usd", "n_ids")
+    )
+
+
 def connected_components(pairs: DataFrame) -> DataFrame:
     """Give each linked ``node`` the smallest node of its component as ``root``, itself excepted.
 

@@ -22,6 +22,24 @@ def count_appended(log: DataFrame) -> DataFrame:
     )
 
 
+def short_runs(run_counts: DataFrame, min_share: float = 0.9, lookback_days: int = 7) -> DataFrame:
+    """The runs with under ``min_share`` of the cards of the fullest run of the days before.
+
+    ``made_up`` says whether another run of the same day was full. ``run_counts`` is the result
+    of ``count_appended``, so the windows hold one row per run.
+    """
+    days = Window.orderBy(F.unix_date(F.col("snapshot_ts").cast("date")))
+    usual = F.max("n_cards").over(days.rangeBetween(-lookback_days, -1))
+    best_of_day = F.max("n_cards").over(days.rangeBetween(0, 0))
+    return run_counts.select(
+        "snapshot_ts",
+        "n_cards",
+        usual.alias("usual_cards"),
+        F.try_divide("n_cards", usual).alias("share"),
+        (F.try_divide(best_of_day, usual) >= min_share).alias("made_up"),
+    ).where(F.col("share") < min_share)
+
+
 def duplicate_ids(log: DataFrame) -> DataFrame:
     """The cards logged more than once in a run. ``n_variants`` is 1 if the rows are all equal."""
     finite = F.when(is_finite(F.col("usd")), F.col("usd"))

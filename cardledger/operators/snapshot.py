@@ -31,10 +31,14 @@ def project_snapshot(cards: DataFrame, run_ts: Column) -> DataFrame:
     return cards.select(stamp_snapshot(run_ts).alias("timestamp"), *feed_named_columns(), "usd")
 
 
+def as_log_rows(snapshot: DataFrame) -> DataFrame:
+    """A snapshot under the column names of the price log table."""
+    return snapshot.withColumnsRenamed({"timestamp": "stamp", **CARD_KEYS})
+
+
 def append_history(log: DataFrame, snapshot: DataFrame) -> DataFrame:
     """A price log with a snapshot or another log added. Repeats and unchanged prices all stay."""
-    added = snapshot.withColumnsRenamed({"timestamp": "stamp", **CARD_KEYS})
-    return log.unionByName(added.select(*log.columns))
+    return log.unionByName(as_log_rows(snapshot).select(*log.columns))
 
 
 def skip_empty_batch(rows: DataFrame) -> bool:

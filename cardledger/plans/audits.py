@@ -13,6 +13,11 @@ def count_rows_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_audit.count_appended(read_table(spark, data_dir, "price_log"))
 
 
+def broken_off_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs that logged far fewer cards than usual, and those still to be replayed."""
+    return log_audit.short_runs(count_rows_per_run(spark, data_dir))
+
+
 def duplicate_ids_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cards logged more than once in a run, and tell plain repeats from conflicts."""
     return log_audit.duplicate_ids(read_table(spark, data_dir, "price_log"))

@@ -9,6 +9,19 @@ SELECT snapshot_ts, count(*) AS n_rows, count(DISTINCT card_id) AS n_cards,
 FROM logged GROUP BY snapshot_ts
 """
 
+BROKEN_OFF_RUNS = f"""
+WITH runs AS (SELECT *, snapshot_ts::DATE AS day FROM ({COUNT_ROWS_PER_RUN})),
+compared AS (
+    SELECT *,
+        (SELECT max(n_cards) FROM runs WHERE day BETWEEN r.day - 7 AND r.day - 1) AS usual_cards,
+        (SELECT max(n_cards) FROM runs WHERE day = r.day) AS best_of_day
+    FROM runs r
+)
+SELECT snapshot_ts, n_cards, usual_cards, n_cards / usual_cards AS share,
+    best_of_day / usual_cards >= 0.9 AS made_up
+FROM compared WHERE share < 0.9
+"""
+
 DUPLICATE_IDS_PER_RUN = f"""
 WITH {LOGGED}
 SELECT snapshot_ts, card_id, count(*) AS n_rows,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.jobs.ingest import ingest_to_ledger
-from cardledger.jobs.retraining import ForecastDesk
+from cardledger.jobs.retraining import retrain_on_ledger
 from cardledger.models import features, paths
 from cardledger.models.appraisal import appraisal_quality, appraise
 from cardledger.models.backtest import backtest
@@ -19,7 +19,6 @@ from cardledger.models.regimes import price_regimes
 from cardledger.models.rises import RiseModel, rise_quality, train_rise_model
 from cardledger.models.smoothing import smoothed_forecast
 from cardledger.operators.series import daily_prices, priced_span
-from cardledger.operators.snapshot import append_history
 from cardledger.sources.ledger import Ledger
 from cardledger.sources.partitioned import PartitionedTable
 from cardledger.sources.storage import Location
@@ -106,11 +105,9 @@ def retrain_and_score_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feeds, run the model cycle for each of their days, and list its forecasts."""
     ledger = Ledger(spark, scratch_path(spark, "ledger"))
     records = read_table(spark, data_dir, "feed_records")
-    reports = ingest_to_ledger(read_table(spark, data_dir, "fetch_runs"), records, ledger)
+    ingest_to_ledger(read_table(spark, data_dir, "fetch_runs"), records, ledger)
     log = read_table(spark, data_dir, "price_log")
-    signals, _ = _signals_and_cutoff(append_history(log, ledger.history.read()))
-    desk = ForecastDesk(spark, scratch_path(spark, "forecast_desk"))
-    desk.catch_up(signals, [report.run_ts.date() for report in reports if report.n_rows])
+    desk = retrain_on_ledger(log, ledger, scratch_path(spark, "forecast_desk"))
     return desk.forecasts.read()
 
 

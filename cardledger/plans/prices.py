@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.operators import card_lists, market, sketches, trends
+from cardledger.operators import card_lists, identity, market, sketches, trends
 from cardledger.operators.series import daily_prices, latest_prices, positive, priced_span
 from cardledger.sources.tables import read_table
 
@@ -24,6 +24,12 @@ def fill_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.fill_forward(daily_prices(log), last_day)
 
 
+def stitched_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each printing one unbroken daily price series, even where its id changed."""
+    log = read_table(spark, data_dir, "price_log")
+    return identity.stitch_series(daily_prices(log), identity.identity_groups(log))
+
+
 def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving averages, range and volatility for every card and day."""
     return trends.rolling_stats(daily_prices(read_table(spark, data_dir, "price_log")))

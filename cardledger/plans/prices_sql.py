@@ -1,5 +1,6 @@
 """What the price queries return, in DuckDB SQL."""
 
+from cardledger.plans.audits_sql import CARD_IDENTITY_GROUPS
 from cardledger.plans.common_sql import OBSERVED, daily
 
 CARD_PRICE_SUMMARY = f"""
@@ -30,6 +31,15 @@ SELECT grid.card_id, grid.day, usd, (grid.day - daily.day)::INTEGER AS age_days
 FROM grid ASOF JOIN daily ON grid.card_id = daily.card_id AND grid.day >= daily.day
 """
 
+STITCHED_PRICE_HISTORY = f"""
+WITH {daily()}
+SELECT group_id, day, card_id, usd, count(*) OVER (PARTITION BY group_id, day) AS n_ids
+FROM daily
+JOIN ({CARD_IDENTITY_GROUPS}) USING (card_id)
+JOIN (SELECT card_id, min(day) AS since FROM daily GROUP BY card_id) USING (card_id)
+QUALIFY row_number() OVER (PARTITION BY group_id, day ORDER BY since DESC, card_id DESC) = 1
+"""
+
 ROLLING_PRICE_STATS = f"""
 WITH {daily()},
 moves AS (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.prices import extract_usd
 from cardledger.operators import responses, search
 from cardledger.operators.series import latest_prices
+from cardledger.operators.service_search import search_pages
 from cardledger.operators.spelling import match_names
 from cardledger.reporting import warn_about
 from cardledger.schemas import CARD_ATTRIBUTES
@@ -25,6 +26,12 @@ def search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("query_id", "card_id", *CARD_ATTRIBUTES, usd_text)
 
 
+def search_like_the_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the saved searches locally as the live search would: filtered, ordered and paged."""
+    queries = read_table(spark, data_dir, "search_queries")
+    return search_pages(read_table(spark, data_dir, "card_catalog"), queries)
+
+
 def search_with_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each saved search its ten dearest matches, priced from the history."""
     return search.dearest_matches(

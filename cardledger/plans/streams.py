@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardledger.operators.snapshot import feed_named_columns
 from cardledger.sources.ledger import Ledger
 from cardledger.sources.tables import read_table, stream_table
+from cardledger.streaming.feed_arrivals import FeedArrivals
 from cardledger.streaming.ingest import ingest_stream
 from cardledger.streaming.latest_prices import PriceBoard
 from cardledger.streaming.live_table import LiveTable
@@ -27,6 +28,12 @@ def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.history.read().select("record_id", stamp, *feed_named_columns(), "usd")
 
 
+def stream_feed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch how large each feed is, and how long after its run it finished landing."""
+    arrivals = FeedArrivals(spark, scratch_path(spark, "feed_arrivals"))
+    return _caught_up(arrivals, stream_table(spark, data_dir, "feed_records"))
+
+
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of each card's latest, previous and highest price as log rows arrive."""
     board = PriceBoard(spark, scratch_path(spark, "price_board"))

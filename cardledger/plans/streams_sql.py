@@ -9,6 +9,12 @@ SELECT record_id, "timestamp", name, id, collector_number, "set", rarity, usd
 FROM feeds WHERE verdict = 'kept'
 """
 
+STREAM_FEED_ARRIVALS = """
+SELECT run_ts, download_uri, count(*) AS n_records, min(landed_at) AS first_landed_at,
+    max(landed_at) AS last_landed_at, date_sub('second', run_ts, last_landed_at) AS delay_seconds
+FROM feed_records GROUP BY run_ts, download_uri
+"""
+
 STREAM_LATEST_PRICES = f"""
 WITH {OBSERVED}
 SELECT card_id, max(snapshot_ts) AS priced_at, arg_max(usd, snapshot_ts) AS usd,

@@ -21,12 +21,17 @@ class LiveTable(ABC):
 
     def follow(self, stream: DataFrame) -> StreamingQuery:
         """Take in what has landed since the last call, and then stop."""
-        return start_stream(stream.select(*self.inputs), self._checkpoint, self.absorb)
+        rows = self.prepare(stream.select(*self.inputs))
+        return start_stream(rows, self._checkpoint, self.absorb)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
         return self._table.read()
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Any steps that run on the stream itself and keep their state in Spark's state store."""
+        return stream
+
     @abstractmethod
     def absorb(self, batch: DataFrame) -> None:
         """Bring the table up to date with a batch, in whatever order and however often it comes."""

@@ -16,6 +16,7 @@ def start_stream(
     """Pass the rows that ``checkpoint`` has not seen to ``handle`` in batches, and then stop."""
     return (
         rows.writeStream.foreachBatch(lambda batch, _: handle(batch))
+        .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
