@@ -4,7 +4,7 @@ import functools
 import operator
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -40,3 +40,8 @@ def array_sum(values: Column) -> Column:
 def clip(value: Column, low: float, high: float) -> Column:
     """Limit a value that is not null to the range from ``low`` to ``high``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def whole(window: WindowSpec) -> WindowSpec:
+    """An ordered window widened to its entire partition, so that both uses share one sort."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

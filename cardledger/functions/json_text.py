@@ -49,6 +49,13 @@ def keep_number_spelling(text: Column, keys: Iterable[str]) -> Column:
     return F.regexp_replace(text, pattern, '$1"$2"')
 
 
+def as_written(value: Column, document: Column, *path: str) -> Column:
+    """A decoded variant as text. A number is fetched again from ``path`` to keep its spelling."""
+    respelt = F.get_json_object(keep_number_spelling(document, path[-1:]), ".".join(["$", *path]))
+    is_text = F.schema_of_variant(value).isin("STRING", "VOID")
+    return F.when(~is_text, respelt).otherwise(value.cast("string"))
+
+
 def json_string(value: Column) -> Column:
     """The content of a variant that holds a JSON string; null for any other type."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The form of a stamp in the price log: dd/MM/yyyy, HH:mm:ss.
-STAMP_FORM = r"\A\d\d/\d\d/(?!0000)\d{4}, \d\d:\d\d:[0-5]\d\z"
+STAMP_FORM = r"^99/99/(?!0000)9999, 99:99:[0-5]9\z".replace("9", "[0-9]")
 
 
 def time_literal(moment: datetime) -> Column:
@@ -30,8 +30,10 @@ def stamp_snapshot(run_ts: Column) -> Column:
 
 def parse_stamp(stamp: Column) -> Column:
     """The time that a stamp names; null unless it has the log's exact form and is a real time."""
-    date = F.concat_ws("-", stamp.substr(7, 4), stamp.substr(4, 2), stamp.substr(1, 2))
-    iso = F.concat(date, stamp.substr(12, 9))
+    # Bytes are cut much faster than characters, and a stamp of the right form is ASCII.
+    raw, dash = stamp.cast("binary"), F.lit(b"-")
+    date = [raw.substr(7, 4), dash, raw.substr(4, 2), dash, raw.substr(1, 2)]
+    iso = F.concat(*date, raw.substr(12, 9)).cast("string")
     return F.when(stamp.rlike(STAMP_FORM), iso.try_cast("timestamp_ntz"))
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.prices import is_finite
 from cardledger.operators import versions
-from cardledger.operators.series import daily_prices, priced_span, with_time
+from cardledger.operators.series import daily_prices, priced_span, stamp_times
+from cardledger.operators.skew import lookup_join
 from cardledger.sources.ledger import quarantine_rows, row_as_json
 from cardledger.sources.partitioned import PartitionedTable
 from cardledger.sources.versioned import VersionedTable
+from cardledger.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +37,8 @@ def compact_by_day(log: DataFrame, path: str, quarantine: PartitionedTable) -> P
         .when(F.col("card_id").isNull(), "missing_id")
         .when(F.col("usd").isNull() | ~is_finite(F.col("usd")), "bad_price")
     )
-    unusable = with_time(log).where(reason.isNotNull())
+    stamps = materialize(stamp_times(log), "stamps")
+    unusable = lookup_join(log, stamps, ["stamp"], "left").where(reason.isNotNull())
     no_run = F.lit(None).cast("timestamp_ntz")
     n_rejected = quarantine.replace_partitions(
         quarantine_rows(unusable, no_run, "compaction", reason, row_as_json(log))

@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.stamps import time_literal
+from cardledger.functions.stamps import run_id_of, time_literal
 from cardledger.operators.csv_lines import OK, parse_log_lines
-from cardledger.operators.series import dated, log_rows, with_time
+from cardledger.operators.series import stamp_times
+from cardledger.operators.skew import lookup_join
 from cardledger.operators.snapshot import skip_empty_batch, split_by_price
 from cardledger.operators.validation import BAD_PRICE
 from cardledger.sources.ledger import (
@@ -32,13 +33,14 @@ def migrate_log(log: DataFrame, ledger: Ledger) -> int:
     The log's runs replace any stored runs of the same time, so the job is safe to repeat.
     """
     run_ts = F.col("snapshot_ts")
-    undated = with_time(log).where(run_ts.isNull())
+    runs = materialize(stamp_times(log).withColumn("run_id", run_id_of(run_ts)), "stamps")
+    timed = lookup_join(log, runs, ["stamp"], "left")
+    undated = timed.where(run_ts.isNull())
     n_rejected = ledger.quarantine.replace_partitions(
         quarantine_rows(undated, run_ts, LOG_SOURCE, F.lit("bad_stamp"), row_as_json(log))
     )
-    n_rows = ledger.history.replace_partitions(
-        history_rows(dated(log_rows(log)), run_ts, LOG_SOURCE)
-    )
+    rows = history_rows(timed.where(run_ts.isNotNull()), run_ts, LOG_SOURCE)
+    n_rows = ledger.history.replace_partitions(rows)
     logger.info("Migrated %d log rows and quarantined %d", n_rows, n_rejected)
     return n_rows
 

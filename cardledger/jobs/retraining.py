@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.models.features import labelled_by, price_signals
+from cardledger.models.features import HORIZON_DAYS, labelled_by, price_signals
 from cardledger.models.forecaster import Forecaster, Trainer, no_change_error
 from cardledger.operators.series import daily_prices, priced_span
 from cardledger.operators.snapshot import append_history
@@ -50,9 +50,11 @@ class ForecastDesk:
         if not pending:
             return
         trainer = Trainer(signals)
+        oldest_needed = pending[0] - timedelta(days=HOLDOUT_DAYS + HORIZON_DAYS)
+        recent = materialize(signals.where(F.col("day") >= oldest_needed), "recent_signals")
         for day in pending:
-            decision = _decide(trainer, signals, day, decision)
-            self._publish(signals.where(F.col("day") == day), decision)
+            decision = _decide(trainer, recent, day, decision)
+            self._publish(recent.where(F.col("day") == day), decision)
             self._decisions.child(f"{day}.json").write_json(decision)
             logger.info("Model cycle: %s", decision)
 

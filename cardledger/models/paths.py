@@ -1,32 +1,30 @@
 """The shapes of recent price paths, and groups of cards that share one."""
 
-from datetime import date
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.columns import array_sum
+from cardledger.functions.columns import array_sum, total
+from cardledger.operators.series import closing_prices, priced_span
 from cardledger.sources.versioned import VersionedTable
 from cardledger.workspace import materialize
 
 WEEKS = 12
+MIN_VARIETY = 1e-18
 CLUSTERS = "cluster int, n_cards bigint, mean_path array<double>"
 
 
-def weekly_paths(daily: DataFrame, last_day: date) -> DataFrame:
-    """Each card's ``path``: its last log price in each of the twelve weeks up to ``last_day``.
+def weekly_paths(log: DataFrame) -> DataFrame:
+    """Each card's ``path``: its last log price in each of the log's last twelve weeks.
 
     Paths are standardized to mean 0 and deviation 1. A card that misses a week or never moves
     has none.
     """
-    weeks_back = F.floor(F.datediff(F.lit(last_day), "day") / 7)
-    closes = (
-        daily.where(weeks_back.between(0, WEEKS - 1))
-        .groupBy("card_id", weeks_back.alias("weeks_back"))
-        .agg(F.log(F.max_by("usd", "day")).alias("close"))
-    )
+    _, last_day = priced_span(log)
+    weeks_back = F.floor(F.datediff(F.lit(last_day), "day") / 7).alias("weeks_back")
+    closes = closing_prices(log, weeks_back).where(F.col("weeks_back") < WEEKS)
+    closes = closes.withColumn("close", F.log("usd"))
     cards = closes.groupBy("card_id").agg(
         F.sort_array(F.collect_list(F.struct("weeks_back", "close")), asc=False).alias("closes"),
         F.avg("close").alias("mean"),
@@ -43,13 +41,15 @@ def cluster_paths(paths: DataFrame, clusters: VersionedTable, k: int = 8, seed:
 
     Each cluster's mean path and size are published to ``clusters``.
     """
-    if paths.limit(2).count() < 2:
+    weeks = [F.col("path")[week] for week in range(WEEKS)]
+    # K-means fails unless there are two different paths to start from.
+    if (paths.agg(total(map(F.var_pop, weeks))).first()[0] or 0.0) < MIN_VARIETY:
         assigned = paths.withColumn("cluster", F.lit(0))
     else:
         vectors = paths.withColumn("features", array_to_vector("path"))
         assigned = KMeans(k=k, seed=seed, predictionCol="cluster").fit(vectors).transform(vectors)
     # K-means stops with centres that lag one step behind its clusters, so take the means anew.
-    mean_path = F.array(*[F.avg(F.col("path")[week]) for week in range(WEEKS)])
+    mean_path = F.array(*map(F.avg, weeks))
     clusters.publish(
         assigned.groupBy("cluster").agg(F.count("*").alias("n_cards"), mean_path.alias("mean_path"))
     )

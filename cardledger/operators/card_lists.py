@@ -1,11 +1,12 @@
 """What collections of cards are worth."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.operators.as_of import with_price_as_of
+from cardledger.operators.series import closing_prices, priced_span
 from cardledger.operators.skew import lookup_join
 
 
@@ -16,24 +17,21 @@ def value_when_added(entries: DataFrame, log: DataFrame) -> DataFrame:
     return priced.select("entry_id", "priced_at", "usd", value.alias("value_usd"))
 
 
-def value_by_week(entries: DataFrame, daily: DataFrame, span: tuple[date, date]) -> DataFrame:
-    """What each list was worth on each Sunday within ``span``, at the latest prices known then.
+def value_by_week(entries: DataFrame, log: DataFrame) -> DataFrame:
+    """What each list was worth on each Sunday that the log spans, at the latest prices known then.
 
     An entry joins once, to an array of its card's Sunday prices. It is spread over its Sundays
     only after that, on its way into the sums, so no shuffle carries entries times weeks.
     """
-    first_day, last_day = span
+    first_day, last_day = priced_span(log)
     first_sunday = first_day + timedelta(days=6 - first_day.weekday())
     last_week = (last_day - first_sunday).days // 7
 
     def week_of(day: Column) -> Column:
         return F.greatest(F.ceil(F.datediff(day, F.lit(first_sunday)) / 7), F.lit(0)).cast("int")
 
-    closes = (
-        daily.groupBy("card_id", week_of(F.col("day")).alias("week"))
-        .agg(F.max_by("usd", "day").alias("usd"))
-        .where(F.col("week") <= last_week)
-    )
+    closes = closing_prices(log, week_of(F.col("day")).alias("week"))
+    closes = closes.where(F.col("week") <= last_week)
     held = (
         entries.where((F.col("quantity") > 0) & F.col("added_at").isNotNull())
         .withColumn("held_from", week_of(F.col("added_at").cast("date")))

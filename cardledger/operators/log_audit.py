@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardledger.functions.columns import whole
 from cardledger.functions.prices import is_finite
 from cardledger.operators.series import by_day, dated, log_rows, logged_days, observations
 from cardledger.schemas import CARD_ATTRIBUTES
@@ -93,14 +94,13 @@ def price_gaps(log: DataFrame) -> DataFrame:
     """
     # The calendar has one row per logged day, which bounds both its window and its broadcast.
     in_order = Window.orderBy("day")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     calendar = logged_days(log).select(
         "day",
         F.row_number().over(in_order).alias("number"),
         F.lag("day").over(in_order).alias("day_before"),
         F.lead("day").over(in_order).alias("day_after"),
-        F.count("*").over(whole).alias("last_number"),
-        F.max("day").over(whole).alias("last_day"),
+        F.count("*").over(whole(in_order)).alias("last_number"),
+        F.max("day").over(whole(in_order)).alias("last_day"),
     )
     returns_as = F.lead("number").over(by_day())
     return (

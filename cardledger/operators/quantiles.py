@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardledger.functions.columns import whole
 from cardledger.operators.skew import lookup_join, running_total
 from cardledger.workspace import materialize
 
-# Spark's percentile holds a group's distinct values in memory; this many are safe.
-MAX_VALUES_IN_MEMORY = 200_000
+# The most distinct values of one group that a single task is given to sort.
+MAX_VALUES_PER_TASK = 1_000_000
 
 
 def exact_quantiles(
@@ -18,28 +19,34 @@ def exact_quantiles(
     value: str,
     fractions: Mapping[str, float],
     also: Sequence[Column] = (),
-    max_values: int = MAX_VALUES_IN_MEMORY,
+    max_values: int = MAX_VALUES_PER_TASK,
 ) -> DataFrame:
     """One row per group with its named, linearly interpolated quantiles.
 
     ``histogram`` has one row per group and distinct ``value``, with its count in ``n``; ``also``
-    lists further aggregates over those rows. A group with more than ``max_values`` distinct
-    values is never gathered: its values are ranked across tasks and the wanted ranks picked out.
+    lists further aggregates over those rows. Spark's ``percentile`` would gather each group in
+    memory. Here the values are ranked and the wanted ranks picked out, and a group with more than
+    ``max_values`` distinct values is ranked across many tasks.
     """
+
+    def pick(ranked: DataFrame) -> DataFrame:
+        quantiles = [_interpolate(value, share).alias(name) for name, share in fractions.items()]
+        return ranked.groupBy(*keys).agg(*also, *quantiles)
+
+    group, n = Window.partitionBy(*keys).orderBy(value), F.col("n")
+    ranks = {
+        "before": F.sum(n).over(group.rowsBetween(Window.unboundedPreceding, 0)) - n,
+        "total": F.sum(n).over(whole(group)),
+    }
     histogram = materialize(histogram, "histogram")
     large = histogram.groupBy(*keys).count().where(F.col("count") > max_values).drop("count")
-    levels = F.percentile(value, list(fractions.values()), F.col("n"))
-    in_memory = [levels[place].alias(name) for place, name in enumerate(fractions)]
-    if large.isEmpty():
-        return histogram.groupBy(*keys).agg(*also, *in_memory)
+    if histogram.count() <= max_values or large.isEmpty():
+        return pick(histogram.withColumns(ranks))
 
     large = materialize(large, "large_groups")
-    small_values = lookup_join(histogram, large, keys, "left_anti")
-    large_values = lookup_join(histogram, large, keys, "left_semi")
-    ranked = running_total(large_values, keys, [value], F.col("n"))
-    by_rank = [_interpolate(value, fraction).alias(name) for name, fraction in fractions.items()]
-    of_small = small_values.groupBy(*keys).agg(*also, *in_memory)
-    return of_small.unionByName(ranked.groupBy(*keys).agg(*also, *by_rank))
+    of_small = lookup_join(histogram, large, keys, "left_anti").withColumns(ranks)
+    of_large = running_total(lookup_join(histogram, large, keys, "left_semi"), keys, [value], n)
+    return pick(of_small).unionByName(pick(of_large))
 
 
 def _interpolate(value: str, fraction: float) -> Column:

@@ -29,10 +29,15 @@ def dated(rows: DataFrame) -> DataFrame:
     return with_time(rows).where(F.col("snapshot_ts").isNotNull())
 
 
+def stamp_times(log: DataFrame) -> DataFrame:
+    """Each distinct stamp of a log with its time, for work that needn't be done row by row."""
+    return with_time(log.select("stamp").distinct())
+
+
 def log_rows(log: DataFrame, *required: str) -> DataFrame:
     """The log rows that have the ``required`` columns, spread out for work on every row."""
     rows = log.where(all_present(*required)) if required else log
-    return spread_if_tiny(rows, "card_id", "stamp")
+    return spread_if_tiny(rows, "card_id")
 
 
 def positive(log: DataFrame) -> DataFrame:
@@ -52,13 +57,15 @@ def observations(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def daily_prices(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per card and day, with the positive price of that day's latest run.
+    """One row per card and day, with the highest positive price of that day's latest run."""
+    return closing_prices(log, F.col("day"), by)
 
-    The result is partitioned by series, so windows over a series need no further shuffle.
-    """
-    keys = [*by, "card_id"]
-    by_series = observations(positive(log), by).repartition(*keys)
-    return by_series.groupBy(*keys, "day").agg(F.max_by("usd", "snapshot_ts").alias("usd"))
+
+def closing_prices(log: DataFrame, period: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Each card's last daily price in each ``period``, which is an expression of ``day``."""
+    rows = dated(positive(log_rows(log, *by, "card_id")))
+    close = F.max(F.struct("snapshot_ts", "usd"))["usd"]
+    return rows.groupBy("card_id", *by, period).agg(close.alias("usd"))
 
 
 def latest_prices(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -75,9 +82,9 @@ def keep_latest(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def logged_days(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The days that have an observation. Only the distinct stamps are shuffled and parsed."""
+    """The days that have an observation."""
     rows = log.where(all_present(*by, "card_id") & is_finite(F.col("usd")))
-    return dated(rows.select("stamp").distinct()).select("day").distinct()
+    return stamp_times(rows).select("day").dropna().distinct()
 
 
 def priced_span(log: DataFrame, by: Sequence[str] = ()) -> tuple[date, date]:

@@ -35,9 +35,10 @@ def lookup_join(
 
 
 def spread_if_tiny(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share out input that a single task would read; larger input is returned untouched.
+    """Share out input so small that a single task would read it; leave other input as it is.
 
-    A price log compresses so well that one task's worth of bytes is close to a million rows.
+    A price log compresses so well that one task's worth of bytes is close to a million rows. A
+    hot key does no harm here: at worst it leaves the rows in one task, as they were.
     """
     if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SINGLE_TASK_BYTES:
         return rows

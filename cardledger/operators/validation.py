@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.columns import once
-from cardledger.functions.json_text import decode_json, json_string, keep_number_spelling
+from cardledger.functions.json_text import as_written, decode_json, json_string
 from cardledger.functions.prices import cast_price, extract_usd, is_finite
 from cardledger.operators.skew import spread_if_tiny
 from cardledger.schemas import CARD_JSON, CARD_KEYS, PRICES_JSON
@@ -29,24 +29,24 @@ def validate_cards(records: DataFrame) -> DataFrame:
     * ``bad_price``: the dollar price is not numeric.
     * ``kept``.
     """
-    text = keep_number_spelling(F.col("card_json"), [*CARD_KEYS, "usd"])
-    card = F.col("card")
+    card, document = F.col("card"), F.col("card_json")
     prices = _typed_prices(card)
+    usd = extract_usd(prices)
     absent_key = F.coalesce(*[F.when(card[key].isNull(), key) for key in CARD_KEYS])
     verdict = (
         F.when(card.isNull(), MALFORMED_JSON)
         .when(F.is_variant_null(card["prices"]), NULL_PRICES)
         .when(card["prices"].isNotNull() & prices.isNull(), MALFORMED_JSON)
-        .when(F.col("usd_text").isNull(), UNPRICED)
+        .when(usd.cast("string").isNull(), UNPRICED)
         .when(absent_key.isNotNull(), MISSING_KEY)
         .when(F.col("usd").isNull(), BAD_PRICE)
         .otherwise(KEPT)
     )
+    texts = {column: as_written(card[key], document, key) for key, column in CARD_KEYS.items()}
     return (
-        _with_card(records, text)
-        .withColumns({column: card[key].cast("string") for key, column in CARD_KEYS.items()})
-        .withColumn("usd_text", extract_usd(prices))
-        .withColumn("usd", cast_price(F.col("usd_text")))
+        _with_card(records)
+        .withColumns({**texts, "usd_text": as_written(usd, document, "prices", "usd")})
+        .withColumn("usd", cast_price(usd.cast("string")))
         .withColumn("verdict", verdict)
         .withColumn("absent_key", F.when(F.col("verdict") == MISSING_KEY, absent_key))
         .drop("card")
@@ -69,19 +69,19 @@ def identified_cards(records: DataFrame) -> DataFrame:
     Adds ``card_id``, ``card_name`` (null unless it is text) and ``usd`` (null unless finite).
     """
     card = F.col("card")
-    usd = cast_price(extract_usd(_typed_prices(card)))
+    usd = cast_price(extract_usd(_typed_prices(card)).cast("string"))
     columns = {
         "card_id": json_string(card["id"]),
         "card_name": json_string(card["name"]),
-        "usd": F.when(is_finite(usd), usd),
+        "usd": F.when(is_finite(F.col("usd")), F.col("usd")),
     }
-    decoded = _with_card(records, F.col("card_json")).withColumns(columns)
+    decoded = _with_card(records).withColumn("usd", usd).withColumns(columns)
     return decoded.where(F.col("card_id").isNotNull()).drop("card", "card_json")
 
 
-def _with_card(records: DataFrame, text: Column) -> DataFrame:
+def _with_card(records: DataFrame) -> DataFrame:
     records = spread_if_tiny(records, "card_json")
-    return records.withColumn("card", once(decode_json(text, CARD_JSON)))
+    return records.withColumn("card", once(decode_json(F.col("card_json"), CARD_JSON)))
 
 
 def _typed_prices(card: Column) -> Column:

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardledger.functions.columns import whole
 from cardledger.functions.prices import is_finite
 from cardledger.functions.stamps import monday_of
 from cardledger.operators.series import dated, log_rows, observations
@@ -26,15 +27,8 @@ def last_row_of_day(log: DataFrame) -> DataFrame:
 def price_intervals(log: DataFrame) -> DataFrame:
     """One row per stretch of a card's observations with an equal price. The last one is open."""
     timeline = _timeline()
-    place = F.row_number().over(timeline)
-    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = (
-        observations(log)
-        .withColumns(
-            {"place": place, "end": F.count("*").over(whole) + 1, "starts": _changes(["usd"])}
-        )
-        .where("starts")
-    )
+    places = {"place": F.row_number().over(timeline), "end": F.count("*").over(whole(timeline)) + 1}
+    starts = observations(log).withColumns({**places, "starts": _changes(["usd"])}).where("starts")
     next_place = F.coalesce(F.lead("place").over(timeline), "end")
     return starts.select(
         "card_id", *_validity(), "usd", (next_place - F.col("place")).alias("n_observations")

@@ -49,13 +49,14 @@ def price_regime_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_price_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every card, find the five whose prices moved most alike over the last twelve weeks."""
-    return nearest_paths(_recent_paths(read_table(spark, data_dir, "price_log")))
+    return nearest_paths(paths.weekly_paths(read_table(spark, data_dir, "price_log")))
 
 
 def cluster_price_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group cards by the shape of their last twelve weeks, and store each group's mean path."""
     clusters = VersionedTable(spark, scratch_path(spark, "clusters"), paths.CLUSTERS)
-    return paths.cluster_paths(_recent_paths(read_table(spark, data_dir, "price_log")), clusters)
+    recent = paths.weekly_paths(read_table(spark, data_dir, "price_log"))
+    return paths.cluster_paths(recent, clusters)
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,11 +112,6 @@ def retrain_and_score_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return desk.forecasts.read()
 
 
-def _recent_paths(log: DataFrame) -> DataFrame:
-    _, last_day = priced_span(log)
-    return paths.weekly_paths(daily_prices(log), last_day)
-
-
 def _signals_and_cutoff(log: DataFrame) -> tuple[DataFrame, date]:
     first_day, last_day = priced_span(log)
     signals = materialize(features.price_signals(daily_prices(log), first_day), "signals")

@@ -90,6 +90,5 @@ def price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_value_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track what every collection was worth at the end of each week."""
-    log = read_table(spark, data_dir, "price_log")
     entries = read_table(spark, data_dir, "card_lists")
-    return card_lists.value_by_week(entries, daily_prices(log), priced_span(log))
+    return card_lists.value_by_week(entries, read_table(spark, data_dir, "price_log"))

@@ -49,9 +49,9 @@ SNAPSHOT = """
 CARD_JSON = """struct<
     name: variant, id: variant, collector_number: variant, set: variant, rarity: variant,
     prices: variant>"""
-PRICES_JSON = "struct<usd: string>"
+PRICES_JSON = "struct<usd: variant>"
 MANIFEST_ENTRY_JSON = "struct<type: string, download_uri: string>"
-SEARCH_HIT_JSON = f"struct<id: variant, name: string, prices: {PRICES_JSON}>"
+SEARCH_HIT_JSON = "struct<id: variant, name: string, prices: struct<usd: string>>"
 
 # The history holds every column of the price log, so whatever reads the log can read it too.
 HISTORY = f"""{TABLES["price_log"]},

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # Recording where each column expression was written makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Adaptive execution splits the partitions of hot keys in joins and writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -14,6 +14,7 @@ from cardledger.functions.json_text import decode_json, keep_number_spelling
 from cardledger.functions.stamps import parse_run_id, run_id_of
 from cardledger.operators.skew import lookup_join
 from cardledger.schemas import CARD_KEYS
+from cardledger.sources.storage import Location
 
 FEED_KEY = ("run_ts", "download_uri")
 FILE_BYTES = 16 << 20
@@ -35,8 +36,7 @@ def land_manifests(runs: DataFrame, path: str) -> None:
 
 def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Read every landed manifest as ``run_ts`` and ``manifest_body``, null for an empty file."""
-    files = spark.read.schema("value string, run_id string").text(path, wholetext=True)
-    return _with_empty_files(files).select(
+    return _read_text(spark, path, ["run_id"], whole_files=True).select(
         parse_run_id(F.col("run_id")).alias("run_ts"), F.col("value").alias("manifest_body")
     )
 
@@ -57,8 +57,10 @@ def land_feeds(
     ``feeds`` is their ``describe_feeds``; it sizes the array files to about ``file_bytes``.
     """
     # A tab is as legal between JSON tokens, and as illegal in a string, as a line break is.
-    one_line = F.regexp_replace("card_json", r"[\r\n]", "\t")
-    text = F.when(F.col("card_json").rlike(r"\S"), one_line).otherwise("null")
+    text = F.col("card_json")
+    for line_break in "\r\n":
+        text = F.replace(text, F.lit(line_break), F.lit("\t"))
+    text = F.when(F.trim("card_json") != "", text).otherwise("null")
     folders = [run_id_of(F.col("run_ts")).alias("run_id"), _feed_id().alias("feed_id")]
     if layout == Layout.LINES:
         writer = records.select(*folders, text).write
@@ -81,8 +83,7 @@ def scan_card_feed(spark: SparkSession, path: str, layout: Layout, feeds: DataFr
     A file without bytes, and an array file that is cut or no array, gives one null record. A
     broken download thus fails validation instead of passing for an empty feed.
     """
-    reader = spark.read.schema("value string, run_id string, feed_id string")
-    files = _with_empty_files(reader.text(path, wholetext=layout == Layout.ARRAY))
+    files = _read_text(spark, path, ["run_id", "feed_id"], whole_files=layout == Layout.ARRAY)
     if layout == Layout.ARRAY:
         text = keep_number_spelling(F.col("value"), [*CARD_KEYS, "usd"])
         elements = F.coalesce(decode_json(text, "array<variant>"), F.array(F.lit(None)))
@@ -97,16 +98,15 @@ def _feed_id() -> Column:
     return F.md5("download_uri")
 
 
-def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Add a row with a null ``value`` for each zero-byte file, which Spark's scans skip."""
-    listed = files.sparkSession.createDataFrame(
-        [(path,) for path in files.inputFiles()], "path string"
-    )
-    scanned = files.select(F.col("_metadata.file_path").alias("path")).distinct()
-    # The listing and the scan spell the scheme differently, so compare from the run's folder on.
-    tail = F.regexp_extract("path", r".*(/run_id=.*)", 1).alias("path")
-    skipped = listed.select(tail).subtract(scanned.select(tail))
-    folders = [
-        F.regexp_extract("path", f"/{name}=([^/]*)", 1).alias(name) for name in files.columns[1:]
-    ]
-    return files.unionByName(skipped.select(*folders), allowMissingColumns=True)
+def _read_text(spark: SparkSession, path: str, folders: list[str], whole_files: bool) -> DataFrame:
+    """Read text files, with a null ``value`` for each zero-byte one, which a scan would skip."""
+    schema = ", ".join(f"{name} string" for name in ["value", *folders])
+    texts = spark.read.schema(schema).text(path, wholetext=whole_files)
+    pattern = "/".join([*(f"{name}=*" for name in folders), "[!_.]*"])
+    if skipped := Location(spark, path).empty_files(pattern):
+        rows = [
+            (None, *(folder.partition("=")[2] for folder in file.split("/")[-1 - len(folders) : -1]))
+            for file in skipped
+        ]
+        return texts.unionByName(spark.createDataFrame(rows, schema))
+    return texts

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions.stamps import run_id_of, stamp_snapshot
-from cardledger.schemas import CARD_COLUMNS, HISTORY, QUARANTINE
+from cardledger.schemas import HISTORY, QUARANTINE
+from cardledger.sources.frames import conform
 from cardledger.sources.partitioned import PartitionedTable
 from cardledger.sources.storage import Location
 
@@ -33,25 +34,24 @@ class Ledger:
 
 
 def history_rows(cards: DataFrame, run_ts: Column, source: str) -> DataFrame:
-    """Shape cards that have a numeric ``usd`` for the history."""
-    stamp = F.col("stamp") if "stamp" in cards.columns else stamp_snapshot(run_ts)
-    return cards.select(
-        stamp.alias("stamp"),
-        *CARD_COLUMNS,
-        "usd",
-        run_ts.alias("snapshot_ts"),
-        F.lit(source).alias("source"),
-        _record_id(cards),
-        run_id_of(run_ts).alias("run_id"),
-    )
+    """Shape cards that have a numeric ``usd`` for the history, adding the columns they lack."""
+    defaults = {
+        "stamp": stamp_snapshot(run_ts),
+        "snapshot_ts": run_ts,
+        "record_id": F.lit(None).cast("bigint"),
+        "run_id": run_id_of(run_ts),
+    }
+    missing = {name: value for name, value in defaults.items() if name not in cards.columns}
+    return conform(cards.withColumns({**missing, "source": F.lit(source)}), HISTORY)
 
 
 def quarantine_rows(
     rejects: DataFrame, run_ts: Column, source: str, reason: Column, raw_text: Column
 ) -> DataFrame:
     """Shape rejected rows for the quarantine. ``run_ts`` may be null."""
+    record_id = F.col("record_id") if "record_id" in rejects.columns else F.lit(None)
     return rejects.select(
-        _record_id(rejects),
+        record_id.cast("bigint").alias("record_id"),
         run_ts.alias("run_ts"),
         reason.alias("reject_reason"),
         raw_text.alias("raw_text"),
@@ -63,8 +63,3 @@ def quarantine_rows(
 def row_as_json(rows: DataFrame) -> Column:
     """All columns of a typed row as JSON, to stand in for its raw text in the quarantine."""
     return F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
-
-
-def _record_id(rows: DataFrame) -> Column:
-    record_id = F.col("record_id") if "record_id" in rows.columns else F.lit(None)
-    return record_id.cast("bigint").alias("record_id")

@@ -13,12 +13,17 @@ from cardledger.sources.storage import Location
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A plain partitioned Parquet folder, which any Spark job can read."""
+    """A plain partitioned Parquet folder, which any Spark job can read. Use one writer at a time.
+
+    With ``rebalance``, a write shuffles its rows so that a small partition gets one file and a
+    large one is spread over many tasks. That is not worth it if a write touches few partitions.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: Sequence[str]
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
@@ -53,15 +58,10 @@ class PartitionedTable:
         return self._write(rows, "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> int:
-        written = Observation()
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        (
-            conform(rows, self.schema)
-            .hint("rebalance", *self.partition_by)
-            .observe(written, F.count("*").alias("n_rows"))
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by)
-            .parquet(self.path)
-        )
+        rows, written = conform(rows, self.schema), Observation()
+        if self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.observe(written, F.count("*").alias("n_rows")).write.mode(mode)
+        writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.partition_by).parquet(self.path)
         return written.get["n_rows"]

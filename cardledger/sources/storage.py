@@ -39,6 +39,12 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
+    def empty_files(self, pattern: str) -> list[str]:
+        """The paths of the zero-byte files that match a pattern below this folder."""
+        filesystem, path = self.child(pattern)._resolve()
+        found = filesystem.globStatus(path) or []
+        return [item.getPath().toString() for item in found if not item.getLen() and item.isFile()]
+
     def write_json(self, content: dict) -> None:
         """Create a small JSON file, which appears whole or not at all."""
         if self.exists():

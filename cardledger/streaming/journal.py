@@ -16,7 +16,8 @@ class Journal:
     """An append-only table of rows with a ``day``. A repeated batch is in it twice."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._table = PartitionedTable(spark, path, f"{schema}, day date, month date", ["month"])
+        schema = f"{schema}, day date, month date"
+        self._table = PartitionedTable(spark, path, schema, ["month"], rebalance=False)
 
     def add(self, rows: DataFrame) -> list[date]:
         """Append rows, and return their days in order."""

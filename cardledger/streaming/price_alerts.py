@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.operators.series import keep_latest, observations, positive
+from cardledger.operators.series import dated, keep_latest, log_rows, positive
 from cardledger.sources.partitioned import PartitionedTable
 from cardledger.streaming.journal import Journal
 from cardledger.streaming.live_table import LiveTable
@@ -29,8 +29,8 @@ class PriceAlerts(LiveTable):
 
     def absorb(self, batch: DataFrame) -> None:
         """Record log rows and revise the alerts that they may affect."""
-        arrived = observations(positive(batch)).withColumnRenamed("snapshot_ts", "priced_at")
-        days = self._journal.add(arrived)
+        arrived = dated(positive(log_rows(batch, "card_id")))
+        days = self._journal.add(arrived.withColumnRenamed("snapshot_ts", "priced_at"))
         if not days:
             return
         month = days[0].replace(day=1)

@@ -5,7 +5,7 @@ import logging
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from cardledger.jobs.ingest import ingest_snapshot, ingest_to_ledger
@@ -74,7 +74,7 @@ def test_the_log_is_written_in_its_dialect(spark, tmp_path):
 FIELDS = st.text(st.sampled_from('a #,"\\\n\r\t\0é\U0001f702'), min_size=1) | st.none()
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(st.tuples(st.just("a, b"), *[FIELDS] * 5, st.floats()), min_size=30, unique=True))
 def test_any_text_survives_the_log(spark, tmp_path_factory, rows):
     folder = tmp_path_factory.mktemp("log")

@@ -16,7 +16,7 @@ from cardledger.plans import modelling
 from cardledger.plans.common_sql import daily, number
 from cardledger.sources.tables import read_table
 from cardledger.workspace import materialize
-from tests.support import assert_matches_sql, assert_rows, day, frame
+from tests.support import assert_matches_sql, assert_rows, data_files, day, frame
 
 HELD_OUT = f"""
 WITH {daily()}
@@ -121,15 +121,18 @@ def test_every_card_is_appraised_and_none_by_its_own_price(spark, odd_dir):
 
 
 def test_a_model_is_promoted_only_if_it_is_better_and_cycles_are_not_repeated(spark, tmp_path):
-    signals = signals_of(spark, drifting_prices(45, turn_on=30))
-    steady = ForecastDesk(spark, str(tmp_path / "steady"))
-    steady.catch_up(signals, [day(3), day(30)])
-    decision = steady.last_decision()
-    assert decision["challenger_log_mae"] < decision["champion_log_mae"]
-    ForecastDesk(spark, str(tmp_path / "steady")).catch_up(signals, [day(3), day(30), day(44)])
+    # By day 70 the drifts are steady again, but a model trained then has been misled by the turn.
+    signals = signals_of(spark, drifting_prices(71, turn_on=30))
+    desk = ForecastDesk(spark, str(tmp_path))
+    desk.catch_up(signals, [day(3), day(30)])
+    before = data_files(tmp_path)
+    ForecastDesk(spark, str(tmp_path)).catch_up(signals, [day(3), day(30), day(70)])
+    assert before.items() < data_files(tmp_path).items()
+    decision = desk.last_decision()
+    assert decision["challenger_log_mae"] > decision["champion_log_mae"]
     assert_rows(
-        steady.forecasts.read().groupBy("day", "promoted", "model_day").count(),
-        [(day(3), False, None, 40), (day(30), True, day(30), 40), (day(44), False, day(30), 40)],
+        desk.forecasts.read().groupBy("day", "promoted", "model_day").count(),
+        [(day(3), False, None, 40), (day(30), True, day(30), 40), (day(70), False, day(30), 40)],
     )
 
 

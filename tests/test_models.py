@@ -14,7 +14,7 @@ from cardledger.models.regimes import price_regimes
 from cardledger.plans import modelling
 from cardledger.plans.common_sql import daily
 from cardledger.sources.versioned import VersionedTable
-from tests.support import assert_rows, day, frame, run_sql
+from tests.support import assert_rows, day, frame, log_row, run_sql
 
 DAILY = "card_id string, day date, usd double"
 PATHS = "card_id string, path array<double>"
@@ -134,7 +134,8 @@ def test_only_cards_that_move_and_miss_no_week_have_a_path(spark):
     rows = [("moves", day(n), 1.0 + n) for n in range(0, 90, 2)]
     rows += [("still", day(n), 0.1 if n > 3 else 5.0) for n in range(90)]
     rows += [("pauses", day(n), 1.0 + n) for n in range(90) if not 40 < n < 55]
-    (found,) = weekly_paths(frame(spark, DAILY, rows), day(89)).collect()
+    log = [log_row(card, (when - day(0)).days, usd) for card, when, usd in rows]
+    (found,) = weekly_paths(frame(spark, "price_log", log)).collect()
     assert found.path == pytest.approx(true_paths(rows)[found.card_id])
 
 

@@ -45,8 +45,9 @@ def test_a_hot_key_is_split_even_between_aggregations(spark, as_if_large, how):
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 1000)
     rows = spark.range(60_000, numPartitions=8).select("id", key.alias("key"))
     lookup = rows.groupBy("key").agg(F.min("id").alias("first_id"))
-    counts = lookup_join(rows, lookup, ["key"], how).groupBy("key").agg(F.count("*"), F.max("id"))
-    assert min(counts.collect()) == (-1, 30_000, 59_998)
+    joined = lookup_join(rows, lookup, ["key"], how)
+    counts = joined.groupBy("key").agg(F.count("*"), *map(F.max, joined.columns))
+    assert min(counts.collect())[:3] == (-1, 30_000, 59_998)
     assert "skew=true" in plan_of(counts)
 
 
