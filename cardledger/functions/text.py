@@ -16,9 +16,3 @@ def search_terms(text: Column) -> Column:
 def normalize_name(name: Column) -> Column:
     """Lower-case a name and reduce its spacing to single inner spaces. Accents stay."""
     return F.trim(F.regexp_replace(F.lower(name), SEPARATORS, " "))
-
-
-def substrings(text: Column, length: int) -> Column:
-    """The distinct runs of ``length`` consecutive characters in a text."""
-    overlapping = rf"(?s)(?=(.{{{length}}}))."
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(overlapping), 1))

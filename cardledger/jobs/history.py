@@ -19,7 +19,7 @@ from cardledger.sources.ledger import (
     quarantine_rows,
     row_as_json,
 )
-from cardledger.workspace import materialize
+from cardledger.workspace import materialize, staged
 
 logger = logging.getLogger(__name__)
 
@@ -71,16 +71,15 @@ def import_log_lines(lines: DataFrame, source: str, ledger: Ledger) -> int:
     A line is known by ``source``, the name of its log, and its ``line_id``. Importing a log again
     adds only the lines that are new. Returns the number added to the history.
     """
+    verdict, no_time = F.col("verdict"), F.lit(None).cast("timestamp_ntz")
     parsed = parse_log_lines(lines).withColumnRenamed("line_id", "record_id")
-    sound = F.col("verdict") == OK
-    parsed = materialize(parsed.withColumn("line_text", F.when(~sound, F.col("line_text"))), "lines")
-    no_time = F.lit(None).cast("timestamp_ntz")
-    damaged = quarantine_rows(
-        parsed.where(~sound), no_time, source, F.col("verdict"), F.col("line_text")
-    )
-    n_rejected = ledger.quarantine.append_missing(damaged, RECORD_KEY)
-    rows = history_rows(parsed.where(sound), F.col("snapshot_ts"), source)
-    n_rows = ledger.history.append_missing(rows, RECORD_KEY)
+    parsed = parsed.withColumn("line_text", F.when(verdict != OK, F.col("line_text")))
+    with staged(parsed, "lines") as parsed:
+        sound, damaged = parsed.where(verdict == OK), parsed.where(verdict != OK)
+        rejects = quarantine_rows(damaged, no_time, source, verdict, F.col("line_text"))
+        n_rejected = ledger.quarantine.append_missing(rejects, RECORD_KEY)
+        rows = history_rows(sound, F.col("snapshot_ts"), source)
+        n_rows = ledger.history.append_missing(rows, RECORD_KEY)
     logger.info("Imported %d lines of %s and quarantined %d", n_rows, source, n_rejected)
     return n_rows
 

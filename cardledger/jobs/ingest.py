@@ -1,6 +1,8 @@
 """The daily job: find each run's feed, check it, and log the cards that have a price."""
 
+import contextlib
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -23,7 +25,8 @@ from cardledger.schemas import CARD_COLUMNS
 from cardledger.sources.csv_log import write_csv_log
 from cardledger.sources.landing import Layout, scan_card_feed, scan_manifest
 from cardledger.sources.ledger import Ledger, history_rows, quarantine_rows
-from cardledger.workspace import materialize
+from cardledger.sources.storage import Location
+from cardledger.workspace import materialize, staged
 
 logger = logging.getLogger(__name__)
 
@@ -62,10 +65,10 @@ def ingest_snapshot(
     then adds nothing, and the other runs go on. The log only grows: a run ingested twice is in
     it twice.
     """
-    checked, reports = _check_runs(fetch_runs, records, run_ts, kind, strict=True)
-    sound_runs = [time_literal(report.run_ts) for report in reports if report.outcome == OK]
-    cards = checked.where(is_kept() & F.col("run_ts").isin(sound_runs))
-    write_csv_log(project_snapshot(cards, F.col("run_ts")), log_path)
+    with _checked_runs(fetch_runs, records, run_ts, kind, strict=True) as (checked, reports):
+        sound_runs = [time_literal(report.run_ts) for report in reports if report.outcome == OK]
+        cards = checked.where(is_kept() & F.col("run_ts").isin(sound_runs))
+        write_csv_log(project_snapshot(cards, F.col("run_ts")), log_path)
     _announce(reports)
     return reports
 
@@ -81,12 +84,12 @@ def ingest_to_ledger(
 
     A run replaces what it stored before, so the job is safe to retry.
     """
-    checked, reports = _check_runs(fetch_runs, records, run_ts, kind, strict=False)
-    kept, rejected = ledger_entries(checked)
-    if any(report.n_rejected for report in reports):
-        ledger.quarantine.replace_partitions(rejected)
-    if any(report.n_kept for report in reports):
-        ledger.history.replace_partitions(kept)
+    with _checked_runs(fetch_runs, records, run_ts, kind, strict=False) as (checked, reports):
+        kept, rejected = ledger_entries(checked)
+        if any(report.n_rejected for report in reports):
+            ledger.quarantine.replace_partitions(rejected)
+        if any(report.n_kept for report in reports):
+            ledger.history.replace_partitions(kept)
     _announce(reports)
     return reports
 
@@ -98,6 +101,8 @@ def read_landing(
 
     The downloader is trusted to land only the answers that came with a good status.
     """
+    if not Location(spark, f"{path}/manifests").exists():
+        raise FileNotFoundError(f"{path} has no manifests folder.")
     statuses = {"manifest_status": F.lit(200), "feed_status": F.lit(200)}
     fetch_runs = scan_manifest(spark, f"{path}/manifests").withColumns(statuses)
     fetch_runs = materialize(fetch_runs, "runs")
@@ -107,8 +112,8 @@ def read_landing(
 
 
 def check_records(planned: DataFrame, records: DataFrame) -> DataFrame:
-    """Validate the planned runs' records once, keeping raw text only for the faulty ones."""
-    checked = validate_cards(records_of(planned, records)).select(
+    """Validate the planned runs' records, keeping raw text only for the faulty ones."""
+    return validate_cards(records_of(planned, records)).select(
         "record_id",
         "run_ts",
         "verdict",
@@ -116,7 +121,6 @@ def check_records(planned: DataFrame, records: DataFrame) -> DataFrame:
         "usd",
         F.when(is_rejected(), F.col("card_json")).alias("card_json"),
     )
-    return materialize(checked, "checked")
 
 
 def ledger_entries(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -129,18 +133,20 @@ def ledger_entries(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, rejected
 
 
-def _check_runs(
+@contextlib.contextmanager
+def _checked_runs(
     fetch_runs: DataFrame, records: DataFrame, run_ts: datetime | None, kind: str, strict: bool
-) -> tuple[DataFrame, list[RunReport]]:
+) -> Iterator[tuple[DataFrame, list[RunReport]]]:
+    """Parse the records once, for both the reports and the writes. One row per run is collected."""
     if run_ts is not None:
         named = F.col("run_ts") == time_literal(run_ts)
         fetch_runs, records = fetch_runs.where(named), records.where(named)
     planned = plan_runs(fetch_runs, kind)
-    checked = check_records(planned, records)
-    outcomes = run_outcomes(planned, checked, strict).collect()
-    if run_ts is not None and not outcomes:
-        raise LookupError(f"There is no run at {run_ts}.")
-    return checked, [RunReport(**row.asDict()) for row in sorted(outcomes)]
+    with staged(check_records(planned, records), "checked") as checked:
+        outcomes = run_outcomes(planned, checked, strict).collect()
+        if run_ts is not None and not outcomes:
+            raise LookupError(f"There is no run at {run_ts}.")
+        yield checked, [RunReport(**row.asDict()) for row in sorted(outcomes)]
 
 
 def _announce(reports: list[RunReport]) -> None:

@@ -10,12 +10,13 @@ from cardledger.functions.stamps import run_id_of
 from cardledger.operators.csv_lines import OK, parse_log_lines
 from cardledger.operators.series import observations
 from cardledger.sources.partitioned import PartitionedTable
-from cardledger.workspace import materialize
+from cardledger.workspace import staged
 
 logger = logging.getLogger(__name__)
 
 _KEY = ["run_id", "snapshot_ts", "card_id"]
-_SCHEMA = "snapshot_ts timestamp_ntz, card_id string, main_usd double, second_usd double, run_id string"
+_SCHEMA = """
+    snapshot_ts timestamp_ntz, card_id string, main_usd double, second_usd double, run_id string"""
 
 
 @dataclass(frozen=True)
@@ -47,28 +48,26 @@ class MergedHistory:
 
     def merge(self, lines: DataFrame) -> MergeReport:
         """Merge raw CSV lines in. Only the runs that they touch are read and rewritten."""
-        usable = parse_log_lines(lines).where((F.col("verdict") == OK) & F.col("card_id").isNotNull())
-        second = materialize(
-            usable.withColumn("run_id", run_id_of(F.col("snapshot_ts")))
+        quotes = (
+            parse_log_lines(lines)
+            .where((F.col("verdict") == OK) & F.col("card_id").isNotNull())
+            .withColumn("run_id", run_id_of(F.col("snapshot_ts")))
             .groupBy(*_KEY)
-            .agg(F.max("usd").alias("usd"), F.count("*").alias("n_lines")),
-            "second_log",
+            .agg(F.max("usd").alias("usd"), F.count("*").alias("n_lines"))
         )
-        stored = self._table.read_partitions_of(second).withColumn("known", F.lit(True))
-        merged = stored.join(second, _KEY, "full").withColumn(
-            "second_usd", F.greatest("second_usd", "usd")
-        )
-        merged = materialize(merged, "merged_runs")
-        self._table.replace_partitions(merged)
-
-        n_lines = dict(merged.groupBy(F.col("known").isNotNull()).sum("n_lines").collect())
+        with staged(quotes, "second_log") as second:
+            stored = self._table.read_partitions_of(second).withColumn("known", F.lit(True))
+            with staged(stored.join(second, _KEY, "full"), "both_logs") as both:
+                merged = both.withColumn("second_usd", F.greatest("second_usd", "usd"))
+                self._table.replace_partitions(merged)
+                n_lines = dict(both.groupBy(F.col("known").isNotNull()).sum("n_lines").collect())
         n_inserted, n_matched = n_lines.get(False) or 0, n_lines.get(True) or 0
         report = MergeReport(n_inserted, n_matched, lines.count() - n_inserted - n_matched)
         logger.info("Merged a second log: %s", report)
         return report
 
     def read(self) -> DataFrame:
-        """The merged prices, where the main log wins, with their ``origin`` and any ``conflict``."""
+        """The merged prices with their ``origin``. In a ``conflict`` the main log wins."""
         main, second = F.col("main_usd"), F.col("second_usd")
         origin = F.when(second.isNull(), "main").when(main.isNull(), "second").otherwise("both")
         return self._table.read().select(

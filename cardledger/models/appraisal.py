@@ -44,7 +44,8 @@ def appraise(catalog: DataFrame) -> DataFrame:
     cards = materialize(cards.withColumn("by_fold", by_fold).drop("traits", "places"), "fitted")
     estimates = cards
     for group, prior_cards in GROUP_PRIOR_CARDS.items():
-        estimates = lookup_join(estimates, _group_effects(cards, group, prior_cards), [group], "left")
+        effects = _group_effects(cards, group, prior_cards)
+        estimates = lookup_join(estimates, effects, [group], "left")
     parts = ["by_fold", *(f"{group}_effects" for group in GROUP_PRIOR_CARDS)]
     log_price = total(F.coalesce(F.col(part)[F.col("fold")], F.lit(0.0)) for part in parts)
     return estimates.select("card_id", "actual_usd", from_log(log_price).alias("estimated_usd"))

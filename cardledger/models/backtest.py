@@ -23,9 +23,7 @@ def backtest(
     x, y = F.col("x"), F.col("y")
     terms = {"n": F.lit(1), "sx": x, "sxx": x * x, "sy": y, "sxy": x * y, "total": F.col("usd")}
     cases = (
-        daily.withColumns(
-            {"x": F.datediff("day", F.first("day").over(by_day())).cast("double"), "y": F.log("usd")}
-        )
+        daily.withColumns({"x": F.unix_date("day").cast("double"), "y": F.log("usd")})
         .select(
             x,
             y,

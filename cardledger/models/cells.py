@@ -41,7 +41,9 @@ class Cells:
             nodes = 2 * nodes + (points[rows, self.axes[nodes]] > self.cuts[nodes])
         return nodes
 
-    def within(self, points: np.ndarray, squared_radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def within(
+        self, points: np.ndarray, squared_radii: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The cells that reach into each point's radius, as matching arrays of rows and cells."""
         points, rows = points @ self.rotation, np.arange(len(points))
         nodes, gaps = np.ones(len(points), dtype=np.int64), np.zeros_like(points)

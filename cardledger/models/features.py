@@ -34,7 +34,7 @@ NOVELTY_DAYS = 14
 
 
 def ratio_features(daily_by_set: DataFrame) -> DataFrame:
-    """Each daily price with the card's recent ratios, its set's weekly ratio and next week's price."""
+    """Each price with the card's recent ratios, its set's weekly one and next week's price."""
     usd = F.col("usd")
     ratios = {f"ratio_{days}": usd / price_at_offset(-days, "set_code") for days in (1, 7, 28)}
     own = daily_by_set.withColumns(
@@ -72,13 +72,15 @@ def price_signals(daily: DataFrame, first_day: date) -> DataFrame:
         return clip(level - earlier(level, steps), -limit, limit)
 
     last_two = earlier(log_price, 1), earlier(log_price, 2)
+    middle_of_three = F.greatest(F.least(*last_two), F.least(F.greatest(*last_two), log_price))
+    is_glitch = F.abs(log_price - median) >= GLITCH_SIZE
     listed = F.first("day").over(series)
     novelty = F.when(listed > first_day, F.exp(-F.datediff("day", listed) / NOVELTY_DAYS))
     move = F.least(F.abs(level - earlier(level, 1)), F.lit(2 * USUAL_DAILY_MOVE))
     return (
         daily.withColumn("log_price", F.log("usd"))
-        .withColumn("median", F.greatest(F.least(*last_two), F.least(F.greatest(*last_two), log_price)))
-        .withColumn("level", F.when(F.abs(log_price - median) < GLITCH_SIZE, log_price).otherwise(median))
+        .withColumn("median", middle_of_three)
+        .withColumn("level", F.when(is_glitch, median).otherwise(log_price))
         .select(
             *daily.columns,
             price_at_offset(HORIZON_DAYS).alias("actual_usd"),

@@ -89,7 +89,8 @@ class Trainer:
                 products[upper] += sums
         products += np.triu(products, 1).T
         penalty = RIDGE_PENALTY * np.eye(self._size - 1)
-        intercept, *weights = np.linalg.solve(products[:-1, :-1] + penalty, products[:-1, -1]).tolist()
+        solution = np.linalg.solve(products[:-1, :-1] + penalty, products[:-1, -1])
+        intercept, *weights = solution.tolist()
         return Forecaster(intercept, dict(zip(SIGNALS, weights)))
 
 

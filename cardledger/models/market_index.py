@@ -36,13 +36,9 @@ def market_index(daily: DataFrame, max_matrix_days: int = MAX_MATRIX_DAYS) -> Da
         "mean", once(array_sum(F.col("log_prices")) / F.size("log_prices"))
     )
     cards = materialize(cards.withColumn("days", F.transform("days", F.unix_date)), "card_series")
-    days = (
-        cards.select("mean", F.inline(F.arrays_zip("days", "log_prices")).alias("day", "log_price"))
-        .groupBy("day")
-        .agg(F.count("*").alias("n_cards"), F.sum(F.col("log_price") - F.col("mean")).alias("excess"))
-        .toArrow()
-        .sort_by("day")
-    )
+    prices = cards.select("mean", F.inline(F.arrays_zip("days", "log_prices")).alias("day", "log"))
+    totals = F.count("*").alias("n_cards"), F.sum(F.col("log") - F.col("mean")).alias("excess")
+    days = prices.groupBy("day").agg(*totals).toArrow().sort_by("day")
     calendar, n_cards, excess = (column.to_numpy() for column in days.columns)
     if len(calendar) <= max_matrix_days:
         overlap = _overlap_matrix(cards, calendar).dot

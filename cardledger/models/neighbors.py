@@ -45,25 +45,11 @@ def nearest_paths(
     n_blocks = _parts_per_cell(homes, block_size, "n_blocks")
     homes = homes.join(n_blocks, "cell").withColumn("block", _part("n_blocks")).drop("n_blocks")
 
-    at_home = homes.groupBy("cell", "block").applyInPandas(
-        lambda block: _best_pairs(block, block, k), _PAIR
-    )
+    blocks = homes.groupBy("cell", "block")
+    at_home = blocks.applyInPandas(lambda block: _best_pairs(block, block, k), _PAIR)
     at_home = materialize(at_home, "first_neighbors")
-    visits = _plan_visits(homes, at_home, cells, k, tolerance)
-    visits = materialize(visits, "visits")
-    n_parties = _parts_per_cell(visits, block_size, "n_parties")
-    visitors = (
-        visits.join(n_blocks, "cell")
-        .join(n_parties, "cell")
-        .withColumn("block", _every_part("n_blocks"))
-        .where((F.col("cell") != F.col("home_cell")) | (F.col("block") != F.col("home_block")))
-        .select("cell", "block", _part("n_parties").alias("party"), "card_id", "path", "to_beat")
-    )
-    hosts = homes.join(n_parties, "cell").withColumn("party", _every_part("n_parties"))
-    meetings = visitors.unionByName(hosts.drop("n_parties"), allowMissingColumns=True)
-    abroad = meetings.groupBy("cell", "block", "party").applyInPandas(
-        lambda cards: _best_pairs(cards[cards.to_beat.notna()], cards[cards.to_beat.isna()], k), _PAIR
-    )
+    visits = materialize(_plan_visits(homes, at_home, cells, k, tolerance), "visits")
+    abroad = _pay_visits(visits.join(n_blocks, "cell"), homes, k, block_size)
 
     board = Window.partitionBy("card_id").orderBy(F.desc("correlation"), "neighbor_id")
     return (
@@ -79,7 +65,8 @@ def _set_copies_aside(paths: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
 
     No card can use more neighbours of one shape than that, and a copy cannot do better.
     """
-    shaped = paths.withColumn("shape", F.transform("path", lambda value: F.floor(value * 1e6 + 0.5)))
+    to_six_places = F.transform("path", lambda value: F.floor(value * 1e6 + 0.5))
+    shaped = paths.withColumn("shape", to_six_places)
     place = F.row_number().over(Window.partitionBy("shape").orderBy("card_id"))
     kept = materialize(shaped.withColumn("place", place).where(F.col("place") <= k + 1), "shapes")
     crowds = kept.groupBy("shape").agg(F.sort_array(F.collect_list("card_id")).alias("ids"))
@@ -122,7 +109,27 @@ def _plan_visits(
     return seekers.mapInPandas(route, f"{seekers.schema.toNullable().toDDL()}, cell bigint")
 
 
+def _pay_visits(visits: DataFrame, homes: DataFrame, k: int, party_size: int) -> DataFrame:
+    """Split each cell's visitors into parties, and have each party search each of its blocks."""
+    n_parties = _parts_per_cell(visits, party_size, "n_parties")
+    visitors = (
+        visits.join(n_parties, "cell")
+        .withColumn("block", _every_part("n_blocks"))
+        .where((F.col("cell") != F.col("home_cell")) | (F.col("block") != F.col("home_block")))
+        .select("cell", "block", _part("n_parties").alias("party"), "card_id", "path", "to_beat")
+    )
+    hosts = homes.join(n_parties, "cell").withColumn("party", _every_part("n_parties"))
+
+    def meet(cards: pd.DataFrame) -> pd.DataFrame:
+        visiting = cards["to_beat"].notna()
+        return _best_pairs(cards[visiting], cards[~visiting], k)
+
+    meetings = visitors.unionByName(hosts.drop("n_parties"), allowMissingColumns=True)
+    return meetings.groupBy("cell", "block", "party").applyInPandas(meet, _PAIR)
+
+
 def _parts_per_cell(rows: DataFrame, size: int, name: str) -> DataFrame:
+    """How many parts of ``size`` rows each cell has. There are at most 2 ** MAX_DEPTH cells."""
     return F.broadcast(rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name)))
 
 

@@ -36,7 +36,9 @@ def weekly_paths(log: DataFrame) -> DataFrame:
     return materialize(complete.select("card_id", path.alias("path")), "paths")
 
 
-def cluster_paths(paths: DataFrame, clusters: VersionedTable, k: int = 8, seed: int = 1) -> DataFrame:
+def cluster_paths(
+    paths: DataFrame, clusters: VersionedTable, k: int = 8, seed: int = 1
+) -> DataFrame:
     """Give each card one of ``k`` clusters and its distance from that cluster's mean path.
 
     Each cluster's mean path and size are published to ``clusters``.
@@ -54,6 +56,7 @@ def cluster_paths(paths: DataFrame, clusters: VersionedTable, k: int = 8, seed:
         assigned.groupBy("cluster").agg(F.count("*").alias("n_cards"), mean_path.alias("mean_path"))
     )
     squares = F.zip_with("path", "mean_path", lambda own, mean: (own - mean) * (own - mean))
-    return assigned.join(F.broadcast(clusters.read()), "cluster").select(
+    k_means = F.broadcast(clusters.read())
+    return assigned.join(k_means, "cluster").select(
         "card_id", "cluster", F.sqrt(array_sum(squares)).alias("distance")
     )

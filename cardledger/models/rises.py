@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.functions.columns import clip, total
+from cardledger.functions.columns import total
 from cardledger.models.features import SIGNALS, labelled_by
 
 MAX_LOG_ODDS = 30.0

@@ -7,6 +7,7 @@ from cardledger.functions.columns import once
 from cardledger.functions.csv_text import split_record
 from cardledger.functions.prices import cast_price, is_finite
 from cardledger.operators.series import with_time
+from cardledger.operators.skew import spread_if_tiny
 from cardledger.schemas import CARD_COLUMNS, SNAPSHOT_COLUMNS
 
 OK = "ok"
@@ -28,7 +29,8 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
         .otherwise("bad_price")
     )
     typed = (
-        lines.withColumn("fields", once(split_record(F.col("line_text"), len(names))))
+        spread_if_tiny(lines, "line_id")
+        .withColumn("fields", once(split_record(F.col("line_text"), len(names))))
         .withColumns({name: fields[place] for place, name in enumerate(names)})
         .withColumn("usd", cast_price(F.col("usd")))
     )

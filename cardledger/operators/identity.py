@@ -15,7 +15,8 @@ def identity_groups(log: DataFrame) -> DataFrame:
 
     Each id is linked only to the smallest id that had the same number, never to all of them.
     """
-    slots = materialize(dated(log_rows(log, "card_id")).select("card_id", *_SLOT).distinct(), "slots")
+    rows = dated(log_rows(log, "card_id"))
+    slots = materialize(rows.select("card_id", *_SLOT).distinct(), "slots")
     smallest = slots.groupBy(*_SLOT).agg(F.min("card_id").alias("parent"))
     links = lookup_join(slots, smallest, _SLOT).select(F.col("card_id").alias("node"), "parent")
     roots = connected_components(links).withColumnRenamed("node", "card_id")
@@ -38,10 +39,11 @@ def stitch_series(daily: DataFrame, groups: DataFrame) -> DataFrame:
     for the group; ties go to the greater id. ``n_ids`` counts the ids priced that day.
     """
     started = daily.withColumn("since", F.first("day").over(by_day()))
+    newest = F.max(F.struct("since", "card_id", "usd"))
     return (
         started.join(groups, "card_id")
         .groupBy("group_id", "day")
-        .agg(F.max(F.struct("since", "card_id", "usd")).alias("newest"), F.count("*").alias("n_ids"))
+        .agg(newest.alias("newest"), F.count("*").alias("n_ids"))
         .select("group_id", "day", "newest.card_id", "newest.usd", "n_ids")
     )
 

@@ -47,16 +47,14 @@ def top_cards(current_by_set: DataFrame, top: int = 10) -> DataFrame:
 def cheapest_printings(daily_by_name: DataFrame) -> DataFrame:
     """For each name and day, its cheapest printing and the spread of its printings' prices."""
     keys = ["card_name", "day"]
-    histogram = daily_by_name.groupBy(*keys, "usd").agg(
-        F.count("*").alias("n"), F.min("card_id").alias("card_id")
-    )
     spread = [
-        F.sum("n").alias("n_printings"),
-        F.min_by("card_id", "usd").alias("cheapest_id"),
+        F.count("*").alias("n_printings"),
+        F.min(F.struct("usd", "card_id"))["card_id"].alias("cheapest_id"),
         F.min("usd").alias("low_usd"),
         F.max("usd").alias("high_usd"),
     ]
-    names = exact_quantiles(histogram, keys, "usd", {"median_usd": 0.5}, spread)
+    printings = daily_by_name.withColumn("n", F.lit(1))
+    names = exact_quantiles(printings, keys, "usd", {"median_usd": 0.5}, spread)
     return names.select(*keys, "n_printings", "cheapest_id", "low_usd", "median_usd", "high_usd")
 
 
@@ -95,7 +93,8 @@ def set_index(daily_by_set: DataFrame) -> DataFrame:
         F.max_by("growth", "prev_day").alias("growth"),
     )
     set_days = Window.partitionBy("set_code").orderBy("day")
-    link = F.when(F.col("linked_day") == F.lag("day").over(set_days), F.col("growth")).otherwise(1.0)
+    shares_cards = F.col("linked_day") == F.lag("day").over(set_days)
+    link = F.when(shares_cards, F.col("growth")).otherwise(1.0)
     index = 100 * F.product("link").over(set_days)
     return days.withColumn("link", link).select(
         "set_code", "day", "n_cards", "total_usd", index.alias("price_index")

@@ -9,12 +9,12 @@ from cardledger.functions.columns import whole
 from cardledger.operators.skew import lookup_join, running_total
 from cardledger.workspace import materialize
 
-# The most distinct values of one group that a single task is given to sort.
+# The most rows of one group that a single task is given to sort.
 MAX_VALUES_PER_TASK = 1_000_000
 
 
 def exact_quantiles(
-    histogram: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     value: str,
     fractions: Mapping[str, float],
@@ -23,10 +23,10 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group with its named, linearly interpolated quantiles.
 
-    ``histogram`` has one row per group and distinct ``value``, with its count in ``n``; ``also``
-    lists further aggregates over those rows. Spark's ``percentile`` would gather each group in
-    memory. Here the values are ranked and the wanted ranks picked out, and a group with more than
-    ``max_values`` distinct values is ranked across many tasks.
+    Each of the distinct ``rows`` stands for ``n`` copies of its ``value``, and ``also`` lists
+    further aggregates over them. Spark's ``percentile`` would gather each group in memory. Here
+    the values are ranked and the wanted ranks picked out, and a group of more than ``max_values``
+    rows is ranked across many tasks.
     """
 
     def pick(ranked: DataFrame) -> DataFrame:
@@ -38,14 +38,16 @@ def exact_quantiles(
         "before": F.sum(n).over(group.rowsBetween(Window.unboundedPreceding, 0)) - n,
         "total": F.sum(n).over(whole(group)),
     }
-    histogram = materialize(histogram, "histogram")
-    large = histogram.groupBy(*keys).count().where(F.col("count") > max_values).drop("count")
-    if histogram.count() <= max_values or large.isEmpty():
-        return pick(histogram.withColumns(ranks))
+    rows = materialize(rows, "values")
+    large = rows.groupBy(*keys).count().where(F.col("count") > max_values).drop("count")
+    if rows.count() <= max_values or large.isEmpty():
+        return pick(rows.withColumns(ranks))
 
     large = materialize(large, "large_groups")
-    of_small = lookup_join(histogram, large, keys, "left_anti").withColumns(ranks)
-    of_large = running_total(lookup_join(histogram, large, keys, "left_semi"), keys, [value], n)
+    of_small = lookup_join(rows, large, keys, "left_anti").withColumns(ranks)
+    # Ordering by the other columns too lets a long run of equal values span several tasks.
+    order = [value, *rows.drop(*keys, value).columns]
+    of_large = running_total(lookup_join(rows, large, keys, "left_semi"), keys, order, n)
     return pick(of_small).unionByName(pick(of_large))
 
 

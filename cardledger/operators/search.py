@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.functions.text import search_terms, substrings
-from cardledger.operators.skew import lookup_join
+from cardledger.functions.columns import once
+from cardledger.functions.text import search_terms
+from cardledger.operators.skew import lookup_join, spread_if_tiny
 from cardledger.workspace import materialize
 
-# A query is looked up by the longest of these that its longest term can fill.
-ANCHOR_LENGTHS = (1, 2, 4)
+# A query's anchor has the first of these sizes that its longest term can fill.
+ANCHOR_BYTES = (5, 3, 1)
 
 
 def blank_queries(queries: DataFrame) -> DataFrame:
@@ -29,21 +30,35 @@ def search_cards(cards: DataFrame, queries: DataFrame) -> DataFrame:
 def join_on_terms(texts: DataFrame, queries: DataFrame) -> DataFrame:
     """Join each row to the queries whose ``terms`` all occur in its ``searched`` text.
 
-    A text can contain a term only if it contains the term's anchor, a few of its characters.
+    A text can contain a term only if it contains the term's anchor, its last few bytes.
     That makes the search an equi-join between anchors and the short substrings of the texts, and
     the whole terms are checked only on the pairs it finds.
     """
-    longest = F.array_max(F.transform("terms", lambda t: F.struct(F.length(t), t.alias("term"))))
-    length = F.array_max(F.filter(F.lit(list(ANCHOR_LENGTHS)), lambda n: n <= F.length("anchor")))
+    by_length = F.transform("terms", lambda t: F.struct(F.octet_length(t), t.alias("term")))
+    term = F.array_max(by_length)["term"].cast("binary")
+    size = F.coalesce(*[F.when(F.length("anchor") >= n, n) for n in ANCHOR_BYTES])
     anchored = (
         queries.where(F.size("terms") > 0)
-        .withColumn("anchor", longest["term"])
-        .withColumn("anchor", F.right("anchor", length))
+        .withColumn("anchor", term)
+        .withColumns({"anchor": F.substring("anchor", -size, size), "size": size})
     )
-    pieces = F.concat(*[substrings(F.col("searched"), n) for n in ANCHOR_LENGTHS])
+
+    text, start, width = F.col("searched").cast("binary"), F.col("start"), F.col("width")
+    pieces = (
+        spread_if_tiny(texts, "searched")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .withColumn("width", F.explode(F.lit(list(ANCHOR_BYTES))))
+        .where(start + width <= F.length(text))
+        .withColumn("anchor", F.substring(text, start + 1, width))
+    )
+    first_occurrence = ~F.contains(F.substring(text, 1, start + F.col("size") - 1), "anchor")
     has_all_terms = F.forall("terms", lambda term: F.col("searched").contains(term))
-    candidates = texts.withColumn("anchor", F.explode(pieces))
-    return lookup_join(candidates, anchored, ["anchor"], where=has_all_terms).drop("anchor")
+    return (
+        lookup_join(pieces, anchored, ["anchor"], where=first_occurrence)
+        .withColumn("matches", once(has_all_terms))
+        .where("matches")
+        .drop("start", "width", "anchor", "size", "matches")
+    )
 
 
 def dearest_matches(

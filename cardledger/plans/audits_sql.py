@@ -33,8 +33,8 @@ FROM logged WHERE card_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 DAILY_SCHEDULE_AUDIT = f"""
 WITH {LOGGED},
 calendar AS (
-    SELECT unnest(generate_series(min(run_ts)::DATE, max(run_ts)::DATE, INTERVAL 1 DAY))::DATE AS day
-    FROM fetch_runs
+    SELECT unnest(generate_series(min(run_day), max(run_day), INTERVAL 1 DAY))::DATE AS day
+    FROM (SELECT run_ts::DATE AS run_day FROM fetch_runs)
 ),
 runs AS (
     SELECT day, count(run_ts) AS n_runs, count(*) FILTER (run_kind = 'retry') AS n_retries
@@ -74,7 +74,9 @@ FROM daily WINDOW series AS (PARTITION BY card_id ORDER BY day) QUALIFY kind IS
 
 CARD_IDENTITY_GROUPS = f"""
 WITH RECURSIVE {LOGGED},
-slots AS (SELECT DISTINCT card_id, set_code, collector_number FROM logged WHERE card_id IS NOT NULL),
+slots AS (
+    SELECT DISTINCT card_id, set_code, collector_number FROM logged WHERE card_id IS NOT NULL
+),
 links AS (
     SELECT a.card_id AS here, b.card_id AS there
     FROM slots a JOIN slots b USING (set_code, collector_number)
@@ -113,7 +115,9 @@ FROM earlier FULL JOIN later USING (day, card_id) WHERE change IS NOT NULL
 
 FEED_SCHEMA_DRIFT = f"""
 WITH {RECORDS},
-used AS (SELECT run_ts, doc, count(*) OVER (PARTITION BY run_ts) AS n FROM parsed WHERE doc NOTNULL),
+used AS (
+    SELECT run_ts, doc, count(*) OVER (PARTITION BY run_ts) AS n FROM parsed WHERE doc IS NOT NULL
+),
 paths AS (
     SELECT run_ts, n, key AS path, type FROM used, json_each(doc)
     UNION ALL

@@ -97,7 +97,9 @@ SELECT card_id, priced_at, usd, CASE
     WHEN bool_or(from_log) OVER (PARTITION BY card_id) THEN 'updated'
     ELSE 'inserted' END AS action
 FROM seen
-QUALIFY row_number() OVER (PARTITION BY card_id ORDER BY priced_at DESC, usd DESC, from_log DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY card_id ORDER BY priced_at DESC, usd DESC, from_log DESC
+) = 1
 """
 
 PRICE_VALIDITY_INTERVALS = f"""

@@ -21,5 +21,6 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Create or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("cardledger").config(map={**SETTINGS, **(settings or {})})
+    merged = {**SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("cardledger").config(map=merged)
     return (builder.master(master) if master else builder).getOrCreate()

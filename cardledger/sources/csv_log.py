@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.operators.snapshot import skip_empty_batch
 from cardledger.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
-from cardledger.sources.frames import empty_frame
+from cardledger.sources.frames import empty_frame, isolated_writer
 from cardledger.sources.storage import Location
 
 # The log's dialect: quotes only where needed, inner quotes doubled, padding kept.
@@ -25,7 +25,7 @@ def write_csv_log(snapshot: DataFrame, path: str) -> None:
     """Append a snapshot to the log, creating the log if needed. No rows, no files."""
     if skip_empty_batch(snapshot):
         return
-    writer = snapshot.select(*SNAPSHOT_COLUMNS).write.mode("append")
+    writer = isolated_writer(snapshot.select(*SNAPSHOT_COLUMNS)).mode("append")
     writer.options(**DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 

@@ -1,6 +1,8 @@
-"""Fitting DataFrames to a declared schema."""
+"""What all readers and writers of stored tables share."""
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,9 +10,18 @@ from pyspark.sql.types import StructType
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Select the schema's columns in its order and with its types. A missing column is an error."""
     fields = StructType.fromDDL(schema)
-    return rows.selectExpr(*fields.names).to(fields)
+    return rows.select(*fields.names).to(fields)
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so it drops out of unions and joins."""
     return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
+
+
+def isolated_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that publishes only its own files.
+
+    All writes to a folder share one staging area by default, so the files that a killed job left
+    there would be published along with those of its retry, and their rows stored twice.
+    """
+    return rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.json_text import decode_json, keep_number_spelling
 from cardledger.functions.stamps import parse_run_id, run_id_of
-from cardledger.operators.skew import lookup_join
+from cardledger.operators.skew import lookup_join, spread_if_tiny
 from cardledger.schemas import CARD_KEYS
+from cardledger.sources.frames import empty_frame
 from cardledger.sources.storage import Location
 
 FEED_KEY = ("run_ts", "download_uri")
@@ -56,6 +57,7 @@ def land_feeds(
 
     ``feeds`` is their ``describe_feeds``; it sizes the array files to about ``file_bytes``.
     """
+    records = spread_if_tiny(records, *FEED_KEY)
     # A tab is as legal between JSON tokens, and as illegal in a string, as a line break is.
     text = F.col("card_json")
     for line_break in "\r\n":
@@ -101,12 +103,13 @@ def _feed_id() -> Column:
 def _read_text(spark: SparkSession, path: str, folders: list[str], whole_files: bool) -> DataFrame:
     """Read text files, with a null ``value`` for each zero-byte one, which a scan would skip."""
     schema = ", ".join(f"{name} string" for name in ["value", *folders])
+    landing = Location(spark, path)
+    if not any(name.startswith("run_id=") for name in landing.names()):
+        return empty_frame(spark, schema)
     texts = spark.read.schema(schema).text(path, wholetext=whole_files)
     pattern = "/".join([*(f"{name}=*" for name in folders), "[!_.]*"])
-    if skipped := Location(spark, path).empty_files(pattern):
-        rows = [
-            (None, *(folder.partition("=")[2] for folder in file.split("/")[-1 - len(folders) : -1]))
-            for file in skipped
-        ]
-        return texts.unionByName(spark.createDataFrame(rows, schema))
-    return texts
+    skipped = [
+        dict(folder.split("=", 1) for folder in file.split("/")[-1 - len(folders) : -1])
+        for file in landing.empty_files(pattern)
+    ]
+    return texts.unionByName(spark.createDataFrame(skipped, schema)) if skipped else texts

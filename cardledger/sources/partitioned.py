@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators.skew import lookup_join
-from cardledger.sources.frames import conform, empty_frame
+from cardledger.sources.frames import conform, empty_frame, isolated_writer
 from cardledger.sources.storage import Location
 
 
@@ -61,7 +61,7 @@ class PartitionedTable:
         rows, written = conform(rows, self.schema), Observation()
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.observe(written, F.count("*").alias("n_rows")).write.mode(mode)
-        writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer = isolated_writer(rows.observe(written, F.count("*").alias("n_rows")))
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by)
+        writer.parquet(self.path, mode=mode)
         return written.get["n_rows"]

@@ -1,6 +1,7 @@
 """Folders and small files on whatever file system Spark is set up to reach."""
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -17,16 +18,6 @@ class Location:
         """The entry called ``name`` in this folder."""
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def temporary_child(self, name: str) -> "Location":
-        """Make a new folder in this one, to be removed when the application ends."""
-        folder = self.child(name)
-        if folder.exists():
-            raise FileExistsError(folder.path)
-        filesystem, path = folder._resolve()
-        filesystem.mkdirs(path)
-        filesystem.deleteOnExit(path)
-        return folder
-
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         filesystem, path = self._resolve()
@@ -71,3 +62,17 @@ class Location:
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder:
+    """A newly made folder with a random name, removed when the application ends at the latest."""
+
+    def __init__(self, parent: Location):
+        self.location = parent.child(f"cardledger-{uuid.uuid4().hex}")
+        self._filesystem, self._path = self.location._resolve()
+        self._filesystem.mkdirs(self._path)
+        self._filesystem.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._path, True)

@@ -23,7 +23,8 @@ class FeedArrivals(LiveTable):
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
         )
-        return totals.withColumn("delay_seconds", (totals.last_landed_at - totals.run_ts).cast("long"))
+        delay = F.col("last_landed_at") - F.col("run_ts")
+        return totals.withColumn("delay_seconds", delay.cast("bigint"))
 
     def absorb(self, batch: DataFrame) -> None:
         """Store the totals that have changed. Of two for one feed, the larger is the newer."""

@@ -9,6 +9,7 @@ from cardledger.jobs.ingest import check_records, ledger_entries
 from cardledger.operators.runs import plan_runs
 from cardledger.sources.ledger import RECORD_KEY, Ledger
 from cardledger.streaming.runner import start_stream
+from cardledger.workspace import staged
 
 logger = logging.getLogger(__name__)
 
@@ -25,9 +26,10 @@ def ingest_stream(
     planned = plan_runs(fetch_runs)
 
     def store(batch: DataFrame) -> None:
-        kept, rejected = ledger_entries(check_records(planned, batch))
-        n_rejected = ledger.quarantine.append_missing(rejected, RECORD_KEY)
-        n_kept = ledger.history.append_missing(kept, RECORD_KEY)
+        with staged(check_records(planned, batch), "checked") as checked:
+            kept, rejected = ledger_entries(checked)
+            n_rejected = ledger.quarantine.append_missing(rejected, RECORD_KEY)
+            n_kept = ledger.history.append_missing(kept, RECORD_KEY)
         logger.info("Appended %d rows and quarantined %d", n_kept, n_rejected)
 
     return start_stream(records, checkpoint, store)

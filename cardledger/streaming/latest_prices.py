@@ -21,12 +21,14 @@ class PriceBoard(LiveTable):
 
     def absorb(self, batch: DataFrame) -> None:
         """Merge log rows into the board."""
-        both = F.stack(F.lit(2), "priced_at", "usd", "prev_at", "prev_usd").alias("priced_at", "usd")
-        known = self.read().select("card_id", both, "high_usd").where(F.col("usd").isNotNull())
-        arrived = observations(batch).select("card_id", "snapshot_ts", "usd", "usd")
+        last_two = F.stack(F.lit(2), "priced_at", "usd", "prev_at", "prev_usd")
+        known = self.read().select("card_id", last_two.alias("priced_at", "usd"), "high_usd")
+        arrived = observations(batch).withColumnRenamed("snapshot_ts", "priced_at")
+        arrived = arrived.withColumn("high_usd", F.col("usd")).drop("day")
         timeline = Window.partitionBy("card_id").orderBy("priced_at")
         self._table.publish(
-            known.union(arrived)
+            known.where(F.col("priced_at").isNotNull())
+            .unionByName(arrived)
             .repartition("card_id")
             .groupBy("card_id", "priced_at")
             .agg(F.max("usd").alias("usd"), F.max("high_usd").alias("high_usd"))

@@ -12,7 +12,8 @@ class SavedSearchHits(LiveTable):
     """One row per query and matching card, with the first and last run that listed the card."""
 
     inputs = ("run_ts", "card_json")
-    schema = "query_id bigint, card_id string, first_run_ts timestamp_ntz, last_run_ts timestamp_ntz"
+    schema = """
+        query_id bigint, card_id string, first_run_ts timestamp_ntz, last_run_ts timestamp_ntz"""
 
     def __init__(self, spark: SparkSession, path: str, queries: DataFrame):
         super().__init__(spark, path)
@@ -29,5 +30,8 @@ class SavedSearchHits(LiveTable):
             self.read()
             .unionByName(search_cards(cards, self._queries).drop("card_name"))
             .groupBy("query_id", "card_id")
-            .agg(F.min("first_run_ts").alias("first_run_ts"), F.max("last_run_ts").alias("last_run_ts"))
+            .agg(
+                F.min("first_run_ts").alias("first_run_ts"),
+                F.max("last_run_ts").alias("last_run_ts"),
+            )
         )

@@ -1,25 +1,41 @@
 """Scratch space on storage that every executor shares, so that losing one loses nothing."""
 
+import contextlib
 import tempfile
-import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.sources.storage import Location
+from cardledger.sources.storage import Location, TemporaryFolder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path in a new folder that is removed when the application ends."""
-    folder = Location(spark, _shared_folder(spark)).temporary_child(f"cardledger-{uuid.uuid4().hex}")
-    return folder.child(label).path
+    return _new_folder(spark).location.child(label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back, which cuts their lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _through(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextlib.contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Materialize ``rows`` for the length of a ``with`` block, and free the space after it."""
+    folder = _new_folder(rows.sparkSession)
+    try:
+        yield _through(rows, folder.location.child(label).path)
+    finally:
+        folder.remove()
+
+
+def _through(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(Location(spark, _shared_folder(spark)))
 
 
 def _shared_folder(spark: SparkSession) -> str:

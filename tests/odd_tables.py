@@ -17,16 +17,18 @@ NAMES = [
     "Two\r\nLines",
     "Back\\slash 100% (a_b)",
     "Café",
-    "Café",
+    "Cafe\N{COMBINING ACUTE ACCENT}",
     "Fire \U0001f702 Sign",
-    "￮ Wide",
+    "\U0000ffee Wide",
     "",
     None,
 ]
-PRICE_TEXTS = [
-    *["1.50", "0.00", "-1", "+2.", ".5", " 3.5 ", "22e-2", "1E3", "nan", "-NaN", "INF", "-infinity"],
-    *["", " ", "abc", "1,000", "$4", "1.2.3", "1.5d", "0x1p3", "1_000", "1e", ".", None],
+NUMBERS = [
+    *["1.50", "0.00", "-1", "+2.", ".5", " 3.5 ", "22e-2", "1E3"],
+    *["nan", "-NaN", "INF", "-infinity"],
 ]
+NON_NUMBERS = ["", " ", "abc", "1,000", "$4", "1.2.3", "1.5d", "0x1p3", "1_000", "1e", ".", None]
+PRICE_TEXTS = NUMBERS + NON_NUMBERS
 BAD_STAMPS = [
     *["", "timestamp", "12/05/20", "2025-03-04 08:00:00", "03/25/2025, 08:00:00"],
     *["30/02/2025, 08:00:00", "04/03/2025, 24:00:00", "04/03/2025, 08:00:60", "4/3/2025, 8:00:00"],
@@ -40,13 +42,13 @@ MALFORMED = [
 ]
 SOUND_RECORDS = [
     *[card_json(f"n{place}", name=name) for place, name in enumerate(NAMES)],
-    *[card_json(f"p{place}", usd) for place, usd in enumerate(PRICE_TEXTS[:12])],
+    *[card_json(f"p{place}", usd) for place, usd in enumerate(NUMBERS)],
     *[card_json("c1", 2.5), card_json("c1", "2.75"), card_json("c2", 3), card_json("c3", None)],
     *[card_json("c4", prices={}), '{"id": "c5"}', "{}", card_json(None), card_json(6, name=7)],
     card_json("c6", rarity=None, collector_number=41, faces=[{"name": "Inner"}], promo=True),
     card_json("c7", 0).replace('"usd": 0', '"usd": 1.50'),
     json.dumps(json.loads(card_json("c8", ID="upper")), indent=1),
-    f" {card_json('c9')}\t".replace('"name"', r'"name"'),
+    f" {card_json('c9')}\t".replace('"name"', r'"\u006eame"'),
 ]
 
 # The clocks of the tests' session zone skip this hour.
@@ -67,7 +69,8 @@ def write_odd_tables(folder: Path) -> None:
 
 SEARCH_TEXTS = [
     *["red bolt", "red bolt", "BOLT\tred  RED\n", "old", "o", "es", "æna,", '"the', "\\", "%", "_"],
-    *[".", "(a", "é", "́", "\U0001f702", "two lines", "no such card", "", " \t", None],
+    *[".", "(a", "é", "\N{COMBINING ACUTE ACCENT}", "\U0001f702", "two lines"],
+    *["no such card", "", " \t", None],
 ]
 
 
@@ -91,7 +94,7 @@ def price_log() -> list[dict]:
                 rows.append(log_row(f"c{card}", number, other, rng.choice([0, 8, 23]), **changed))
     rows += [log_row("c1", 0, 9.0, stamp=stamp) for stamp in BAD_STAMPS]
     rows += [log_row("c1", 0, 9.0, stamp=f"{SKIPPED_HOUR:%d/%m/%Y, %H:%M:%S}")]
-    rows += [log_row(card_id, 3, 5.0) for card_id in (None, "", "￮", "\U0001f702")]
+    rows += [log_row(card_id, 3, 5.0) for card_id in (None, "", "\U0000ffee", "\U0001f702")]
     rows += [log_row(None, 5, 1.0), log_row("free", 12, 0.0), log_row("gap", 1, 1.0, set_code="s9")]
     rows += [log_row("gap2", 2, 4.0, set_code="s9"), log_row("gap", 3, 2.0, set_code="s9")]
     return rows
@@ -110,11 +113,11 @@ def feed_records() -> list[dict]:
         card_json(prices=None),
         *[card_json(without=[key]) for key in ("name", "id", "collector_number", "set", "rarity")],
         card_json(usd="abc", without=["set", "id"]),
-        *[card_json("c2", usd) for usd in (*PRICE_TEXTS[12:], True, [1], {"amount": "1"})],
+        *[card_json("c2", usd) for usd in (*NON_NUMBERS, True, [1], {"amount": "1"})],
     ]
     return [
         *feed_rows(44, SOUND_RECORDS),
-        *feed_rows(44, [card_json("stray")], first_id=500, download_uri="https://files.example/art"),
+        *feed_rows(44, [card_json("stray")], first_id=500, download_uri="art.json"),
         *feed_rows(45, [*SOUND_RECORDS[::2], *faulty], landed_at=moment(52)),
         *feed_rows(46, [*SOUND_RECORDS[::3], *MALFORMED]),
         *feed_rows(47, [card_json("c1", None), "{}"]),

@@ -21,6 +21,7 @@ from cardledger.schemas import TABLES
 
 FIRST_DAY = date(2025, 3, 3)
 FEED_URI = "https://files.example/default.json"
+MANIFEST = json.dumps({"data": [{"type": "default_cards", "download_uri": FEED_URI}]})
 
 
 def day(number: int) -> date:
@@ -63,7 +64,7 @@ def run_row(number: int, hour: int = 8, **others) -> dict:
         "run_ts": moment(number, hour),
         "run_kind": "scheduled",
         "manifest_status": 200,
-        "manifest_body": json.dumps({"data": [{"type": "default_cards", "download_uri": FEED_URI}]}),
+        "manifest_body": MANIFEST,
         "feed_status": 200,
         **others,
     }

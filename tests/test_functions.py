@@ -2,6 +2,7 @@
 
 import csv
 import io
+import itertools
 import json
 import random
 from datetime import datetime, timedelta, timezone
@@ -18,8 +19,8 @@ from cardledger.functions.stamps import (
     stamp_snapshot,
     time_literal,
 )
-from cardledger.functions.text import normalize_name, search_terms, substrings
-from tests.odd_tables import BAD_STAMPS, PRICE_TEXTS, SKIPPED_HOUR
+from cardledger.functions.text import normalize_name, search_terms
+from tests.odd_tables import BAD_STAMPS, NON_NUMBERS, NUMBERS, PRICE_TEXTS, SKIPPED_HOUR
 from tests.support import assert_rows, card_json, frame
 
 
@@ -30,8 +31,7 @@ def applied(spark, function, texts):
 
 
 def test_only_numeric_text_becomes_a_price(spark):
-    numeric, others = PRICE_TEXTS[:12], PRICE_TEXTS[12:]
-    expected = [(text, float(text)) for text in numeric] + [(text, None) for text in others]
+    expected = [(text, float(text)) for text in NUMBERS] + [(text, None) for text in NON_NUMBERS]
     assert_rows(applied(spark, cast_price, PRICE_TEXTS), expected)
 
 
@@ -64,7 +64,8 @@ def test_damaged_json_is_refused_exactly_when_python_refuses_it(spark):
     texts = {sound[:end] for end in range(len(sound) + 1)} | {sound[1:], f'{sound},"a":1'}
     for _ in range(3000):
         place = rng.randrange(len(sound) + 1)
-        texts.add(sound[:place] + rng.choice("{}[]\",:\\ \n01.-e'x") + sound[place + rng.randrange(3) :])
+        stray = rng.choice("{}[]\",:\\ \n01.-e'x")
+        texts.add(sound[:place] + stray + sound[place + rng.randrange(3) :])
 
     def is_object(text):
         try:
@@ -72,8 +73,10 @@ def test_damaged_json_is_refused_exactly_when_python_refuses_it(spark):
         except ValueError:
             return False
 
-    decoded = applied(spark, lambda text: decode_json(text, "struct<id: variant>").isNotNull(), texts)
-    assert_rows(decoded, [(text, is_object(text)) for text in texts])
+    def decodes(text):
+        return decode_json(text, "struct<id: variant>").isNotNull()
+
+    assert_rows(applied(spark, decodes, texts), [(text, is_object(text)) for text in texts])
 
 
 def test_numbers_keep_their_spelling(spark):
@@ -88,7 +91,8 @@ def test_numbers_keep_their_spelling(spark):
 
 def test_records_of_a_standard_csv_writer_are_split_back_into_their_fields(spark):
     rng = random.Random(2)
-    records = [["".join(rng.choices('a ,"\n\r\\é', k=rng.randrange(4))) for _ in "abc"] for _ in range(500)]
+    texts = ["".join(rng.choices('a ,"\n\r\\é', k=rng.randrange(4))) for _ in range(1500)]
+    records = list(itertools.batched(texts, 3))
     records.append(['"a' * 20_000, "b" * 20_000, ""])
     expected = {}
     for fields in records:
@@ -99,11 +103,7 @@ def test_records_of_a_standard_csv_writer_are_split_back_into_their_fields(spark
 
 
 def test_words_are_split_only_at_spaces_tabs_and_line_breaks(spark):
-    text = " Red\tBOLT\r\nred  É x "
-    assert applied(spark, search_terms, [text]).first()[1] == ["red", "bolt", "é x"]
-    assert applied(spark, normalize_name, [text]).first()[1] == "red bolt red é x"
-
-
-def test_substrings_count_code_points(spark):
-    pairs = applied(spark, lambda text: substrings(text, 2), ["a\U0001f702\na\U0001f702"]).first()[1]
-    assert pairs == ["a\U0001f702", "\U0001f702\n", "\na"]
+    unbroken = "é\N{NO-BREAK SPACE}x"
+    text = f" Red\tBOLT\r\nred  {unbroken.upper()} "
+    assert applied(spark, search_terms, [text]).first()[1] == ["red", "bolt", unbroken]
+    assert applied(spark, normalize_name, [text]).first()[1] == f"red bolt red {unbroken}"

@@ -79,6 +79,17 @@ def test_a_write_that_fails_midway_leaves_the_history_as_it_was(spark, ledger):
     assert_rows(stored_prices(ledger), before)
 
 
+def test_files_staged_by_a_killed_append_are_not_published_by_the_next(spark, ledger):
+    history.append_snapshot(catalog(spark, a="1"), moment(0), ledger)
+    run = "run_id=20250303T080000Z"
+    staged = Path(ledger.history.path, "_temporary", "0", "task_2025_0001_m_000000", run)
+    staged.mkdir(parents=True)
+    (stored,) = data_files(Path(ledger.history.path, run))
+    (staged / "part-killed.parquet").write_bytes(stored.read_bytes())
+    history.append_snapshot(catalog(spark, a="2"), moment(1), ledger)
+    assert_rows(stored_prices(ledger), [(moment(0), "a", 1.0), (moment(1), "a", 2.0)])
+
+
 def test_an_unfinished_version_is_never_read(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "card_id string, usd double")
     assert (table.read().collect(), table.notes()) == ([], None)

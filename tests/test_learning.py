@@ -58,7 +58,8 @@ def test_forecasts_beat_no_change_and_their_ranges_hold(spark, data_dir):
     rows = result.toPandas()
     assert rows.eval("0 < low_usd <= predicted_usd <= high_usd < inf").all()
     rows = rows.dropna()
-    assert log_error(rows.predicted_usd, rows.actual_usd) < 0.9 * log_error(rows.usd, rows.actual_usd)
+    baseline = log_error(rows.usd, rows.actual_usd)
+    assert log_error(rows.predicted_usd, rows.actual_usd) < 0.9 * baseline
     assert 0.7 < rows.actual_usd.between(rows.low_usd, rows.high_usd).mean() < 0.9
 
 
@@ -70,7 +71,8 @@ def test_rises_are_ranked_above_other_moves(spark, data_dir):
     assert all(0 <= row.rise_probability <= 1 for row in rows)
     rises = [row.rise_probability for row in rows if row.rose]
     others = sorted(row.rise_probability for row in rows if row.rose is False)
-    auc = np.mean([np.searchsorted(others, rises, side) for side in ("left", "right")]) / len(others)
+    outranked = [np.searchsorted(others, rises, side) for side in ("left", "right")]
+    auc = np.mean(outranked) / len(others)
     assert auc > 0.75
     assert rise_quality(result)["auc"] == pytest.approx(auc, abs=1e-3)
 
@@ -113,7 +115,8 @@ def test_every_card_is_appraised_and_none_by_its_own_price(spark, odd_dir):
     catalog = read_table(spark, odd_dir, "card_catalog")
     assert_matches_sql(appraise(catalog).drop("estimated_usd"), odd_dir, CARD_PRICES)
     dear = F.col("prices").withField("usd", F.lit("1e9"))
-    changed = catalog.withColumn("prices", F.when(catalog.card_id == "c1", dear).otherwise(catalog.prices))
+    prices = F.when(F.col("card_id") == "c1", dear).otherwise(F.col("prices"))
+    changed = catalog.withColumn("prices", prices)
     before, after = (dict(appraise(c).drop("actual_usd").collect()) for c in (catalog, changed))
     assert all(0 < usd < math.inf for usd in before.values())
     assert after["c1"] == pytest.approx(before["c1"], rel=1e-12)

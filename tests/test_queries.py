@@ -3,7 +3,8 @@
 import pytest
 
 from cardledger.plans import all_queries
-from tests.support import assert_matches_sql, plan_of, sql_of
+from cardledger.schemas import TABLES
+from tests.support import assert_matches_sql, land, plan_of, sql_of
 
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
@@ -17,3 +18,24 @@ def test_query_matches_its_statement(spark, request, name, tables):
     result = STATED[name](spark, folder)
     assert_matches_sql(result, folder, sql_of(STATED[name]))
     assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ingest_to_csv_log",
+        "scan_manifest_entries",
+        "scan_feed_files",
+        "replay_failed_run",
+        "merge_price_logs",
+        "list_value_by_week",
+        "like_for_like_market_index",
+        "estimate_unpriced_cards",
+        "retrain_and_score_daily",
+        "stream_price_alerts",
+    ],
+)
+def test_empty_tables_give_no_rows(spark, tmp_path, name):
+    for table in TABLES:
+        land(tmp_path, table, [])
+    assert all_queries()[name](spark, str(tmp_path)).collect() == []

@@ -21,7 +21,6 @@ from tests.support import (
     frame,
     log_row,
     plan_of,
-    run_sql,
     settings,
     sql_of,
 )
@@ -68,7 +67,9 @@ def test_results_hold_when_nothing_is_small(spark, as_if_large, odd_dir, name):
     assert "Broadcast" not in plan_of(result)
 
 
-@pytest.mark.parametrize("query", [ingestion.validate_feed_records, ingestion.catalog_price_snapshot])
+@pytest.mark.parametrize(
+    "query", [ingestion.validate_feed_records, ingestion.catalog_price_snapshot]
+)
 def test_record_by_record_steps_do_not_shuffle(spark, as_if_large, odd_dir, query):
     assert "Exchange" not in plan_of(query(spark, odd_dir))
 
@@ -77,16 +78,19 @@ def test_a_record_is_parsed_once(spark, as_if_large, odd_dir):
     assert plan_of(ingestion.validate_feed_records(spark, odd_dir)).count("from_json(") == 1
 
 
-def test_the_log_is_pruned_filtered_and_combined_before_its_first_shuffle(spark, as_if_large, odd_dir):
+def test_the_log_is_pruned_filtered_and_combined_before_shuffling(spark, as_if_large, odd_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        *later_stages, first_stage = plan_of(prices.card_price_summary(spark, odd_dir)).split("Exchange")
+        plan = plan_of(prices.card_price_summary(spark, odd_dir))
+    *later_stages, first_stage = plan.split("Exchange")
     assert len(later_stages) == 2
-    assert "partial_max(usd" in first_stage
+    assert "partial_max(struct(snapshot_ts" in first_stage
     assert "GreaterThan(usd,0.0)" in first_stage
     assert "ReadSchema: struct<stamp:string,card_id:string,usd:double>" in first_stage
 
 
-@pytest.mark.parametrize("name", ["top_weekly_movers", "top_cards_per_set", "search_with_latest_prices"])
+@pytest.mark.parametrize(
+    "name", ["top_weekly_movers", "top_cards_per_set", "search_with_latest_prices"]
+)
 def test_rankings_are_cut_before_the_shuffle(spark, as_if_large, odd_dir, name):
     steps = plan_of(all_queries()[name](spark, odd_dir)).splitlines()
     assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)
@@ -99,7 +103,8 @@ def test_running_totals_carry_across_ranges(spark):
     for key, place, weight in rows:
         expected.append((key, place, weight, before[key]))
         before[key] += weight
-    totals = running_total(frame(spark, "k string, place int, n int", rows), ["k"], ["place"], F.col("n"))
+    weighted = frame(spark, "k string, place int, n int", rows)
+    totals = running_total(weighted, ["k"], ["place"], F.col("n"))
     assert_rows(totals, [(*row, before[row[0]]) for row in expected])
 
 
@@ -108,7 +113,8 @@ def test_quantiles_of_groups_too_large_for_memory_are_exact(spark):
     groups = {f"g{size}": rng.lognormal(size=size).round(2) for size in (1, 2, 7, 8, 100, 3001)}
     groups["flat"] = np.ones(500)
     rows = [(key, value) for key, values in groups.items() for value in values.tolist()]
-    histogram = frame(spark, "k string, v double", rows).groupBy("k", "v").agg(F.count("*").alias("n"))
+    samples = frame(spark, "k string, v double", rows)
+    histogram = samples.groupBy("k", "v").agg(F.count("*").alias("n"))
     fractions = {"low": 0.0, "p10": 0.1, "p50": 0.5, "p99": 0.99, "high": 1.0}
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_rows(

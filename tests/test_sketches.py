@@ -27,7 +27,8 @@ def crowded_dir(spark, tmp_path_factory):
     """A log with enough distinct values for the sketches to start approximating."""
     folder = tmp_path_factory.mktemp("crowded")
     rows = [log_row(f"c{n}", n % 10, n * 0.01, card_name=f"n{n // 3}") for n in range(60_000)]
-    rows += [log_row(None, 0, 1.0, card_name=None, set_code="bare"), log_row("", 0, 1.0, set_code="")]
+    rows.append(log_row(None, 0, 1.0, card_name=None, set_code="bare"))
+    rows.append(log_row("", 0, 1.0, set_code=""))
     land(folder, "price_log", rows)
     return str(folder)
 

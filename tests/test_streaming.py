@@ -81,13 +81,15 @@ def test_a_live_table_is_right_after_every_start(
 
 def test_late_rows_add_change_and_withdraw_alerts(spark, tmp_path):
     alerts = PriceAlerts(spark, str(tmp_path / "live"))
+    up_and_down = [(moment(45), 10.0, 2.0, "up"), (moment(90), 5.0, 10.0, "down")]
     steps = [
         ([log_row("a", 0, 2.0)], []),
         ([log_row("a", 90, 5.0)], [(moment(90), 5.0, 2.0, "up")]),
         ([log_row("a", 45, 3.0)], []),
-        ([log_row("a", 45, 10.0)], [(moment(45), 10.0, 2.0, "up"), (moment(90), 5.0, 10.0, "down")]),
+        ([log_row("a", 45, 10.0)], up_and_down),
+        ([log_row("a", 130, 5.0)], up_and_down),
     ]
-    for rows, expected in [*steps, ([log_row("a", 130, 5.0)], steps[-1][1])]:
+    for rows, expected in steps:
         land(tmp_path, "price_log", rows)
         alerts.follow(stream_table(spark, str(tmp_path), "price_log")).awaitTermination()
         assert_rows(alerts.read().drop("card_id"), expected)
