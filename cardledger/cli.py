@@ -9,27 +9,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.jobs import history, ingest
+from cardledger.jobs.feed_files import landed_runs
 from cardledger.jobs.retraining import retrain_on_ledger
+from cardledger.operators.catalog import catalog_of
 from cardledger.operators.manifests import DEFAULT_DATASET
+from cardledger.operators.runs import of_run, plan_runs, records_of
 from cardledger.operators.service_search import search_pages
 from cardledger.operators.snapshot import as_log_rows, project_snapshot
 from cardledger.plans import all_queries
 from cardledger.session import build_session
 from cardledger.sources.csv_log import read_csv_log, write_csv_log
-from cardledger.sources.landing import Layout
+from cardledger.sources.landing import Layout, scan_manifest
 from cardledger.sources.ledger import Ledger
 from cardledger.sources.tables import read_table, stream_table
-from cardledger.streaming.ingest import ingest_stream
+from cardledger.streaming.ingest import ingest_landing_stream, ingest_stream
 
 # A command returns whether any part of its work failed; None counts as no.
 Command = Callable[[SparkSession, argparse.Namespace], bool | None]
 
-_PATHS = {
-    "data": "folder with the input tables",
-    "landing": "folder with downloaded manifests/ and feeds/",
-    "ledger": "folder of the history and quarantine tables",
-    "csv-log": "CSV price log",
-    "desk": "folder of the published forecasts and model decisions",
+_OPTIONS = {
+    "data": {"help": "folder with the input tables"},
+    "landing": {"help": "folder with downloaded manifests/ and feeds/"},
+    "ledger": {"help": "folder of the history and quarantine tables"},
+    "csv-log": {"help": "path of a CSV price log"},
+    "desk": {"help": "folder of the published forecasts and model decisions"},
+    "out": {"help": "new Parquet folder for all rows; without it, the first rows are shown"},
+    "run": {"type": datetime.fromisoformat, "help": "run time in UTC, such as 2025-08-21T08:00:50"},
+    "dataset": {"default": DEFAULT_DATASET, "help": "type of the manifest entry to read"},
+    "layout": {"type": Layout, "choices": list(Layout), "default": Layout.ARRAY},
+    "strict": {"action": "store_true", "help": "fail a run on one faulty record, as for a CSV log"},
+    "source": {"help": "a name for the log that the lines come from"},
 }
 
 
@@ -42,25 +51,33 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Ingest one run or all: strictly into a CSV log, or into a ledger with a quarantine."""
-    if args.landing:
-        inputs = ingest.read_landing(spark, args.landing, args.layout, args.dataset)
-    else:
-        inputs = [read_table(spark, args.data, name) for name in ("fetch_runs", "feed_records")]
+    """Ingest one run or all, into a CSV log or into a ledger with a quarantine."""
+    inputs = _runs_and_records(spark, args)
     if args.csv_log:
         reports = ingest.ingest_snapshot(*inputs, args.csv_log, args.run, args.dataset)
     else:
         ledger = Ledger(spark, args.ledger)
-        reports = ingest.ingest_to_ledger(*inputs, ledger, args.run, args.dataset)
+        reports = ingest.ingest_to_ledger(*inputs, ledger, args.run, args.dataset, args.strict)
     return any(report.failed for report in reports)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take the records that have landed since the last start into a ledger, and exit."""
-    records = stream_table(spark, args.data, "feed_records")
-    fetch_runs = read_table(spark, args.data, "fetch_runs")
+    """Take what has landed since the last start into a ledger, and exit."""
     ledger = Ledger(spark, args.ledger)
-    ingest_stream(records, fetch_runs, ledger, f"{args.ledger}/checkpoint").awaitTermination()
+    if args.landing:
+        checkpoint = f"{args.ledger}/checkpoints/landing"
+        query = ingest_landing_stream(spark, args.landing, args.layout, ledger, checkpoint)
+    else:
+        records = stream_table(spark, args.data, "feed_records")
+        fetch_runs = read_table(spark, args.data, "fetch_runs")
+        query = ingest_stream(records, fetch_runs, ledger, f"{args.ledger}/checkpoints/records")
+    query.awaitTermination()
+
+
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build a card_catalog table from the feed of one run or of all."""
+    fetch_runs, records = _runs_and_records(spark, args)
+    _deliver(catalog_of(records_of(plan_runs(fetch_runs, args.dataset), records)), args.out)
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,9 +108,9 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """For each new day in a ledger, retrain the forecaster and publish forecasts."""
-    log = read_table(spark, args.data, "price_log")
-    retrain_on_ledger(log, Ledger(spark, args.ledger), args.desk)
+    """Retrain the forecaster on a ledger and any price_log table, and publish forecasts."""
+    older = read_table(spark, args.data, "price_log") if args.data else None
+    retrain_on_ledger(Ledger(spark, args.ledger), args.desk, older)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,6 +125,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(all_queries()[args.name](spark, args.data), args.out)
 
 
+def _runs_and_records(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    if args.landing:
+        manifests = of_run(scan_manifest(spark, f"{args.landing}/manifests"), args.run)
+        return landed_runs(manifests, f"{args.landing}/feeds", args.layout, args.dataset)
+    fetch_runs = read_table(spark, args.data, "fetch_runs")
+    return of_run(fetch_runs, args.run), read_table(spark, args.data, "feed_records")
+
+
 def _deliver(result: DataFrame, path: str | None) -> None:
     if path:
         result.write.parquet(path)
@@ -120,34 +145,27 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, *paths: str) -> argparse.ArgumentParser:
-        """Add a command that needs each of ``paths``, where ``a|b`` means either of two."""
+    def add(name: str, command: Command, needs: str, takes: str = "") -> argparse.ArgumentParser:
+        """Add a command with its required and optional options; ``a|b`` means one of the two."""
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
-        for alternatives in paths:
+        for alternatives in needs.split():
             group = sub.add_mutually_exclusive_group(required=True)
             for option in alternatives.split("|"):
-                group.add_argument(f"--{option}", metavar="PATH", help=_PATHS[option])
+                group.add_argument(f"--{option}", **_OPTIONS[option])
+        for option in takes.split():
+            sub.add_argument(f"--{option}", **_OPTIONS[option])
         return sub
 
-    run = {"type": datetime.fromisoformat, "help": "run time in UTC, such as 2025-08-21T08:00:50"}
-    out = {"metavar": "PATH", "help": "write all rows to a new Parquet folder; else show the first"}
-
-    sub = add("ingest", _ingest, "data|landing", "csv-log|ledger")
-    sub.add_argument("--run", **run)
-    sub.add_argument("--dataset", default=DEFAULT_DATASET, help="type of the manifest entry")
-    sub.add_argument("--layout", type=Layout, choices=list(Layout), default=Layout.ARRAY)
-    add("stream", _stream, "data", "ledger")
-    add("replay", _replay, "data", "ledger").add_argument("--run", required=True, **run)
-    add("migrate", _migrate, "data|csv-log", "ledger")
-    sub = add("import-lines", _import_lines, "data", "ledger")
-    sub.add_argument("--source", required=True, help="a name for the log the lines come from")
-    add("export", _export, "ledger", "csv-log")
-    add("retrain", _retrain, "data", "ledger", "desk")
-    sub = add("search", _search, "data")
-    sub.add_argument("words", nargs="+")
-    sub.add_argument("--out", **out)
-    sub = add("query", _query, "data")
-    sub.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
-    sub.add_argument("--out", **out)
+    add("ingest", _ingest, "data|landing csv-log|ledger", "run dataset layout strict")
+    add("stream", _stream, "data|landing ledger", "layout")
+    add("catalog", _catalog, "data|landing", "run dataset layout out")
+    add("replay", _replay, "data ledger run")
+    add("migrate", _migrate, "data|csv-log ledger")
+    add("import-lines", _import_lines, "data ledger source")
+    add("export", _export, "ledger csv-log")
+    add("retrain", _retrain, "ledger desk", "data")
+    add("search", _search, "data", "out").add_argument("words", nargs="+")
+    names = {"choices": sorted(all_queries()), "metavar": "NAME", "help": "%(choices)s"}
+    add("query", _query, "data", "out").add_argument("name", **names)
     return parser

@@ -1,10 +1,12 @@
-"""Turning landed feed files into typed card rows, a whole feed or none of it."""
+"""Turning landed feed files into records to ingest, or into typed card rows."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cardledger.operators.manifests import DEFAULT_DATASET
+from cardledger.operators.runs import plan_runs, wanted_feeds
 from cardledger.operators.skew import lookup_join
 from cardledger.operators.snapshot import feed_named_columns
 from cardledger.operators.validation import MALFORMED_JSON, validate_cards
@@ -25,6 +27,19 @@ class FeedScan:
         return self.cards.agg(F.count("*").alias("n_cards"), checksum.alias("checksum")).first()
 
 
+def landed_runs(
+    manifests: DataFrame, path: str, layout: Layout, kind: str = DEFAULT_DATASET
+) -> tuple[DataFrame, DataFrame]:
+    """The runs of landed ``manifests`` and their records under ``path``, ready to be ingested.
+
+    The downloader is trusted to land only the answers that came with a good status.
+    """
+    fetch_runs = manifests.withColumns({"manifest_status": F.lit(200), "feed_status": F.lit(200)})
+    feeds = wanted_feeds(plan_runs(fetch_runs, kind))
+    records = scan_card_feed(manifests.sparkSession, path, layout, feeds)
+    return fetch_runs, records.withColumn("record_id", F.lit(None).cast("bigint"))
+
+
 def read_feed_files(feeds: DataFrame, path: str, layout: Layout) -> FeedScan:
     """Read the files of ``feeds``, which lists each ``run_ts``, ``download_uri`` and ``n_records``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.stamps import run_id_of, time_literal
 from cardledger.operators.csv_lines import OK, parse_log_lines
-from cardledger.operators.series import stamp_times
+from cardledger.operators.series import with_time
 from cardledger.operators.skew import lookup_join
 from cardledger.operators.snapshot import skip_empty_batch, split_by_price
 from cardledger.operators.validation import BAD_PRICE
@@ -19,7 +19,7 @@ from cardledger.sources.ledger import (
     quarantine_rows,
     row_as_json,
 )
-from cardledger.workspace import materialize, staged
+from cardledger.workspace import staged
 
 logger = logging.getLogger(__name__)
 
@@ -30,17 +30,25 @@ CATALOG_SOURCE = "catalog"
 def migrate_log(log: DataFrame, ledger: Ledger) -> int:
     """Copy a price log into the history as it is, and quarantine rows with an invalid stamp.
 
-    The log's runs replace any stored runs of the same time, so the job is safe to repeat.
+    A run is written only if the log has more rows of it than the history does. The job can thus be
+    repeated on a log that has grown, and a fragment of a run never displaces the whole of it.
+    Returns the number of rows written.
     """
     run_ts = F.col("snapshot_ts")
-    runs = materialize(stamp_times(log).withColumn("run_id", run_id_of(run_ts)), "stamps")
-    timed = lookup_join(log, runs, ["stamp"], "left")
-    undated = timed.where(run_ts.isNull())
-    n_rejected = ledger.quarantine.replace_partitions(
-        quarantine_rows(undated, run_ts, LOG_SOURCE, F.lit("bad_stamp"), row_as_json(log))
+    stored = ledger.history.read().groupBy("run_id").agg(F.count("*").alias("n_stored"))
+    stamps = (
+        with_time(log.groupBy("stamp").count())
+        .withColumn("run_id", run_id_of(run_ts))
+        .join(stored, "run_id", "left")
+        .where(F.col("count") > F.coalesce("n_stored", F.lit(0)))
     )
-    rows = history_rows(timed.where(run_ts.isNotNull()), run_ts, LOG_SOURCE)
-    n_rows = ledger.history.replace_partitions(rows)
+    with staged(stamps, "stamps") as stamps:
+        undated = lookup_join(log, stamps.where(run_ts.isNull()), ["stamp"])
+        n_rejected = ledger.quarantine.replace_partitions(
+            quarantine_rows(undated, run_ts, LOG_SOURCE, F.lit("bad_stamp"), row_as_json(log))
+        )
+        dated = lookup_join(log, stamps.where(run_ts.isNotNull()), ["stamp"])
+        n_rows = ledger.history.replace_partitions(history_rows(dated, run_ts, LOG_SOURCE))
     logger.info("Migrated %d log rows and quarantined %d", n_rows, n_rejected)
     return n_rows
 

@@ -6,27 +6,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.stamps import time_literal
 from cardledger.operators.manifests import DEFAULT_DATASET
-from cardledger.operators.runs import (
-    NO_PRICES,
-    OK,
-    plan_runs,
-    records_of,
-    run_outcomes,
-    wanted_feeds,
-)
+from cardledger.operators.runs import NO_PRICES, OK, of_run, plan_runs, records_of, run_outcomes
 from cardledger.operators.snapshot import project_snapshot
 from cardledger.operators.validation import is_kept, is_rejected, validate_cards
 from cardledger.schemas import CARD_COLUMNS
 from cardledger.sources.csv_log import write_csv_log
-from cardledger.sources.landing import Layout, scan_card_feed, scan_manifest
 from cardledger.sources.ledger import Ledger, history_rows, quarantine_rows
-from cardledger.sources.storage import Location
-from cardledger.workspace import materialize, staged
+from cardledger.workspace import staged
 
 logger = logging.getLogger(__name__)
 
@@ -66,8 +57,7 @@ def ingest_snapshot(
     it twice.
     """
     with _checked_runs(fetch_runs, records, run_ts, kind, strict=True) as (checked, reports):
-        sound_runs = [time_literal(report.run_ts) for report in reports if report.outcome == OK]
-        cards = checked.where(is_kept() & F.col("run_ts").isin(sound_runs))
+        cards = checked.where(is_kept() & _went_through(reports, "run_ts"))
         write_csv_log(project_snapshot(cards, F.col("run_ts")), log_path)
     _announce(reports)
     return reports
@@ -79,38 +69,23 @@ def ingest_to_ledger(
     ledger: Ledger,
     run_ts: datetime | None = None,
     kind: str = DEFAULT_DATASET,
+    strict: bool = False,
 ) -> list[RunReport]:
-    """Store the run at ``run_ts``, or every run, and quarantine faulty records instead of failing.
+    """Store the run at ``run_ts``, or every run, and quarantine faulty records.
 
-    A run replaces what it stored before, so the job is safe to retry.
+    If ``strict``, a run with a faulty record adds nothing to the history. A run replaces what it
+    stored before, so the job is safe to retry.
     """
-    with _checked_runs(fetch_runs, records, run_ts, kind, strict=False) as (checked, reports):
+    with _checked_runs(fetch_runs, records, run_ts, kind, strict) as (checked, reports):
         kept, rejected = ledger_entries(checked)
         if any(report.n_rejected for report in reports):
             ledger.quarantine.replace_partitions(rejected)
-        if any(report.n_kept for report in reports):
-            ledger.history.replace_partitions(kept)
+        if any(report.n_rows for report in reports):
+            ledger.history.replace_partitions(kept.where(_went_through(reports, "snapshot_ts")))
     _announce(reports)
     return reports
 
 
-def read_landing(
-    spark: SparkSession, path: str, layout: Layout, kind: str = DEFAULT_DATASET
-) -> tuple[DataFrame, DataFrame]:
-    """The runs and records under ``manifests/`` and ``feeds/`` of a landing folder.
-
-    The downloader is trusted to land only the answers that came with a good status.
-    """
-    if not Location(spark, f"{path}/manifests").exists():
-        raise FileNotFoundError(f"{path} has no manifests folder.")
-    statuses = {"manifest_status": F.lit(200), "feed_status": F.lit(200)}
-    fetch_runs = scan_manifest(spark, f"{path}/manifests").withColumns(statuses)
-    fetch_runs = materialize(fetch_runs, "runs")
-    feeds = wanted_feeds(plan_runs(fetch_runs, kind))
-    records = scan_card_feed(spark, f"{path}/feeds", layout, feeds)
-    return fetch_runs, records.withColumn("record_id", F.lit(None).cast("bigint"))
-
-
 def check_records(planned: DataFrame, records: DataFrame) -> DataFrame:
     """Validate the planned runs' records, keeping raw text only for the faulty ones."""
     return validate_cards(records_of(planned, records)).select(
@@ -138,17 +113,19 @@ def _checked_runs(
     fetch_runs: DataFrame, records: DataFrame, run_ts: datetime | None, kind: str, strict: bool
 ) -> Iterator[tuple[DataFrame, list[RunReport]]]:
     """Parse the records once, for both the reports and the writes. One row per run is collected."""
-    if run_ts is not None:
-        named = F.col("run_ts") == time_literal(run_ts)
-        fetch_runs, records = fetch_runs.where(named), records.where(named)
-    planned = plan_runs(fetch_runs, kind)
-    with staged(check_records(planned, records), "checked") as checked:
+    planned = plan_runs(of_run(fetch_runs, run_ts), kind)
+    with staged(check_records(planned, of_run(records, run_ts)), "checked") as checked:
         outcomes = run_outcomes(planned, checked, strict).collect()
         if run_ts is not None and not outcomes:
             raise LookupError(f"There is no run at {run_ts}.")
         yield checked, [RunReport(**row.asDict()) for row in sorted(outcomes)]
 
 
+def _went_through(reports: list[RunReport], run_column: str) -> Column:
+    sound_runs = [time_literal(report.run_ts) for report in reports if report.outcome == OK]
+    return F.col(run_column).isin(sound_runs)
+
+
 def _announce(reports: list[RunReport]) -> None:
     for report in reports:
         logger.log(

@@ -1,9 +1,11 @@
 """The daily model cycle: retrain, promote the new model only if it is better, and forecast."""
 
 import dataclasses
+import functools
+import itertools
 import logging
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +17,23 @@ from cardledger.operators.snapshot import append_history
 from cardledger.sources.ledger import Ledger
 from cardledger.sources.partitioned import PartitionedTable
 from cardledger.sources.storage import Location
-from cardledger.workspace import materialize
+from cardledger.workspace import staged
 
 logger = logging.getLogger(__name__)
 
 # Models are compared on the outcomes of this many last days, which neither was fitted on.
 HOLDOUT_DAYS = 7
 
+# A backlog is published this many days at a time.
+DAYS_PER_WRITE = 10
+
 _FORECASTS = """
     day date, card_id string, usd double, predicted_usd double, low_usd double, high_usd double,
     model_day date, promoted boolean, challenger_log_mae double, champion_log_mae double"""
 
 
 class ForecastDesk:
-    """A folder with the published ``forecasts`` and, under ``decisions``, one file per day.
+    """A folder with the published ``forecasts`` and, under ``decisions``, one file per cycle.
 
     A decision holds the model in force and the errors that put or kept it there. It is written
     after the day's forecasts, so a cycle that stops midway is simply run again.
@@ -43,42 +48,56 @@ class ForecastDesk:
         names = [name for name in self._decisions.names() if name.endswith(".json")]
         return self._decisions.child(names[-1]).read_json() if names else None
 
-    def catch_up(self, signals: DataFrame, days: Iterable[date]) -> None:
-        """Run the cycle for each of ``days`` after the last one done, using nothing later."""
-        decision = self.last_decision() or {"day": "", "model": {}, "model_day": None}
-        pending = sorted(day for day in set(days) if day.isoformat() > decision["day"])
+    def catch_up(self, signals: DataFrame, runs: Iterable[datetime]) -> None:
+        """Run a cycle for each day with a run after the last one done, using nothing later.
+
+        A further run on the last day done repeats that day's cycle and replaces its forecasts.
+        """
+        decision = self.last_decision() or {"run_ts": "", "model": {}, "model_day": None}
+        new_runs = [run for run in sorted(runs) if run.isoformat() > decision["run_ts"]]
+        pending = {run.date(): run for run in new_runs}
         if not pending:
             return
         trainer = Trainer(signals)
-        oldest_needed = pending[0] - timedelta(days=HOLDOUT_DAYS + HORIZON_DAYS)
-        recent = materialize(signals.where(F.col("day") >= oldest_needed), "recent_signals")
-        for day in pending:
-            decision = _decide(trainer, recent, day, decision)
-            self._publish(recent.where(F.col("day") == day), decision)
-            self._decisions.child(f"{day}.json").write_json(decision)
-            logger.info("Model cycle: %s", decision)
-
-    def _publish(self, signals: DataFrame, decision: dict) -> None:
-        facts = ["promoted", "challenger_log_mae", "champion_log_mae"]
-        self.forecasts.replace_partitions(
-            Forecaster(**decision["model"])
-            .forecast(signals)
-            .withColumn("model_day", F.lit(decision["model_day"]).cast("date"))
-            .withColumns({name: F.lit(decision[name]) for name in facts})
-        )
-
-
-def retrain_on_ledger(log: DataFrame, ledger: Ledger, path: str) -> ForecastDesk:
-    """Run the cycle for each new day in ``ledger``, learning from it and from an older ``log``."""
-    prices = append_history(log, ledger.history.read())
+        for days in itertools.batched(pending, DAYS_PER_WRITE):
+            oldest_needed = days[0] - timedelta(days=HOLDOUT_DAYS + HORIZON_DAYS)
+            needed = signals.where(F.col("day").between(oldest_needed, days[-1]))
+            with staged(needed, "recent_signals") as recent:
+                decisions = {}
+                for day in days:
+                    decision = decisions[day] = _decide(trainer, recent, pending[day], decision)
+                forecasts = [_forecasts(recent, day, decisions[day]) for day in days]
+                self.forecasts.replace_partitions(functools.reduce(DataFrame.union, forecasts))
+            for day in days:
+                name = f"{pending[day]:%Y%m%dT%H%M%S.%f}Z.json"
+                self._decisions.child(name).write_json(decisions[day])
+                logger.info("Model cycle: %s", decisions[day])
+
+
+def retrain_on_ledger(ledger: Ledger, path: str, older: DataFrame | None = None) -> ForecastDesk:
+    """Run the cycle for the new runs of ``ledger``, learning from it and any ``older`` log."""
+    prices = ledger.history.read()
+    if older is not None:
+        prices = append_history(older, prices)
     first_day, _ = priced_span(prices)
-    signals = materialize(price_signals(daily_prices(prices), first_day), "signals")
-    desk = ForecastDesk(log.sparkSession, path)
-    desk.catch_up(signals, [run_ts.date() for run_ts in ledger.runs()])
+    desk = ForecastDesk(prices.sparkSession, path)
+    with staged(price_signals(daily_prices(prices), first_day), "signals") as signals:
+        desk.catch_up(signals, ledger.runs())
     return desk
 
 
-def _decide(trainer: Trainer, signals: DataFrame, day: date, previous: dict) -> dict:
+def _forecasts(signals: DataFrame, day: date, decision: dict) -> DataFrame:
+    facts = ["promoted", "challenger_log_mae", "champion_log_mae"]
+    return (
+        Forecaster(**decision["model"])
+        .forecast(signals.where(F.col("day") == day))
+        .withColumn("model_day", F.lit(decision["model_day"]).cast("date"))
+        .withColumns({name: F.lit(decision[name]) for name in facts})
+    )
+
+
+def _decide(trainer: Trainer, signals: DataFrame, run_ts: datetime, previous: dict) -> dict:
+    day = run_ts.date()
     fitted_on = day - timedelta(days=HOLDOUT_DAYS)
     champion, challenger = Forecaster(**previous["model"]), trainer.fit(fitted_on)
     holdout = signals.where(labelled_by(day) & ~labelled_by(fitted_on))
@@ -92,7 +111,7 @@ def _decide(trainer: Trainer, signals: DataFrame, day: date, previous: dict) ->
     range_ends = scores.pop("range_ends")
     promoted = range_ends is not None and scores["challenger_log_mae"] < scores["champion_log_mae"]
     return {
-        "day": day.isoformat(),
+        "run_ts": run_ts.isoformat(),
         "promoted": promoted,
         **scores,
         "model_day": day.isoformat() if promoted else previous["model_day"],

@@ -1,8 +1,11 @@
 """Deciding which feed belongs to a run, and what becomes of the run."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.functions.stamps import time_literal
 from cardledger.functions.status import passes_no_error
 from cardledger.operators.manifests import DEFAULT_DATASET, resolve_dataset
 from cardledger.operators.skew import lookup_join
@@ -12,6 +15,11 @@ OK = "ok"
 NO_PRICES = "no_prices"
 
 
+def of_run(rows: DataFrame, run_ts: datetime | None) -> DataFrame:
+    """The rows of the run at ``run_ts``, or all rows if no run is named."""
+    return rows if run_ts is None else rows.where(F.col("run_ts") == time_literal(run_ts))
+
+
 def plan_runs(fetch_runs: DataFrame, kind: str = DEFAULT_DATASET) -> DataFrame:
     """Each run's ``download_uri``, and the ``failure`` that stopped it before its feed, if any."""
     has_manifest = passes_no_error(F.col("manifest_status"))

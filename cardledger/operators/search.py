@@ -45,7 +45,7 @@ def join_on_terms(texts: DataFrame, queries: DataFrame) -> DataFrame:
 
     text, start, width = F.col("searched").cast("binary"), F.col("start"), F.col("width")
     pieces = (
-        spread_if_tiny(texts, "searched")
+        spread_if_tiny(texts)
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("width", F.explode(F.lit(list(ANCHOR_BYTES))))
         .where(start + width <= F.length(text))

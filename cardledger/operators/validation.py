@@ -76,7 +76,7 @@ def identified_cards(records: DataFrame) -> DataFrame:
         "usd": F.when(is_finite(F.col("usd")), F.col("usd")),
     }
     decoded = _with_card(records).withColumn("usd", usd).withColumns(columns)
-    return decoded.where(F.col("card_id").isNotNull()).drop("card", "card_json")
+    return decoded.where(F.col("card_id").isNotNull()).drop("card")
 
 
 def _with_card(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from cardledger.functions.stamps import time_literal
 from cardledger.jobs.feed_files import read_feed_files
 from cardledger.jobs.ingest import ingest_snapshot, ingest_to_ledger
 from cardledger.operators import manifests
+from cardledger.operators.catalog import catalog_of
 from cardledger.operators.runs import plan_runs, records_of, run_outcomes
 from cardledger.operators.snapshot import project_snapshot, split_by_price
 from cardledger.operators.validation import validate_cards
@@ -94,6 +95,12 @@ def validate_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated.select("record_id", "run_ts", "verdict", "absent_key")
 
 
+def catalog_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a typed card catalog from the runs' feeds, each card as it was last listed."""
+    planned = plan_runs(read_table(spark, data_dir, "fetch_runs"))
+    return catalog_of(records_of(planned, read_table(spark, data_dir, "feed_records")))
+
+
 def catalog_price_snapshot(
     spark: SparkSession, data_dir: str, run_ts: datetime = CATALOG_RUN
 ) -> DataFrame:

@@ -71,11 +71,13 @@ SCAN_MANIFEST_ENTRIES = f"WITH {_MANIFESTS} SELECT * FROM entries"
 
 RESOLVE_DEFAULT_DATASET = f"WITH {_MANIFESTS} SELECT run_ts, found, download_uri FROM resolved"
 
-SCAN_FEED_FILES = rf"""
+_USD_AS_WRITTEN = r"""CASE WHEN json_type(doc, '$.prices.usd') = 'DOUBLE'
+    THEN regexp_extract(card_json, '"usd"\s*:\s*([-+.\deE]+)', 1) ELSE usd_text END"""
+
+SCAN_FEED_FILES = f"""
 WITH {RECORDS}
 SELECT run_ts, download_uri, id, name, collector_number, "set", rarity,
-    CASE WHEN json_type(doc, '$.prices.usd') = 'DOUBLE'
-        THEN regexp_extract(card_json, '"usd"\s*:\s*([-+.\deE]+)', 1) ELSE usd_text END AS usd_text
+    {_USD_AS_WRITTEN} AS usd_text
 FROM records
 QUALIFY NOT bool_or(verdict = 'malformed_json') OVER (PARTITION BY run_ts, download_uri)
 """
@@ -86,6 +88,19 @@ SELECT record_id, run_ts, verdict, if(verdict = 'missing_key', first_absent, NUL
 FROM records
 """
 
+CATALOG_FROM_FEEDS = f"""
+WITH {INGESTED_FEEDS}
+SELECT id AS card_id, name AS card_name, collector_number, "set" AS set_code, rarity,
+    struct_pack(
+        usd := {_USD_AS_WRITTEN},
+        usd_foil := doc ->> '$.prices.usd_foil', eur := doc ->> '$.prices.eur'
+    ) AS prices,
+    TRY_CAST(doc ->> '$.released_at' AS DATE) AS released_at, doc ->> '$.type_line' AS type_line,
+    TRY_CAST(doc -> '$.colors' AS VARCHAR[]) AS colors, doc ->> '$.rules_text' AS rules_text
+FROM feeds WHERE has_text_id
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_ts DESC, card_json DESC) = 1
+"""
+
 CATALOG_PRICE_SNAPSHOT = f"""
 WITH {CATALOG_PRICES}
 SELECT '31/08/2025, 08:00:00' AS "timestamp", card_name AS name, card_id AS id, collector_number,

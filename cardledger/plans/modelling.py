@@ -64,7 +64,7 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = daily_prices(read_table(spark, data_dir, "price_log"), by=["set_code"])
     path = scratch_path(spark, "features")
     table = PartitionedTable(spark, path, features.RATIO_FEATURES, ["day"])
-    table.replace_partitions(features.ratio_features(daily))
+    table.append(features.ratio_features(daily))
     return table.read()
 
 
@@ -108,7 +108,7 @@ def retrain_and_score_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "feed_records")
     ingest_to_ledger(read_table(spark, data_dir, "fetch_runs"), records, ledger)
     log = read_table(spark, data_dir, "price_log")
-    desk = retrain_on_ledger(log, ledger, scratch_path(spark, "forecast_desk"))
+    desk = retrain_on_ledger(ledger, scratch_path(spark, "forecast_desk"), older=log)
     return desk.forecasts.read()
 
 

@@ -149,12 +149,13 @@ WITH {daily()},
 calendar AS (
     SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM daily
 ),
-held AS (
-    SELECT list_id, card_id, quantity, day FROM card_lists JOIN calendar ON added_at::DATE <= day
-    WHERE quantity > 0 AND isodow(day) = 7
+sundays AS (SELECT day FROM calendar WHERE isodow(day) = 7),
+known AS (
+    SELECT card_id, sundays.day, arg_max(usd, daily.day) AS usd
+    FROM sundays JOIN daily ON daily.day <= sundays.day GROUP BY ALL
 )
-SELECT list_id, held.day, count(*) AS n_entries, count(*) - count(usd) AS n_unpriced,
+SELECT list_id, day, count(*) AS n_entries, count(*) - count(usd) AS n_unpriced,
     coalesce(sum(quantity * usd), 0) AS value_usd
-FROM held ASOF LEFT JOIN daily ON held.card_id = daily.card_id AND held.day >= daily.day
-GROUP BY ALL
+FROM card_lists JOIN sundays ON added_at::DATE <= day LEFT JOIN known USING (card_id, day)
+WHERE quantity > 0 GROUP BY ALL
 """

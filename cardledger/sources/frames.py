@@ -1,6 +1,7 @@
 """What all readers and writers of stored tables share."""
 
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
 
 
+def in_partitions_of(stored: DataFrame, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Narrow a scan to the partition values found in ``rows``, so that no other file is read."""
+    found = rows.agg(*map(F.collect_set, partition_by)).first()
+    for name, values in zip(partition_by, found):
+        stored = stored.where(F.col(name).isin(values))
+    return stored
+
+
 def isolated_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that publishes only its own files.
 

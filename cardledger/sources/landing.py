@@ -14,7 +14,7 @@ from cardledger.functions.json_text import decode_json, keep_number_spelling
 from cardledger.functions.stamps import parse_run_id, run_id_of
 from cardledger.operators.skew import lookup_join, spread_if_tiny
 from cardledger.schemas import CARD_KEYS
-from cardledger.sources.frames import empty_frame
+from cardledger.sources.frames import empty_frame, in_partitions_of
 from cardledger.sources.storage import Location
 
 FEED_KEY = ("run_ts", "download_uri")
@@ -42,6 +42,13 @@ def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def stream_manifests(spark: SparkSession, path: str) -> DataFrame:
+    """Read manifests as ``scan_manifest`` does, but as a stream of the files that land."""
+    files = spark.readStream.text(path, wholetext=True, recursiveFileLookup=True)
+    run_id = F.regexp_extract("_metadata.file_path", r"/run_id=([^/]+)/[^/]+$", 1)
+    return files.select(parse_run_id(run_id).alias("run_ts"), F.col("value").alias("manifest_body"))
+
+
 def describe_feeds(records: DataFrame) -> DataFrame:
     """One row per feed with its ``n_records`` and ``n_bytes``."""
     return records.groupBy(*FEED_KEY).agg(
@@ -85,14 +92,16 @@ def scan_card_feed(spark: SparkSession, path: str, layout: Layout, feeds: DataFr
     A file without bytes, and an array file that is cut or no array, gives one null record. A
     broken download thus fails validation instead of passing for an empty feed.
     """
-    files = _read_text(spark, path, ["run_id", "feed_id"], whole_files=layout == Layout.ARRAY)
+    folders = {"run_id": run_id_of(F.col("run_ts")), "feed_id": _feed_id()}
+    files = _read_text(spark, path, list(folders), whole_files=layout == Layout.ARRAY)
+    wanted = feeds.withColumns(folders)
+    files = in_partitions_of(files, wanted, list(folders))
     if layout == Layout.ARRAY:
         text = keep_number_spelling(F.col("value"), [*CARD_KEYS, "usd"])
         elements = F.coalesce(decode_json(text, "array<variant>"), F.array(F.lit(None)))
         files = files.withColumn("value", F.explode(elements))
         files = files.withColumn("value", F.to_json("value"))
-    folders = feeds.withColumns({"run_id": run_id_of(F.col("run_ts")), "feed_id": _feed_id()})
-    records = lookup_join(files, folders, ["run_id", "feed_id"])
+    records = lookup_join(files, wanted, list(folders))
     return records.select(*feeds.columns, F.col("value").alias("card_json"))
 
 
@@ -104,7 +113,7 @@ def _read_text(spark: SparkSession, path: str, folders: list[str], whole_files:
     """Read text files, with a null ``value`` for each zero-byte one, which a scan would skip."""
     schema = ", ".join(f"{name} string" for name in ["value", *folders])
     landing = Location(spark, path)
-    if not any(name.startswith("run_id=") for name in landing.names()):
+    if landing.exists() and not any(name.startswith("run_id=") for name in landing.names()):
         return empty_frame(spark, schema)
     texts = spark.read.schema(schema).text(path, wholetext=whole_files)
     pattern = "/".join([*(f"{name}=*" for name in folders), "[!_.]*"])

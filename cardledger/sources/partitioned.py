@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators.skew import lookup_join
-from cardledger.sources.frames import conform, empty_frame, isolated_writer
+from cardledger.sources.frames import conform, empty_frame, in_partitions_of, isolated_writer
 from cardledger.sources.storage import Location
 
 
@@ -37,11 +37,7 @@ class PartitionedTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``rows`` would be written to."""
-        stored = self.read()
-        touched = rows.agg(*[F.collect_set(name) for name in self.partition_by]).first()
-        for name, values in zip(self.partition_by, touched):
-            stored = stored.where(F.col(name).isin(values))
-        return stored
+        return in_partitions_of(self.read(), rows, self.partition_by)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching any stored file, and return their number."""

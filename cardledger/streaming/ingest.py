@@ -2,11 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cardledger.jobs.ingest import check_records, ledger_entries
+from cardledger.jobs.feed_files import landed_runs
+from cardledger.jobs.ingest import check_records, ingest_to_ledger, ledger_entries
 from cardledger.operators.runs import plan_runs
+from cardledger.sources.landing import Layout, stream_manifests
 from cardledger.sources.ledger import RECORD_KEY, Ledger
 from cardledger.streaming.runner import start_stream
 from cardledger.workspace import staged
@@ -33,3 +35,14 @@ def ingest_stream(
         logger.info("Appended %d rows and quarantined %d", n_kept, n_rejected)
 
     return start_stream(records, checkpoint, store)
+
+
+def ingest_landing_stream(
+    spark: SparkSession, landing: str, layout: Layout, ledger: Ledger, checkpoint: str
+) -> StreamingQuery:
+    """Ingest each run of a landing folder once its manifest is there, so land that file last."""
+
+    def store(manifests: DataFrame) -> None:
+        ingest_to_ledger(*landed_runs(manifests, f"{landing}/feeds", layout), ledger)
+
+    return start_stream(stream_manifests(spark, f"{landing}/manifests"), checkpoint, store)

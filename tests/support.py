@@ -12,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -151,14 +151,18 @@ def assert_matches_sql(result: DataFrame, folder: Path | str, sql: str) -> None:
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     """Compare in any order, counting repeats. Floats may differ by rounding."""
-    actual = sorted(map(tuple, result.collect()), key=_sort_key)
-    expected = sorted(map(tuple, expected), key=_sort_key)
+    actual = sorted(map(_plain, result.collect()), key=_sort_key)
+    expected = sorted(map(_plain, expected), key=_sort_key)
     for actual_row, expected_row in zip(actual, expected):
         if not all(_same(*pair) for pair in zip(actual_row, expected_row, strict=True)):
             raise AssertionError(f"Found {actual_row} in place of {expected_row}")
     assert actual[len(expected) :] == expected[len(actual) :]
 
 
+def _plain(row: Iterable) -> tuple:
+    return tuple(value.asDict() if isinstance(value, Row) else value for value in row)
+
+
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         both_nan = math.isnan(actual) and math.isnan(expected)

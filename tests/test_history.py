@@ -60,6 +60,13 @@ def test_appending_a_snapshot_leaves_earlier_runs_alone(spark, ledger):
     )
 
 
+def test_migrating_again_writes_only_runs_that_have_grown(spark, ledger):
+    grown = [*LOG, log_row("b", 0, 5.0)]
+    logs = [frame(spark, "price_log", rows) for rows in (LOG, LOG[:2], grown)]
+    assert [history.migrate_log(log, ledger) for log in logs] == [3, 0, 2]
+    assert_rows(ledger.history.read().select("usd"), [(1.0,), (2.0,), (3.0,), (5.0,)])
+
+
 def test_a_replay_replaces_just_its_run(spark, ledger):
     history.migrate_log(frame(spark, "price_log", LOG), ledger)
     other_run = Path(ledger.history.path, "run_id=20250303T080000Z")

@@ -130,6 +130,12 @@ def test_the_ledger_quarantines_faults_and_a_retry_changes_nothing(spark, ledger
     assert ledger.runs() == [moment(0), moment(1)]
 
 
+def test_a_strict_run_keeps_a_faulty_feed_out_of_the_history(spark, ledger):
+    ingest_to_ledger(*inputs(spark, CLEAN_FEED, [*CLEAN_FEED, "[]"]), ledger, strict=True)
+    assert ledger.runs() == [moment(0)]
+    assert_rows(ledger.quarantine.read().select("run_ts", "raw_text"), [(moment(1), "[]")])
+
+
 def test_another_dataset_can_be_resolved(spark):
     body = '{"data": [{"type": "default_cards"}, {"type": "art", "download_uri": "art.json"}]}'
     runs = frame(spark, "fetch_runs", [run_row(0, manifest_body=body), run_row(1)])

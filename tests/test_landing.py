@@ -5,9 +5,10 @@ import json
 
 import pytest
 
-from cardledger.jobs.feed_files import read_feed_files
-from cardledger.jobs.ingest import ingest_snapshot, read_landing
-from cardledger.sources.landing import Layout, describe_feeds, land_feeds
+from cardledger.cli import main
+from cardledger.jobs.feed_files import landed_runs, read_feed_files
+from cardledger.jobs.ingest import ingest_snapshot
+from cardledger.sources.landing import Layout, describe_feeds, land_feeds, scan_manifest
 from tests.support import (
     FEED_URI,
     assert_rows,
@@ -49,7 +50,9 @@ def test_a_broken_file_fails_its_run(spark, tmp_path, layout, sound, broken):
     download(landing, 2, [sound], manifest="")
     for number, text in enumerate(broken, 3):
         download(landing, number, [sound, text])
-    reports = ingest_snapshot(*read_landing(spark, str(landing), layout), str(tmp_path / "log"))
+    manifests = scan_manifest(spark, str(landing / "manifests"))
+    inputs = landed_runs(manifests, str(landing / "feeds"), layout)
+    reports = ingest_snapshot(*inputs, str(tmp_path / "log"))
     assert [(report.outcome, report.n_rows) for report in reports] == [
         *[("ok", 2), ("no_feed", 0), ("no_dataset", 0)],
         *[("rejected", 0)] * len(broken),
@@ -81,3 +84,22 @@ def test_a_large_feed_lands_as_many_small_arrays(spark, tmp_path):
     arrays = [json.loads(file.read_text()) for file in data_files(path)]
     assert max(map(len, arrays)) < 40
     assert sorted(card["id"] for array in arrays for card in array) == sorted(ids)
+
+
+def test_downloaded_files_alone_give_a_ledger_and_a_catalog(spark, tmp_path, ledger, capsys):
+    landing = tmp_path / "landing"
+    stream = ["stream", "--landing", str(landing), "--ledger", str(tmp_path / "ledger")]
+    download(landing, 1, [ARRAY])
+    main(stream, spark)
+    before = data_files(tmp_path)
+    download(landing, 0, [f"[{card_json('c', name='Old Relic')}, 7]"])
+    main(stream, spark)
+    assert before.items() < data_files(tmp_path).items()
+    stored = ledger.history.read().select("snapshot_ts", "card_id")
+    assert_rows(stored, [(moment(1), "a"), (moment(0), "c")])
+    assert_rows(ledger.quarantine.read().select("raw_text"), [("7",)])
+
+    catalog = str(tmp_path / "card_catalog.parquet")
+    main(["catalog", "--landing", str(landing), "--out", catalog], spark)
+    main(["search", "--data", str(tmp_path), "relic"], spark)
+    assert "Old Relic" in capsys.readouterr().out

@@ -16,7 +16,7 @@ from cardledger.plans import modelling
 from cardledger.plans.common_sql import daily, number
 from cardledger.sources.tables import read_table
 from cardledger.workspace import materialize
-from tests.support import assert_matches_sql, assert_rows, data_files, day, frame
+from tests.support import assert_matches_sql, assert_rows, data_files, day, frame, moment
 
 HELD_OUT = f"""
 WITH {daily()}
@@ -127,11 +127,13 @@ def test_a_model_is_promoted_only_if_it_is_better_and_cycles_are_not_repeated(sp
     # By day 70 the drifts are steady again, but a model trained then has been misled by the turn.
     signals = signals_of(spark, drifting_prices(71, turn_on=30))
     desk = ForecastDesk(spark, str(tmp_path))
-    desk.catch_up(signals, [day(3), day(30)])
+    desk.catch_up(signals, [moment(3), moment(30)])
     before = data_files(tmp_path)
-    ForecastDesk(spark, str(tmp_path)).catch_up(signals, [day(3), day(30), day(70)])
+    ForecastDesk(spark, str(tmp_path)).catch_up(signals, [moment(3), moment(30), moment(70)])
+    desk.catch_up(signals, [moment(70, hour=20)])
     assert before.items() < data_files(tmp_path).items()
     decision = desk.last_decision()
+    assert decision["run_ts"] == moment(70, hour=20).isoformat()
     assert decision["challenger_log_mae"] > decision["champion_log_mae"]
     assert_rows(
         desk.forecasts.read().groupBy("day", "promoted", "model_day").count(),
