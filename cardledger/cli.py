@@ -1,4 +1,4 @@
-"""The command line. It exits with 1 if a run failed, so that a scheduler can retry and alert."""
+"""The command line. ``ingest`` exits with 1 if a run failed, so that a scheduler can retry."""
 
 import argparse
 import logging

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.stamps import run_id_of, time_literal
 from cardledger.operators.csv_lines import OK, parse_log_lines
 from cardledger.operators.series import with_time
-from cardledger.operators.skew import lookup_join
+from cardledger.operators.skew import is_clustered, lookup_join, spread_if_tiny
 from cardledger.operators.snapshot import skip_empty_batch, split_by_price
 from cardledger.operators.validation import BAD_PRICE
 from cardledger.sources.ledger import (
@@ -47,8 +47,10 @@ def migrate_log(log: DataFrame, ledger: Ledger) -> int:
         n_rejected = ledger.quarantine.replace_partitions(
             quarantine_rows(undated, run_ts, LOG_SOURCE, F.lit("bad_stamp"), row_as_json(log))
         )
-        dated = lookup_join(log, stamps.where(run_ts.isNotNull()), ["stamp"])
-        n_rows = ledger.history.replace_partitions(history_rows(dated, run_ts, LOG_SOURCE))
+        runs = stamps.where(run_ts.isNotNull())
+        dated = lookup_join(spread_if_tiny(log, "stamp"), runs, ["stamp"])
+        rows = history_rows(dated, run_ts, LOG_SOURCE)
+        n_rows = ledger.history.replace_partitions(rows, is_clustered(log, "stamp"))
     logger.info("Migrated %d log rows and quarantined %d", n_rows, n_rejected)
     return n_rows
 
@@ -56,7 +58,7 @@ def migrate_log(log: DataFrame, ledger: Ledger) -> int:
 def append_snapshot(catalog: DataFrame, run_ts: datetime, ledger: Ledger) -> int:
     """Add a catalog's priced cards to the history as the run at ``run_ts``; return their number."""
     rows = _screen_catalog(catalog, run_ts, ledger)
-    n_rows = 0 if skip_empty_batch(rows) else ledger.history.append(rows)
+    n_rows = 0 if skip_empty_batch(rows) else ledger.history.append(rows, clustered=True)
     logger.info("Run %s: appended %d rows", run_ts, n_rows)
     return n_rows
 
@@ -68,7 +70,8 @@ def replay_run(catalog: DataFrame, run_ts: datetime, ledger: Ledger) -> int:
     The new rows don't depend on the old ones, so a retry that stops midway can simply be repeated.
     """
     rows = _screen_catalog(catalog, run_ts, ledger)
-    n_rows = 0 if skip_empty_batch(rows) else ledger.history.replace_partitions(rows)
+    is_empty = skip_empty_batch(rows)
+    n_rows = 0 if is_empty else ledger.history.replace_partitions(rows, clustered=True)
     logger.info("Run %s: replayed with %d rows", run_ts, n_rows)
     return n_rows
 

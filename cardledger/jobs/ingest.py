@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.stamps import time_literal
 from cardledger.operators.manifests import DEFAULT_DATASET
 from cardledger.operators.runs import NO_PRICES, OK, of_run, plan_runs, records_of, run_outcomes
+from cardledger.operators.skew import is_clustered
 from cardledger.operators.snapshot import project_snapshot
 from cardledger.operators.validation import is_kept, is_rejected, validate_cards
 from cardledger.schemas import CARD_COLUMNS
@@ -23,6 +24,9 @@ logger = logging.getLogger(__name__)
 
 FEED_SOURCE = "feed"
 
+# So few runs that a file for each of them from every task does no harm.
+FEW_RUNS = 16
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -80,8 +84,10 @@ def ingest_to_ledger(
         kept, rejected = ledger_entries(checked)
         if any(report.n_rejected for report in reports):
             ledger.quarantine.replace_partitions(rejected)
-        if any(report.n_rows for report in reports):
-            ledger.history.replace_partitions(kept.where(_went_through(reports, "snapshot_ts")))
+        if n_runs := sum(report.outcome == OK for report in reports):
+            rows = kept.where(_went_through(reports, "snapshot_ts"))
+            clustered = n_runs <= FEW_RUNS or is_clustered(checked, "run_ts")
+            ledger.history.replace_partitions(rows, clustered)
     _announce(reports)
     return reports
 

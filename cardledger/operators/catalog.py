@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from cardledger.functions.columns import once
 from cardledger.functions.json_text import as_written, decode_json
 from cardledger.operators.validation import identified_cards
-from cardledger.schemas import CARD_KEYS, TABLES
+from cardledger.schemas import CARD_KEYS, CURRENCIES, TABLES
 from cardledger.sources.frames import conform
 
-_CURRENCIES = ("usd", "usd_foil", "eur")
 _DETAILS = {
     "released_at": "date",
     "type_line": "string",
@@ -37,7 +36,7 @@ def catalog_of(records: DataFrame) -> DataFrame:
         .agg(latest)
         .withColumn("card", once(decode_json(document, "variant")))
         .withColumns({column: text(key) for key, column in CARD_KEYS.items() if key != "id"})
-        .withColumn("prices", F.struct(*[text("prices", name).alias(name) for name in _CURRENCIES]))
+        .withColumn("prices", F.struct(*[text("prices", name).alias(name) for name in CURRENCIES]))
         .withColumns({key: F.try_variant_get(card, f"$.{key}", to) for key, to in _DETAILS.items()})
     )
     return conform(cards, TABLES["card_catalog"])

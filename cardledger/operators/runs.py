@@ -48,7 +48,7 @@ def records_of(planned: DataFrame, records: DataFrame) -> DataFrame:
 def run_outcomes(planned: DataFrame, validated: DataFrame, strict: bool) -> DataFrame:
     """One row per run: its ``outcome``, its records by verdict, and the ``n_rows`` it logs.
 
-    If ``strict``, a single faulty record has the whole run ``rejected``.
+    A run with faulty records is ``rejected`` if it keeps no card, and always if ``strict``.
     """
     counts = validated.groupBy("run_ts").agg(
         F.count("*").alias("n_records"),
@@ -56,11 +56,12 @@ def run_outcomes(planned: DataFrame, validated: DataFrame, strict: bool) -> Data
         F.count_if(F.col("verdict") == UNPRICED).alias("n_unpriced"),
         F.count_if(is_rejected()).alias("n_rejected"),
     )
+    none_kept = F.col("n_kept") == 0
     outcome = (
         F.when(F.col("failure").isNotNull(), F.col("failure"))
         .when(F.col("n_records") == 0, "no_feed")
-        .when(F.lit(strict) & (F.col("n_rejected") > 0), "rejected")
-        .when(F.col("n_kept") == 0, NO_PRICES)
+        .when((F.col("n_rejected") > 0) & (F.lit(strict) | none_kept), "rejected")
+        .when(none_kept, NO_PRICES)
         .otherwise(OK)
     )
     return (

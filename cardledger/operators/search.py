@@ -43,9 +43,10 @@ def join_on_terms(texts: DataFrame, queries: DataFrame) -> DataFrame:
         .withColumns({"anchor": F.substring("anchor", -size, size), "size": size})
     )
 
-    text, start, width = F.col("searched").cast("binary"), F.col("start"), F.col("width")
+    text, start, width = F.col("bytes"), F.col("start"), F.col("width")
     pieces = (
         spread_if_tiny(texts)
+        .withColumn("bytes", F.col("searched").cast("binary"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("width", F.explode(F.lit(list(ANCHOR_BYTES))))
         .where(start + width <= F.length(text))
@@ -57,7 +58,7 @@ def join_on_terms(texts: DataFrame, queries: DataFrame) -> DataFrame:
         lookup_join(pieces, anchored, ["anchor"], where=first_occurrence)
         .withColumn("matches", once(has_all_terms))
         .where("matches")
-        .drop("start", "width", "anchor", "size", "matches")
+        .drop("bytes", "start", "width", "anchor", "size", "matches")
     )
 
 

@@ -45,6 +45,16 @@ def spread_if_tiny(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def is_clustered(rows: DataFrame, key: str) -> bool:
+    """Whether equal keys mostly lie together, as the runs of a log that was only appended to do.
+
+    If so, writing one file per task and key makes few files even without a shuffle.
+    """
+    pieces = rows.select(F.spark_partition_id().alias("task"), key).distinct()
+    fewest = F.approx_count_distinct("task") + F.approx_count_distinct(key)
+    return pieces.agg(F.count("*") <= 2 * fewest).first()[0]
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column
 ) -> DataFrame:

@@ -9,56 +9,95 @@ from cardledger.sources.tables import read_table
 
 
 def count_rows_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what each run appended to the log, and how that differs from the run before."""
+    """Size of each run in the log, in rows and in distinct cards.
+
+    A sharp ``row_change`` against the preceding run points to a run that broke off or was written
+    twice.
+    """
     return log_audit.count_appended(read_table(spark, data_dir, "price_log"))
 
 
 def broken_off_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs that logged far fewer cards than usual, and those still to be replayed."""
+    """Find the runs that logged far fewer cards than usual.
+
+    Those that no other run of the same day ``made_up`` for are the ones to replay.
+    """
     return log_audit.short_runs(count_rows_per_run(spark, data_dir))
 
 
 def duplicate_ids_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the cards logged more than once in a run, and tell plain repeats from conflicts."""
+    """Show where one run logged the same card several times.
+
+    Ingestion keeps such rows on purpose. One variant means harmless copies; more mean that the rows
+    disagree, and the price range shows by how much.
+    """
     return log_audit.duplicate_ids(read_table(spark, data_dir, "price_log"))
 
 
 def daily_schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the schedule against the log: which days were missed, retried or never logged."""
+    """Calendar of the daily job: attempts made and rows logged on every day.
+
+    A day without rows is ``missed`` if nothing ran, and ``not_logged`` if something ran in vain.
+    """
     fetch_runs = read_table(spark, data_dir, "fetch_runs")
     return log_audit.audit_schedule(fetch_runs, read_table(spark, data_dir, "price_log"))
 
 
 def card_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches in which a card dropped out of the log, and the cards still missing."""
+    """List each card's absences from the log, including those that have not ended.
+
+    Only days on which other cards were logged count, so an outage of the job is nobody's gap.
+    """
     return log_audit.price_gaps(read_table(spark, data_dir, "price_log"))
 
 
 def price_glitches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag quotes that are far off for a single day, and propose a replacement."""
+    """Spot daily prices that are four times above or below both of their neighbours.
+
+    These are mostly slipped decimal points. A lasting jump is not flagged. Each row offers the mean
+    of the neighbours as a repair.
+    """
     return log_audit.glitches(daily_prices(read_table(spark, data_dir, "price_log")))
 
 
 def card_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the ids that one printing has had, so that its history can be followed."""
+    """Work out which ids belong to the same printing.
+
+    Ids that ever shared a set and collector number are one printing, also by way of other ids. One
+    row per id, with its group's smallest id and size.
+    """
     return identity_groups(read_table(spark, data_dir, "price_log"))
 
 
 def approx_distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many cards and names the log covers per set and week, with totals."""
+    """Sketch the breadth of the log: distinct cards and names by set, by week and overall.
+
+    Row counts are exact. Distinct counts are estimates, typically within one percent.
+    """
     return sketches.distinct_cards(read_table(spark, data_dir, "price_log"))
 
 
 def feed_changes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cards that appeared, vanished or changed price from one day's feeds to the next."""
+    """Diff the source's feeds from day to day, card by card.
+
+    A row says that a card was added, removed, priced, unpriced or repriced, with both prices. The
+    last record of a day stands for the day.
+    """
     return feed_audit.feed_changes(read_table(spark, data_dir, "feed_records"))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the keys and value types of each run's feed, to see when the format changes."""
+    """Count how often each JSON key has each type in each run.
+
+    Ingestion ignores unknown keys, so a change of format would otherwise go unnoticed. A key and
+    type that no earlier run had is marked as new.
+    """
     return feed_audit.schema_profile(read_table(spark, data_dir, "feed_records"))
 
 
 def price_coverage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of the catalog has a dollar price, by set and rarity and with subtotals."""
+    """Share of catalog rows with a dollar price, for every set, rarity and their totals.
+
+    Only those rows reach the log. ``n_other_only`` counts the rest that have a foil or euro price.
+    """
     return feed_audit.price_coverage(read_table(spark, data_dir, "card_catalog"))

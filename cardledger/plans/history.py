@@ -21,7 +21,10 @@ _TYPED_ROW = ("snapshot_ts", *CARD_COLUMNS, "usd")
 def append_snapshot_to_history(
     spark: SparkSession, data_dir: str, run_ts: datetime = CATALOG_RUN
 ) -> DataFrame:
-    """Move the log into a typed history, add the catalog as the newest run, and read it all."""
+    """Start a ledger from the old log, add the catalog to it as one more run, and read it.
+
+    Nothing is merged or dropped, except that rows with a bad stamp or price go to the quarantine.
+    """
     ledger = _new_ledger(spark)
     history.migrate_log(read_table(spark, data_dir, "price_log"), ledger)
     history.append_snapshot(read_table(spark, data_dir, "card_catalog"), run_ts, ledger)
@@ -29,7 +32,11 @@ def append_snapshot_to_history(
 
 
 def replay_failed_run(spark: SparkSession, data_dir: str, attempts: int = 2) -> DataFrame:
-    """Store the log, retry its latest run with the catalog as the feed, and read the history."""
+    """Redo the newest run of a stored history from the catalog, and read the history.
+
+    The run's old rows all give way to the new ones. The result is the same for any number of
+    ``attempts``, which is what makes a scheduler's retry safe.
+    """
     ledger = _new_ledger(spark)
     history.migrate_log(read_table(spark, data_dir, "price_log"), ledger)
     if runs := ledger.runs():
@@ -39,7 +46,11 @@ def replay_failed_run(spark: SparkSession, data_dir: str, attempts: int = 2) ->
 
 
 def import_csv_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import a raw CSV log, and list each line with its verdict and, if sound, its values."""
+    """Take raw CSV lines into a ledger, and account for each line.
+
+    One row per line: the typed values of a sound one, or why it was quarantined. A cut or glued
+    line is never repaired into a wrong price.
+    """
     ledger = _new_ledger(spark)
     history.import_log_lines(read_table(spark, data_dir, "csv_log_lines"), "csv_log", ledger)
     sound = ledger.history.read().withColumn("verdict", F.lit(OK))
@@ -49,7 +60,11 @@ def import_csv_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_price_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a second machine's CSV log into the main one, and flag where they disagree."""
+    """Combine the logs of two machines into one price per run and card.
+
+    Each row says which log it came from. Where both have a price and they differ, the main log wins
+    and the row is marked as a conflict.
+    """
     merged = MergedHistory(spark, scratch_path(spark, "merged_history"))
     merged.store_main(read_table(spark, data_dir, "price_log"))
     merged.merge(read_table(spark, data_dir, "csv_log_lines"))
@@ -57,14 +72,22 @@ def merge_price_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the log as one row per card and day, without what retries and extra runs added."""
+    """Store only the closing row of each card and day, in a table partitioned by day.
+
+    Retries and manual runs log a card several times a day. ``n_rows`` says how many log rows each
+    stored row stands for.
+    """
     log = read_table(spark, data_dir, "price_log")
     path = scratch_path(spark, "daily_history")
     return compaction.compact_by_day(log, path, _new_ledger(spark).quarantine).read()
 
 
 def upsert_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start from each card's last logged price, and update it from the feeds as they landed."""
+    """Bring the last logged price of each card up to date with the feeds, batch by batch.
+
+    The run time decides what is newest, not the landing time. One row per card, saying whether the
+    feeds inserted it, updated it or left it unchanged.
+    """
     prices = CurrentPrices(spark, scratch_path(spark, "current_prices"))
     prices.seed(read_table(spark, data_dir, "price_log"))
     prices.catch_up(read_table(spark, data_dir, "feed_records"))
@@ -72,19 +95,31 @@ def upsert_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history as the intervals during which a card's price stood still."""
+    """Run-length encode each card's prices into rows valid from one change to the next.
+
+    Most prices stand still for days, so this is much smaller than the log and still gives the price
+    at any time. A card's current row has no end.
+    """
     log = read_table(spark, data_dir, "price_log")
     return compaction.store_price_intervals(log, scratch_path(spark, "price_intervals")).read()
 
 
 def card_attribute_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a card dimension that records renames, renumberings and changes of set or rarity."""
+    """Trace each card's name, number, set and rarity through time, as numbered versions.
+
+    This is a slowly changing dimension: join on the id and the validity range to describe a card as
+    it was then.
+    """
     log = read_table(spark, data_dir, "price_log")
     return compaction.store_card_versions(log, scratch_path(spark, "card_versions")).read()
 
 
 def roll_up_old_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the last four weeks by day, and shrink older prices to weekly bars."""
+    """Thin out the history with age: daily bars for the last weeks, weekly bars before.
+
+    Each bar has the open, high, low and close of its daily prices. The daily tier starts on a
+    Monday and covers at least 28 days.
+    """
     log = read_table(spark, data_dir, "price_log")
     return compaction.roll_up(log, scratch_path(spark, "price_bars")).read()
 

@@ -29,15 +29,23 @@ CATALOG_RUN = datetime(2025, 8, 31, 8, 0, 0)
 
 
 def ingest_to_csv_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the strict daily job for every run, and read back the CSV log it wrote."""
+    """Write the priced cards of every flawless feed to a CSV log, and read that log back.
+
+    A failed download or a single faulty record keeps a run out of the log entirely, so the log
+    never holds half a run. Repeated cards, zeros and negative prices stay.
+    """
     log_path = scratch_path(spark, "csv_log")
     records = read_table(spark, data_dir, "feed_records")
     ingest_snapshot(read_table(spark, data_dir, "fetch_runs"), records, log_path)
-    return read_csv_log(spark, log_path)
+    return read_csv_log(spark, log_path, missing_ok=True)
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest every run, setting faulty records aside, and list what history and quarantine hold."""
+    """Fill a ledger from all feeds, and list the records in its history and its quarantine.
+
+    Unlike the strict job, a faulty record costs only itself. History rows have an id and a price;
+    quarantined ones have a reason and their raw text.
+    """
     ledger = Ledger(spark, scratch_path(spark, "ledger"))
     records = read_table(spark, data_dir, "feed_records")
     ingest_to_ledger(read_table(spark, data_dir, "fetch_runs"), records, ledger)
@@ -48,7 +56,11 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say what the strict daily job would do with each run, without writing anything."""
+    """Try the strict job on every run without writing, to see where each would stop.
+
+    One row per run: the address its manifest names, the first thing that went wrong or else ``ok``,
+    and the number of rows it would log.
+    """
     planned = plan_runs(read_table(spark, data_dir, "fetch_runs"))
     validated = validate_cards(records_of(planned, read_table(spark, data_dir, "feed_records")))
     outcomes = run_outcomes(planned, validated, strict=True)
@@ -56,7 +68,11 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every run's manifest as a file, and list the datasets that the files name."""
+    """Show which datasets the service offered in each run, by way of one file per manifest.
+
+    One row per entry, with its place in the manifest. Unreadable manifests give no rows and are
+    logged as warnings.
+    """
     path = scratch_path(spark, "manifests")
     landing.land_manifests(read_table(spark, data_dir, "fetch_runs"), path)
     landed = landing.scan_manifest(spark, path)
@@ -67,13 +83,20 @@ def scan_manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_default_dataset(
     spark: SparkSession, data_dir: str, kind: str = manifests.DEFAULT_DATASET
 ) -> DataFrame:
-    """Find the address of the card dataset in each run's manifest."""
+    """Show which address each run's manifest gives for the card dataset, if any.
+
+    The first entry of exactly that ``kind`` counts, even if it lacks an address.
+    """
     resolved = manifests.resolve_dataset(read_table(spark, data_dir, "fetch_runs"), kind)
     return resolved.select("run_ts", "found", "download_uri")
 
 
 def scan_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every feed in both file layouts, and read the sound ones back as typed cards."""
+    """Pass all feeds through JSON array files and JSON Lines files, and type their cards.
+
+    Both layouts must give the same cards. A feed with any malformed record is logged as broken and
+    gives no rows; values keep their spelling.
+    """
     records = read_table(spark, data_dir, "feed_records")
     feeds = materialize(landing.describe_feeds(records), "feeds")
     scans = {}
@@ -90,13 +113,20 @@ def scan_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every landed record its verdict: kept, unpriced, or what is wrong with it."""
+    """Classify each raw record as kept, unpriced or faulty, and name the fault.
+
+    This covers every landed file, also those that no run would read, and so helps to trace why a
+    run was rejected.
+    """
     validated = validate_cards(read_table(spark, data_dir, "feed_records"))
     return validated.select("record_id", "run_ts", "verdict", "absent_key")
 
 
 def catalog_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a typed card catalog from the runs' feeds, each card as it was last listed."""
+    """Build a typed card catalog from the runs' feeds, each card as it was last listed.
+
+    The result has the columns of ``card_catalog``, so searches and appraisals can run on it.
+    """
     planned = plan_runs(read_table(spark, data_dir, "fetch_runs"))
     return catalog_of(records_of(planned, read_table(spark, data_dir, "feed_records")))
 
@@ -104,7 +134,11 @@ def catalog_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_price_snapshot(
     spark: SparkSession, data_dir: str, run_ts: datetime = CATALOG_RUN
 ) -> DataFrame:
-    """Flatten the catalog to the seven-column snapshot of what every priced card costs."""
+    """Price list of the whole catalog at ``run_ts``, in the seven columns of the log.
+
+    Cards without a dollar price are skipped. Those whose price is no number are skipped too, and
+    logged as warnings.
+    """
     cards, rejects = split_by_price(read_table(spark, data_dir, "card_catalog"))
     warn_about(logger, rejects.select("card_id", F.col("prices.usd")), "Price is not a number")
     return project_snapshot(cards, time_literal(run_ts))

@@ -1,66 +1,79 @@
 """Queries that model, compare and forecast prices."""
 
-import dataclasses
 import logging
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cardledger.jobs import training
 from cardledger.jobs.ingest import ingest_to_ledger
 from cardledger.jobs.retraining import retrain_on_ledger
 from cardledger.models import features, paths
 from cardledger.models.appraisal import appraisal_quality, appraise
 from cardledger.models.backtest import backtest
-from cardledger.models.forecaster import Forecaster, forecast_quality, train_forecaster
 from cardledger.models.market_index import market_index
 from cardledger.models.neighbors import nearest_paths
 from cardledger.models.regimes import price_regimes
-from cardledger.models.rises import RiseModel, rise_quality, train_rise_model
 from cardledger.models.smoothing import smoothed_forecast
-from cardledger.operators.series import daily_prices, priced_span
+from cardledger.operators.series import daily_prices
 from cardledger.sources.ledger import Ledger
 from cardledger.sources.partitioned import PartitionedTable
-from cardledger.sources.storage import Location
 from cardledger.sources.tables import read_table
 from cardledger.sources.versioned import VersionedTable
 from cardledger.workspace import materialize, scratch_path
 
 logger = logging.getLogger(__name__)
 
-# The last days of the log are kept from the learned models, to measure them on.
-TEST_DAYS = 28
-
 
 def like_for_like_market_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate one market level per day that isn't biased by which cards happen to be priced."""
+    """Daily index of the whole market, fitted with one effect per card and one per day.
+
+    An average price jumps when dear cards enter or a run breaks off. This index compares every card
+    only with itself.
+    """
     return market_index(daily_prices(read_table(spark, data_dir, "price_log")))
 
 
 def smoothed_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each card's level and trend through its history, and project seven steps ahead."""
+    """Extrapolate each card seven prices ahead by exponential smoothing with a trend.
+
+    It needs no training and nothing but the card's own series.
+    """
     return smoothed_forecast(daily_prices(read_table(spark, data_dir, "price_log")))
 
 
 def price_regime_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each card's history into periods with distinct price levels."""
+    """Find the days on which a card's price settled at a new level.
+
+    One row per period between two such breaks, with its geometric mean price.
+    """
     return price_regimes(daily_prices(read_table(spark, data_dir, "price_log")))
 
 
 def similar_price_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every card, find the five whose prices moved most alike over the last twelve weeks."""
+    """Each card's five closest peers, by correlation of weekly prices over twelve weeks.
+
+    Peers come from any set and can serve as comparables. None is as much as 0.01 less correlated
+    than the true fifth best.
+    """
     return nearest_paths(paths.weekly_paths(read_table(spark, data_dir, "price_log")))
 
 
 def cluster_price_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group cards by the shape of their last twelve weeks, and store each group's mean path."""
+    """Sort cards into eight typical shapes of recent price movement.
+
+    Only the shape counts, not the price level. Each cluster's mean path and size are stored, and
+    ``distance`` says how well a card fits.
+    """
     clusters = VersionedTable(spark, scratch_path(spark, "clusters"), paths.CLUSTERS)
     recent = paths.weekly_paths(read_table(spark, data_dir, "price_log"))
     return paths.cluster_paths(recent, clusters)
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the modelling table by day: each card's moves, its set's, and next week's price."""
+    """Store training examples for outside models: one per set, card and day.
+
+    The ratios look only backwards. ``target_usd``, the price a week later, is the label.
+    """
     daily = daily_prices(read_table(spark, data_dir, "price_log"), by=["set_code"])
     path = scratch_path(spark, "features")
     table = PartitionedTable(spark, path, features.RATIO_FEATURES, ["day"])
@@ -69,50 +82,53 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_simple_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score simple forecasts from every past day, as the baselines that a model must beat."""
+    """Measure how far off three naive forecasts were at 1, 7 and 28 days ahead.
+
+    They repeat the last price, take a two-week mean or extend a two-week trend. A learned model is
+    only worth having if it does better.
+    """
     return backtest(daily_prices(read_table(spark, data_dir, "price_log")))
 
 
 def forecast_week_ahead_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the forecaster, then forecast from each of the days it has not seen."""
-    signals, cutoff = _signals_and_cutoff(read_table(spark, data_dir, "price_log"))
-    saved = Location(spark, scratch_path(spark, "forecaster.json"))
-    saved.write_json(dataclasses.asdict(train_forecaster(signals, cutoff)))
-    forecasts = Forecaster(**saved.read_json()).forecast(signals.where(F.col("day") >= cutoff))
-    logger.info("Forecaster saved to %s: %s", saved.path, forecast_quality(forecasts))
-    return forecasts.select(
-        "card_id", "day", "usd", "actual_usd", "predicted_usd", "low_usd", "high_usd"
-    )
+    """Next week's price and a range for it, from a model that never saw the last 28 days.
+
+    The range is meant to hold four outcomes in five. Where the outcome is known it is in
+    ``actual_usd``.
+    """
+    log = read_table(spark, data_dir, "price_log")
+    return training.train_and_forecast(log, scratch_path(spark, "forecaster"))
 
 
 def predict_price_rises(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a model of the chance of a rise, and apply it to the days it has not seen."""
-    signals, cutoff = _signals_and_cutoff(read_table(spark, data_dir, "price_log"))
-    saved = Location(spark, scratch_path(spark, "rise_model.json"))
-    saved.write_json(dataclasses.asdict(train_rise_model(signals, cutoff)))
-    predictions = RiseModel(**saved.read_json()).predict(signals.where(F.col("day") >= cutoff))
-    logger.info("Rise model saved to %s: %s", saved.path, rise_quality(predictions))
-    return predictions.select("card_id", "day", "rose", "rise_probability")
+    """Probability of a higher price next week, from a model that never saw the last 28 days.
+
+    Where the outcome is known it is in ``rose``.
+    """
+    log = read_table(spark, data_dir, "price_log")
+    return training.train_and_predict_rises(log, scratch_path(spark, "rise_model"))
 
 
 def estimate_unpriced_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every card's price from its attributes, for the sake of those that have none."""
+    """Put a price on every catalog card, judging by its rarity, type, age, set and name.
+
+    This fills in for cards that the log lacks. Priced cards get an estimate too, made without their
+    own price, and the error on them is logged.
+    """
     estimates = materialize(appraise(read_table(spark, data_dir, "card_catalog")), "estimates")
     logger.info("Appraised the catalog: %s", appraisal_quality(estimates))
     return estimates
 
 
 def retrain_and_score_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the feeds, run the model cycle for each of their days, and list its forecasts."""
+    """Ingest the feeds, and replay the daily model cycle over their days.
+
+    One row per card and day: the week-ahead forecast, the day on which its model was promoted, and
+    the errors by which that day's new model won or lost.
+    """
     ledger = Ledger(spark, scratch_path(spark, "ledger"))
     records = read_table(spark, data_dir, "feed_records")
     ingest_to_ledger(read_table(spark, data_dir, "fetch_runs"), records, ledger)
     log = read_table(spark, data_dir, "price_log")
     desk = retrain_on_ledger(ledger, scratch_path(spark, "forecast_desk"), older=log)
     return desk.forecasts.read()
-
-
-def _signals_and_cutoff(log: DataFrame) -> tuple[DataFrame, date]:
-    first_day, last_day = priced_span(log)
-    signals = materialize(features.price_signals(daily_prices(log), first_day), "signals")
-    return signals, last_day - timedelta(days=TEST_DAYS)

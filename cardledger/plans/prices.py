@@ -8,87 +8,140 @@ from cardledger.sources.tables import read_table
 
 
 def card_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per card: its latest price, range, peak and worst fall."""
+    """Sum up each card's daily prices in a single row.
+
+    It gives the days covered, the last, lowest and highest price, and the deepest drop from an
+    earlier high as a measure of risk.
+    """
     return trends.summarize(daily_prices(read_table(spark, data_dir, "price_log")))
 
 
 def daily_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every card's move from one priced day to the next."""
+    """Set each daily price against the card's previous one, in dollars and as a ratio.
+
+    ``gap_days`` tells a move overnight from one across a pause.
+    """
     return trends.changes(daily_prices(read_table(spark, data_dir, "price_log")))
 
 
 def fill_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make each card's series free of gaps by carrying its last price over missed days."""
+    """A price for every card on every calendar day since it was first priced.
+
+    Charts and joins by day need no special case for missed days. A filled price is the last known
+    one, and ``age_days`` says how stale it is.
+    """
     log = read_table(spark, data_dir, "price_log")
     _, last_day = priced_span(log)
     return trends.fill_forward(daily_prices(log), last_day)
 
 
 def stitched_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each printing one unbroken daily price series, even where its id changed."""
+    """Give each printing one unbroken daily price series, even where its id changed.
+
+    One row per identity group and day, with the id whose price was taken.
+    """
     log = read_table(spark, data_dir, "price_log")
     return identity.stitch_series(daily_prices(log), identity.identity_groups(log))
 
 
 def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moving averages, range and volatility for every card and day."""
+    """Trailing 7-day and 30-day statistics beside each daily price.
+
+    The spans are calendar days, and missing days are not filled. Volatility is the standard
+    deviation of the log returns between consecutive days.
+    """
     return trends.rolling_stats(daily_prices(read_table(spark, data_dir, "price_log")))
 
 
 def top_weekly_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each day's twenty biggest gainers and losers over the past week."""
+    """Daily leaderboards of the twenty steepest rises and falls against a week earlier.
+
+    Cards that cost under a dollar then are left out, as a cent would swing their ratio.
+    """
     return market.weekly_movers(daily_prices(read_table(spark, data_dir, "price_log")))
 
 
 def top_cards_per_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each set's ten most valuable cards, and how much of its value they hold."""
+    """The ten dearest cards of every set, at their latest prices.
+
+    The running share of the set's total shows how much its value rests on a few cards.
+    """
     log = read_table(spark, data_dir, "price_log")
     return market.top_cards(latest_prices(positive(log), by=["set_code"]))
 
 
 def cheapest_printing_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each card name and day, find the cheapest printing and the spread across printings."""
+    """Which printing of a name to buy on each day, and what the others cost.
+
+    One row per exact name and day, with the lowest, median and highest price of its printings.
+    """
     log = read_table(spark, data_dir, "price_log")
     return market.cheapest_printings(daily_prices(log, by=["card_name"]))
 
 
 def set_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each set's daily value, and an index that cards entering or leaving don't distort."""
+    """Follow every set's prices with a chained index that starts at 100.
+
+    The set's total also moves when cards come and go. The index doesn't, since each step compares
+    only cards priced on both days.
+    """
     log = read_table(spark, data_dir, "price_log")
     return market.set_index(daily_prices(log, by=["set_code"]))
 
 
 def rarity_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the exact price distribution of each rarity, day by day."""
+    """Mean and exact 10th, 50th, 90th and 99th percentile price per rarity and day.
+
+    Prices have a long tail, so the percentiles say more about a typical card than the mean.
+    """
     log = read_table(spark, data_dir, "price_log")
     return market.rarity_distribution(daily_prices(log, by=["rarity"]))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper price quantiles per set and month over the raw log."""
+    """Sketch the 50th, 90th and 99th percentile of logged prices per set and month.
+
+    It takes a single pass over the log, repeats included. Each figure is a logged price whose rank
+    is off by at most 0.1% of the rows.
+    """
     return sketches.monthly_quantiles(read_table(spark, data_dir, "price_log"))
 
 
 def reprint_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how older printings move when a new printing of the same card appears."""
+    """Event study of reprints: what a name's existing printings did around each new one.
+
+    ``mean_ratio`` is the geometric mean of their prices a week after over those a week before.
+    Below 1, the reprint made them cheaper.
+    """
     log = read_table(spark, data_dir, "price_log")
     return market.reprint_impact(daily_prices(log, by=["card_name"]))
 
 
 def new_card_price_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the prices of new cards develop after their first listing, by rarity."""
+    """The typical path of a newly listed card's price, per rarity and day of age.
+
+    It is the median price relative to the card's first one, and so shows how long waiting pays.
+    """
     log = read_table(spark, data_dir, "price_log")
     first_day, _ = priced_span(log, by=["rarity"])
     return market.new_card_curve(daily_prices(log, by=["rarity"]), first_day)
 
 
 def price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up what each listed card cost at the moment it was added to its list."""
+    """Value each collection entry at the last price logged before it was added.
+
+    That is the entry's cost basis: later prices never affect it. An entry without such a price
+    keeps its row, with nulls.
+    """
     entries = read_table(spark, data_dir, "card_lists")
     return card_lists.value_when_added(entries, read_table(spark, data_dir, "price_log"))
 
 
 def list_value_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track what every collection was worth at the end of each week."""
+    """Sunday valuations of all collections, from the entries held and prices known by then.
+
+    Held entries that have no price yet are counted apart, so a low value can be told from an
+    incomplete one.
+    """
     entries = read_table(spark, data_dir, "card_lists")
     return card_lists.value_by_week(entries, read_table(spark, data_dir, "price_log"))

@@ -18,7 +18,11 @@ logger = logging.getLogger(__name__)
 
 
 def search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every saved name search against the whole catalog, and report the blank ones."""
+    """Find the catalog rows whose name contains all words of a saved search.
+
+    Words match anywhere in the name, in any order and case. Blank searches get no rows and are
+    logged as warnings.
+    """
     queries = read_table(spark, data_dir, "search_queries")
     warn_about(logger, search.blank_queries(queries), "Rejected blank search")
     matches = search.search_cards(read_table(spark, data_dir, "card_catalog"), queries)
@@ -27,13 +31,20 @@ def search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_like_the_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the saved searches locally as the live search would: filtered, ordered and paged."""
+    """Stand in for the live search: pages of printings, with filters and totals.
+
+    This spares a request per search. The service's rules are not published, so the answers resemble
+    its own without being the same.
+    """
     queries = read_table(spark, data_dir, "search_queries")
     return search_pages(read_table(spark, data_dir, "card_catalog"), queries)
 
 
 def search_with_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each saved search its ten dearest matches, priced from the history."""
+    """Top ten cards of each saved search by their last logged price.
+
+    Cards that were never logged come last. ``n_matches`` says how many the search found in all.
+    """
     return search.dearest_matches(
         read_table(spark, data_dir, "card_catalog"),
         read_table(spark, data_dir, "search_queries"),
@@ -42,28 +53,45 @@ def search_with_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_typed_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the hand-typed, possibly misspelt names in collections to catalog names."""
+    """Correct the spelling of the card names that collectors typed.
+
+    Each entry gets the closest catalog name within two edits, ignoring case and spacing, or null if
+    none is that close.
+    """
     entries = read_table(spark, data_dir, "card_lists")
     matched = match_names(entries, read_table(spark, data_dir, "card_catalog"))
     return matched.select("entry_id", "matched_name", "distance")
 
 
 def gate_http_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the status rule for downloads and the one for searches to every landed response."""
+    """Mark which responses the download rule and the stricter search rule would trust.
+
+    They differ on statuses such as 206 and 304, which are no errors but no full answers either.
+    """
     return responses.gate_responses(read_table(spark, data_dir, "search_responses"))
 
 
 def decode_search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the good search answers into cards, and say what is wrong with the others."""
+    """Unpack the live search's answers into one row per card.
+
+    A request that failed, has an unreadable body or found nothing keeps a single row that says so.
+    """
     return responses.decode_answers(read_table(spark, data_dir, "search_responses"))
 
 
 def reconcile_search_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the prices in live search answers with what the log held at that moment."""
+    """Cross-check the live search against the log, quote by quote.
+
+    Each quoted price is set against the last one logged before the request. Many differences mean
+    that one snapshot a day is too few.
+    """
     answers = read_table(spark, data_dir, "search_responses")
     return responses.reconcile_prices(answers, read_table(spark, data_dir, "price_log"))
 
 
 def frequent_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the terms that are in at least one search in two hundred, as a sign of demand."""
+    """What people look for: the words that occur in at least one search in two hundred.
+
+    The counts are exact, and a request that was delivered twice counts once.
+    """
     return responses.frequent_terms(read_table(spark, data_dir, "search_responses"))

@@ -18,7 +18,11 @@ from cardledger.workspace import scratch_path
 
 
 def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed records into the history, each exactly once, and read the history."""
+    """Feed the ledger from a stream of landed records, and read its history.
+
+    Records are filed under their run's time however late they land, and faulty ones go to the
+    quarantine.
+    """
     path = scratch_path(spark, "ledger")
     ledger = Ledger(spark, path)
     records = stream_table(spark, data_dir, "feed_records")
@@ -29,37 +33,55 @@ def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch how large each feed is, and how long after its run it finished landing."""
+    """Watch how large each feed is, and how long after its run it finished landing.
+
+    Short and late feeds show up here before anything is parsed.
+    """
     arrivals = FeedArrivals(spark, scratch_path(spark, "feed_arrivals"))
     return _caught_up(arrivals, stream_table(spark, data_dir, "feed_records"))
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a board of each card's latest, previous and highest price as log rows arrive."""
+    """Ticker over the arriving log: each card's last two prices and its all-time high.
+
+    A late row takes its place by run time, so it never pushes out a newer price.
+    """
     board = PriceBoard(spark, scratch_path(spark, "price_board"))
     return _caught_up(board, stream_table(spark, data_dir, "price_log"))
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert whenever a card's price doubles or halves between two runs."""
+    """Catch moves by a factor of two or more between a card's consecutive runs.
+
+    The alerts are stored as log rows arrive, and revised if a late row lands between two runs.
+    """
     alerts = PriceAlerts(spark, scratch_path(spark, "price_alerts"))
     return _caught_up(alerts, stream_table(spark, data_dir, "price_log"))
 
 
 def stream_daily_set_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each set's daily price figures current, counting repeated log rows once."""
+    """Running count, range and total of each set's quotes per day.
+
+    A quote that arrives again, even much later, is not counted again.
+    """
     stats = DailySetStats(spark, scratch_path(spark, "set_stats"))
     return _caught_up(stats, stream_table(spark, data_dir, "price_log"))
 
 
 def stream_search_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the failure rate of the live search over sliding 24-hour windows."""
+    """Share of searches that got no status 200, over 24 hours and anew every six.
+
+    Outages of the service stand out as peaks. Late answers correct the windows they belong to.
+    """
     rates = SearchErrorRates(spark, scratch_path(spark, "search_errors"))
     return _caught_up(rates, stream_table(spark, data_dir, "search_responses"))
 
 
 def stream_saved_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the saved searches over arriving feeds, and record when each match showed up."""
+    """Watchlist over the arriving feeds: the cards that each saved search has ever matched.
+
+    ``first_run_ts`` tells which hits are new, and ``last_run_ts`` which are still listed.
+    """
     queries = read_table(spark, data_dir, "search_queries")
     hits = SavedSearchHits(spark, scratch_path(spark, "search_hits"), queries)
     return _caught_up(hits, stream_table(spark, data_dir, "feed_records"))

@@ -35,6 +35,9 @@ CARD_KEYS = {
 }
 CARD_COLUMNS = tuple(CARD_KEYS.values())
 
+# The keys of a card's prices.
+CURRENCIES = ("usd", "usd_foil", "eur")
+
 # What can change about a card while its id stays, in tie-breaking order.
 CARD_ATTRIBUTES = ("card_name", "collector_number", "set_code", "rarity")
 

@@ -29,9 +29,9 @@ def write_csv_log(snapshot: DataFrame, path: str) -> None:
     writer.options(**DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_log(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
     """Read a log, be it a folder or a single file. Empty fields are null; a damaged line fails."""
-    if not Location(spark, path).exists():
+    if missing_ok and not Location(spark, path).exists():
         return empty_frame(spark, SNAPSHOT)
     reader = spark.read.schema(SNAPSHOT).options(**DIALECT, positiveInf="inf", negativeInf="-inf")
     return reader.csv(path, multiLine=True, mode="FAILFAST", enforceSchema=False)

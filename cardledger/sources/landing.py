@@ -1,8 +1,7 @@
 """Downloaded files, as they lie in a landing folder.
 
 Manifests lie in ``run_id=<run>/`` and feeds in ``run_id=<run>/feed_id=<MD5 of the address>/``.
-A feed may consist of any number of files, all JSON arrays or all JSON Lines. One task reads an
-array file whole, so a large feed should come as JSON Lines or as many arrays.
+A feed may consist of any number of files, all in the same layout.
 """
 
 from enum import StrEnum
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.json_text import decode_json, keep_number_spelling
 from cardledger.functions.stamps import parse_run_id, run_id_of
 from cardledger.operators.skew import lookup_join, spread_if_tiny
-from cardledger.schemas import CARD_KEYS
+from cardledger.schemas import CARD_KEYS, CURRENCIES
 from cardledger.sources.frames import empty_frame, in_partitions_of
 from cardledger.sources.storage import Location
 
@@ -22,9 +21,15 @@ FILE_BYTES = 16 << 20
 
 
 class Layout(StrEnum):
-    """How the records of a feed are laid out in a file."""
+    """How the records of a feed are laid out in a file.
+
+    ``ARRAY`` is any JSON array. Spark cannot split one, so a single task reads the whole file.
+    ``ARRAY_LINES``, a JSON array with each record on a line of its own, and JSON ``LINES`` are
+    read in parallel however large the file is.
+    """
 
     ARRAY = "array"
+    ARRAY_LINES = "array-lines"
     LINES = "jsonl"
 
 
@@ -97,14 +102,32 @@ def scan_card_feed(spark: SparkSession, path: str, layout: Layout, feeds: DataFr
     wanted = feeds.withColumns(folders)
     files = in_partitions_of(files, wanted, list(folders))
     if layout == Layout.ARRAY:
-        text = keep_number_spelling(F.col("value"), [*CARD_KEYS, "usd"])
-        elements = F.coalesce(decode_json(text, "array<variant>"), F.array(F.lit(None)))
-        files = files.withColumn("value", F.explode(elements))
-        files = files.withColumn("value", F.to_json("value"))
+        files = _array_elements(files)
+    elif layout == Layout.ARRAY_LINES:
+        files = _array_lines(files)
     records = lookup_join(files, wanted, list(folders))
     return records.select(*feeds.columns, F.col("value").alias("card_json"))
 
 
+def _array_elements(files: DataFrame) -> DataFrame:
+    text = keep_number_spelling(F.col("value"), [*CARD_KEYS, *CURRENCIES])
+    elements = F.coalesce(decode_json(text, "array<variant>"), F.array(F.lit(None)))
+    return files.withColumn("value", F.explode(elements)).withColumn("value", F.to_json("value"))
+
+
+def _array_lines(lines: DataFrame) -> DataFrame:
+    """Strip the array's punctuation, and check that each file opens and closes exactly once."""
+    line = F.btrim("value", F.lit(" \t"))
+    opens, closes = line.startswith("["), line.endswith("]")
+    complete = (F.count_if(opens) == 1) & (F.count_if(closes) == 1)
+    files = lines.groupBy(*lines.drop("value").columns).agg(complete.alias("complete"))
+    incomplete = files.where(~F.col("complete")).drop("complete")
+    head, tail = opens.cast("int"), (closes | line.endswith(",")).cast("int")
+    records = lines.withColumn("value", F.substring(line, head + 1, F.length(line) - head - tail))
+    records = records.where(F.trim("value") != "")
+    return records.unionByName(incomplete, allowMissingColumns=True)
+
+
 def _feed_id() -> Column:
     return F.md5("download_uri")
 
@@ -114,11 +137,14 @@ def _read_text(spark: SparkSession, path: str, folders: list[str], whole_files:
     schema = ", ".join(f"{name} string" for name in ["value", *folders])
     landing = Location(spark, path)
     if landing.exists() and not any(name.startswith("run_id=") for name in landing.names()):
-        return empty_frame(spark, schema)
+        return empty_frame(spark, f"{schema}, file_name string")
     texts = spark.read.schema(schema).text(path, wholetext=whole_files)
+    texts = texts.select("*", "_metadata.file_name")
     pattern = "/".join([*(f"{name}=*" for name in folders), "[!_.]*"])
     skipped = [
         dict(folder.split("=", 1) for folder in file.split("/")[-1 - len(folders) : -1])
         for file in landing.empty_files(pattern)
     ]
-    return texts.unionByName(spark.createDataFrame(skipped, schema)) if skipped else texts
+    if not skipped:
+        return texts
+    return texts.unionByName(spark.createDataFrame(skipped, schema), allowMissingColumns=True)

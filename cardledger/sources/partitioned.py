@@ -15,15 +15,14 @@ from cardledger.sources.storage import Location
 class PartitionedTable:
     """A plain partitioned Parquet folder, which any Spark job can read. Use one writer at a time.
 
-    With ``rebalance``, a write shuffles its rows so that a small partition gets one file and a
-    large one is spread over many tasks. That is not worth it if a write touches few partitions.
+    A write shuffles its rows so that a small partition gets one file and a large one is spread
+    over many tasks. Rows that are ``clustered``, with few partitions in each task, skip that.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: Sequence[str]
-    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
@@ -39,23 +38,23 @@ class PartitionedTable:
         """The stored rows of just those partitions that ``rows`` would be written to."""
         return in_partitions_of(self.read(), rows, self.partition_by)
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, clustered: bool = False) -> int:
         """Add rows without touching any stored file, and return their number."""
-        return self._write(rows, "append")
+        return self._write(rows, "append", clustered)
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> int:
+    def append_missing(self, rows: DataFrame, keys: Sequence[str], clustered: bool = False) -> int:
         """Add the rows whose ``keys`` are not stored yet, so that repeating it adds nothing."""
-        if self.exists():
-            rows = lookup_join(rows, self.read_partitions_of(rows).select(*keys), keys, "left_anti")
-        return self.append(rows)
+        if not self.exists() or (stored := self.read_partitions_of(rows)).isEmpty():
+            return self.append(rows, clustered)
+        return self.append(lookup_join(rows, stored.select(*keys), keys, "left_anti"))
 
-    def replace_partitions(self, rows: DataFrame) -> int:
+    def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> int:
         """Make ``rows`` the whole content of their partitions and leave all others alone."""
-        return self._write(rows, "overwrite")
+        return self._write(rows, "overwrite", clustered)
 
-    def _write(self, rows: DataFrame, mode: str) -> int:
+    def _write(self, rows: DataFrame, mode: str, clustered: bool) -> int:
         rows, written = conform(rows, self.schema), Observation()
-        if self.rebalance:
+        if not clustered:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = isolated_writer(rows.observe(written, F.count("*").alias("n_rows")))
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by)

@@ -31,7 +31,7 @@ def ingest_stream(
         with staged(check_records(planned, batch), "checked") as checked:
             kept, rejected = ledger_entries(checked)
             n_rejected = ledger.quarantine.append_missing(rejected, RECORD_KEY)
-            n_kept = ledger.history.append_missing(kept, RECORD_KEY)
+            n_kept = ledger.history.append_missing(kept, RECORD_KEY, clustered=True)
         logger.info("Appended %d rows and quarantined %d", n_kept, n_rejected)
 
     return start_stream(records, checkpoint, store)

@@ -16,14 +16,14 @@ class Journal:
     """An append-only table of rows with a ``day``. A repeated batch is in it twice."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        schema = f"{schema}, day date, month date"
-        self._table = PartitionedTable(spark, path, schema, ["month"], rebalance=False)
+        self._table = PartitionedTable(spark, path, f"{schema}, day date, month date", ["month"])
 
     def add(self, rows: DataFrame) -> list[date]:
         """Append rows, and return their days in order."""
         seen = Observation()
         rows = rows.observe(seen, F.collect_set("day").alias("days"))
-        n_rows = self._table.append(rows.withColumn("month", F.trunc("day", "month")))
+        rows = rows.withColumn("month", F.trunc("day", "month"))
+        n_rows = self._table.append(rows, clustered=True)
         return sorted(seen.get["days"]) if n_rows else []
 
     def on_days(self, days: list[date]) -> DataFrame:

@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from cardledger.operators import skew
 from cardledger.session import build_session
 from cardledger.sources.ledger import Ledger
 from tests.odd_tables import write_odd_tables
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +44,17 @@ def odd_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def ledger(spark, tmp_path) -> Ledger:
     return Ledger(spark, str(tmp_path / "ledger"))
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Plan as for large tables: nothing is small enough to broadcast, and hot keys are split."""
+    monkeypatch.setattr(skew, "SINGLE_TASK_BYTES", -1)
+    values = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, values):
+        yield

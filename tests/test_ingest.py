@@ -130,6 +130,11 @@ def test_the_ledger_quarantines_faults_and_a_retry_changes_nothing(spark, ledger
     assert ledger.runs() == [moment(0), moment(1)]
 
 
+def test_a_run_with_nothing_but_faults_fails_even_when_not_strict(spark, ledger):
+    (report,) = ingest_to_ledger(*inputs(spark, ["<html>"]), ledger)
+    assert (report.outcome, report.failed) == ("rejected", True)
+
+
 def test_a_strict_run_keeps_a_faulty_feed_out_of_the_history(spark, ledger):
     ingest_to_ledger(*inputs(spark, CLEAN_FEED, [*CLEAN_FEED, "[]"]), ledger, strict=True)
     assert ledger.runs() == [moment(0)]

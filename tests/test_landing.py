@@ -4,11 +4,18 @@ import hashlib
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardledger.cli import main
 from cardledger.jobs.feed_files import landed_runs, read_feed_files
 from cardledger.jobs.ingest import ingest_snapshot
-from cardledger.sources.landing import Layout, describe_feeds, land_feeds, scan_manifest
+from cardledger.sources.landing import (
+    Layout,
+    describe_feeds,
+    land_feeds,
+    scan_card_feed,
+    scan_manifest,
+)
 from tests.support import (
     FEED_URI,
     assert_rows,
@@ -18,6 +25,7 @@ from tests.support import (
     frame,
     moment,
     run_row,
+    settings,
 )
 
 ARRAY = f"[{card_json('a')},\n{card_json('b', None)}]"
@@ -39,6 +47,11 @@ def download(landing, number, feed_files, manifest=None):
     ("layout", "sound", "broken"),
     [
         (Layout.ARRAY, ARRAY, ["", " ", ARRAY[:-1], ARRAY[:40], ARRAY * 2, '{"status": 404}']),
+        (
+            Layout.ARRAY_LINES,
+            f"[\n  {ARRAY[1:-1]}\r\n]\n",
+            ["", " ", ARRAY[:-1], ARRAY.splitlines()[0], ARRAY * 2, '{"status": 404}'],
+        ),
         (Layout.LINES, LINES, ["", LINES[:40], "<html>"]),
     ],
     ids=list(Layout),
@@ -86,6 +99,17 @@ def test_a_large_feed_lands_as_many_small_arrays(spark, tmp_path):
     assert sorted(card["id"] for array in arrays for card in array) == sorted(ids)
 
 
+def test_one_large_array_is_read_by_many_tasks_if_its_records_have_a_line_each(spark, tmp_path):
+    texts = [card_json(f"c{number}") for number in range(300)]
+    download(tmp_path, 0, ["[{}]".format(",\n".join(texts))])
+    feeds = frame(spark, "run_ts timestamp_ntz, download_uri string", [(moment(0), FEED_URI)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        records = scan_card_feed(spark, str(tmp_path / "feeds"), Layout.ARRAY_LINES, feeds)
+        rows = records.select("card_json", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.card_json for row in rows) == sorted(texts)
+    assert len({row.task for row in rows}) > 5
+
+
 def test_downloaded_files_alone_give_a_ledger_and_a_catalog(spark, tmp_path, ledger, capsys):
     landing = tmp_path / "landing"
     stream = ["stream", "--landing", str(landing), "--ledger", str(tmp_path / "ledger")]

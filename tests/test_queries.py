@@ -11,15 +11,22 @@ STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = STATED[name](spark, folder)
-    assert_matches_sql(result, folder, sql_of(STATED[name]))
+def assert_matches_statement(spark, query, folder):
+    result = query(spark, folder)
+    assert_matches_sql(result, folder, sql_of(query))
     assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_query_on_the_sample_tables(spark, data_dir, name):
+    assert_matches_statement(spark, STATED[name], data_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_on_odd_rows_planned_as_for_large_tables(spark, odd_dir, as_if_large, name):
+    assert_matches_statement(spark, STATED[name], odd_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -14,29 +14,7 @@ from cardledger.operators.skew import lookup_join, running_total
 from cardledger.plans import all_queries, ingestion, prices
 from cardledger.sources.partitioned import PartitionedTable
 from cardledger.workspace import materialize, scratch_path
-from tests.support import (
-    assert_matches_sql,
-    assert_rows,
-    data_files,
-    frame,
-    log_row,
-    plan_of,
-    settings,
-    sql_of,
-)
-
-
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
-    monkeypatch.setattr(skew, "SINGLE_TASK_BYTES", -1)
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
-    with settings(spark, values):
-        yield
+from tests.support import assert_rows, data_files, frame, log_row, plan_of, settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -57,14 +35,10 @@ def test_a_hot_run_is_written_by_several_tasks(spark, as_if_large, tmp_path):
     assert len(data_files(tmp_path / "run=9")) > 3
 
 
-@pytest.mark.parametrize(
-    "name", ["ingest_run_report", "price_as_of", "list_value_by_week", "search_with_latest_prices"]
-)
-def test_results_hold_when_nothing_is_small(spark, as_if_large, odd_dir, name):
-    query = all_queries()[name]
-    result = query(spark, odd_dir)
-    assert_matches_sql(result, odd_dir, sql_of(query))
-    assert "Broadcast" not in plan_of(result)
+def test_runs_that_lie_together_are_told_from_scattered_ones(spark):
+    rows = spark.range(8000, numPartitions=8)
+    assert skew.is_clustered(rows.withColumn("run", F.floor(F.col("id") / 70)), "run")
+    assert not skew.is_clustered(rows.withColumn("run", F.col("id") % 100), "run")
 
 
 @pytest.mark.parametrize(
