@@ -6,12 +6,9 @@ away a noticeably better neighbour could be, and it then visits just the cells w
 The more cards there are, the more of them are settled by the first step alone.
 """
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cardledger.models.cells import Cells
@@ -25,8 +22,15 @@ ship_with_tasks(__name__)
 # These bound the sample that shapes the cells, and every table with a row per cell.
 MAX_DEPTH = 15
 SAMPLE_PER_CELL = 16
-VISITORS_AT_ONCE = 128
 
+BLOCKS_PER_MEETING = 32
+
+# Few enough for their correlations with a block to stay in the processor's cache.
+PATHS_AT_ONCE = 64
+
+_TEAM = """
+    cell bigint, home_cell bigint, home_block bigint, is_host boolean, ids array<string>,
+    paths binary, to_beat array<double>"""
 _PAIR = "card_id string, neighbor_id string, correlation double"
 
 
@@ -36,25 +40,24 @@ def nearest_paths(
     """Each card's ``k`` most correlated others, ranked, with the true ``correlation``.
 
     No neighbour is more than ``tolerance`` below the card's true k-th best; zero makes the search
-    exact. A task compares about ``block_size`` cards with as many others, however full a cell is.
+    exact. However full a cell is, a task holds only a fixed multiple of ``block_size`` cards.
     """
     distinct, copies = _set_copies_aside(paths, k)
     cells = _fit_cells(distinct, block_size)
     locate = F.pandas_udf(lambda column: pd.Series(cells.locate(np.stack(column))), "bigint")
     homes = materialize(distinct.withColumn("cell", locate("path")), "cells")
-    n_blocks = _parts_per_cell(homes, block_size, "n_blocks")
-    homes = homes.join(n_blocks, "cell").withColumn("block", _part("n_blocks")).drop("n_blocks")
-
-    blocks = homes.groupBy("cell", "block")
-    at_home = blocks.applyInPandas(lambda block: _best_pairs(block, block, k), _PAIR)
-    at_home = materialize(at_home, "first_neighbors")
-    visits = materialize(_plan_visits(homes, at_home, cells, k, tolerance), "visits")
-    abroad = _pay_visits(visits.join(n_blocks, "cell"), homes, k, block_size)
+    n_blocks = _parts_per_cell(homes, F.count("*") / block_size, "n_blocks")
+    blocks = homes.join(n_blocks, "cell").withColumn("block", _part("n_blocks", "card_id"))
+    teams = blocks.groupBy("cell", "block").applyInPandas(
+        lambda block: _form_teams(block, cells, k, tolerance), _TEAM
+    )
+    teams = materialize(teams, "teams").join(n_blocks, "cell")
+    meetings = _arrange_meetings(teams, BLOCKS_PER_MEETING * block_size)
+    pairs = meetings.applyInPandas(lambda meeting: _hold_meeting(meeting, k), _PAIR)
 
     board = Window.partitionBy("card_id").orderBy(F.desc("correlation"), "neighbor_id")
     return (
-        at_home.unionByName(abroad)
-        .unionByName(copies)
+        pairs.unionByName(copies)
         .select("card_id", F.row_number().over(board).alias("rank"), "neighbor_id", "correlation")
         .where(F.col("rank") <= k)
     )
@@ -86,76 +89,89 @@ def _fit_cells(paths: DataFrame, block_size: int) -> Cells:
     return Cells.from_sample(sample.combine_chunks().flatten().to_numpy().reshape(-1, WEEKS), depth)
 
 
-def _plan_visits(
-    homes: DataFrame, found: DataFrame, cells: Cells, k: int, tolerance: float
-) -> DataFrame:
-    """One row per card and cell that might hold a neighbour better by more than ``tolerance``."""
-    kth_best = F.when(F.count("*") == k, F.min("correlation"))
-    seekers = (
-        homes.withColumnsRenamed({"cell": "home_cell", "block": "home_block"})
-        .join(found.groupBy("card_id").agg(kth_best.alias("to_beat")), "card_id", "left")
-        .fillna(-math.inf, "to_beat")
-        .where(F.col("to_beat") + tolerance < 1)
-    )
-
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), VISITORS_AT_ONCE):
-                cards = batch.iloc[start : start + VISITORS_AT_ONCE]
-                squared_reach = 2 * WEEKS * (1 - tolerance - cards["to_beat"].to_numpy())
-                rows, targets = cells.within(np.stack(cards["path"]), squared_reach)
-                yield cards.iloc[rows].assign(cell=targets)
-
-    return seekers.mapInPandas(route, f"{seekers.schema.toNullable().toDDL()}, cell bigint")
-
+def _form_teams(block: pd.DataFrame, cells: Cells, k: int, tolerance: float) -> pd.DataFrame:
+    """Pack a block into one row as hosts, and into one row of visitors per cell worth a visit.
 
-def _pay_visits(visits: DataFrame, homes: DataFrame, k: int, party_size: int) -> DataFrame:
-    """Split each cell's visitors into parties, and have each party search each of its blocks."""
-    n_parties = _parts_per_cell(visits, party_size, "n_parties")
+    A cell is worth it to a card if it might hold a neighbour that beats the card's k-th best in
+    the block by more than ``tolerance``.
+    """
+    ids, paths = block["card_id"].to_numpy(), np.stack(block["path"])
+    home_cell, home_block = block["cell"].iloc[0], block["block"].iloc[0]
+    to_beat = np.full(len(ids), -np.inf)
+    teams = [(home_cell, home_cell, home_block, True, ids, paths.tobytes(), to_beat)]
+    if len(ids) > k:
+        *_, best = _best_matches(paths, paths, to_beat, k)
+        to_beat = best.reshape(-1, k).min(axis=1)
+    squared_reach = 2 * WEEKS * (1 - tolerance - to_beat)
+    (seekers,) = np.nonzero(squared_reach > 0)
+    rows, targets = cells.within(paths[seekers], squared_reach[seekers])
+    teams += [
+        (cell, home_cell, home_block, False, ids[team], paths[team].tobytes(), to_beat[team])
+        for cell, team in pd.Series(seekers[rows]).groupby(targets)
+    ]
+    return pd.DataFrame(teams)
+
+
+def _arrange_meetings(teams: DataFrame, meeting_size: int) -> GroupedData:
+    """Bring each visiting team to every block of its cell, about ``meeting_size`` cards at once."""
+    n_meetings = _parts_per_cell(teams, F.sum(F.size("to_beat")) / meeting_size, "n_meetings")
+    teams = teams.join(n_meetings, "cell")
+    hosts = (
+        teams.where("is_host")
+        .withColumn("block", F.col("home_block"))
+        .withColumn("meeting", _every_part("n_meetings"))
+    )
     visitors = (
-        visits.join(n_parties, "cell")
+        teams.where(~F.col("is_host"))
         .withColumn("block", _every_part("n_blocks"))
+        .withColumn("meeting", _part("n_meetings", "home_cell", "home_block"))
         .where((F.col("cell") != F.col("home_cell")) | (F.col("block") != F.col("home_block")))
-        .select("cell", "block", _part("n_parties").alias("party"), "card_id", "path", "to_beat")
     )
-    hosts = homes.join(n_parties, "cell").withColumn("party", _every_part("n_parties"))
+    return hosts.unionByName(visitors).groupBy("cell", "block", "meeting")
 
-    def meet(cards: pd.DataFrame) -> pd.DataFrame:
-        visiting = cards["to_beat"].notna()
-        return _best_pairs(cards[visiting], cards[~visiting], k)
 
-    meetings = visitors.unionByName(hosts.drop("n_parties"), allowMissingColumns=True)
-    return meetings.groupBy("cell", "block", "party").applyInPandas(meet, _PAIR)
+def _hold_meeting(meeting: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Find each visitor's best hosts. In their first meeting the hosts also find each other."""
+    (host,) = meeting[meeting["is_host"]].itertuples()
+    host_paths, found = _unpack(host.paths), []
+    for team in meeting.itertuples():
+        if not team.is_host or team.meeting == 0:
+            paths = host_paths if team.is_host else _unpack(team.paths)
+            rows, columns, correlations = _best_matches(paths, host_paths, team.to_beat, k)
+            found.append((team.ids[rows], host.ids[columns], correlations.clip(-1, 1)))
+    return pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*found)))))
 
 
-def _parts_per_cell(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """How many parts of ``size`` rows each cell has. There are at most 2 ** MAX_DEPTH cells."""
-    return F.broadcast(rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name)))
+def _best_matches(
+    paths: np.ndarray, others: np.ndarray, to_beat: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """Row, column and correlation of each path's ``k`` best ``others`` above its ``to_beat``."""
+    scaled, found = np.ascontiguousarray(others.T / WEEKS), []
+    for start in range(0, len(paths), PATHS_AT_ONCE):
+        part = slice(start, start + PATHS_AT_ONCE)
+        correlations = paths[part] @ scaled
+        if paths is others:
+            np.fill_diagonal(correlations[:, part], -np.inf)
+        (gaining,) = np.nonzero(correlations.max(axis=1) > to_beat[part])
+        columns = np.argpartition(correlations[gaining], -min(k, len(others)), axis=1)[:, -k:]
+        best = correlations[gaining[:, None], columns]
+        rows, places = np.nonzero(best > to_beat[start + gaining, None])
+        found.append((start + gaining[rows], columns[rows, places], best[rows, places]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
-def _part(n_parts: str) -> Column:
-    return F.pmod(F.xxhash64("card_id"), F.col(n_parts))
+def _unpack(paths: bytes) -> np.ndarray:
+    return np.frombuffer(paths).reshape(-1, WEEKS)
 
 
-def _every_part(n_parts: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(n_parts) - 1))
+def _parts_per_cell(rows: DataFrame, n_parts: Column, name: str) -> DataFrame:
+    """An aggregate per cell, rounded up. There are at most ``2 ** MAX_DEPTH`` cells."""
+    return F.broadcast(rows.groupBy("cell").agg(F.ceil(n_parts).alias(name)))
 
 
-def _best_pairs(seekers: pd.DataFrame, hosts: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each seeker's ``k`` best hosts other than itself, if they improve on its ``to_beat``."""
-    if seekers.empty or hosts.empty:
-        return pd.DataFrame()
-    seeker_ids, host_ids = seekers["card_id"].to_numpy(), hosts["card_id"].to_numpy()
-    correlations = np.stack(seekers["path"]) @ (np.stack(hosts["path"]).T / WEEKS)
-    if seekers is hosts:
-        np.fill_diagonal(correlations, -np.inf)
-    columns = np.argpartition(correlations, -min(k, len(hosts)), axis=1)[:, -k:]
-    best = np.take_along_axis(correlations, columns, axis=1)
-    rows, places = np.nonzero(best > np.reshape(seekers.get("to_beat", -np.inf), (-1, 1)))
-    return pd.DataFrame(
-        {
-            "card_id": seeker_ids[rows],
-            "neighbor_id": host_ids[columns[rows, places]],
-            "correlation": best[rows, places].clip(-1, 1),
-        }
-    )
+def _part(n_parts: str, *keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.col(n_parts))
+
+
+def _every_part(n_parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(n_parts) - 1))

@@ -119,7 +119,9 @@ def path_frame(spark, paths):
 
 
 @pytest.mark.parametrize(("n_shapes", "n_copies"), [(0, 0), (1, 0), (4, 0), (1, 9), (400, 200)])
-def test_neighbor_search_without_tolerance_is_exact(spark, n_shapes, n_copies):
+def test_neighbor_search_without_tolerance_is_exact(spark, monkeypatch, n_shapes, n_copies):
+    monkeypatch.setattr("cardledger.models.neighbors.BLOCKS_PER_MEETING", 2)
+    monkeypatch.setattr("cardledger.models.neighbors.MAX_DEPTH", 3)
     shapes = list(np.random.default_rng(9).normal(size=(n_shapes, 12)).cumsum(axis=1))
     paths = {f"c{n}": standardized(shape) for n, shape in enumerate(shapes + shapes[:1] * n_copies)}
     assert_neighbors(nearest_paths(path_frame(spark, paths), tolerance=0, block_size=32), paths, 0)
