@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.operators.manifests import DEFAULT_DATASET
@@ -16,15 +16,21 @@ from cardledger.workspace import materialize
 
 @dataclass(frozen=True)
 class FeedScan:
-    """The ``cards`` of the sound feeds, priced or not, and the ``broken`` feeds with a reason."""
+    """The ``cards`` of the sound feeds, priced or not, and a ``summary`` with a row per feed.
+
+    A sound feed has a ``checksum`` of its cards, in any order, and a broken one a ``reason``.
+    """
 
     cards: DataFrame
-    broken: DataFrame
+    summary: DataFrame
 
-    def fingerprint(self) -> Row:
-        """A count and a checksum of the cards that do not depend on their order."""
-        checksum = F.sum(F.xxhash64(*self.cards.columns).cast("decimal(38, 0)"))
-        return self.cards.agg(F.count("*").alias("n_cards"), checksum.alias("checksum")).first()
+    def broken(self) -> DataFrame:
+        """The broken feeds, each with its reason."""
+        return self.summary.drop("checksum").dropna()
+
+    def agrees_with(self, other: "FeedScan") -> bool:
+        """Whether two scans of the same feeds found the same cards."""
+        return self.summary.drop("reason").exceptAll(other.summary.drop("reason")).isEmpty()
 
 
 def landed_runs(
@@ -51,11 +57,16 @@ def read_feed_files(feeds: DataFrame, path: str, layout: Layout) -> FeedScan:
     cards = validate_cards(records).select(*FEED_KEY, *feed_named_columns(), "usd_text", malformed)
     cards = materialize(cards, "cards")
     found = cards.groupBy(*FEED_KEY).agg(
-        F.count("*").alias("n_found"), F.bool_or("malformed").alias("malformed")
+        F.count("*").alias("n_found"),
+        F.bool_or("malformed").alias("malformed"),
+        F.sum(F.xxhash64(*cards.columns).cast("decimal(38, 0)")).alias("checksum"),
     )
     miscounted = F.coalesce("n_found", F.lit(0)) != F.col("n_records")
     reason = F.when(F.col("malformed"), MALFORMED_JSON).when(miscounted, "wrong_record_count")
-    broken = feeds.join(found, list(FEED_KEY), "left").select(*FEED_KEY, reason.alias("reason"))
-    broken = materialize(broken.where(F.col("reason").isNotNull()), "broken")
-    sound = lookup_join(cards.drop("malformed"), broken, FEED_KEY, "left_anti")
-    return FeedScan(sound, broken)
+    checksum = F.when(reason.isNull(), F.col("checksum"))
+    summary = feeds.join(found, list(FEED_KEY), "left").select(
+        *FEED_KEY, reason.alias("reason"), checksum.alias("checksum")
+    )
+    summary = materialize(summary, "feed_summary")
+    sound = summary.where(F.col("reason").isNull())
+    return FeedScan(lookup_join(cards.drop("malformed"), sound, FEED_KEY, "left_semi"), summary)

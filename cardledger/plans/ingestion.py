@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions.stamps import time_literal
-from cardledger.jobs.feed_files import read_feed_files
+from cardledger.jobs.feed_files import FeedScan, read_feed_files
 from cardledger.jobs.ingest import ingest_snapshot, ingest_to_ledger
 from cardledger.operators import manifests
 from cardledger.operators.catalog import catalog_of
@@ -99,15 +99,17 @@ def scan_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = read_table(spark, data_dir, "feed_records")
     feeds = materialize(landing.describe_feeds(records), "feeds")
-    scans = {}
-    for layout in Layout:
+
+    def through_files(layout: Layout) -> FeedScan:
         path = scratch_path(spark, layout)
         landing.land_feeds(records, feeds, path, layout)
-        scans[layout] = read_feed_files(feeds, path, layout)
-        warn_about(logger, scans[layout].broken, f"Broken {layout} feed")
-    if len({scan.fingerprint() for scan in scans.values()}) > 1:
+        return read_feed_files(feeds, path, layout)
+
+    lines = through_files(Layout.LINES)
+    warn_about(logger, lines.broken(), "Broken feed")
+    if not lines.agrees_with(through_files(Layout.ARRAY)):
         raise RuntimeError("The two layouts of the landed feeds hold different cards.")
-    return scans[Layout.LINES].cards.select(
+    return lines.cards.select(
         "run_ts", "download_uri", "id", "name", "collector_number", "set", "rarity", "usd_text"
     )
 

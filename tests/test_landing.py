@@ -80,7 +80,7 @@ def test_an_empty_feed_is_told_from_a_broken_one(spark, tmp_path):
     scan = read_feed_files(feeds, str(tmp_path / "feeds"), Layout.ARRAY)
     assert_rows(scan.cards.select("run_ts", "id"), [(moment(2), "a"), (moment(2), "b")])
     assert_rows(
-        scan.broken.select("run_ts", "reason"),
+        scan.broken().select("run_ts", "reason"),
         [
             (moment(1), "malformed_json"),
             (moment(3), "wrong_record_count"),
