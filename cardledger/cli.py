@@ -38,7 +38,7 @@ _OPTIONS = {
     "dataset": {"default": DEFAULT_DATASET, "help": "type of the manifest entry to read"},
     "layout": {"type": Layout, "choices": list(Layout), "default": Layout.ARRAY},
     "strict": {"action": "store_true", "help": "fail a run on one faulty record, as for a CSV log"},
-    "source": {"help": "a name for the log that the lines come from"},
+    "source": {"help": "a name for the log, to tell its rows from those of other logs"},
 }
 
 
@@ -92,7 +92,7 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
         log = as_log_rows(read_csv_log(spark, args.csv_log))
     else:
         log = read_table(spark, args.data, "price_log")
-    history.migrate_log(log, Ledger(spark, args.ledger))
+    history.migrate_log(log, Ledger(spark, args.ledger), args.source or history.LOG_SOURCE)
 
 
 def _import_lines(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     add("stream", _stream, "data|landing ledger", "layout")
     add("catalog", _catalog, "data|landing", "run dataset layout out")
     add("replay", _replay, "data ledger run")
-    add("migrate", _migrate, "data|csv-log ledger")
+    add("migrate", _migrate, "data|csv-log ledger", "source")
     add("import-lines", _import_lines, "data ledger source")
     add("export", _export, "ledger csv-log")
     add("retrain", _retrain, "ledger desk", "data")

@@ -27,7 +27,7 @@ LOG_SOURCE = "price_log"
 CATALOG_SOURCE = "catalog"
 
 
-def migrate_log(log: DataFrame, ledger: Ledger) -> int:
+def migrate_log(log: DataFrame, ledger: Ledger, source: str = LOG_SOURCE) -> int:
     """Copy a price log into the history as it is, and quarantine rows with an invalid stamp.
 
     A run is written only if the log has more rows of it than the history does. The job can thus be
@@ -45,11 +45,11 @@ def migrate_log(log: DataFrame, ledger: Ledger) -> int:
     with staged(stamps, "stamps") as stamps:
         undated = lookup_join(log, stamps.where(run_ts.isNull()), ["stamp"])
         n_rejected = ledger.quarantine.replace_partitions(
-            quarantine_rows(undated, run_ts, LOG_SOURCE, F.lit("bad_stamp"), row_as_json(log))
+            quarantine_rows(undated, run_ts, source, F.lit("bad_stamp"), row_as_json(log))
         )
         runs = stamps.where(run_ts.isNotNull())
         dated = lookup_join(spread_if_tiny(log, "stamp"), runs, ["stamp"])
-        rows = history_rows(dated, run_ts, LOG_SOURCE)
+        rows = history_rows(dated, run_ts, source)
         n_rows = ledger.history.replace_partitions(rows, is_clustered(log, "stamp"))
     logger.info("Migrated %d log rows and quarantined %d", n_rows, n_rejected)
     return n_rows

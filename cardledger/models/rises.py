@@ -50,6 +50,7 @@ def train_rise_model(signals: DataFrame, as_of: date) -> RiseModel:
 def rise_quality(predictions: DataFrame) -> dict:
     """The number of known outcomes, the share of rises, and the area under the ROC curve."""
     rises, others = F.col("rises"), F.col("others")
+    # The window holds one row per bin.
     bins = (
         predictions.groupBy(F.floor(F.col("rise_probability") * PROBABILITY_BINS).alias("bin"))
         .agg(F.count_if("rose").alias("rises"), F.count_if(~F.col("rose")).alias("others"))

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators.skew import lookup_join
 from cardledger.sources.frames import conform, empty_frame, in_partitions_of, isolated_writer
-from cardledger.sources.storage import Location
+from cardledger.sources.storage import Location, TemporaryFolder
+
+_OUTGOING = "_outgoing"
 
 
 @dataclass(frozen=True)
@@ -35,12 +38,13 @@ class PartitionedTable:
         return conform(self.spark.read.schema(self.schema).parquet(self.path), self.schema)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that ``rows`` would be written to."""
+        """For the table's writer: the stored rows of the partitions that ``rows`` belong to."""
+        self._settle()
         return in_partitions_of(self.read(), rows, self.partition_by)
 
     def append(self, rows: DataFrame, clustered: bool = False) -> int:
         """Add rows without touching any stored file, and return their number."""
-        return self._write(rows, "append", clustered)
+        return self._write(rows, self.path, clustered)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str], clustered: bool = False) -> int:
         """Add the rows whose ``keys`` are not stored yet, so that repeating it adds nothing."""
@@ -49,14 +53,48 @@ class PartitionedTable:
         return self.append(lookup_join(rows, stored.select(*keys), keys, "left_anti"))
 
     def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> int:
-        """Make ``rows`` the whole content of their partitions and leave all others alone."""
-        return self._write(rows, "overwrite", clustered)
+        """Make ``rows`` the whole content of their partitions and leave all others alone.
+
+        Spark's partition overwrite would delete the old files. Here they are kept under
+        ``_replaced``, which readers skip, so that a mistaken retry can be undone. The table
+        changes only once all new files are written, and then one partition at a time.
+        """
+        if not self.exists():
+            return self.append(rows, clustered)
+        self._settle()
+        table = Location(self.spark, self.path)
+        with TemporaryFolder(table.child("_incoming")) as incoming:
+            n_rows = self._write(rows, incoming.path, clustered)
+            for partition in _partitions(incoming, self.partition_by):
+                if table.child(partition).exists():
+                    table.child(partition).move_to(table.child(_OUTGOING).child(partition))
+                incoming.child(partition).move_to(table.child(partition))
+        self._settle()
+        return n_rows
 
-    def _write(self, rows: DataFrame, mode: str, clustered: bool) -> int:
+    def _settle(self) -> None:
+        """File away replaced partitions, putting back any that a stopped job never replaced."""
+        table = Location(self.spark, self.path)
+        outgoing = table.child(_OUTGOING)
+        if outgoing.exists():
+            for partition in _partitions(outgoing, self.partition_by):
+                if not table.child(partition).exists():
+                    outgoing.child(partition).move_to(table.child(partition))
+            outgoing.move_to(table.child(f"_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}Z"))
+
+    def _write(self, rows: DataFrame, path: str, clustered: bool) -> int:
         rows, written = conform(rows, self.schema), Observation()
         if not clustered:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = isolated_writer(rows.observe(written, F.count("*").alias("n_rows")))
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by)
-        writer.parquet(self.path, mode=mode)
+        writer.partitionBy(*self.partition_by).parquet(path, mode="append")
         return written.get["n_rows"]
+
+
+def _partitions(folder: Location, columns: Sequence[str]) -> list[str]:
+    """The relative paths of the innermost partition folders."""
+    paths = [""]
+    for column in columns:
+        entries = [(path, name) for path in paths for name in folder.child(path).names()]
+        paths = [f"{path}{name}/" for path, name in entries if name.startswith(f"{column}=")]
+    return paths

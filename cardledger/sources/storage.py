@@ -1,5 +1,6 @@
 """Folders and small files on whatever file system Spark is set up to reach."""
 
+import contextlib
 import json
 import uuid
 from dataclasses import dataclass
@@ -36,28 +37,28 @@ class Location:
         found = filesystem.globStatus(path) or []
         return [item.getPath().toString() for item in found if not item.getLen() and item.isFile()]
 
+    def move_to(self, target: "Location") -> None:
+        """Move this file or folder to a place that is still free."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        (filesystem, source), (_, destination) = self._resolve(), target._resolve()
+        filesystem.mkdirs(destination.getParent())
+        if not filesystem.rename(source, destination):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def write_json(self, content: dict) -> None:
         """Create a small JSON file, which appears whole or not at all."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        filesystem, path = self._resolve()
-        draft = path.suffix(".draft")
-        stream = filesystem.create(draft)
-        try:
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        filesystem, path = draft._resolve()
+        with contextlib.closing(filesystem.create(path)) as stream:
             stream.write(json.dumps(content, indent=2).encode())
-        finally:
-            stream.close()
-        if not filesystem.rename(draft, path):
-            raise OSError(f"Could not create {self.path}")
+        draft.move_to(self)
 
     def read_json(self) -> dict:
         """Read a small JSON file."""
         filesystem, path = self._resolve()
-        stream = filesystem.open(path)
-        try:
+        with contextlib.closing(filesystem.open(path)) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -65,7 +66,7 @@ class Location:
 
 
 class TemporaryFolder:
-    """A newly made folder with a random name, removed when the application ends at the latest."""
+    """A newly made folder with a random name, removed after a ``with`` block or else on exit."""
 
     def __init__(self, parent: Location):
         self.location = parent.child(f"cardledger-{uuid.uuid4().hex}")
@@ -73,6 +74,8 @@ class TemporaryFolder:
         self._filesystem.mkdirs(self._path)
         self._filesystem.deleteOnExit(self._path)
 
-    def remove(self) -> None:
-        """Remove the folder now."""
+    def __enter__(self) -> Location:
+        return self.location
+
+    def __exit__(self, *_) -> None:
         self._filesystem.delete(self._path, True)

@@ -22,11 +22,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextlib.contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Materialize ``rows`` for the length of a ``with`` block, and free the space after it."""
-    folder = _new_folder(rows.sparkSession)
-    try:
-        yield _through(rows, folder.location.child(label).path)
-    finally:
-        folder.remove()
+    with _new_folder(rows.sparkSession) as folder:
+        yield _through(rows, folder.child(label).path)
 
 
 def _through(rows: DataFrame, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that maintain stored tables: what they leave alone, and that they can be repeated."""
 
+import contextlib
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from cardledger.jobs import compaction, history
 from cardledger.jobs.current_prices import CurrentPrices
 from cardledger.jobs.merge import MergedHistory, MergeReport
+from cardledger.sources.storage import Location
 from cardledger.sources.versioned import VersionedTable
 from tests.support import (
     assert_rows,
@@ -47,6 +49,20 @@ def failing_at(rows, card_id):
     return rows.withColumn("usd", usd)
 
 
+@contextlib.contextmanager
+def stopped_between_moves(monkeypatch):
+    """Stop a job when an old partition has made way and the new one is not in place yet."""
+    move_to = Location.move_to
+
+    def move_then_stop(*args):
+        move_to(*args)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_then_stop)
+        yield
+
+
 def test_appending_a_snapshot_leaves_earlier_runs_alone(spark, ledger):
     assert history.migrate_log(frame(spark, "price_log", LOG), ledger) == 3
     before = data_files(ledger.history.path)
@@ -78,6 +94,16 @@ def test_a_replay_replaces_just_its_run(spark, ledger):
     assert ledger.quarantine.read().where("reject_reason = 'bad_price'").count() == 1
 
 
+def test_a_replay_keeps_the_old_files_and_can_be_repeated_after_a_stop(spark, ledger, monkeypatch):
+    history.migrate_log(frame(spark, "price_log", LOG), ledger)
+    before = {path.read_bytes() for path in data_files(ledger.history.path)}
+    with stopped_between_moves(monkeypatch):
+        history.replay_run(catalog(spark, a="7"), moment(1), ledger)
+    history.replay_run(catalog(spark, a="7"), moment(1), ledger)
+    assert_rows(spark.read.parquet(ledger.history.path).select("usd"), [(1.0,), (7.0,)])
+    assert before < {path.read_bytes() for path in data_files(ledger.history.path)}
+
+
 def test_a_write_that_fails_midway_leaves_the_history_as_it_was(spark, ledger):
     history.migrate_log(frame(spark, "price_log", LOG), ledger)
     before = stored_prices(ledger).collect()
@@ -121,12 +147,14 @@ def test_importing_again_adds_only_new_lines(spark, ledger):
     assert_rows(ledger.quarantine.read().select("record_id", "raw_text"), [(2, '"03/03')])
 
 
-def test_merging_twice_equals_merging_once(spark, tmp_path):
+def test_merging_twice_or_after_a_stop_equals_merging_once(spark, tmp_path, monkeypatch):
     merged = MergedHistory(spark, str(tmp_path))
     merged.store_main(frame(spark, "price_log", LOG))
     untouched = data_files(tmp_path / "run_id=20250303T080000Z")
     texts = [line("a", 1, 2.5), line("a", 1, 1), line("c", 1, 1), line("c", 2, 4), line("", 2, 4)]
     lines = frame(spark, "csv_log_lines", enumerate(texts))
+    with stopped_between_moves(monkeypatch):
+        merged.merge(lines)
     for report in (MergeReport(2, 2, 1), MergeReport(0, 4, 1)):
         assert merged.merge(lines) == report
         assert_rows(
