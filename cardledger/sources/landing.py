@@ -15,6 +15,7 @@ from cardledger.operators.skew import lookup_join, spread_if_tiny
 from cardledger.schemas import CARD_KEYS, CURRENCIES
 from cardledger.sources.frames import empty_frame, in_partitions_of
 from cardledger.sources.storage import Location
+from cardledger.sources.tables import ANY_FILE_AGE
 
 FEED_KEY = ("run_ts", "download_uri")
 FILE_BYTES = 16 << 20
@@ -49,7 +50,8 @@ def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_manifests(spark: SparkSession, path: str) -> DataFrame:
     """Read manifests as ``scan_manifest`` does, but as a stream of the files that land."""
-    files = spark.readStream.text(path, wholetext=True, recursiveFileLookup=True)
+    reader = spark.readStream.options(**ANY_FILE_AGE)
+    files = reader.text(path, wholetext=True, recursiveFileLookup=True)
     run_id = F.regexp_extract("_metadata.file_path", r"/run_id=([^/]+)/[^/]+$", 1)
     return files.select(parse_run_id(run_id).alias("run_ts"), F.col("value").alias("manifest_body"))
 

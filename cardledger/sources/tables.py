@@ -6,6 +6,9 @@ from cardledger.schemas import TABLES
 
 MAX_BATCH_BYTES = 256 << 30
 
+# By default a stream ignores a file that is a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table against its declared schema."""
@@ -22,4 +25,4 @@ def stream_table(
     # A stream takes a folder or a pattern. The pattern also matches a table that is one file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(pattern)
+    return reader.options(**ANY_FILE_AGE).parquet(pattern)

@@ -95,11 +95,13 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
     return spark.createDataFrame(arrow_table(schema, rows), TABLES.get(schema, schema))
 
 
-def land(folder: Path, name: str, rows: Iterable[dict | tuple]) -> None:
+def land(folder: Path, name: str, rows: Iterable[dict | tuple]) -> Path:
     """Add one more file to an input table."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    file = table / f"part-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), file)
+    return file
 
 
 def data_files(folder: Path | str) -> dict[Path, int]:

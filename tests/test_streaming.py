@@ -1,5 +1,6 @@
 """Streams end with the same table whatever the arrival order, the batches and the stops."""
 
+import os
 import random
 import shutil
 from pathlib import Path
@@ -68,9 +69,12 @@ def test_a_live_table_is_right_after_every_start(
         return table.follow(stream_table(spark, str(tmp_path), name))
 
     for number, rows in enumerate(waves(name)):
-        land(tmp_path, name, rows)
+        file = land(tmp_path, name, rows)
         if number == 1:
             stop_after(monkeypatch, VersionedTable, "publish", start)
+        if number == 2:
+            written_long_ago = moment(0).timestamp()
+            os.utime(file, (written_long_ago, written_long_ago))
         start().awaitTermination()
         assert_matches_sql(table.read(), tmp_path, sql)
 
