@@ -111,7 +111,7 @@ def span_flags(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
-    return 1 / (1 + np.exp(-np.clip(values, -60, 60)))
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
 class SortedHashes:

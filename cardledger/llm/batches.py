@@ -23,6 +23,11 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def text_hash() -> Column:
+    """Together with ``doc_id``, this tells rows apart even where ids are null or repeated."""
+    return F.xxhash64(valid_text()).alias("text_hash")
+
+
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts or lists into runs of rows of about ``size`` elements. No row is divided."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length

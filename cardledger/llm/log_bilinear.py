@@ -15,10 +15,10 @@ import numpy as np
 from cardledger.llm.arrays import firsts, offsets_of, owners, sigmoid, sums
 
 NOISE_SAMPLES = 8
-LEARNING_RATE = 0.1
+LEARNING_RATE = 0.04
 # Where Adagrad's sums of squared gradients start. It keeps the first steps of rare words short.
 INITIAL_SQUARES = 1.0
-TRAINING_BATCH = 4096
+TRAINING_BATCH = 8192
 SCORING_CELLS = 1 << 16
 
 
@@ -39,6 +39,8 @@ class LogBilinear:
     @staticmethod
     def untrained(counts: np.ndarray, context: int, width: int) -> "LogBilinear":
         """A model that predicts each token by its share of ``counts``, whatever precedes it."""
+        if len(counts) ** (context + 1) >> 63:
+            raise ValueError("The n-grams of this vocabulary and context don't fit in 63 bits.")
         shares = counts / counts.sum()
         before = offsets_of(np.ceil(1e6 * np.sqrt(shares)))
         classes = before[:-1] * int(np.sqrt(len(counts)) / 2 + 1) // before[-1]
@@ -61,21 +63,23 @@ class LogBilinear:
         """The normalised natural log-probability of the last token in each column of ``grams``."""
         inputs, positions, outputs, biases = self.unpack(self.parameters)
         biases = biases + np.log(self.priors, dtype=np.float32)
-        classes = owners(self.class_offsets).astype(np.uint16).take(grams[-1])
-        order = np.argsort(classes, kind="stable")
-        grams, classes = grams.take(order, axis=1), classes.take(order)
-        predicted = inputs.take(grams[:-1].T, axis=0).reshape(len(order), -1) @ positions
+        # Each distinct n-gram is scored once. Sorted by their last token, those of a class adjoin.
+        keys = grams[-1]
+        for row in grams[:-1]:
+            keys = keys * len(inputs) + row
+        keys, distinct_of = np.unique(keys, return_inverse=True)
+        targets, *history = np.unravel_index(keys, (len(inputs),) * len(grams))
+        classes = owners(self.class_offsets).take(targets)
+        predicted = inputs.take(np.column_stack(history), axis=0).reshape(len(keys), -1) @ positions
         of_classes = slice(self.class_offsets[-1], None)
         found = _log_softmax(outputs[of_classes], biases[of_classes], predicted, classes)
         members = np.searchsorted(classes, np.arange(len(self.class_offsets)))
         for number, first in enumerate(self.class_offsets[:-1]):
             rows = slice(*members[number : number + 2])
             own = slice(first, self.class_offsets[number + 1])
-            targets = grams[-1, rows] - first
-            found[rows] += _log_softmax(outputs[own], biases[own], predicted[rows], targets)
-        in_order = np.empty_like(found)
-        in_order[order] = found
-        return in_order
+            within = targets[rows] - first
+            found[rows] += _log_softmax(outputs[own], biases[own], predicted[rows], within)
+        return found.take(distinct_of)
 
     def trained(self, batches: Iterable[np.ndarray], seed: int) -> tuple["LogBilinear", int]:
         """A copy after one Adagrad pass over batches of n-grams, and how many n-grams it saw."""

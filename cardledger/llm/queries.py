@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from cardledger.llm import byte_bpe
 from cardledger.llm.batches import annotate
+from cardledger.llm.decontamination import find_contamination, summarize_contamination
 from cardledger.llm.examples import in_fold
+from cardledger.llm.jaccard_join import similarity_classes
 from cardledger.llm.kneser_ney import fit_ngram_model
 from cardledger.llm.language_id import fit_languages, identify_language
 from cardledger.llm.lm_scoring import fit_corpus_model, score_documents
+from cardledger.llm.phrase_dedup import remove_repeated_passages
 from cardledger.llm.quality_classifier import QualityModel, fit_quality, score_quality
 from cardledger.llm.quality_rules import apply_rules, measure_texts
+from cardledger.llm.suffix_dedup import remove_earlier_matches
 from cardledger.llm.toxicity import fit_toxicity, score_toxicity
 from cardledger.workspace import materialize
 
@@ -45,6 +49,11 @@ def learn_quality(spark: SparkSession, data_dir: str) -> QualityModel:
     return fit_quality(read_corpus_table(spark, data_dir), labels)
 
 
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and how many documents it is directly similar to."""
+    return similarity_classes(_texts(spark, data_dir)).select("doc_id", "class_id", "n_links")
+
+
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic."""
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(3, 1)
@@ -88,12 +97,46 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_family")
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains an item of the benchmark, how many, and how closely."""
+    docs = _texts(spark, data_dir)
+    matches = find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return summarize_contamination(docs, matches)
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes of earlier text, and a digest of the rest."""
+    return remove_earlier_matches(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        _n_removed(),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is in recurring passages of 35 words, and a digest of the rest."""
+    cleaned = remove_repeated_passages(_texts(spark, data_dir))
+    digest = F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", _n_removed(), digest)
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good prose and not junk."""
     scored = score_quality(read_corpus_table(spark, data_dir), learn_quality(spark, data_dir))
     return _verdicts(scored, in_fold(5, 0), MIN_QUALITY)
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir).select("doc_id", "text")
+
+
+def _n_removed() -> Column:
+    total = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    return total.alias("n_removed")
+
+
 def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels")
     return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))
