@@ -1,12 +1,13 @@
 """Scoring toxicity with one Kneser-Ney bigram model of toxic texts and one of ordinary texts.
 
-Two models with all words in them would differ mostly by chance. So only the expressions whose use
-differs significantly between the classes get counts of their own. A rare word backs off to its
-stem, and all other words to one symbol within which both models share their counts, so that those
-cancel in the comparison. Each model backs off from its bigrams to its own continuation counts, and
-from there to the continuation counts of both classes together.
+Two models with all words in them would differ mostly by chance. So only the expressions that toxic
+texts use significantly more get counts of their own. Words with such a stem share its counts, which
+covers their rare and unseen forms. All other words are one symbol, within which both models have
+the same counts, so that those cancel. Each model backs off from its bigrams to its own continuation
+counts, and from there to the continuation counts of both classes together.
 """
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,7 +27,11 @@ STEM_BYTES = (7, 5)
 DISCOUNT = 0.75
 # The G statistic of a difference that arises by chance in one test of a thousand.
 MIN_G = 10.83
-SLOPE_PENALTY = 1e-4
+# An uneven mix of languages or topics makes many words somewhat more frequent in one class.
+MIN_RATE_RATIO = 4.0
+# Log-ratios beyond about this size are compressed, so that extreme texts don't flatten the curve.
+LOG_RATIO_SCALE = 0.05
+SLOPE_PENALTY = 1e-2
 
 
 @dataclass(frozen=True)
@@ -63,8 +68,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``log_ratio`` and ``score`` for each whole text, in place of any such columns.
 
-    ``log_ratio`` is the toxic less the ordinary log-likelihood, per token. A null or empty text
-    consists of its end alone. Every row is scored on its own, repeated or not.
+    ``log_ratio`` is the toxic less the ordinary log-likelihood, per token. It is 0 for a text that
+    is null or has no words. Every row is scored on its own, repeated or not.
     """
 
     def score_slice(texts: pa.Array) -> dict:
@@ -72,7 +77,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         ordinary, toxic = (sums(table.take(bigrams), offsets) for table in model.log_probabilities)
         n_tokens = np.diff(offsets)
         ratio = np.where(n_tokens > 1, (toxic - ordinary) / n_tokens, 0)
-        return {"log_ratio": ratio, "score": sigmoid(model.slope * ratio + model.intercept)}
+        return {"log_ratio": ratio, "score": sigmoid(model.slope * _tame(ratio) + model.intercept)}
 
     return annotate(docs, score_slice, "log_ratio double, score double")
 
@@ -102,7 +107,7 @@ def _bigrams(texts: pa.Array, expressions: SortedHashes) -> tuple[np.ndarray, np
     """The cell of each token's bigram in a table of symbols, and the offsets between texts."""
     words, boundary, shared = bare_words(texts), len(expressions), len(expressions) + 1
     symbols = np.full(len(words.starts), shared)
-    for form in reversed(_forms(words)):
+    for form in _forms(words):
         found = expressions.find(form | np.uint64(1))
         symbols = np.where(found >= 0, found, symbols)
     (previous, current), offsets = with_history(symbols, words.offsets, 2, boundary)
@@ -125,42 +130,39 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
 
 
 def _telling_expressions(examples: DataFrame, limit: int) -> SortedHashes:
-    """The words and stems that are in significantly more texts of one class than of the other."""
+    """The words and stems that toxic texts use significantly more. A text uses each word once."""
 
-    def distinct_forms(batch: pa.RecordBatch) -> np.ndarray:
+    def uses(batch: pa.RecordBatch) -> np.ndarray:
         words = bare_words(batch["text"])
         label = np.repeat(batch["label"].to_numpy().astype(np.uint64), np.diff(words.offsets))
         forms = np.array(_forms(words))
-        salted = within_text(forms, words.offsets).ravel()
-        order = np.argsort(salted)
-        return (forms >> 1 << 1 | label).take(order[firsts(salted[order])])
+        _, once = np.unique(within_text(forms[0], words.offsets), return_index=True)
+        return (forms >> 1 << 1 | label)[:, once].ravel()
 
-    sizes = dict(examples.groupBy("label").count().collect())
-    if len(sizes) < 2:
-        return SortedHashes(np.zeros(0, np.uint64))
     # The last bit of a key is the label.
-    key, toxic = F.col("key"), F.col("key").bitwiseAND(1)
+    key, n, toxic, ordinary = map(F.col, ("key", "n", "toxic", "ordinary"))
     usage = (
-        partial_counts(examples, distinct_forms)
+        partial_counts(examples, uses)
         .groupBy(key.bitwiseOR(1).alias("form"))
-        .agg(F.sum("n").alias("n"), F.sum(toxic * F.col("n")).alias("toxic"))
+        .agg(F.sum(n).alias("n"), F.sum(key.bitwiseAND(1) * n).alias("toxic"))
+        .withColumn("ordinary", n - toxic)
     )
-    # More texts hold more expressions, of which more look telling by chance.
-    needed = max(MIN_G, 3 * np.log(sum(sizes.values())))
-    tested = usage.withColumn("g", _g_statistic(F.col("n"), F.col("toxic"), sizes[0], sizes[1]))
-    chosen = tested.where(F.col("g") >= float(needed)).orderBy(F.desc("g"), "form").limit(limit)
-    return SortedHashes(to_hashes(chosen.select("form").toArrow()["form"]))
+    with staged(usage, "usage") as usage:
+        all_toxic, all_ordinary = usage.agg(F.sum(toxic), F.sum(ordinary)).first()
+        if not (all_toxic and all_ordinary):
+            return SortedHashes(np.zeros(0, np.uint64))
+        apart = _log_likelihood(toxic, all_toxic) + _log_likelihood(ordinary, all_ordinary)
+        g = 2 * (apart - _log_likelihood(n, all_toxic + all_ordinary))
+        # More texts hold more expressions, of which more look telling by chance.
+        significant = g >= max(MIN_G, 3 * math.log(examples.count()))
+        frequent = toxic / all_toxic >= MIN_RATE_RATIO * ordinary / all_ordinary
+        chosen = usage.where(frequent & significant).orderBy(g.desc(), "form").limit(limit)
+        return SortedHashes(to_hashes(chosen.select("form").toArrow()["form"]))
 
 
-def _g_statistic(n: Column, toxic: Column, n_ordinary: int, n_toxic: int) -> Column:
-    """The likelihood-ratio test of an expression found in ``n`` texts, ``toxic`` of them toxic."""
-
-    def log_likelihood(hits: Column, trials: int) -> Column:
-        terms = (F.when(k > 0, k * F.log(k / trials)).otherwise(0) for k in (hits, trials - hits))
-        return sum(terms)
-
-    apart = log_likelihood(toxic, n_toxic) + log_likelihood(n - toxic, n_ordinary)
-    return 2 * (apart - log_likelihood(n, n_toxic + n_ordinary))
+def _log_likelihood(hits: Column, trials: int) -> Column:
+    """The log-likelihood of so many hits, at the rate that explains them best."""
+    return sum(F.when(k > 0, k * F.log(k / trials)).otherwise(0) for k in (hits, trials - hits))
 
 
 def _count_bigrams(examples: DataFrame, expressions: SortedHashes) -> np.ndarray:
@@ -170,17 +172,22 @@ def _count_bigrams(examples: DataFrame, expressions: SortedHashes) -> np.ndarray
         bigrams, offsets = _bigrams(batch["text"], expressions)
         return bigrams + np.repeat(batch["label"].to_numpy(), np.diff(offsets)) * n_symbols**2
 
-    totals = count_keys(examples, cells).toArrow()
     table = np.zeros((2, n_symbols, n_symbols), np.int64)
-    table.flat[totals["key"].to_numpy()] = totals["n"].to_numpy()
+    if expressions:
+        totals = count_keys(examples, cells).toArrow()
+        table.flat[totals["key"].to_numpy()] = totals["n"].to_numpy()
     return table
 
 
+def _tame(ratios: np.ndarray) -> np.ndarray:
+    return np.arcsinh(ratios / LOG_RATIO_SCALE)
+
+
 def _calibrate(ratios: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Fit slope and intercept to Platt's smoothed targets, by Newton steps that never overshoot."""
     n_toxic, n_ordinary = weights @ labels, weights @ (1 - labels)
     targets = np.where(labels == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (n_ordinary + 2))
-    inputs = np.column_stack([ratios, np.ones(len(ratios))])
+    inputs = np.column_stack([_tame(ratios), np.ones(len(ratios))])
 
     def loss(line: np.ndarray) -> float:
         odds = inputs @ line
