@@ -12,26 +12,39 @@ _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"
 # The JSON numbers that decoding would respell: those with a fraction or an exponent, and -0.
 _RESPELT_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
 
+# A string with the colon that makes it a key, a brace, or whatever lies between those.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[{}]|[^"{}]++'
+
+# In a decoded value, the keys that start with this were overridden by a later key of their name.
+OVERRIDDEN = "(overridden)"
+
 
 def decode_json(text: Column, schema: str) -> Column:
     """Decode text that is exactly one JSON value of the given type; anything else gives null.
 
     ``from_json`` stops after the first value, so it accepts trailing junk and glued records.
-    Here the text is decoded inside an envelope whose last field is reached only if the text
-    ended where it should.
+    Here the text is decoded inside an envelope that keeps its two keys only if the text ended where
+    it should. The second key is a hash of the text, so the text cannot supply it.
+
+    The last of two equal keys wins. Variants refuse such keys unless the session allows them, so a
+    text that fails is tried once more with its overridden keys renamed.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"sealed":true}')),
-        f"content array<{schema}>, sealed boolean, corrupt string",
-        _OPTIONS,
-    )
-    return let(
-        envelope,
-        lambda parsed: F.when(
-            parsed["sealed"] & parsed["corrupt"].isNull() & (F.size(parsed["content"]) == 1),
-            parsed["content"][0],
-        ),
-    )
+
+    def enveloped(content: Column) -> Column:
+        return F.concat(F.lit('{"content":['), content, F.lit('],"'), seal, F.lit('":0}'))
+
+    def content_of(parsed: Column) -> Column:
+        is_whole = parsed["corrupt"].isNull() & (F.size(parsed["content"]) == 1)
+        return F.when(is_whole, parsed["content"][0])
+
+    def attempt(found: Column, is_retry: Column) -> Column:
+        content = F.when(is_retry, _rename_overridden_keys(text)).otherwise(text)
+        fields = f"content array<{schema}>, corrupt string"
+        return F.coalesce(found, let(F.from_json(enveloped(content), fields, _OPTIONS), content_of))
+
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.json_object_keys(enveloped(text)) == F.array(F.lit("content"), seal)
+    return F.when(sealed, F.aggregate(F.lit([False, True]), F.lit(None).cast(schema), attempt))
 
 
 def decode_data_list(body: Column, element_schema: str) -> Column:
@@ -72,3 +85,22 @@ def json_type(value: Column) -> Column:
         .when(sql_type.startswith("ARRAY"), "array")
         .otherwise("number")
     )
+
+
+def _rename_overridden_keys(text: Column) -> Column:
+    """Go through a JSON text backwards, and rename each key that its object has shown already."""
+
+    def step(state: Column, token: Column) -> Column:
+        rest, depth, seen = state["rest"], state["depth"], state["seen"]
+        key = F.struct(depth.alias("depth"), F.btrim(token, F.lit(" \t\r\n:")).alias("name"))
+        is_key, opens, closes = token.endswith(":"), token == "{", token == "}"
+        renamed = F.concat(F.lit(f'"{OVERRIDDEN}'), F.octet_length(rest), F.lit('":'))
+        spelt = F.when(is_key & F.array_contains(seen, key), renamed).otherwise(token)
+        outer = F.filter(seen, lambda other: other["depth"] < depth)
+        seen = F.when(is_key, F.array_append(seen, key)).when(opens, outer).otherwise(seen)
+        depth += closes.cast("int") - opens.cast("int")
+        return F.struct(F.concat(spelt, rest), depth, seen).cast(kind)
+
+    kind = "struct<rest: string, depth: int, seen: array<struct<depth: int, name: string>>>"
+    tokens = F.reverse(F.regexp_extract_all(text, F.lit(_TOKEN), 0))
+    return F.aggregate(tokens, F.struct(F.lit(""), F.lit(0), F.array()).cast(kind), step)["rest"]

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.functions.columns import once
-from cardledger.functions.json_text import decode_json, json_type
+from cardledger.functions.columns import let, once
+from cardledger.functions.json_text import OVERRIDDEN, decode_json, json_type
 from cardledger.functions.prices import extract_usd
 from cardledger.operators.series import by_day
-from cardledger.operators.skew import lookup_join, spread_if_tiny
+from cardledger.operators.skew import lookup_join
 from cardledger.operators.validation import identified_cards
 from cardledger.workspace import materialize
 
@@ -54,8 +54,7 @@ def schema_profile(records: DataFrame) -> DataFrame:
     # One null field per record counts the run's records in the same pass.
     fields = F.concat(_typed_paths(card, ""), _typed_paths(prices, "prices."), F.array(F.lit(None)))
     counts = materialize(
-        spread_if_tiny(records, "card_json")
-        .withColumn("card", once(decode_json(F.col("card_json"), "map<string, variant>")))
+        records.withColumn("card", once(decode_json(F.col("card_json"), "map<string, variant>")))
         .where(card.isNotNull())
         .select("run_ts", F.inline(F.array_distinct(fields)))
         .groupBy("run_ts", "path", "json_type")
@@ -100,8 +99,15 @@ def _change(day: Column, change: Column, old_usd: Column, new_usd: Column) -> Co
 
 
 def _typed_paths(json_object: Column, prefix: str) -> Column:
+    def without_overridden(entries: Column) -> Column:
+        def holds(entry: Column, place: Column) -> Column:
+            later = F.slice(entries["key"], place + 2, F.size(entries))
+            return ~entry["key"].startswith(OVERRIDDEN) & ~F.array_contains(later, entry["key"])
+
+        return F.filter(entries, holds)
+
     described = F.transform(
-        F.map_entries(json_object),
+        let(F.map_entries(json_object), without_overridden),
         lambda entry: F.struct(
             F.concat(F.lit(prefix), entry["key"]).alias("path"),
             json_type(entry["value"]).alias("json_type"),

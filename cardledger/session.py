@@ -13,8 +13,6 @@ SETTINGS = {
     # These jobs add no jars to their session, and isolating them slows down code generation.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # The last of two equal JSON keys wins. Without this, such a record may count as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
