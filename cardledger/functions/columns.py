@@ -37,6 +37,12 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
+def checksum(*columns: Column | str) -> Column:
+    """An aggregate that changes with the rows' content and repeats, but not with their order."""
+    marked = [part for column in columns for part in (column, F.isnull(column))]
+    return F.sum(F.xxhash64(*marked).cast("decimal(28, 0)"))
+
+
 def clip(value: Column, low: float, high: float) -> Column:
     """Limit a value that is not null to the range from ``low`` to ``high``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

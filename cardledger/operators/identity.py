@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardledger.operators.series import by_day, dated, log_rows
 from cardledger.operators.skew import lookup_join
-from cardledger.workspace import materialize
+from cardledger.workspace import materialize, successive
 
 _SLOT = ["set_code", "collector_number"]
 
@@ -56,10 +56,11 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     of passes that is logarithmic in its length.
     """
     links = pairs.select(F.greatest(*pairs.columns), F.least(*pairs.columns)).toDF("node", "parent")
-    links = materialize(links.where(F.col("node") != F.col("parent")).distinct(), "links")
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    return links.withColumnRenamed("parent", "root")
+    with successive("links") as store:
+        links = store(links.where(F.col("node") != F.col("parent")).distinct())
+        while not _only_stars(links):
+            links = store(_small_star(_large_star(links)))
+        return materialize(links.withColumnRenamed("parent", "root"), "roots")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

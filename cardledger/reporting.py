@@ -1,20 +1,36 @@
 """Tell the people who run a job what it set aside."""
 
 import logging
+import uuid
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-MAX_LOGGED_ROWS = 1000
+from cardledger.workspace import shared_folder
 
+# The session setting that names the folder for reports. No job ever removes them.
+REPORT_DIR = "spark.cardledger.reportDir"
+PREVIEW_ROWS = 10
 
-def warn_about(logger: logging.Logger, rows: DataFrame, subject: str) -> None:
-    """Log a warning for each row, and only their number once they would flood the log."""
-    shown = rows.take(MAX_LOGGED_ROWS)
-    for row in shown:
-        details = ", ".join(f"{name}={_shown(value)}" for name, value in row.asDict().items())
+
+def warn_about(logger: logging.Logger, rows: DataFrame, subject: str) -> str:
+    """Store all rows as a new Parquet report, and log its size, its path and a preview.
+
+    Returns the path. Without ``REPORT_DIR``, it lies in ``reports`` under the shared folder.
+    """
+    spark, written = rows.sparkSession, Observation()
+    folder = spark.conf.get(REPORT_DIR, None) or f"{shared_folder(spark)}/reports"
+    name = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+    path = f"{folder}/{subject.lower().replace(' ', '_')}/{name}"
+    rows.observe(written, F.count("*").alias("n_rows")).write.parquet(path)
+    preview = spark.read.schema(rows.schema).parquet(path).take(PREVIEW_ROWS)
+    for row in preview:
+        details = ", ".join(f"{key}={_shown(value)}" for key, value in row.asDict().items())
         logger.warning("%s: %s", subject, details)
-    if len(shown) == MAX_LOGGED_ROWS:
-        logger.warning("%s: %d in all", subject, rows.count())
+    if preview:
+        logger.warning("All %d of these are stored in %s", written.get["n_rows"], path)
+    return path
 
 
 def _shown(value: object) -> str:

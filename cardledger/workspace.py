@@ -1,8 +1,9 @@
 """Scratch space on storage that every executor shares, so that losing one loses nothing."""
 
 import contextlib
+import functools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,21 +27,36 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         yield _through(rows, folder.child(label).path)
 
 
+@contextlib.contextmanager
+def successive(label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that materializes each step of a loop and then frees the step before it."""
+    with contextlib.ExitStack() as current:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with current.pop_all():
+                return current.enter_context(staged(rows, label))
+
+        yield advance
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without, and use its disk."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return folder or _local_folder()
+
+
 def _through(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _new_folder(spark: SparkSession) -> TemporaryFolder:
-    return TemporaryFolder(Location(spark, _shared_folder(spark)))
+    return TemporaryFolder(Location(spark, shared_folder(spark)))
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cardledger-"))
-    return context.getCheckpointDir()
+@functools.cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="cardledger-")
