@@ -4,44 +4,39 @@ Cards are dealt into folds by id, and each fold is priced by a model of the othe
 own prices therefore never reach its estimate, and the error on priced cards is an honest measure
 of the error on unpriced ones.
 
-The log price is a sum of effects. Those of common traits, such as a rarity, are fitted jointly by
-ridge regression. Sets and names are too many for that, and each gets the mean of what is left.
+The log price is a sum of effects. Every value of every trait, such as a rarity or a type line, has
+one, and they are backfitted with grouped sums. Each set and name then gets the mean of the rest.
 """
 
-import numpy as np
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.columns import array_sum, total
+from cardledger.functions.columns import total
 from cardledger.functions.prices import cast_price, extract_usd, from_log, is_positive
 from cardledger.functions.text import normalize_name
 from cardledger.operators.skew import lookup_join
-from cardledger.workspace import materialize
+from cardledger.workspace import materialize, staged, successive
 
 N_FOLDS = 10
-
-# The size of the regression. A trait that is not among the most common has no effect of its own.
-MAX_TRAITS = 256
+TRAITS = ("rarity", "type_line", "number_marks", "year")
+SWEEPS = 2
 
 # Effects are shrunk towards zero, as if this many more cards had shown none.
 TRAIT_PRIOR_CARDS = 2.0
 GROUP_PRIOR_CARDS = {"set_code": 20.0, "card_name": 0.5}
 
-_EVERY_CARD = "card"
-
 
 def appraise(catalog: DataFrame) -> DataFrame:
     """Each card's ``actual_usd``, if it has one, and an ``estimated_usd`` that ignores it."""
-    cards = materialize(_one_row_per_card(catalog), "cards")
-    common = _common_traits(cards)
-    places = F.transform("traits", lambda trait: F.array_position(F.lit(common), trait) - 1)
-    cards = cards.withColumn("places", F.filter(places, lambda place: place >= 0))
-
-    def by_traits(effects: np.ndarray) -> Column:
-        return array_sum(F.transform("places", lambda place: F.lit(effects)[place]))
-
-    by_fold = F.array(*map(by_traits, _trait_effects(cards, len(common))))
-    cards = materialize(cards.withColumn("by_fold", by_fold).drop("traits", "places"), "fitted")
+    with staged(_one_row_per_card(catalog), "cards") as cards, successive("kinds") as store:
+        kinds = store(_kinds(cards))
+        for trait in TRAITS * SWEEPS:
+            kinds = store(_refit(kinds, trait))
+        fits = F.sort_array(F.collect_list(F.struct("fold", _fit(TRAITS).alias("fit"))))["fit"]
+        by_fold = kinds.groupBy(*TRAITS).agg(fits.alias("by_fold"))
+        cards = materialize(lookup_join(cards, by_fold, TRAITS).drop(*TRAITS), "fitted")
     estimates = cards
     for group, prior_cards in GROUP_PRIOR_CARDS.items():
         effects = _group_effects(cards, group, prior_cards)
@@ -76,47 +71,44 @@ def _one_row_per_card(catalog: DataFrame) -> DataFrame:
     )
     traits = {
         "rarity": F.lower("rarity"),
-        "type": F.lower("type_line"),
-        "number marks": F.regexp_replace("collector_number", "[0-9a-z]", ""),
+        "type_line": F.lower("type_line"),
+        "number_marks": F.regexp_replace("collector_number", "[0-9a-z]", ""),
         "year": F.year("released_at"),
     }
-    labels = [F.concat_ws("=", F.lit(name), value) for name, value in traits.items()]
     return cards.select(
         "card_id",
         "actual_usd",
         "set_code",
         normalize_name(F.col("card_name")).alias("card_name"),
         F.pmod(F.xxhash64("card_id"), F.lit(N_FOLDS)).alias("fold"),
-        F.array(F.lit(_EVERY_CARD), *labels).alias("traits"),
+        *[F.concat_ws("", traits[name]).alias(name) for name in TRAITS],
     )
 
 
-def _common_traits(cards: DataFrame) -> list[str]:
-    counts = cards.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    common = counts.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)
-    return [row.trait for row in common] or [_EVERY_CARD]
+def _kinds(cards: DataFrame) -> DataFrame:
+    """For each combination of traits and each fold, sums over its priced cards in other folds."""
+    log_prices = [F.when(F.col("fold") != fold, F.log("actual_usd")) for fold in range(N_FOLDS)]
+    means = [mean or 0.0 for mean in cards.agg(*map(F.avg, log_prices)).first()]
+    sums = [F.struct(F.count(price).alias("n"), F.sum(price).alias("sum")) for price in log_prices]
+    return (
+        cards.groupBy(*TRAITS)
+        .agg(F.array(*sums).alias("by_fold"))
+        .select(*TRAITS, F.posexplode("by_fold").alias("fold", "sums"))
+        .select(*TRAITS, "fold", "sums.*", F.lit(means)[F.col("fold")].alias("mean"))
+        .withColumns({f"{trait}_effect": F.lit(0.0) for trait in TRAITS})
+    )
 
 
-def _trait_effects(cards: DataFrame, n_traits: int) -> np.ndarray:
-    """The effects for each fold, from normal equations that Spark sums for all folds at once."""
-    sums = (
-        cards.where(F.col("actual_usd").isNotNull())
-        .withColumn("row", F.explode("places"))
-        .withColumn("column", F.explode("places"))
-        .groupBy("fold", "row", "column")
-        .agg(F.count("*"), F.sum(F.log("actual_usd")))
-    )
-    counts, log_prices = np.zeros((2, N_FOLDS, n_traits, n_traits))
-    fold, row, column, count, log_price = (values.to_numpy() for values in sums.toArrow().columns)
-    counts[fold, row, column], log_prices[fold, row, column] = count, log_price
-    targets = log_prices.diagonal(axis1=1, axis2=2)
-    others = counts.sum(axis=0) - counts + TRAIT_PRIOR_CARDS * np.eye(n_traits)
-    return np.array(
-        [
-            np.linalg.solve(others[held_out], np.delete(targets, held_out, axis=0).sum(axis=0))
-            for held_out in range(N_FOLDS)
-        ]
-    )
+def _fit(traits: Iterable[str]) -> Column:
+    return total([F.col("mean"), *(F.col(f"{trait}_effect") for trait in traits)])
+
+
+def _refit(kinds: DataFrame, trait: str) -> DataFrame:
+    """Give each value of one trait the shrunken mean of what the other traits leave unexplained."""
+    residual = F.col("sum") - F.col("n") * _fit(other for other in TRAITS if other != trait)
+    effect = F.coalesce(F.sum(residual), F.lit(0.0)) / (F.sum("n") + TRAIT_PRIOR_CARDS)
+    effects = kinds.groupBy("fold", trait).agg(effect.alias(f"{trait}_effect"))
+    return lookup_join(kinds.drop(f"{trait}_effect"), effects, ["fold", trait])
 
 
 def _group_effects(cards: DataFrame, group: str, prior_cards: float) -> DataFrame:
