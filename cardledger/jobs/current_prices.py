@@ -2,11 +2,11 @@
 
 import itertools
 import logging
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger.functions.columns import checksum
 from cardledger.functions.stamps import time_literal
 from cardledger.operators.series import latest_prices
 from cardledger.operators.validation import identified_cards
@@ -34,17 +34,24 @@ class CurrentPrices:
             self._table.publish(latest_prices(log).withColumns({"seed": price, "newest": price}))
 
     def catch_up(self, records: DataFrame, days_per_batch: int = 3) -> int:
-        """Upsert the records that landed since the last call, in landing order.
+        """Upsert the records that were not applied yet, in landing order.
 
-        Each batch is stored together with how far it reached, so a stopped job resumes with the
-        next one. Returns the number of batches.
+        What landed of one run on one day is known by a checksum of its records, so it is applied
+        however late it shows up, and again if it has grown. Each batch is stored together with its
+        checksums, so a stopped job resumes with the next one. Returns the number of batches.
         """
-        landed_at = F.col("landed_at")
-        ends = self._pending(records).groupBy(landed_at.cast("date")).agg(F.max(landed_at))
-        batches = list(itertools.batched(sorted(end for _, end in ends.collect()), days_per_batch))
-        for *_, end in batches:
-            self._upsert(self._pending(records).where(landed_at <= time_literal(end)), end)
-            logger.info("Applied the feeds that landed through %s", end)
+        applied = set((self._table.notes() or {}).get("applied", []))
+        day = F.col("landed_at").cast("date")
+        content = checksum("run_ts", "record_id", "card_json").cast("string").alias("checksum")
+        deliveries = records.groupBy(day.alias("day"), "run_ts").agg(content).collect()
+        pending = [delivery for delivery in deliveries if delivery.checksum not in applied]
+        batches = list(itertools.batched(sorted({row.day for row in pending}), days_per_batch))
+        for days in batches:
+            due = [delivery for delivery in pending if delivery.day in days]
+            runs = F.col("run_ts").isin([time_literal(delivery.run_ts) for delivery in due])
+            applied.update(delivery.checksum for delivery in due)
+            self._upsert(records.where(runs & day.isin(*days)), sorted(applied))
+            logger.info("Applied the feeds that landed from %s to %s", days[0], days[-1])
         return len(batches)
 
     def read(self) -> DataFrame:
@@ -56,13 +63,7 @@ class CurrentPrices:
         )
         return self._table.read().select("card_id", "newest.*", action.alias("action"))
 
-    def _pending(self, records: DataFrame) -> DataFrame:
-        reached = (self._table.notes() or {}).get("landed_through")
-        if reached is None:
-            return records
-        return records.where(F.col("landed_at") > time_literal(datetime.fromisoformat(reached)))
-
-    def _upsert(self, records: DataFrame, landed_through: datetime) -> None:
+    def _upsert(self, records: DataFrame, applied: list[str]) -> None:
         price = F.struct(F.col("run_ts").alias("priced_at"), "usd").alias("newest")
         updates = identified_cards(records).where(F.col("usd").isNotNull()).select("card_id", price)
         merged = (
@@ -71,4 +72,4 @@ class CurrentPrices:
             .groupBy("card_id")
             .agg(F.max("seed").alias("seed"), F.max("newest").alias("newest"))
         )
-        self._table.publish(merged, landed_through=landed_through.isoformat())
+        self._table.publish(merged, applied=applied)
