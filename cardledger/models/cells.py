@@ -1,5 +1,6 @@
 """Cutting a space of vectors into cells of about equal population, for use as a shuffle key."""
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +34,17 @@ class Cells:
             parts[2 * node], parts[2 * node + 1] = part[~upper], part[upper]
         return cls(depth, rotation, axes, cuts)
 
+    @classmethod
+    def unpack(cls, packed: bytes) -> "Cells":
+        """The tree that ``pack`` gave these bytes for."""
+        rotation, axes, cuts = np.load(io.BytesIO(packed)).values()
+        return cls(len(axes).bit_length() - 1, rotation, axes, cuts)
+
+    def pack(self) -> bytes:
+        """The tree as a value for a binary column."""
+        np.savez(packed := io.BytesIO(), self.rotation, self.axes, self.cuts)
+        return packed.getvalue()
+
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
         points, rows = points @ self.rotation, np.arange(len(points))

@@ -4,8 +4,13 @@ For standardized paths, a higher correlation is a shorter distance. Cards are sh
 of nearby paths and first search a block of their own cell. What a card finds there limits how far
 away a noticeably better neighbour could be, and it then visits just the cells within that reach.
 The more cards there are, the more of them are settled by the first step alone.
+
+The tree of cells that every task gets has a bounded size. A cell that overflows is split again by a
+tree of its own, which is fitted in a task and joined only to the cards that live in or visit it.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -19,10 +24,13 @@ from cardledger.workspace import materialize
 
 ship_with_tasks(__name__)
 
-# These bound the sample that shapes the cells, and every table with a row per cell.
+# These bound one tree and the sample that shapes it.
 MAX_DEPTH = 15
 SAMPLE_PER_CELL = 16
 
+# A cell overflows if it would take more blocks than this.
+MAX_BLOCKS = 2
+
 BLOCKS_PER_MEETING = 32
 
 # Few enough for their correlations with a block to stay in the processor's cache.
@@ -46,12 +54,20 @@ def nearest_paths(
     cells = _fit_cells(distinct, block_size)
     locate = F.pandas_udf(lambda column: pd.Series(cells.locate(np.stack(column))), "bigint")
     homes = materialize(distinct.withColumn("cell", locate("path")), "cells")
+    subtrees = materialize(_fit_subtrees(homes, block_size), "subtrees")
+    overflows = not subtrees.isEmpty()
+    if overflows:
+        homes = materialize(_move_to_subcells(homes, subtrees), "subcells")
     n_blocks = _parts_per_cell(homes, F.count("*") / block_size, "n_blocks")
-    blocks = homes.join(n_blocks, "cell").withColumn("block", _part("n_blocks", "card_id"))
+    blocks = lookup_join(homes, n_blocks, ["cell"])
+    blocks = blocks.withColumn("block", _part("n_blocks", "card_id"))
     teams = blocks.groupBy("cell", "block").applyInPandas(
         lambda block: _form_teams(block, cells, k, tolerance), _TEAM
     )
-    teams = materialize(teams, "teams").join(n_blocks, "cell")
+    if overflows:
+        routed = lookup_join(teams, subtrees.select("cell", "subtree"), ["cell"], "left")
+        teams = routed.mapInPandas(lambda batches: _split_teams(batches, tolerance), _TEAM)
+    teams = lookup_join(materialize(teams, "teams"), n_blocks, ["cell"])
     meetings = _arrange_meetings(teams, BLOCKS_PER_MEETING * block_size)
     pairs = meetings.applyInPandas(lambda meeting: _hold_meeting(meeting, k), _PAIR)
 
@@ -83,12 +99,74 @@ def _set_copies_aside(paths: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
 
 def _fit_cells(paths: DataFrame, block_size: int) -> Cells:
     n_paths = paths.count()
-    depth = min(MAX_DEPTH, (n_paths // block_size).bit_length())
+    depth = _depth(n_paths // block_size)
     wanted = SAMPLE_PER_CELL << depth
     sample = paths.sample(wanted / max(n_paths, wanted), seed=1).select("path").toArrow()["path"]
     return Cells.from_sample(sample.combine_chunks().flatten().to_numpy().reshape(-1, WEEKS), depth)
 
 
+def _depth(n_blocks: int) -> int:
+    return min(MAX_DEPTH, int(n_blocks).bit_length())
+
+
+def _fit_subtrees(homes: DataFrame, block_size: int) -> DataFrame:
+    """A packed ``subtree`` for each overflowing cell, from a sample of bounded size."""
+
+    def fit(sample: pd.DataFrame) -> pd.DataFrame:
+        cell, n_parts = sample["cell"].iloc[0], sample["n_parts"].iloc[0]
+        subtree = Cells.from_sample(np.stack(sample["path"]), _depth(n_parts))
+        return pd.DataFrame([(cell, n_parts, subtree.pack())])
+
+    sizes = _parts_per_cell(homes, F.count("*") / block_size, "n_parts")
+    crowds = lookup_join(homes, sizes.where(F.col("n_parts") > MAX_BLOCKS), ["cell"])
+    wanted = SAMPLE_PER_CELL * F.least(2 * F.col("n_parts"), F.lit(1 << MAX_DEPTH))
+    sample = crowds.where(F.pmod(F.xxhash64("card_id"), F.col("n_parts") * block_size) < wanted)
+    return sample.groupBy("cell").applyInPandas(fit, "cell bigint, n_parts bigint, subtree binary")
+
+
+def _subcell(cell: int, node: np.ndarray) -> np.ndarray:
+    """A number for a subtree's node that no cell of the main tree has."""
+    return int(cell) << MAX_DEPTH + 1 | node
+
+
+def _move_to_subcells(homes: DataFrame, subtrees: DataFrame) -> DataFrame:
+    def move(cards: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        paths = np.array(cards["path"].tolist()).reshape(-1, WEEKS)
+        nodes = Cells.unpack(own["subtree"].iloc[0]).locate(paths)
+        return cards[["card_id", "path"]].assign(cell=_subcell(own["cell"].iloc[0], nodes))
+
+    crowds = lookup_join(homes, subtrees.drop("subtree"), ["cell"])
+    parts = crowds.select("card_id", "path", "cell", _part("n_parts", "card_id"))
+    parts = parts.toDF("card_id", "path", "cell", "part").groupBy("cell", "part")
+    copies = subtrees.select("subtree", "cell", _every_part("n_parts"))
+    copies = copies.toDF("subtree", "cell", "part").groupBy("cell", "part")
+    moved = parts.cogroup(copies).applyInPandas(move, homes.schema)
+    return lookup_join(homes, subtrees, ["cell"], "left_anti").unionByName(moved)
+
+
+def _split_teams(batches: Iterator[pd.DataFrame], tolerance: float) -> Iterator[pd.DataFrame]:
+    """Send the visitors of an overflowing cell on to just the subcells within their reach."""
+    for teams in batches:
+        has_subtree = teams["subtree"].notna()
+        yield teams[~has_subtree].drop(columns="subtree")
+        for team in teams[has_subtree].itertuples():
+            paths, home = _unpack(team.paths), (team.home_cell, team.home_block)
+            visits = _visits(Cells.unpack(team.subtree), team.ids, paths, team.to_beat, tolerance)
+            split = [(_subcell(team.cell, node), *home, False, *cards) for node, *cards in visits]
+            yield pd.DataFrame(split, columns=teams.columns.drop("subtree"))
+
+
+def _visits(
+    cells: Cells, ids: np.ndarray, paths: np.ndarray, to_beat: np.ndarray, tolerance: float
+) -> Iterator[tuple]:
+    """Each cell worth a visit, with the ids, packed paths and marks to beat of its visitors."""
+    squared_reach = 2 * WEEKS * (1 - tolerance - to_beat)
+    (seekers,) = np.nonzero(squared_reach > 0)
+    rows, targets = cells.within(paths[seekers], squared_reach[seekers])
+    for cell, team in pd.Series(seekers[rows]).groupby(targets):
+        yield cell, ids[team], paths[team].tobytes(), to_beat[team]
+
+
 def _form_teams(block: pd.DataFrame, cells: Cells, k: int, tolerance: float) -> pd.DataFrame:
     """Pack a block into one row as hosts, and into one row of visitors per cell worth a visit.
 
@@ -102,20 +180,15 @@ def _form_teams(block: pd.DataFrame, cells: Cells, k: int, tolerance: float) ->
     if len(ids) > k:
         *_, best = _best_matches(paths, paths, to_beat, k)
         to_beat = best.reshape(-1, k).min(axis=1)
-    squared_reach = 2 * WEEKS * (1 - tolerance - to_beat)
-    (seekers,) = np.nonzero(squared_reach > 0)
-    rows, targets = cells.within(paths[seekers], squared_reach[seekers])
-    teams += [
-        (cell, home_cell, home_block, False, ids[team], paths[team].tobytes(), to_beat[team])
-        for cell, team in pd.Series(seekers[rows]).groupby(targets)
-    ]
+    visits = _visits(cells, ids, paths, to_beat, tolerance)
+    teams += [(cell, home_cell, home_block, False, *cards) for cell, *cards in visits]
     return pd.DataFrame(teams)
 
 
 def _arrange_meetings(teams: DataFrame, meeting_size: int) -> GroupedData:
     """Bring each visiting team to every block of its cell, about ``meeting_size`` cards at once."""
     n_meetings = _parts_per_cell(teams, F.sum(F.size("to_beat")) / meeting_size, "n_meetings")
-    teams = teams.join(n_meetings, "cell")
+    teams = lookup_join(teams, n_meetings, ["cell"])
     hosts = (
         teams.where("is_host")
         .withColumn("block", F.col("home_block"))
@@ -165,8 +238,8 @@ def _unpack(paths: bytes) -> np.ndarray:
 
 
 def _parts_per_cell(rows: DataFrame, n_parts: Column, name: str) -> DataFrame:
-    """An aggregate per cell, rounded up. There are at most ``2 ** MAX_DEPTH`` cells."""
-    return F.broadcast(rows.groupBy("cell").agg(F.ceil(n_parts).alias(name)))
+    """An aggregate per cell, rounded up."""
+    return rows.groupBy("cell").agg(F.ceil(n_parts).alias(name))
 
 
 def _part(n_parts: str, *keys: str) -> Column:

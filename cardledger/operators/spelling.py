@@ -2,13 +2,19 @@
 
 Names are joined on signatures that any two names within two edits are sure to share, and the
 true distance is computed only for the pairs that share one. No match is ever missed.
+
+Long names that differ only in a short stretch would all share a signature. Such a crowd is told
+apart by further signatures of just that stretch, as often as it takes.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.functions.columns import once
 from cardledger.functions.text import normalize_name
-from cardledger.operators.skew import lookup_join, spread_if_tiny
+from cardledger.operators.skew import lookup_join
 from cardledger.workspace import materialize
 
 MAX_EDITS = 2
@@ -18,6 +24,9 @@ MAX_EDITS = 2
 SHORT_NAME = 32
 SEGMENTS = 8
 
+# A signature is crowded if both more typed names and more catalog names than this have it.
+CROWD = 4
+
 
 def match_names(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the normalized catalog name nearest to each ``typed_name``, and its ``distance``."""
@@ -29,28 +38,43 @@ def match_names(entries: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(F.bool_or("known").alias("known"))
     )
-    names = materialize(names, "names")
+    # A name turns into hundreds of signatures, so its few bytes must not decide the task count.
+    n_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = materialize(names.repartition(n_tasks, "name"), "names")
     known = names.where("known").select("name")
     exact = known.select("name", "name", F.lit(0)).toDF("typed", "matched_name", "distance")
-    corrected = _nearest(names.where(~F.col("known")).select("name"), known)
+    corrected = _nearest(names)
     return lookup_join(entries, exact.unionByName(corrected), ["typed"], "left").drop("typed")
 
 
-def _nearest(typed: DataFrame, known: DataFrame) -> DataFrame:
-    typed, known = spread_if_tiny(typed, "name"), spread_if_tiny(known, "name")
-    length = F.length("name")
-    asking = _deletion_signatures(typed.where(length <= SHORT_NAME)).union(
-        _segment_signatures(typed.where(length > SHORT_NAME), growths=[-1, 0, 1])
-    )
-    offered = _deletion_signatures(known.where(length <= SHORT_NAME + MAX_EDITS)).union(
-        _segment_signatures(known.where(length > SHORT_NAME - MAX_EDITS), growths=[0])
-    )
+def candidate_pairs(names: DataFrame) -> DataFrame:
+    """Each name that isn't ``known`` as ``typed``, with the known ones that share a signature."""
+    known, length = F.col("known"), F.length("text")
+    slack = F.when(known, MAX_EDITS).otherwise(0)
+    texts = names.select("name", "known", F.col("name").alias("text"), F.lit(0).alias("signature"))
+    signed = []
+    while True:
+        signed.append(_deletion_signatures(texts.where(length <= SHORT_NAME + slack)))
+        long = _segment_signatures(texts.where(length > SHORT_NAME - slack))
+        fewer_side = F.least(F.count_if(known), F.count_if(~known)).alias("size")
+        crowded = long.groupBy("signature").agg(fewer_side).where(F.col("size") > CROWD)
+        crowded = materialize(crowded, "crowded")
+        distinct = long.drop("text").distinct()
+        signed.append(lookup_join(distinct, crowded, ["signature"], "left_anti"))
+        if crowded.isEmpty():
+            break
+        texts = materialize(lookup_join(long, crowded, ["signature"], "left_semi"), "stretches")
+    signatures = functools.reduce(DataFrame.unionByName, signed)
+    asking = signatures.where(~known).select(F.col("name").alias("typed"), "signature")
+    offered = signatures.where(known).select(F.col("name").alias("matched_name"), "signature")
     # Size estimates miss that a name has hundreds of signatures, so rule out a broadcast.
-    offered = offered.toDF("matched_name", "signature").hint("merge")
+    return asking.join(offered.hint("merge"), "signature").drop("signature")
+
+
+def _nearest(names: DataFrame) -> DataFrame:
     return (
-        asking.toDF("typed", "signature")
-        .join(offered, "signature")
-        .withColumn("distance", F.levenshtein("typed", "matched_name", MAX_EDITS))
+        candidate_pairs(names)
+        .withColumn("distance", once(F.levenshtein("typed", "matched_name", MAX_EDITS)))
         .where(F.col("distance") >= 0)
         .groupBy("typed")
         .agg(F.min(F.struct("distance", "matched_name")).alias("best"))
@@ -58,49 +82,57 @@ def _nearest(typed: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _deletion_signatures(names: DataFrame) -> DataFrame:
-    """Each name with up to two characters deleted. A place past the end deletes nothing."""
-    length, first, second = F.length("name"), F.col("first"), F.col("second")
+def _deletion_signatures(texts: DataFrame) -> DataFrame:
+    """Each text with up to two characters deleted. A place past the end deletes nothing."""
+    length, first, second = F.length("text"), F.col("first"), F.col("second")
+
+    def repeats_previous(place: Column) -> Column:
+        return (place > 0) & (F.substring("text", place, 1) == F.substring("text", place + 1, 1))
+
+    # Within a run of equal characters, all deletions give the same, so only the first are made.
     return (
-        names.withColumn("first", F.explode(F.sequence(F.lit(0), length)))
+        texts.withColumn("first", F.explode(F.sequence(F.lit(0), length)))
+        .where(~repeats_previous(first))
         .withColumn("second", F.explode(F.sequence(F.least(first + 1, length), length)))
-        .select("name", _signature_without(first, first + 1, second, second + 1))
+        .where((second <= first + 1) | ~repeats_previous(second))
+        .select("name", "known", _signature_without(first, first + 1, second, second + 1))
     )
 
 
-def _segment_signatures(names: DataFrame, growths: list[int]) -> DataFrame:
-    """Each name with two of its segments left out, since two edits touch no more than two.
+def _segment_signatures(texts: DataFrame) -> DataFrame:
+    """Each text with two of its segments left out, since two edits touch no more than two.
 
-    Segments are even shares of the catalog name. An edit may grow or shrink its segment by one
-    character, so a typed name is tried with all ``growths`` for both left-out segments.
+    Segments are even shares of the catalog's text. An edit may grow or shrink its segment by one
+    character, so a typed text is tried with all such growths for both left-out segments. What is
+    left out becomes the new ``text``.
     """
+    growths = F.when(F.col("known"), F.lit([0])).otherwise(F.lit([-1, 0, 1]))
     first, second = F.col("first"), F.col("second")
     first_growth = F.col("first_growth")
     growth = first_growth + F.col("second_growth")
 
     def start_of(segment: Column) -> Column:
-        return F.floor(segment * (F.length("name") - growth) / SEGMENTS).cast("int")
+        return F.floor(segment * (F.length("text") - growth) / SEGMENTS).cast("int")
 
-    signature = _signature_without(
-        start_of(first),
-        start_of(first + 1) + first_growth,
-        start_of(second) + first_growth,
-        start_of(second + 1) + growth,
-    )
+    start, end = start_of(first), start_of(first + 1) + first_growth
+    next_start, next_end = start_of(second) + first_growth, start_of(second + 1) + growth
+    left_out = F.concat(_between(start, end), _between(next_start, next_end)).alias("text")
     return (
-        names.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 2))))
+        texts.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 2))))
         .withColumn("second", F.explode(F.sequence(first + 1, F.lit(SEGMENTS - 1))))
-        .withColumn("first_growth", F.explode(F.lit(growths)))
-        .withColumn("second_growth", F.explode(F.lit(growths)))
-        .select("name", signature)
+        .withColumn("first_growth", F.explode(growths))
+        .withColumn("second_growth", F.explode(growths))
+        .select("name", "known", left_out, _signature_without(start, end, next_start, next_end))
+        .distinct()
     )
 
 
 def _signature_without(start: Column, end: Column, next_start: Column, next_end: Column) -> Column:
-    """A hash of the name without two ranges of characters, counted from 0 and half open."""
-    rest = F.concat(
-        F.substring("name", 1, start),
-        F.substring("name", end + 1, next_start - end),
-        F.substring("name", next_end + 1, F.length("name")),
-    )
-    return F.xxhash64(rest).alias("signature")
+    """A hash of the signature so far and of the text without two ranges of characters."""
+    kept = [(F.lit(0), start), (end, next_start), (next_end, F.length("text"))]
+    return F.xxhash64("signature", F.concat(*[_between(*ends) for ends in kept])).alias("signature")
+
+
+def _between(start: Column, end: Column) -> Column:
+    """A range of the text's characters, counted from 0 and half open."""
+    return F.substring("text", start + 1, end - start)

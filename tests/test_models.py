@@ -6,7 +6,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cardledger.models import neighbors
 from cardledger.models.market_index import MAX_MATRIX_DAYS, market_index
 from cardledger.models.neighbors import nearest_paths
 from cardledger.models.paths import CLUSTERS, cluster_paths, weekly_paths
@@ -127,6 +129,26 @@ def test_neighbor_search_without_tolerance_is_exact(spark, monkeypatch, n_shapes
     assert_neighbors(nearest_paths(path_frame(spark, paths), tolerance=0, block_size=32), paths, 0)
 
 
+def test_comparisons_per_card_stay_level_when_cells_overflow(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "MAX_DEPTH", 4)
+    arrange, blocks_per_card = neighbors._arrange_meetings, []
+
+    def recording(teams, meeting_size):
+        n_cards = F.size("ids")
+        visits = F.sum(n_cards * F.col("n_blocks")) / F.sum(F.when(F.col("is_host"), n_cards))
+        blocks_per_card.append(teams.agg(visits).first()[0])
+        return arrange(teams, meeting_size)
+
+    monkeypatch.setattr(neighbors, "_arrange_meetings", recording)
+    rng = np.random.default_rng(11)
+    trends = rng.normal(size=(3, 12)).cumsum(axis=1)
+    for n_cards in (500, 6000):
+        shapes = rng.normal(size=(n_cards, 3)) @ trends
+        paths = {f"c{n}": standardized(shape) for n, shape in enumerate(shapes)}
+        nearest_paths(path_frame(spark, paths), tolerance=0, block_size=32)
+    assert blocks_per_card[1] < 1.5 * blocks_per_card[0]
+
+
 def test_similar_movers_are_all_within_the_tolerance(spark, data_dir):
     paths = true_paths(daily_rows(data_dir))
     assert_neighbors(modelling.similar_price_movers(spark, data_dir), paths, 0.01)
