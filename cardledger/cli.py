@@ -1,4 +1,4 @@
-"""The command line. ``ingest`` exits with 1 if a run failed, so that a scheduler can retry."""
+"""The command line. ``ingest`` and ``stream`` exit with 1 if a run failed, for the scheduler."""
 
 import argparse
 import logging
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardledger.jobs import history, ingest
 from cardledger.jobs.feed_files import landed_runs
 from cardledger.jobs.retraining import retrain_on_ledger
-from cardledger.operators.catalog import catalog_of
+from cardledger.operators.catalog import catalog_of, feed_positions
 from cardledger.operators.manifests import DEFAULT_DATASET
 from cardledger.operators.runs import of_run, plan_runs, records_of
 from cardledger.operators.service_search import search_pages
@@ -21,6 +21,7 @@ from cardledger.session import build_session
 from cardledger.sources.csv_log import read_csv_log, write_csv_log
 from cardledger.sources.landing import Layout, scan_manifest
 from cardledger.sources.ledger import Ledger
+from cardledger.sources.storage import Location
 from cardledger.sources.tables import read_table, stream_table
 from cardledger.streaming.ingest import ingest_landing_stream, ingest_stream
 
@@ -61,17 +62,20 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
     return any(report.failed for report in reports)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Take what has landed since the last start into a ledger, and exit."""
-    ledger = Ledger(spark, args.ledger)
+    ledger, reports, download_failed = Ledger(spark, args.ledger), [], False
     if args.landing:
-        checkpoint = f"{args.ledger}/checkpoints/landing"
-        query = ingest_landing_stream(spark, args.landing, args.layout, ledger, checkpoint)
+        sink = ledger, f"{args.ledger}/checkpoints/landing", reports.append
+        query = ingest_landing_stream(spark, args.landing, args.layout, *sink)
     else:
-        records = stream_table(spark, args.data, "feed_records")
         fetch_runs = read_table(spark, args.data, "fetch_runs")
-        query = ingest_stream(records, fetch_runs, ledger, f"{args.ledger}/checkpoints/records")
+        # A failed download leaves no records for the stream to see.
+        download_failed = plan_runs(fetch_runs).agg(F.max_by("failure", "run_ts")).first()[0]
+        sink = ledger, f"{args.ledger}/checkpoints/records", reports.append
+        query = ingest_stream(stream_table(spark, args.data, "feed_records"), fetch_runs, *sink)
     query.awaitTermination()
+    return bool(download_failed) or any(report.failed for report in reports)
 
 
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,7 +120,10 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search the catalog by name, with optional set:, rarity:, type: and color: filters."""
     query = spark.range(1).toDF("query_id").withColumn("q", F.lit(" ".join(args.words)))
-    found = search_pages(read_table(spark, args.data, "card_catalog"), query)
+    positions = None
+    if Location(spark, args.data).child("feed_records.parquet").exists():
+        positions = feed_positions(read_table(spark, args.data, "feed_records"))
+    found = search_pages(read_table(spark, args.data, "card_catalog"), query, positions=positions)
     _deliver(found.drop("query_id").orderBy("page", "pos"), args.out)
 
 
@@ -127,7 +134,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _runs_and_records(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     if args.landing:
-        manifests = of_run(scan_manifest(spark, f"{args.landing}/manifests"), args.run)
+        manifests = scan_manifest(spark, f"{args.landing}/manifests", args.run)
         return landed_runs(manifests, f"{args.landing}/feeds", args.layout, args.dataset)
     fetch_runs = read_table(spark, args.data, "fetch_runs")
     return of_run(fetch_runs, args.run), read_table(spark, args.data, "feed_records")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.functions.columns import checksum
 from cardledger.operators.manifests import DEFAULT_DATASET
 from cardledger.operators.runs import plan_runs, wanted_feeds
 from cardledger.operators.skew import lookup_join
@@ -46,26 +47,30 @@ def landed_runs(
     return fetch_runs, records.withColumn("record_id", F.lit(None).cast("bigint"))
 
 
-def read_feed_files(feeds: DataFrame, path: str, layout: Layout) -> FeedScan:
+def read_feed_files(
+    feeds: DataFrame, path: str, layout: Layout, store_cards: bool = True
+) -> FeedScan:
     """Read the files of ``feeds``, which lists each ``run_ts``, ``download_uri`` and ``n_records``.
 
     A feed is broken if a file or a record in it is malformed, or if it doesn't hold the expected
-    number of records, as when one of its files is missing.
+    number of records, as when one of its files is missing. Storing the cards spares parsing them a
+    second time, and is wasted if only the summary is used.
     """
     records = scan_card_feed(feeds.sparkSession, path, layout, feeds.select(*FEED_KEY))
     malformed = (F.col("verdict") == MALFORMED_JSON).alias("malformed")
     cards = validate_cards(records).select(*FEED_KEY, *feed_named_columns(), "usd_text", malformed)
-    cards = materialize(cards, "cards")
+    if store_cards:
+        cards = materialize(cards, "cards")
     found = cards.groupBy(*FEED_KEY).agg(
         F.count("*").alias("n_found"),
         F.bool_or("malformed").alias("malformed"),
-        F.sum(F.xxhash64(*cards.columns).cast("decimal(38, 0)")).alias("checksum"),
+        checksum(*cards.columns).alias("checksum"),
     )
     miscounted = F.coalesce("n_found", F.lit(0)) != F.col("n_records")
     reason = F.when(F.col("malformed"), MALFORMED_JSON).when(miscounted, "wrong_record_count")
-    checksum = F.when(reason.isNull(), F.col("checksum"))
+    if_sound = F.when(reason.isNull(), F.col("checksum"))
     summary = feeds.join(found, list(FEED_KEY), "left").select(
-        *FEED_KEY, reason.alias("reason"), checksum.alias("checksum")
+        *FEED_KEY, reason.alias("reason"), if_sound.alias("checksum")
     )
     summary = materialize(summary, "feed_summary")
     sound = summary.where(F.col("reason").isNull())

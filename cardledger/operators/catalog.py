@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.columns import once
 from cardledger.functions.json_text import as_written, decode_json
+from cardledger.operators.skew import lookup_join
 from cardledger.operators.validation import identified_cards
 from cardledger.schemas import CARD_KEYS, CURRENCIES, TABLES
 from cardledger.sources.frames import conform
@@ -20,10 +21,12 @@ _DETAILS = {
 def catalog_of(records: DataFrame) -> DataFrame:
     """One row per card, from the latest run that lists it, in the shape of ``card_catalog``.
 
-    A short feed therefore removes no card. Of two records in one run the greater text wins, and a
-    value of the wrong type becomes null.
+    A short feed therefore removes no card. Of two records in one run the later one wins, by
+    ``position`` if they come from files and else by ``record_id``. A value of the wrong type
+    becomes null.
     """
-    latest = F.max(F.struct("run_ts", "card_json"))["card_json"].alias("card_json")
+    place = "position" if "position" in records.columns else "record_id"
+    latest = F.max(F.struct("run_ts", place, "card_json"))["card_json"].alias("card_json")
     card, document = F.col("card"), F.col("card_json")
 
     def text(*path: str) -> Column:
@@ -40,3 +43,20 @@ def catalog_of(records: DataFrame) -> DataFrame:
         .withColumns({key: F.try_variant_get(card, f"$.{key}", to) for key, to in _DETAILS.items()})
     )
     return conform(cards, TABLES["card_catalog"])
+
+
+def feed_positions(records: DataFrame) -> DataFrame:
+    """Each card's ``feed_position``: how far into the longest feed that lists it, from 0 to 1.
+
+    Feeds list their cards in a steady order, so positions from different feeds roughly compare.
+    """
+    feed = ["run_ts", "download_uri"]
+    extents = records.groupBy(*feed).agg(
+        F.count("*").alias("n_records"),
+        F.min("record_id").alias("first_id"),
+        F.max("record_id").alias("last_id"),
+    )
+    position = (F.col("record_id") - F.col("first_id")) / (F.col("last_id") - F.col("first_id") + 1)
+    best = F.min(F.struct(-F.col("n_records"), *feed, position.alias("feed_position")))
+    listed = lookup_join(identified_cards(records), extents, feed)
+    return listed.groupBy("card_id").agg(best["feed_position"].alias("feed_position"))

@@ -12,6 +12,7 @@ from cardledger.operators.skew import lookup_join
 from cardledger.operators.validation import UNPRICED, is_kept, is_rejected
 
 OK = "ok"
+NO_FEED = "no_feed"
 NO_PRICES = "no_prices"
 
 
@@ -59,7 +60,7 @@ def run_outcomes(planned: DataFrame, validated: DataFrame, strict: bool) -> Data
     none_kept = F.col("n_kept") == 0
     outcome = (
         F.when(F.col("failure").isNotNull(), F.col("failure"))
-        .when(F.col("n_records") == 0, "no_feed")
+        .when(F.col("n_records") == 0, NO_FEED)
         .when((F.col("n_rejected") > 0) & (F.lit(strict) | none_kept), "rejected")
         .when(none_kept, NO_PRICES)
         .otherwise(OK)

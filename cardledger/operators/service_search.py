@@ -1,8 +1,8 @@
 """Searches answered from the catalog in the manner of the live search.
 
 The service doesn't state its rules. Its landed answers show that it ignores case and padding,
-that a whole name finds only that name, that it lists every printing, priced or not, and that it
-answers in pages with a total. The filters, the order and the page size are this library's own.
+that a whole name finds only that name, that it lists every printing, priced or not, in the order of
+its feeds, and that it answers in pages with a total. The filters and page size are this library's.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,23 +13,31 @@ from cardledger.functions.text import SEPARATORS, normalize_name, search_terms
 from cardledger.operators.search import join_on_terms
 from cardledger.operators.skew import lookup_join, running_total
 from cardledger.schemas import CARD_ATTRIBUTES
+from cardledger.sources.frames import empty_frame
 from cardledger.workspace import materialize
 
 _FILTER = r"\A(set|rarity|type|color):."
 
 
-def search_pages(catalog: DataFrame, queries: DataFrame, page_size: int = 25) -> DataFrame:
+def search_pages(
+    catalog: DataFrame, queries: DataFrame, page_size: int = 25, positions: DataFrame | None = None
+) -> DataFrame:
     """All printings that each query finds, with their ``page`` and their place ``pos`` on it.
 
     A word such as ``set:zq0``, ``rarity:rare``, ``type:relic`` or ``color:amber`` is a filter.
     The other words must all occur in the name, and if they spell out a whole name, other names
-    are left out. Printings are ordered by name, set and collector number, 2 before 10.
+    are left out. Printings come in the order of their ``positions``, from ``feed_positions``.
+    Those without one follow by name, set and collector number, 2 before 10.
     """
-    found = materialize(_matches(_printings(catalog), _requests(queries)), "found")
+    if positions is None:
+        positions = empty_frame(catalog.sparkSession, "card_id string, feed_position double")
+    printings = _printings(catalog).join(positions, "card_id", "left")
+    found = materialize(_matches(printings, _requests(queries)), "found")
     whole_names = found.groupBy("query_id").agg(F.bool_or("whole_name").alias("whole_name"))
     found = lookup_join(found, whole_names, ["query_id", "whole_name"], "left_semi")
     number = F.regexp_extract("collector_number", r"(\d+)\D*\z", 1).try_cast("bigint")
-    order = ["searched", "set_code", number, "collector_number", "card_id"]
+    listed = F.asc_nulls_last("feed_position")
+    order = [listed, "searched", "set_code", number, "collector_number", "card_id"]
     page = F.floor(F.col("before") / page_size) + 1
     return running_total(found, ["query_id"], order, F.lit(1)).select(
         "query_id",

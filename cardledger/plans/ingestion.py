@@ -71,7 +71,7 @@ def scan_manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which datasets the service offered in each run, by way of one file per manifest.
 
     One row per entry, with its place in the manifest. Unreadable manifests give no rows and are
-    logged as warnings.
+    stored in a report.
     """
     path = scratch_path(spark, "manifests")
     landing.land_manifests(read_table(spark, data_dir, "fetch_runs"), path)
@@ -94,8 +94,8 @@ def resolve_default_dataset(
 def scan_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass all feeds through JSON array files and JSON Lines files, and type their cards.
 
-    Both layouts must give the same cards. A feed with any malformed record is logged as broken and
-    gives no rows; values keep their spelling.
+    Both layouts must give the same cards. A feed with any malformed record is reported as broken
+    and gives no rows; values keep their spelling.
     """
     records = read_table(spark, data_dir, "feed_records")
     feeds = materialize(landing.describe_feeds(records), "feeds")
@@ -103,7 +103,7 @@ def scan_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     def through_files(layout: Layout) -> FeedScan:
         path = scratch_path(spark, layout)
         landing.land_feeds(records, feeds, path, layout)
-        return read_feed_files(feeds, path, layout)
+        return read_feed_files(feeds, path, layout, store_cards=layout == Layout.LINES)
 
     lines = through_files(Layout.LINES)
     warn_about(logger, lines.broken(), "Broken feed")
@@ -139,7 +139,7 @@ def catalog_price_snapshot(
     """Price list of the whole catalog at ``run_ts``, in the seven columns of the log.
 
     Cards without a dollar price are skipped. Those whose price is no number are skipped too, and
-    logged as warnings.
+    stored in a report.
     """
     cards, rejects = split_by_price(read_table(spark, data_dir, "card_catalog"))
     warn_about(logger, rejects.select("card_id", F.col("prices.usd")), "Price is not a number")

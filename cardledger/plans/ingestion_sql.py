@@ -98,7 +98,7 @@ SELECT id AS card_id, name AS card_name, collector_number, "set" AS set_code, ra
     TRY_CAST(doc ->> '$.released_at' AS DATE) AS released_at, doc ->> '$.type_line' AS type_line,
     TRY_CAST(doc -> '$.colors' AS VARCHAR[]) AS colors, doc ->> '$.rules_text' AS rules_text
 FROM feeds WHERE has_text_id
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_ts DESC, card_json DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_ts DESC, record_id DESC) = 1
 """
 
 CATALOG_PRICE_SNAPSHOT = f"""

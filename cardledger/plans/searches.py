@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.prices import extract_usd
 from cardledger.operators import responses, search
+from cardledger.operators.catalog import feed_positions
 from cardledger.operators.series import latest_prices
 from cardledger.operators.service_search import search_pages
 from cardledger.operators.spelling import match_names
@@ -21,7 +22,7 @@ def search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the catalog rows whose name contains all words of a saved search.
 
     Words match anywhere in the name, in any order and case. Blank searches get no rows and are
-    logged as warnings.
+    stored in a report.
     """
     queries = read_table(spark, data_dir, "search_queries")
     warn_about(logger, search.blank_queries(queries), "Rejected blank search")
@@ -31,13 +32,14 @@ def search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_like_the_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stand in for the live search: pages of printings, with filters and totals.
+    """Stand in for the live search: pages of printings in feed order, with filters and totals.
 
     This spares a request per search. The service's rules are not published, so the answers resemble
     its own without being the same.
     """
     queries = read_table(spark, data_dir, "search_queries")
-    return search_pages(read_table(spark, data_dir, "card_catalog"), queries)
+    positions = feed_positions(read_table(spark, data_dir, "feed_records"))
+    return search_pages(read_table(spark, data_dir, "card_catalog"), queries, positions=positions)
 
 
 def search_with_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

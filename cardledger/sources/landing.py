@@ -4,29 +4,40 @@ Manifests lie in ``run_id=<run>/`` and feeds in ``run_id=<run>/feed_id=<MD5 of t
 A feed may consist of any number of files, all in the same layout.
 """
 
+import json
+import re
+from collections.abc import Iterable, Sequence
+from datetime import datetime
 from enum import StrEnum
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.functions.json_text import decode_json, keep_number_spelling
-from cardledger.functions.stamps import parse_run_id, run_id_of
-from cardledger.operators.skew import lookup_join, spread_if_tiny
-from cardledger.schemas import CARD_KEYS, CURRENCIES
-from cardledger.sources.frames import empty_frame, in_partitions_of
+from cardledger.functions.json_text import decode_json
+from cardledger.functions.stamps import parse_run_id, run_id_of, time_literal
+from cardledger.models.shipping import ship_with_tasks
+from cardledger.operators.skew import lookup_join
+from cardledger.sources.frames import empty_frame
 from cardledger.sources.storage import Location
 from cardledger.sources.tables import ANY_FILE_AGE
+from cardledger.workspace import materialize
+
+ship_with_tasks(__name__)
 
 FEED_KEY = ("run_ts", "download_uri")
 FILE_BYTES = 16 << 20
 
+_FILE = ["run_id", "feed_id", "file_name"]
+_PUNCTUATION = re.compile(r"[ \t\r\n]*([][,]?)[ \t\r\n]*")
+
 
 class Layout(StrEnum):
     """How the records of a feed are laid out in a file.
 
-    ``ARRAY`` is any JSON array. Spark cannot split one, so a single task reads the whole file.
-    ``ARRAY_LINES``, a JSON array with each record on a line of its own, and JSON ``LINES`` are
-    read in parallel however large the file is.
+    ``ARRAY`` is any JSON array. A file that turns out to have each record on a line of its own is
+    read in parallel however large it is, and any other by one task. ``ARRAY_LINES`` promises a
+    line per record, which spares that check and confines damage to its line, as in JSON ``LINES``.
     """
 
     ARRAY = "array"
@@ -41,9 +52,12 @@ def land_manifests(runs: DataFrame, path: str) -> None:
     files.repartition(tasks, "run_id").write.partitionBy("run_id").text(path)
 
 
-def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Read every landed manifest as ``run_ts`` and ``manifest_body``, null for an empty file."""
-    return _read_text(spark, path, ["run_id"], whole_files=True).select(
+def scan_manifest(spark: SparkSession, path: str, run_ts: datetime | None = None) -> DataFrame:
+    """Read one run's manifest, or all, as ``run_ts`` and ``manifest_body``, null if it is empty."""
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(path)
+    run_id = spark.range(1).select(run_id_of(time_literal(run_ts))).first()[0] if run_ts else "*"
+    return _read_text(spark, path, ["run_id"], [[run_id]], whole_files=True).select(
         parse_run_id(F.col("run_id")).alias("run_ts"), F.col("value").alias("manifest_body")
     )
 
@@ -71,7 +85,6 @@ def land_feeds(
 
     ``feeds`` is their ``describe_feeds``; it sizes the array files to about ``file_bytes``.
     """
-    records = spread_if_tiny(records, *FEED_KEY)
     # A tab is as legal between JSON tokens, and as illegal in a string, as a line break is.
     text = F.col("card_json")
     for line_break in "\r\n":
@@ -94,59 +107,112 @@ def land_feeds(
 
 
 def scan_card_feed(spark: SparkSession, path: str, layout: Layout, feeds: DataFrame) -> DataFrame:
-    """Read the landed records of ``feeds``: their columns, and ``card_json`` for each record.
+    """Read the landed records of ``feeds``: their columns, ``card_json`` and ``position``.
 
-    A file without bytes, and an array file that is cut or no array, gives one null record. A
-    broken download thus fails validation instead of passing for an empty feed.
+    ``card_json`` is the record's own text in every layout, and ``position`` sorts a feed's records
+    by file name and place in the file. A file without bytes, and an array file that is cut or no
+    array, gives a null record. A broken download thus fails validation instead of passing for an
+    empty feed. The folders of other feeds are not even listed.
     """
     folders = {"run_id": run_id_of(F.col("run_ts")), "feed_id": _feed_id()}
-    files = _read_text(spark, path, list(folders), whole_files=layout == Layout.ARRAY)
     wanted = feeds.withColumns(folders)
-    files = in_partitions_of(files, wanted, list(folders))
-    if layout == Layout.ARRAY:
-        files = _array_elements(files)
-    elif layout == Layout.ARRAY_LINES:
-        files = _array_lines(files)
-    records = lookup_join(files, wanted, list(folders))
-    return records.select(*feeds.columns, F.col("value").alias("card_json"))
+    lines = _read_text(spark, path, list(folders), set(wanted.select(*folders).collect()))
+    if layout == Layout.LINES:
+        records = _numbered(lines)
+    else:
+        records = _array_records(lines, verify=layout == Layout.ARRAY)
+    position = F.struct("file_name", "place.*").alias("position")
+    records = lookup_join(records, wanted, list(folders))
+    return records.select(*feeds.columns, F.col("value").alias("card_json"), position)
 
 
-def _array_elements(files: DataFrame) -> DataFrame:
-    text = keep_number_spelling(F.col("value"), [*CARD_KEYS, *CURRENCIES])
-    elements = F.coalesce(decode_json(text, "array<variant>"), F.array(F.lit(None)))
-    return files.withColumn("value", F.explode(elements)).withColumn("value", F.to_json("value"))
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add a ``place`` that ascends through each file, whichever tasks read its parts."""
+    line = F.monotonically_increasing_id().alias("line")
+    return lines.select(*_FILE, "value", F.struct("file_block_start", line).alias("place"))
 
 
-def _array_lines(lines: DataFrame) -> DataFrame:
-    """Strip the array's punctuation, and check that each file opens and closes exactly once."""
+def _array_records(lines: DataFrame, verify: bool) -> DataFrame:
+    """Strip the array's punctuation from each line, unless the lines prove not to be records."""
     line = F.btrim("value", F.lit(" \t"))
-    opens, closes = line.startswith("["), line.endswith("]")
-    complete = (F.count_if(opens) == 1) & (F.count_if(closes) == 1)
-    files = lines.groupBy(*lines.drop("value").columns).agg(complete.alias("complete"))
-    incomplete = files.where(~F.col("complete")).drop("complete")
-    head, tail = opens.cast("int"), (closes | line.endswith(",")).cast("int")
-    records = lines.withColumn("value", F.substring(line, head + 1, F.length(line) - head - tail))
-    records = records.where(F.trim("value") != "")
-    return records.unionByName(incomplete, allowMissingColumns=True)
+    opens, closes, continues = line.startswith("["), line.endswith("]"), line.endswith(",")
+    head, tail = opens.cast("int"), (closes | continues).cast("int")
+    raw = line.cast("binary")
+    body = F.substring(raw, head + 1, F.length(raw) - head - tail).cast("string")
+    filled = F.trim(body) != ""
+    regular = (F.count_if(opens) == 1) & (F.count_if(closes) == 1)
+    if verify:
+        regular &= F.count_if(continues) == F.greatest(F.count_if(filled) - 1, F.lit(0))
+        regular &= F.count_if(filled & decode_json(body, "struct<id: string>").isNull()) == 0
+    files = lines.groupBy(*_FILE).agg(regular.alias("regular"))
+    irregular = materialize(files.where(~F.col("regular")).select(*_FILE), "irregular_files")
+    records = _numbered(lines).where(filled).withColumn("value", body)
+    if irregular.isEmpty():
+        return records
+    if not verify:
+        return records.unionByName(irregular, allowMissingColumns=True)
+    others = _split_whole_files(lookup_join(_numbered(lines), irregular, _FILE, "left_semi"))
+    return lookup_join(records, irregular, _FILE, "left_anti").unionByName(others)
+
+
+def _split_whole_files(lines: DataFrame) -> DataFrame:
+    @F.arrow_udf("array<string>")
+    def split(texts: pa.Array) -> pa.Array:
+        return pa.array([_raw_elements(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
+    files = lines.groupBy(*_FILE).agg(text.alias("text"))
+    elements = files.select(*_FILE, F.posexplode(split("text")).alias("line", "value"))
+    place = F.struct(F.lit(0).alias("file_block_start"), "line").alias("place")
+    return elements.select(*_FILE, "value", place)
+
+
+def _raw_elements(text: str) -> list[str | None]:
+    """The unchanged text of each element of a JSON array, or one null if it is no whole array."""
+    decoder, elements = json.JSONDecoder(parse_int=str), []
+    gap = _PUNCTUATION.match(text)
+    if gap[1] != "[":
+        return [None]
+    if text.startswith("]", gap.end()):
+        gap = _PUNCTUATION.match(text, gap.end())
+    while gap[1] == ("," if elements else "["):
+        try:
+            _, end = decoder.raw_decode(text, gap.end())
+        except (ValueError, RecursionError):
+            return [None]
+        elements.append(text[gap.end() : end])
+        gap = _PUNCTUATION.match(text, end)
+    return elements if gap[1] == "]" and gap.end() == len(text) else [None]
 
 
 def _feed_id() -> Column:
     return F.md5("download_uri")
 
 
-def _read_text(spark: SparkSession, path: str, folders: list[str], whole_files: bool) -> DataFrame:
-    """Read text files, with a null ``value`` for each zero-byte one, which a scan would skip."""
+def _read_text(
+    spark: SparkSession,
+    path: str,
+    folders: Sequence[str],
+    wanted: Iterable[Sequence[str]],
+    whole_files: bool = False,
+) -> DataFrame:
+    """Read the text files in the folders with the ``wanted`` values, which may be patterns.
+
+    A zero-byte file, which a scan would skip, gives a null ``value``.
+    """
     schema = ", ".join(f"{name} string" for name in ["value", *folders])
+    described = f"{schema}, file_name string, file_block_start bigint"
     landing = Location(spark, path)
-    if landing.exists() and not any(name.startswith("run_id=") for name in landing.names()):
-        return empty_frame(spark, f"{schema}, file_name string")
-    texts = spark.read.schema(schema).text(path, wholetext=whole_files)
-    texts = texts.select("*", "_metadata.file_name")
-    pattern = "/".join([*(f"{name}=*" for name in folders), "[!_.]*"])
+    patterns = ["/".join(map("{}={}".format, folders, values)) for values in wanted]
+    present = [pattern for pattern in patterns if landing.has_match(pattern)]
+    if not present:
+        return empty_frame(spark, described)
+    reader = spark.read.schema(schema).option("basePath", path)
+    texts = reader.text([landing.child(pattern).path for pattern in present], wholetext=whole_files)
+    texts = texts.select("*", "_metadata.file_name", "_metadata.file_block_start")
     skipped = [
-        dict(folder.split("=", 1) for folder in file.split("/")[-1 - len(folders) : -1])
-        for file in landing.empty_files(pattern)
+        (None, *(name.partition("=")[2] for name in parents[-len(folders) :]), file_name, 0)
+        for pattern in present
+        for *parents, file_name in (f.split("/") for f in landing.empty_files(f"{pattern}/[!_.]*"))
     ]
-    if not skipped:
-        return texts
-    return texts.unionByName(spark.createDataFrame(skipped, schema), allowMissingColumns=True)
+    return texts.union(spark.createDataFrame(skipped, described)) if skipped else texts

@@ -31,6 +31,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything below this folder matches a pattern."""
+        filesystem, path = self.child(pattern)._resolve()
+        return bool(filesystem.globStatus(path))
+
     def empty_files(self, pattern: str) -> list[str]:
         """The paths of the zero-byte files that match a pattern below this folder."""
         filesystem, path = self.child(pattern)._resolve()

@@ -1,29 +1,40 @@
 """The daily job as a stream: every landed record reaches the ledger exactly once."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardledger.functions.stamps import time_literal
 from cardledger.jobs.feed_files import landed_runs
-from cardledger.jobs.ingest import check_records, ingest_to_ledger, ledger_entries
-from cardledger.operators.runs import plan_runs
+from cardledger.jobs.ingest import RunReport, check_records, ingest_to_ledger, ledger_entries
+from cardledger.operators.runs import NO_FEED, plan_runs, run_outcomes
 from cardledger.sources.landing import Layout, stream_manifests
 from cardledger.sources.ledger import RECORD_KEY, Ledger
+from cardledger.sources.versioned import VersionedTable
 from cardledger.streaming.runner import start_stream
 from cardledger.workspace import staged
 
 logger = logging.getLogger(__name__)
 
+_MANIFESTS = "run_ts timestamp_ntz, manifest_body string"
+
 
 def ingest_stream(
-    records: DataFrame, fetch_runs: DataFrame, ledger: Ledger, checkpoint: str
+    records: DataFrame,
+    fetch_runs: DataFrame,
+    ledger: Ledger,
+    checkpoint: str,
+    on_report: Callable[[RunReport], None] | None = None,
 ) -> StreamingQuery:
     """Add the streamed ``records`` to the history or the quarantine, under their own run's time.
 
     A batch appends only the records that its runs don't hold yet. A feed may thus arrive late or
     over several batches, and neither a lost checkpoint nor a batch job that ingested the same run
     leads to a second copy. A run must be in ``fetch_runs`` by the time its records land.
+    ``on_report`` is told what became of each run's records in each batch.
     """
     planned = plan_runs(fetch_runs)
 
@@ -32,17 +43,48 @@ def ingest_stream(
             kept, rejected = ledger_entries(checked)
             n_rejected = ledger.quarantine.append_missing(rejected, RECORD_KEY)
             n_kept = ledger.history.append_missing(kept, RECORD_KEY, clustered=True)
+            if on_report:
+                outcomes = run_outcomes(planned, checked, strict=False).where("n_records > 0")
+                for outcome in sorted(outcomes.collect()):
+                    on_report(RunReport(**outcome.asDict()))
         logger.info("Appended %d rows and quarantined %d", n_kept, n_rejected)
 
     return start_stream(records, checkpoint, store)
 
 
 def ingest_landing_stream(
-    spark: SparkSession, landing: str, layout: Layout, ledger: Ledger, checkpoint: str
+    spark: SparkSession,
+    landing: str,
+    layout: Layout,
+    ledger: Ledger,
+    checkpoint: str,
+    on_report: Callable[[RunReport], None] = lambda report: None,
 ) -> StreamingQuery:
-    """Ingest each run of a landing folder once its manifest is there, so land that file last."""
+    """Ingest each run of a landing folder once both its manifest and its feed are there.
+
+    A run whose feed is missing waits, and is tried again at every start. ``on_report`` is told of
+    each run when its manifest lands, and of a waiting run again when its feed has. A feed of
+    several files should land as a whole, by renaming its folder.
+    """
+    waiting = VersionedTable(spark, f"{checkpoint}/waiting", _MANIFESTS)
+
+    def ingest(manifests: DataFrame) -> tuple[list[RunReport], DataFrame]:
+        reports = ingest_to_ledger(*landed_runs(manifests, f"{landing}/feeds", layout), ledger)
+        unfed = [time_literal(report.run_ts) for report in reports if report.outcome == NO_FEED]
+        return reports, manifests.where(F.col("run_ts").isin(unfed))
 
     def store(manifests: DataFrame) -> None:
-        ingest_to_ledger(*landed_runs(manifests, f"{landing}/feeds", layout), ledger)
+        reports, unfed = ingest(manifests)
+        if any(report.outcome == NO_FEED for report in reports):
+            waiting.publish(waiting.read().union(unfed).distinct())
+        for report in reports:
+            on_report(report)
 
+    if not waiting.read().isEmpty():
+        retried, still_unfed = ingest(waiting.read())
+        fed = [report for report in retried if report.outcome != NO_FEED]
+        if fed:
+            waiting.publish(still_unfed)
+        for report in fed:
+            on_report(report)
     return start_stream(stream_manifests(spark, f"{landing}/manifests"), checkpoint, store)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from cardledger.cli import main
 from cardledger.jobs.feed_files import landed_runs, read_feed_files
 from cardledger.jobs.ingest import ingest_snapshot
+from cardledger.operators.catalog import catalog_of
+from cardledger.operators.validation import validate_cards
+from cardledger.plans import ingestion
 from cardledger.sources.landing import (
     Layout,
     describe_feeds,
@@ -23,6 +26,7 @@ from tests.support import (
     data_files,
     feed_rows,
     frame,
+    land,
     moment,
     run_row,
     settings,
@@ -30,6 +34,17 @@ from tests.support import (
 
 ARRAY = f"[{card_json('a')},\n{card_json('b', None)}]"
 LINES = f"{card_json('a')}\r\n{card_json('b', None)}\n"
+UNUSUAL_CARDS = [
+    card_json(name={"z": "x", "a": "y"}),
+    card_json(frame=1).replace("1}", '1, "frame": 2}'),
+    card_json().replace('"1.50"', '"1.50", "eur": "1", "eur": "2"'),
+    card_json().replace('"1.50"', '"x", "more": {"usd": "}"}, "usd" : "1.50"'),
+]
+
+
+def scan_first_run(spark, landing, layout):
+    feeds = frame(spark, "run_ts timestamp_ntz, download_uri string", [(moment(0), FEED_URI)])
+    return scan_card_feed(spark, str(landing / "feeds"), layout, feeds)
 
 
 def download(landing, number, feed_files, manifest=None):
@@ -99,15 +114,62 @@ def test_a_large_feed_lands_as_many_small_arrays(spark, tmp_path):
     assert sorted(card["id"] for array in arrays for card in array) == sorted(ids)
 
 
-def test_one_large_array_is_read_by_many_tasks_if_its_records_have_a_line_each(spark, tmp_path):
+@pytest.mark.parametrize("layout", [Layout.ARRAY, Layout.ARRAY_LINES])
+def test_an_array_with_a_line_per_record_is_read_by_many_tasks_in_order(spark, tmp_path, layout):
     texts = [card_json(f"c{number}") for number in range(300)]
     download(tmp_path, 0, ["[{}]".format(",\n".join(texts))])
-    feeds = frame(spark, "run_ts timestamp_ntz, download_uri string", [(moment(0), FEED_URI)])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        records = scan_card_feed(spark, str(tmp_path / "feeds"), Layout.ARRAY_LINES, feeds)
-        rows = records.select("card_json", F.spark_partition_id().alias("task")).collect()
-    assert sorted(row.card_json for row in rows) == sorted(texts)
-    assert len({row.task for row in rows}) > 5
+        records = scan_first_run(spark, tmp_path, layout)
+        rows = records.select("position", "card_json", F.spark_partition_id()).collect()
+    assert [row.card_json for row in sorted(rows)] == texts
+    assert len({task for *_, task in rows}) > 5
+
+
+def test_records_keep_their_text_however_the_array_is_laid_out(spark, tmp_path):
+    texts = [*UNUSUAL_CARDS, '{"id": 1.50, "name": "]},{["}', json.dumps(card_json())]
+    pretty = json.dumps(json.loads(card_json()), indent=2)
+    files = [f"[{', '.join(texts)}]", "[\n{}\n]".format(",\n".join(texts)), f" [{pretty}] ", "[ ]"]
+    download(tmp_path, 0, files)
+    records = scan_first_run(spark, tmp_path, Layout.ARRAY).orderBy("position").collect()
+    assert [row.card_json for row in records] == [*texts, *texts, pretty]
+
+
+def test_unusual_cards_read_the_same_in_both_layouts(spark, tmp_path):
+    land(tmp_path, "feed_records", feed_rows(0, UNUSUAL_CARDS))
+    cards = ingestion.scan_feed_files(spark, str(tmp_path)).select("name", "usd_text")
+    assert_rows(cards, [('{"z":"x","a":"y"}', "1.50"), *[("Red Bolt", "1.50")] * 3])
+
+
+def test_repeated_keys_are_sound_and_trailing_text_is_not(spark):
+    tails = ['],"x":[1', '],"content":[{}', '],"0":0}', ",null]", f",{card_json()}"]
+    texts = [*UNUSUAL_CARDS, *(card_json() + tail for tail in tails)]
+    validated = validate_cards(frame(spark, "feed_records", feed_rows(0, texts)))
+    verdicts = validated.orderBy("record_id").select("verdict", "usd").collect()
+    assert verdicts == [("kept", 1.5)] * 4 + [("malformed_json", None)] * len(tails)
+
+
+def test_a_feed_that_lands_after_its_manifest_is_ingested_once(spark, tmp_path, ledger):
+    landing = tmp_path / "landing"
+    stream = ["stream", "--landing", str(landing), "--ledger", str(tmp_path / "ledger")]
+    download(landing, 0, [])
+    assert [main(stream, spark), main(stream, spark)] == [1, 0]
+    download(landing, 0, [ARRAY])
+    assert main(stream, spark) == 0
+    before = data_files(ledger.history.path)
+    download(landing, 1, [ARRAY[:40]])
+    assert main(stream, spark) == 1
+    assert data_files(ledger.history.path) == before
+    assert_rows(ledger.history.read().select("snapshot_ts", "card_id"), [(moment(0), "a")])
+
+
+@pytest.mark.parametrize("prices", [("1", "9"), ("9", "1")])
+def test_the_catalog_takes_the_later_of_two_listings(spark, tmp_path, prices):
+    texts = [card_json("a", usd, released_at="soon", colors=["Amber"]) for usd in prices]
+    download(tmp_path, 0, ["\n".join(texts)])
+    card = "a", "Red Bolt", "007", "s1", "common"
+    expected = *card, {"usd": prices[1], "usd_foil": None, "eur": None}, None, None, ["Amber"], None
+    assert_rows(catalog_of(frame(spark, "feed_records", feed_rows(0, texts))), [expected])
+    assert_rows(catalog_of(scan_first_run(spark, tmp_path, Layout.LINES)), [expected])
 
 
 def test_downloaded_files_alone_give_a_ledger_and_a_catalog(spark, tmp_path, ledger, capsys):

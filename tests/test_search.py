@@ -1,14 +1,21 @@
 """Searches and name matching, against comparing every pair."""
 
+import itertools
 import random
 import re
+import string
 
+import pytest
+from pyspark.sql import functions as F
+
+from cardledger.operators.catalog import feed_positions
+from cardledger.operators.responses import decode_answers
 from cardledger.operators.search import search_cards
 from cardledger.operators.service_search import search_pages
-from cardledger.operators.spelling import SHORT_NAME, match_names
-from cardledger.plans import searches
+from cardledger.operators.spelling import SHORT_NAME, candidate_pairs, match_names
+from cardledger.plans import ingestion, searches
 from cardledger.sources.tables import read_table
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame, land, settings
 
 LETTERS = "abé\U0001f702"
 
@@ -60,6 +67,28 @@ def test_typed_names_in_the_tables_get_their_nearest_name(spark, data_dir):
     assert_rows(searches.match_typed_names(spark, data_dir), nearest_names(entries, names))
 
 
+@pytest.mark.parametrize("prefix_length", [32, 200])
+def test_names_with_a_common_prefix_are_not_all_compared(spark, prefix_length):
+    rng = random.Random(5)
+    prefix = "".join(rng.choices(string.ascii_lowercase, k=prefix_length))
+    ends = ["".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(300)]
+    mistyped = [rng.choice([end[1:], f"{end[:3]}12{end[4:]}", f"123{end}"]) for end in ends]
+
+    def n_candidates(n):
+        names = [(prefix + end, end in ends) for end in ends[:n] + mistyped[:n]]
+        return candidate_pairs(frame(spark, "name string, known boolean", names)).count()
+
+    assert n_candidates(300) < 2.4 * n_candidates(150)
+    entries = [(number, prefix + end) for number, end in enumerate(mistyped)]
+    matched = match_names(
+        frame(spark, "entry_id bigint, typed_name string", entries),
+        frame(spark, "card_name string", [(prefix + end,) for end in ends]),
+    )
+    expected = nearest_names(list(enumerate(mistyped)), ends)
+    expected = [(number, end and prefix + end, distance) for number, end, distance in expected]
+    assert_rows(matched.drop("typed_name"), expected)
+
+
 def test_searches_too_many_to_broadcast_find_every_match(spark):
     rng = random.Random(6)
 
@@ -126,3 +155,25 @@ def test_paged_search_answers_the_same_queries_as_plain_search(spark, data_dir):
     assert totals.keys() == {row.query_id for row in plain}
     places = sorted((row.query_id, (row.page - 1) * 25 + row.pos) for row in paged)
     assert places == sorted((query, place) for query, n in totals.items() for place in range(n))
+
+
+def test_printings_come_in_the_order_of_the_landed_answers(spark, data_dir):
+    responses = read_table(spark, data_dir, "search_responses")
+    queries = responses.select(F.xxhash64("q").alias("query_id"), "q", "request_id").distinct()
+    positions = feed_positions(read_table(spark, data_dir, "feed_records"))
+    catalog = read_table(spark, data_dir, "card_catalog")
+    ours = search_pages(catalog, queries.drop("request_id").distinct(), 10_000, positions)
+    theirs = decode_answers(responses).select("request_id", F.col("pos").alias("place"), "card_id")
+    both = theirs.join(queries, "request_id").join(ours, ["query_id", "card_id"])
+    both = both.join(positions, "card_id", "semi").orderBy("request_id", "place").collect()
+    steps = [b.pos - a.pos for a, b in itertools.pairwise(both) if a.request_id == b.request_id]
+    assert len(steps) > 100
+    assert sum(step >= 0 for step in steps) >= 0.99 * len(steps)
+
+
+def test_every_rejected_price_is_in_the_stored_report(spark, tmp_path, caplog):
+    cards = [{"card_id": f"c{number}", "prices": {"usd": "n/a"}} for number in range(5000)]
+    land(tmp_path, "card_catalog", cards)
+    ingestion.catalog_price_snapshot(spark, str(tmp_path))
+    path = re.search(r"All 5000 of these are stored in (\S+)", caplog.text)[1]
+    assert_rows(spark.read.parquet(path), [(card["card_id"], "n/a") for card in cards])
