@@ -48,6 +48,12 @@ def parse_run_id(run_id: Column) -> Column:
     return iso.try_cast("timestamp_ntz")
 
 
+def day_of_run_id(run_id: Column) -> Column:
+    """The day that a run id names, or null."""
+    parts = run_id.substr(1, 4), run_id.substr(5, 2), run_id.substr(7, 2)
+    return F.concat_ws("-", *parts).try_cast("date")
+
+
 def monday_of(day: Column) -> Column:
     """The Monday on or before a day."""
     return F.date_sub(day, F.weekday(day))

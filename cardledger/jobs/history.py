@@ -6,19 +6,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.functions.columns import checksum
 from cardledger.functions.stamps import run_id_of, time_literal
 from cardledger.operators.csv_lines import OK, parse_log_lines
 from cardledger.operators.series import with_time
-from cardledger.operators.skew import is_clustered, lookup_join, spread_if_tiny
+from cardledger.operators.skew import is_clustered, lookup_join
 from cardledger.operators.snapshot import skip_empty_batch, split_by_price
 from cardledger.operators.validation import BAD_PRICE
+from cardledger.schemas import CARD_COLUMNS
 from cardledger.sources.ledger import (
     RECORD_KEY,
+    UNKNOWN_RUN,
     Ledger,
     history_rows,
     quarantine_rows,
     row_as_json,
 )
+from cardledger.sources.partitioned import PartitionedTable
 from cardledger.workspace import staged
 
 logger = logging.getLogger(__name__)
@@ -30,27 +34,26 @@ CATALOG_SOURCE = "catalog"
 def migrate_log(log: DataFrame, ledger: Ledger, source: str = LOG_SOURCE) -> int:
     """Copy a price log into the history as it is, and quarantine rows with an invalid stamp.
 
-    A run is written only if the log has more rows of it than the history does. The job can thus be
-    repeated on a log that has grown, and a fragment of a run never displaces the whole of it.
-    Returns the number of rows written.
+    Only the rows that this ``source`` has not supplied yet are added, counting repeats, and nothing
+    stored is ever replaced. The job can thus be repeated on a log that has grown, and several logs
+    may share a run. If a run was replayed after its migration, later rows of it are quarantined.
+    Returns the number of rows added to the history.
     """
-    run_ts = F.col("snapshot_ts")
-    stored = ledger.history.read().groupBy("run_id").agg(F.count("*").alias("n_stored"))
-    stamps = (
-        with_time(log.groupBy("stamp").count())
-        .withColumn("run_id", run_id_of(run_ts))
-        .join(stored, "run_id", "left")
-        .where(F.col("count") > F.coalesce("n_stored", F.lit(0)))
-    )
-    with staged(stamps, "stamps") as stamps:
-        undated = lookup_join(log, stamps.where(run_ts.isNull()), ["stamp"])
-        n_rejected = ledger.quarantine.replace_partitions(
-            quarantine_rows(undated, run_ts, source, F.lit("bad_stamp"), row_as_json(log))
-        )
-        runs = stamps.where(run_ts.isNotNull())
-        dated = lookup_join(spread_if_tiny(log, "stamp"), runs, ["stamp"])
-        rows = history_rows(dated, run_ts, source)
-        n_rows = ledger.history.replace_partitions(rows, is_clustered(log, "stamp"))
+    run_ts, reason = F.col("snapshot_ts"), F.col("reason")
+    content = checksum(*CARD_COLUMNS, "usd").alias("checksum")
+    pieces = log.groupBy(F.spark_partition_id().alias("task"), "stamp").agg(content)
+    with (
+        staged(pieces, "pieces") as pieces,
+        staged(_unmigrated_stamps(pieces, ledger, source), "stamps") as stamps,
+    ):
+        faulty, sound = stamps.where(reason.isNotNull()), stamps.where(reason.isNull())
+        rejects = lookup_join(log, faulty, ["stamp"])
+        rejects = quarantine_rows(rejects, run_ts, source, reason, row_as_json(log))
+        n_rejected = _append_unsupplied(ledger.quarantine, rejects, faulty, source, clustered=False)
+        rows = history_rows(lookup_join(log, sound, ["stamp"]), run_ts, source)
+        clustered = is_clustered(pieces, "stamp", F.col("task"))
+        n_rows = _append_unsupplied(ledger.history, rows, sound, source, clustered)
+        ledger.migrations.append(stamps, clustered=True)
     logger.info("Migrated %d log rows and quarantined %d", n_rows, n_rejected)
     return n_rows
 
@@ -95,6 +98,32 @@ def import_log_lines(lines: DataFrame, source: str, ledger: Ledger) -> int:
     return n_rows
 
 
+def _unmigrated_stamps(pieces: DataFrame, ledger: Ledger, source: str) -> DataFrame:
+    """The stamps whose rows were never migrated as they are now, and any ``reason`` against it."""
+    own, run_ts = F.col("source") == source, F.col("snapshot_ts")
+    noted = ledger.migrations.read().where(own)
+    run_id = F.coalesce(run_id_of(run_ts), F.lit(UNKNOWN_RUN))
+    stamps = (
+        with_time(pieces.groupBy("stamp").agg(F.sum("checksum").alias("checksum")))
+        .withColumns({"run_id": run_id, "source": F.lit(source)})
+        .join(noted, ["stamp", "checksum"], "anti")
+    )
+    intact = ledger.history.read_partitions_of(stamps).where(own).select("stamp").distinct()
+    replaced = noted.select("stamp", F.lit(True).alias("replaced")).join(intact, "stamp", "anti")
+    reason = F.when(run_ts.isNull(), "bad_stamp").when(F.col("replaced"), "run_replaced")
+    return stamps.join(replaced.distinct(), "stamp", "left").withColumn("reason", reason)
+
+
+def _append_unsupplied(
+    table: PartitionedTable, rows: DataFrame, stamps: DataFrame, source: str, clustered: bool
+) -> int:
+    """Append the rows of these stamps, less those that the table holds from ``source``."""
+    stored = table.read_partitions_of(stamps).where(F.col("source") == source)
+    if not table.exists() or stored.isEmpty():
+        return table.append(rows, clustered)
+    return table.append(rows.exceptAll(stored))
+
+
 def _screen_catalog(catalog: DataFrame, run_ts: datetime, ledger: Ledger) -> DataFrame:
     """Quarantine the cards whose price is no number, and return history rows for the others."""
     moment = time_literal(run_ts)

@@ -11,10 +11,8 @@ from cardledger.schemas import CARD_ATTRIBUTES
 
 def count_appended(log: DataFrame) -> DataFrame:
     """Each run's rows and distinct cards, and its ``row_change`` from the run before."""
-    counts = (
-        log_rows(log)
-        .groupBy("stamp")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("card_id").alias("n_cards"))
+    counts = log.groupBy("stamp").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("card_id").alias("n_cards")
     )
     # This window holds one row per run, however many cards there are.
     previous = F.lag("n_rows").over(Window.orderBy("snapshot_ts"))
@@ -71,7 +69,7 @@ def audit_schedule(fetch_runs: DataFrame, log: DataFrame) -> DataFrame:
         .groupBy("day")
         .agg(F.count("*").alias("n_snapshots"), F.sum("count").alias("n_rows"))
     )
-    cards = dated(log_rows(log)).groupBy("day").agg(F.count_distinct("card_id").alias("n_cards"))
+    cards = dated(log).groupBy("day").agg(F.count_distinct("card_id").alias("n_cards"))
     state = (
         F.when(F.col("n_rows") > 0, "logged")
         .when(F.col("n_runs") == 0, "missed")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.columns import once
 from cardledger.functions.text import search_terms
-from cardledger.operators.skew import lookup_join, spread_if_tiny
+from cardledger.operators.skew import lookup_join
 from cardledger.workspace import materialize
 
 # A query's anchor has the first of these sizes that its longest term can fill.
@@ -45,8 +45,7 @@ def join_on_terms(texts: DataFrame, queries: DataFrame) -> DataFrame:
 
     text, start, width = F.col("bytes"), F.col("start"), F.col("width")
     pieces = (
-        spread_if_tiny(texts)
-        .withColumn("bytes", F.col("searched").cast("binary"))
+        texts.withColumn("bytes", F.col("searched").cast("binary"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("width", F.explode(F.lit(list(ANCHOR_BYTES))))
         .where(start + width <= F.length(text))

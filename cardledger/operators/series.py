@@ -14,12 +14,22 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.columns import all_present, once
 from cardledger.functions.prices import is_finite, is_positive
-from cardledger.functions.stamps import parse_stamp
-from cardledger.operators.skew import spread_if_tiny
+from cardledger.functions.stamps import day_of_run_id, parse_stamp
+
+
+def time_columns(rows: DataFrame) -> list[str]:
+    """The columns that tell a row's time: the typed ones of a ledger, or else the stamp."""
+    typed = ["snapshot_ts", "run_id"]
+    return typed if set(typed) <= set(rows.columns) else ["stamp"]
 
 
 def with_time(rows: DataFrame) -> DataFrame:
-    """Add the ``snapshot_ts`` and ``day`` of each row's stamp; null if the stamp is invalid."""
+    """Add the ``snapshot_ts`` and ``day`` of each row's stamp; null if the stamp is invalid.
+
+    In a ledger the day comes from the partition column, so a filter on it prunes files.
+    """
+    if "run_id" in time_columns(rows):
+        return rows.withColumn("day", day_of_run_id(F.col("run_id")))
     timed = rows.withColumn("snapshot_ts", once(parse_stamp(F.col("stamp"))))
     return timed.withColumn("day", F.col("snapshot_ts").cast("date"))
 
@@ -31,13 +41,12 @@ def dated(rows: DataFrame) -> DataFrame:
 
 def stamp_times(log: DataFrame) -> DataFrame:
     """Each distinct stamp of a log with its time, for work that needn't be done row by row."""
-    return with_time(log.select("stamp").distinct())
+    return with_time(log.select(*time_columns(log)).distinct())
 
 
 def log_rows(log: DataFrame, *required: str) -> DataFrame:
-    """The log rows that have the ``required`` columns, spread out for work on every row."""
-    rows = log.where(all_present(*required)) if required else log
-    return spread_if_tiny(rows, "card_id")
+    """The log rows that have the ``required`` columns."""
+    return log.where(all_present(*required))
 
 
 def positive(log: DataFrame) -> DataFrame:
@@ -52,7 +61,7 @@ def observations(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     keys = [*by, "card_id"]
     rows = log_rows(log, *keys).where(is_finite(F.col("usd")))
-    highest = rows.groupBy(*keys, "stamp").agg(F.max("usd").alias("usd"))
+    highest = rows.groupBy(*keys, *time_columns(log)).agg(F.max("usd").alias("usd"))
     return dated(highest).select(*keys, "snapshot_ts", "day", "usd")
 
 
@@ -88,8 +97,13 @@ def logged_days(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def priced_span(log: DataFrame, by: Sequence[str] = ()) -> tuple[date, date]:
-    """The first and the last day with a daily price; an arbitrary day twice if there is none."""
-    first, last = logged_days(positive(log), by).agg(F.min("day"), F.max("day")).first()
+    """The first and the last day with a daily price. Each distinct stamp is parsed once."""
+    return day_span(logged_days(positive(log), by))
+
+
+def day_span(rows: DataFrame) -> tuple[date, date]:
+    """The first and the last ``day``; an arbitrary day twice if there is none."""
+    first, last = rows.agg(F.min("day"), F.max("day")).first()
     return (first, last) if first else (date(1970, 1, 1), date(1970, 1, 1))
 
 

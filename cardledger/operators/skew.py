@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from cardledger.workspace import materialize
 
-# Spark does not split less input than this between tasks.
-SINGLE_TASK_BYTES = 4 << 20
-
 
 def lookup_join(
     rows: DataFrame,
@@ -34,23 +31,14 @@ def lookup_join(
     return rows.join(renamed, conditions, how).drop(*theirs)
 
 
-def spread_if_tiny(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share out input so small that a single task would read it; leave other input as it is.
-
-    A price log compresses so well that one task's worth of bytes is close to a million rows. A
-    hot key does no harm here: at worst it leaves the rows in one task, as they were.
-    """
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SINGLE_TASK_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
-def is_clustered(rows: DataFrame, key: str) -> bool:
+def is_clustered(rows: DataFrame, key: str, task: Column | None = None) -> bool:
     """Whether equal keys mostly lie together, as the runs of a log that was only appended to do.
 
-    If so, writing one file per task and key makes few files even without a shuffle.
+    If so, writing one file per task and key makes few files even without a shuffle. ``rows`` may
+    be a summary that names each key's ``task``.
     """
-    pieces = rows.select(F.spark_partition_id().alias("task"), key).distinct()
+    task = F.spark_partition_id() if task is None else task
+    pieces = rows.select(task.alias("task"), key).distinct()
     fewest = F.approx_count_distinct("task") + F.approx_count_distinct(key)
     return pieces.agg(F.count("*") <= 2 * fewest).first()[0]
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cardledger.functions.columns import once
 from cardledger.functions.json_text import as_written, decode_json, json_string
 from cardledger.functions.prices import cast_price, extract_usd, is_finite
-from cardledger.operators.skew import spread_if_tiny
 from cardledger.schemas import CARD_JSON, CARD_KEYS, PRICES_JSON
 
 KEPT = "kept"
@@ -80,7 +79,6 @@ def identified_cards(records: DataFrame) -> DataFrame:
 
 
 def _with_card(records: DataFrame) -> DataFrame:
-    records = spread_if_tiny(records, "card_json")
     return records.withColumn("card", once(decode_json(F.col("card_json"), CARD_JSON)))
 
 

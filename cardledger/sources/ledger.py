@@ -16,15 +16,21 @@ UNKNOWN_RUN = "unknown"
 # What identifies a numbered record in either table.
 RECORD_KEY = ("source", "run_id", "record_id")
 
+_MIGRATIONS = "stamp string, checksum decimal(38, 0), source string"
+
 
 class Ledger:
-    """Two tables under one folder, each readable and replaceable one run at a time."""
+    """Two tables under one folder, each readable and replaceable one run at a time.
+
+    Beside them, ``migrations`` notes the content of every run that was copied from a log.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.history = PartitionedTable(spark, f"{path}/history", HISTORY, ["run_id"])
         self.quarantine = PartitionedTable(
             spark, f"{path}/quarantine", QUARANTINE, ["source", "run_id"]
         )
+        self.migrations = PartitionedTable(spark, f"{path}/migrations", _MIGRATIONS, ["source"])
 
     def runs(self) -> list[datetime]:
         """The times of the stored runs in order, taken from the folder names alone."""

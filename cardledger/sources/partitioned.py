@@ -37,10 +37,15 @@ class PartitionedTable:
             return empty_frame(self.spark, self.schema)
         return conform(self.spark.read.schema(self.schema).parquet(self.path), self.schema)
 
+    def read_settled(self) -> DataFrame:
+        """For the table's writer: all rows, after clearing up behind a job that was stopped."""
+        self._settle()
+        return self.read()
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """For the table's writer: the stored rows of the partitions that ``rows`` belong to."""
-        self._settle()
-        return in_partitions_of(self.read(), rows, self.partition_by)
+        stored = self.read_settled()
+        return in_partitions_of(stored, rows, self.partition_by) if self.exists() else stored
 
     def append(self, rows: DataFrame, clustered: bool = False) -> int:
         """Add rows without touching any stored file, and return their number."""

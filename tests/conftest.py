@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from cardledger.operators import skew
 from cardledger.session import build_session
 from cardledger.sources.ledger import Ledger
 from tests.odd_tables import write_odd_tables
@@ -31,6 +30,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -47,9 +48,8 @@ def ledger(spark, tmp_path) -> Ledger:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(spark):
     """Plan as for large tables: nothing is small enough to broadcast, and hot keys are split."""
-    monkeypatch.setattr(skew, "SINGLE_TASK_BYTES", -1)
     values = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",

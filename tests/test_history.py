@@ -76,13 +76,33 @@ def test_appending_a_snapshot_leaves_earlier_runs_alone(spark, ledger):
     )
 
 
-def test_migrating_again_writes_only_runs_that_have_grown(spark, ledger):
+def test_migrating_again_adds_only_the_new_rows(spark, ledger):
     grown = [*LOG, log_row("b", 0, 5.0)]
     logs = [frame(spark, "price_log", rows) for rows in (LOG, LOG[:2], grown)]
-    assert [history.migrate_log(log, ledger) for log in logs] == [3, 0, 2]
+    assert [history.migrate_log(log, ledger) for log in logs] == [3, 0, 1]
     assert_rows(ledger.history.read().select("usd"), [(1.0,), (2.0,), (3.0,), (5.0,)])
 
 
+def test_logs_that_share_a_run_all_survive_migration(spark, ledger):
+    logs = [("first", "ab"), ("second", "x"), ("third", "xyz"), ("first", "aa")]
+    logs = [(frame(spark, "price_log", [log_row(c, 0, 1.0) for c in ids]), s) for s, ids in logs]
+    assert [history.migrate_log(log, ledger, source) for log, source in logs] == [2, 1, 3, 1]
+    before = data_files(ledger.history.path)
+    assert history.migrate_log(logs[0][0], ledger, "first") == 0
+    assert data_files(ledger.history.path) == before
+    assert sorted(row.card_id for row in ledger.history.read().collect()) == list("aabxxyz")
+
+
+def test_migrating_again_does_not_undo_a_replay(spark, ledger):
+    history.migrate_log(frame(spark, "price_log", LOG), ledger)
+    history.replay_run(catalog(spark, a="7"), moment(1), ledger)
+    for rows in (LOG, [*LOG, log_row("c", 1, 5.0)]):
+        assert history.migrate_log(frame(spark, "price_log", rows), ledger) == 0
+    assert_rows(stored_prices(ledger), [(moment(0), "a", 1.0), (moment(1), "a", 7.0)])
+    reasons = ledger.quarantine.read().groupBy("reject_reason").count()
+    assert_rows(reasons, [("bad_stamp", 1), ("run_replaced", 3)])
+
+
 def test_a_replay_replaces_just_its_run(spark, ledger):
     history.migrate_log(frame(spark, "price_log", LOG), ledger)
     other_run = Path(ledger.history.path, "run_id=20250303T080000Z")
@@ -198,6 +218,15 @@ def test_upserts_resume_after_a_stop_and_late_feeds_do_not_win(spark, tmp_path,
     )
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_upserts_in_any_order_or_in_parts_give_one_table(spark, tmp_path, order):
+    rows = feed_rows(2, [card_json("a", "1"), card_json("b", "2")]) + feed_rows(3, [card_json("c")])
+    prices = CurrentPrices(spark, str(tmp_path))
+    for number in order:
+        prices.catch_up(frame(spark, "feed_records", [rows[number]]))
+    assert_rows(prices.read().select("card_id", "usd"), [("a", 1.0), ("b", 2.0), ("c", 1.5)])
+
+
 def test_compacting_again_leaves_the_same_tables(spark, tmp_path, ledger):
     log = frame(spark, "price_log", [*LOG, log_row("a", 1, 1.5, hour=9), log_row(None, 1, 1.0)])
     for _ in range(2):

@@ -2,19 +2,22 @@
 
 import collections
 import random
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardledger.operators import identity, skew
+from cardledger.jobs.history import migrate_log
+from cardledger.operators import identity, series, skew
 from cardledger.operators.quantiles import exact_quantiles
 from cardledger.operators.skew import lookup_join, running_total
 from cardledger.plans import all_queries, ingestion, prices
 from cardledger.sources.partitioned import PartitionedTable
-from cardledger.workspace import materialize, scratch_path
-from tests.support import assert_rows, data_files, frame, log_row, plan_of, settings
+from cardledger.workspace import materialize, scratch_path, shared_folder, successive
+from tests.support import assert_rows, data_files, day, frame, log_row, plan_of, settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -109,24 +112,43 @@ def test_long_chains_and_crowded_numbers_are_linked_in_few_passes(spark, monkeyp
         for step in (0, 1)
     ]
     crowd = [log_row(f"x{number:03d}", 0, 1.0, collector_number="same") for number in range(500)]
-    sizes = []
+    sizes, only_stars = [], identity._only_stars
 
-    def recording(rows, label):
-        stored = materialize(rows, label)
-        sizes.append(stored.count())
-        return stored
+    def recording(links):
+        sizes.append(links.count())
+        return only_stars(links)
 
-    monkeypatch.setattr(identity, "materialize", recording)
+    monkeypatch.setattr(identity, "_only_stars", recording)
     groups = identity.identity_groups(frame(spark, "price_log", chain + crowd))
     assert_rows(groups.drop("card_id"), [("c000", 300)] * 300 + [("x000", 500)] * 500)
     assert len(sizes) < 15
     assert max(sizes) <= len(chain + crowd)
 
 
+def test_a_filter_on_days_prunes_the_partitions_of_a_ledger(spark, ledger):
+    migrate_log(frame(spark, "price_log", [log_row("a", n, 1.0 + n) for n in range(3)]), ledger)
+    # The first run's file is ruined for the test, so reading it would fail.
+    min(data_files(ledger.history.path)).write_bytes(b"no Parquet")
+    for prices_of in (series.daily_prices, series.observations):
+        recent = prices_of(ledger.history.read()).where(F.col("day") >= day(1))
+        assert_rows(recent.select("usd"), [(2.0,), (3.0,)])
+        assert "PartitionFilters: []" not in plan_of(recent)
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
+    assert all(shared_folder(spark) in path for path in stored.inputFiles())
+    context = SimpleNamespace(master="yarn")
+    cluster = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert shared_folder(cluster) == "hdfs:///shared"
+
+
+def test_a_loop_keeps_only_its_latest_step(spark):
+    with successive("steps") as store:
+        first = store(spark.range(3))
+        files = [Path(urlparse(path).path) for path in first.inputFiles()]
+        assert store(first.union(first)).count() == 6
+        assert files and not any(file.exists() for file in files)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
