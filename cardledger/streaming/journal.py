@@ -30,7 +30,3 @@ class Journal:
         """The rows of the given days."""
         months = {day.replace(day=1) for day in days}
         return self._table.read().where(F.col("month").isin(*months) & F.col("day").isin(days))
-
-    def from_month(self, month: date) -> DataFrame:
-        """The rows of the given month and all later ones."""
-        return self._table.read().where(F.col("month") >= month)

@@ -1,21 +1,26 @@
 """Alerts for prices that double or halve from one run to the next."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.operators.series import dated, keep_latest, log_rows, positive
+from cardledger.operators.series import keep_latest, observations, positive
 from cardledger.sources.partitioned import PartitionedTable
-from cardledger.streaming.journal import Journal
 from cardledger.streaming.live_table import LiveTable
+from cardledger.workspace import staged
+
+CARD_BUCKETS = 8
 
 _PRICE = "card_id string, priced_at timestamp_ntz, usd double"
+_CARD_MONTH = ["card_id", "month"]
+_MONTHLY_PRICE = [*_CARD_MONTH, "priced_at", "usd"]
 
 
 class PriceAlerts(LiveTable):
     """One row per sharp move, corrected when late log rows add, change or withdraw one.
 
-    A batch works the alerts out anew from the month of its earliest row on. For what came before,
-    it needs only each card's closing price of each earlier month, not the history itself.
+    A batch works on its own cards only. A price that is on time is compared with the card's stored
+    closing price. For a late one, the card's prices of that month and of its next month are read
+    back from a journal, which is partitioned by month and by a hash of the card.
     """
 
     inputs = ("stamp", "card_id", "usd")
@@ -24,30 +29,74 @@ class PriceAlerts(LiveTable):
     def __init__(self, spark: SparkSession, path: str, factor: float = 2.0):
         super().__init__(spark, path)
         self._factor = factor
-        self._journal = Journal(spark, f"{path}/journal", _PRICE)
+        self._journal = PartitionedTable(
+            spark, f"{path}/journal", f"{_PRICE}, month date, bucket int", ["month", "bucket"]
+        )
         self._closes = PartitionedTable(spark, f"{path}/closes", f"{_PRICE}, month date", ["month"])
 
     def absorb(self, batch: DataFrame) -> None:
         """Record log rows and revise the alerts that they may affect."""
-        arrived = dated(positive(log_rows(batch, "card_id")))
-        days = self._journal.add(arrived.withColumnRenamed("snapshot_ts", "priced_at"))
-        if not days:
-            return
-        month = days[0].replace(day=1)
-        recent = self._journal.from_month(month)
-        self._closes.replace_partitions(keep_latest(recent, ["card_id", "month"]))
-
-        opening = keep_latest(self._closes.read().where(F.col("month") < month), ["card_id"])
-        prices = recent.groupBy("card_id", "priced_at").agg(F.max("usd").alias("usd"))
-        settled = self.read().where(F.col("priced_at").cast("date") < month)
-        self._table.publish(settled.unionByName(self._alerts(prices.unionByName(opening))))
+        prices = observations(positive(batch)).withColumnRenamed("snapshot_ts", "priced_at")
+        places = {"month": F.trunc("day", "month"), "bucket": _bucket()}
+        with (
+            staged(prices.withColumns(places), "arrived") as arrived,
+            staged(self._affected(arrived), "affected") as affected,
+        ):
+            self._journal.append(arrived)
+            late = affected.where("late")
+            earlier = self._journal.read_partitions_of(late).join(late, _CARD_MONTH, "semi")
+            openings = affected.select(*_CARD_MONTH, "opening.*").dropna()
+            stretches = openings.union(arrived.select(_MONTHLY_PRICE))
+            revised = self._alerts(stretches.union(earlier.select(_MONTHLY_PRICE)))
+            self._table.publish(self._unaffected_alerts(affected).unionByName(revised))
+            closes = self._closes.read_partitions_of(arrived)
+            closes = closes.unionByName(arrived.select(_MONTHLY_PRICE))
+            self._closes.replace_partitions(keep_latest(closes, _CARD_MONTH))
+
+    def _affected(self, arrived: DataFrame) -> DataFrame:
+        """The months of cards to work out anew, from just after their ``opening`` price.
+
+        A month is ``late`` if that takes in prices that were stored before.
+        """
+        price, close, first = F.struct("priced_at", "usd"), F.col("close"), F.col("first")
+        stored = self._closes.read_settled().join(arrived, "card_id", "semi")
+        months = (
+            arrived.groupBy(*_CARD_MONTH)
+            .agg(F.min("priced_at").alias("first"), F.max(price).alias("last"))
+            .join(stored.select(*_CARD_MONTH, price.alias("close")), _CARD_MONTH, "full")
+        )
+        in_order = Window.partitionBy("card_id").orderBy("month")
+        follows_news = F.lag(first).over(in_order).isNotNull()
+        late = close.isNotNull() & (follows_news | (first <= close["priced_at"]))
+        month_before = F.lag(F.greatest(close, "last")).over(in_order)
+        opening = F.when(late | close.isNull(), month_before).otherwise(close)
+        described = months.withColumns({"late": late, "opening": opening, "bucket": _bucket()})
+        return described.where(first.isNotNull() | F.col("late"))
+
+    def _unaffected_alerts(self, affected: DataFrame) -> DataFrame:
+        stretches = affected.select(F.col("card_id").alias("card"), "month", "opening")
+        at, opening = F.col("priced_at"), F.col("opening")
+        inside = [
+            F.col("card_id") == F.col("card"),
+            F.trunc(at.cast("date"), "month") == F.col("month"),
+            opening.isNull() | (at > opening["priced_at"]),
+        ]
+        return self.read().join(stretches, inside, "anti")
 
     def _alerts(self, prices: DataFrame) -> DataFrame:
         usd, previous = F.col("usd"), F.col("prev_usd")
-        timeline = Window.partitionBy("card_id").orderBy("priced_at")
+        timeline = Window.partitionBy(*_CARD_MONTH).orderBy("priced_at")
         up, down = usd >= previous * self._factor, usd <= previous / self._factor
         return (
-            prices.withColumn("prev_usd", F.lag(usd).over(timeline))
+            prices.repartition(*_CARD_MONTH)
+            .groupBy(*_CARD_MONTH, "priced_at")
+            .agg(F.max(usd).alias("usd"))
+            .withColumn("prev_usd", F.lag(usd).over(timeline))
             .where(up | down)
             .withColumn("direction", F.when(up, "up").otherwise("down"))
+            .drop("month")
         )
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("card_id"), CARD_BUCKETS)

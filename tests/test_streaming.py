@@ -22,7 +22,7 @@ from cardledger.streaming.search_errors import SearchErrorRates
 from cardledger.streaming.search_hits import SavedSearchHits
 from cardledger.streaming.set_stats import DailySetStats
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_rows, data_files, land, log_row, moment
+from tests.support import assert_matches_sql, assert_rows, data_files, frame, land, log_row, moment
 
 LIVE_TABLES = [
     (PriceBoard, "price_log", streams_sql.STREAM_LATEST_PRICES),
@@ -99,6 +99,25 @@ def test_late_rows_add_change_and_withdraw_alerts(spark, tmp_path):
         assert_rows(alerts.read().drop("card_id"), expected)
 
 
+def test_a_batch_works_only_on_the_prices_around_its_own(spark, tmp_path, monkeypatch):
+    alerts, compared, compare = PriceAlerts(spark, str(tmp_path)), [], PriceAlerts._alerts
+    days = [0, 1, 30, 32, 60, 90, 91]
+    alerts.absorb(frame(spark, "price_log", [log_row(c, n, 1.0) for c in "abc" for n in days]))
+
+    def recording(self, prices):
+        compared.append(set(prices.select("card_id", "priced_at").collect()))
+        return compare(self, prices)
+
+    monkeypatch.setattr(PriceAlerts, "_alerts", recording)
+    alerts.absorb(frame(spark, "price_log", [log_row("a", 31, 2.0), log_row("b", 92, 0.5)]))
+    late = {("a", moment(n)) for n in (1, 30, 31, 32, 60)}
+    assert compared == [late | {("b", moment(91)), ("b", moment(92))}]
+    assert_rows(
+        alerts.read().select("card_id", "priced_at", "direction"),
+        [("a", moment(31), "up"), ("a", moment(32), "down"), ("b", moment(92), "down")],
+    )
+
+
 def test_each_record_is_ingested_once(spark, odd_dir, tmp_path, ledger, monkeypatch):
     fetch_runs = read_table(spark, odd_dir, "fetch_runs")
     all_records = read_table(spark, odd_dir, "feed_records")
