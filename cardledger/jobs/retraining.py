@@ -4,36 +4,36 @@ import dataclasses
 import functools
 import itertools
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.models.features import HORIZON_DAYS, labelled_by, price_signals
+from cardledger.jobs.model_memory import ModelMemory
+from cardledger.models.features import HORIZON_DAYS, labelled_by
 from cardledger.models.forecaster import Forecaster, Trainer, no_change_error
-from cardledger.operators.series import daily_prices, priced_span
-from cardledger.operators.snapshot import append_history
 from cardledger.sources.ledger import Ledger
 from cardledger.sources.partitioned import PartitionedTable
 from cardledger.sources.storage import Location
-from cardledger.workspace import staged
 
 logger = logging.getLogger(__name__)
 
 # Models are compared on the outcomes of this many last days, which neither was fitted on.
 HOLDOUT_DAYS = 7
 
-# A backlog is published this many days at a time.
-DAYS_PER_WRITE = 10
+# A backlog is published this many cycles at a time.
+CYCLES_PER_WRITE = 10
 
 _FORECASTS = """
     day date, card_id string, usd double, predicted_usd double, low_usd double, high_usd double,
-    model_day date, promoted boolean, challenger_log_mae double, champion_log_mae double"""
+    model_day date, promoted boolean, challenger_log_mae double, champion_log_mae double,
+    as_of date"""
+_FILE_NAME = "%Y%m%dT%H%M%S.%fZ.json"
 
 
 class ForecastDesk:
-    """A folder with the published ``forecasts`` and, under ``decisions``, one file per cycle.
+    """A folder with the published ``forecasts`` and, under ``decisions``, one file per feed.
 
     A decision holds the model in force and the errors that put or kept it there. It is written
     after the day's forecasts, so a cycle that stops midway is simply run again.
@@ -43,61 +43,92 @@ class ForecastDesk:
         self.forecasts = PartitionedTable(spark, f"{path}/forecasts", _FORECASTS, ["day"])
         self._decisions = Location(spark, f"{path}/decisions")
 
+    def finished_runs(self) -> list[datetime]:
+        """The runs whose feeds have had their cycle, in the order of the cycles."""
+        return [datetime.strptime(name.partition("-")[2], _FILE_NAME) for name in self._names()]
+
     def last_decision(self) -> dict | None:
         """The decision of the latest finished cycle, if there was one."""
-        names = [name for name in self._decisions.names() if name.endswith(".json")]
+        names = self._names()
         return self._decisions.child(names[-1]).read_json() if names else None
 
-    def catch_up(self, signals: DataFrame, runs: Iterable[datetime]) -> None:
-        """Run a cycle for each day with a run after the last one done, using nothing later.
+    def catch_up(
+        self, signals: DataFrame, runs: Iterable[datetime], trainer: Trainer | None = None
+    ) -> None:
+        """Run a cycle for each of these runs that has had none, in the given order.
 
-        A further run on the last day done repeats that day's cycle and replaces its forecasts.
+        A cycle is ``as_of`` the latest day that has had a feed, and uses nothing later. It
+        publishes the forecasts of its own run's day, in place of any from another run of that day.
         """
-        decision = self.last_decision() or {"run_ts": "", "model": {}, "model_day": None}
-        new_runs = [run for run in sorted(runs) if run.isoformat() > decision["run_ts"]]
-        pending = {run.date(): run for run in new_runs}
+        finished = self.finished_runs()
+        pending = [run for run in runs if run not in finished]
         if not pending:
             return
-        trainer = Trainer(signals)
-        for days in itertools.batched(pending, DAYS_PER_WRITE):
-            oldest_needed = days[0] - timedelta(days=HOLDOUT_DAYS + HORIZON_DAYS)
-            needed = signals.where(F.col("day").between(oldest_needed, days[-1]))
-            with staged(needed, "recent_signals") as recent:
-                decisions = {}
-                for day in days:
-                    decision = decisions[day] = _decide(trainer, recent, pending[day], decision)
-                forecasts = [_forecasts(recent, day, decisions[day]) for day in days]
-                self.forecasts.replace_partitions(functools.reduce(DataFrame.union, forecasts))
-            for day in days:
-                name = f"{pending[day]:%Y%m%dT%H%M%S.%f}Z.json"
-                self._decisions.child(name).write_json(decisions[day])
-                logger.info("Model cycle: %s", decisions[day])
-
-
-def retrain_on_ledger(ledger: Ledger, path: str, older: DataFrame | None = None) -> ForecastDesk:
-    """Run the cycle for the new runs of ``ledger``, learning from it and any ``older`` log."""
-    prices = ledger.history.read()
-    if older is not None:
-        prices = append_history(older, prices)
-    first_day, _ = priced_span(prices)
-    desk = ForecastDesk(prices.sparkSession, path)
-    with staged(price_signals(daily_prices(prices), first_day), "signals") as signals:
-        desk.catch_up(signals, ledger.runs())
+        decision = self.last_decision() or {"as_of": "", "model": {}, "model_day": None}
+        trainer = trainer or Trainer.of(signals)
+        for cycles in itertools.batched(enumerate(pending, len(finished)), CYCLES_PER_WRITE):
+            decisions, forecasts = {}, {}
+            for number, run in cycles:
+                decision = _decide(trainer, signals, run, decision)
+                decisions[f"{number:08d}-{run:{_FILE_NAME}}"] = decision
+                forecasts[run.date()] = _forecasts(signals, run.date(), decision)
+            self.forecasts.replace_partitions(functools.reduce(DataFrame.union, forecasts.values()))
+            for name, made in decisions.items():
+                self._decisions.child(name).write_json(made)
+                logger.info("Model cycle: %s", made)
+
+    def _names(self) -> list[str]:
+        return [name for name in self._decisions.names() if name.endswith(".json")]
+
+
+def retrain_on_ledger(
+    ledger: Ledger,
+    path: str,
+    older: DataFrame | None = None,
+    landed_at: Mapping[datetime, datetime] | None = None,
+) -> ForecastDesk:
+    """Run a cycle for each new run of ``ledger``, on the runs before it and any ``older`` log.
+
+    New runs are taken in the order in which they ``landed_at``, by default in that of their own
+    times, so working off a backlog equals a start after each feed. Without any, nothing is read.
+    """
+    desk = ForecastDesk(ledger.history.spark, path)
+    memory = ModelMemory(f"{path}/memory", ledger, older, HOLDOUT_DAYS + HORIZON_DAYS)
+    known = desk.finished_runs()
+    pending = [run for run in ledger.runs() if run not in known]
+    pending.sort(key=lambda run: (landed_at or {}).get(run, run))
+    for stretch in _stretches(pending, known):
+        known = [*known, *stretch]
+        with memory.knowing(known) as (signals, trainer):
+            desk.catch_up(signals, stretch, trainer)
     return desk
 
 
+def _stretches(runs: Sequence[datetime], known: Sequence[datetime]) -> Iterator[list[datetime]]:
+    """Group the runs that can share their signals: a run on a new day changes no earlier ones."""
+    stretch, latest = [], max(known, default=datetime.min)
+    for run in runs:
+        if stretch and run.date() <= latest.date():
+            yield stretch
+            stretch = []
+        stretch.append(run)
+        latest = max(latest, run)
+    if stretch:
+        yield stretch
+
+
 def _forecasts(signals: DataFrame, day: date, decision: dict) -> DataFrame:
     facts = ["promoted", "challenger_log_mae", "champion_log_mae"]
     return (
         Forecaster(**decision["model"])
         .forecast(signals.where(F.col("day") == day))
-        .withColumn("model_day", F.lit(decision["model_day"]).cast("date"))
+        .withColumns({name: F.lit(decision[name]).cast("date") for name in ("model_day", "as_of")})
         .withColumns({name: F.lit(decision[name]) for name in facts})
     )
 
 
 def _decide(trainer: Trainer, signals: DataFrame, run_ts: datetime, previous: dict) -> dict:
-    day = run_ts.date()
+    day = date.fromisoformat(max(str(run_ts.date()), previous["as_of"]))
     fitted_on = day - timedelta(days=HOLDOUT_DAYS)
     champion, challenger = Forecaster(**previous["model"]), trainer.fit(fitted_on)
     holdout = signals.where(labelled_by(day) & ~labelled_by(fitted_on))
@@ -112,6 +143,7 @@ def _decide(trainer: Trainer, signals: DataFrame, run_ts: datetime, previous: di
     promoted = range_ends is not None and scores["challenger_log_mae"] < scores["champion_log_mae"]
     return {
         "run_ts": run_ts.isoformat(),
+        "as_of": day.isoformat(),
         "promoted": promoted,
         **scores,
         "model_day": day.isoformat() if promoted else previous["model_day"],

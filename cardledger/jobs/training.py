@@ -11,10 +11,10 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.models.features import price_signals
+from cardledger.models.features import own_signals, with_novelty
 from cardledger.models.forecaster import forecast_quality, train_forecaster
 from cardledger.models.rises import rise_quality, train_rise_model
-from cardledger.operators.series import daily_prices, priced_span
+from cardledger.operators.series import daily_prices, day_span
 from cardledger.sources.storage import Location
 from cardledger.workspace import materialize
 
@@ -48,9 +48,9 @@ def train_and_predict_rises(log: DataFrame, path: str, test_days: int = TEST_DAY
 
 
 def _signals_and_cutoff(log: DataFrame, test_days: int) -> tuple[DataFrame, date]:
-    first_day, last_day = priced_span(log)
-    signals = materialize(price_signals(daily_prices(log), first_day), "signals")
-    return signals, last_day - timedelta(days=test_days)
+    signals = materialize(own_signals(daily_prices(log)), "signals")
+    first_day, last_day = day_span(signals)
+    return with_novelty(signals, first_day), last_day - timedelta(days=test_days)
 
 
 def _saved_copy(model: Model, folder: Location) -> Model:

@@ -18,6 +18,8 @@ RATIO_FEATURES = """
     ratio_28 double, ratio_to_mean double, set_ratio_7 double, target_usd double"""
 
 MOMENTUM_STEPS = (3, 7, 14, 28)
+# How many earlier prices of a card its signals depend on, besides the very first.
+LOOKBACK_PRICES = max(MOMENTUM_STEPS) + 2
 SIGNALS = (
     *(f"momentum_{steps}" for steps in MOMENTUM_STEPS),
     "wobble",
@@ -60,6 +62,18 @@ def price_signals(daily: DataFrame, first_day: date) -> DataFrame:
       log's ``first_day``. New cards tend to sink.
     * ``turbulence``: the mean size of the recent daily moves.
     """
+    return with_novelty(own_signals(daily), first_day)
+
+
+def with_novelty(signals: DataFrame, first_day: date) -> DataFrame:
+    """Turn the day on which a card was first ``listed`` into its ``novelty``."""
+    novelty = F.exp(-F.datediff("day", "listed") / NOVELTY_DAYS)
+    is_new = F.col("listed") > first_day
+    return signals.withColumn("novelty", F.when(is_new, novelty).otherwise(0.0)).drop("listed")
+
+
+def own_signals(daily: DataFrame) -> DataFrame:
+    """The ``price_signals`` that need only the card's own prices, and the day it was ``listed``."""
     series = by_day()
     recent = series.rowsBetween(-13, 0)
     log_price, median, level = F.col("log_price"), F.col("median"), F.col("level")
@@ -74,8 +88,6 @@ def price_signals(daily: DataFrame, first_day: date) -> DataFrame:
     last_two = earlier(log_price, 1), earlier(log_price, 2)
     middle_of_three = F.greatest(F.least(*last_two), F.least(F.greatest(*last_two), log_price))
     is_glitch = F.abs(log_price - median) >= GLITCH_SIZE
-    listed = F.first("day").over(series)
-    novelty = F.when(listed > first_day, F.exp(-F.datediff("day", listed) / NOVELTY_DAYS))
     move = F.least(F.abs(level - earlier(level, 1)), F.lit(2 * USUAL_DAILY_MOVE))
     return (
         daily.withColumn("log_price", F.log("usd"))
@@ -88,7 +100,7 @@ def price_signals(daily: DataFrame, first_day: date) -> DataFrame:
             *[momentum(steps).alias(f"momentum_{steps}") for steps in MOMENTUM_STEPS],
             clip(level - median, -2 * USUAL_DAILY_MOVE, 2 * USUAL_DAILY_MOVE).alias("wobble"),
             clip(level - F.min(level).over(recent) - SPIKE_SIZE, 0.0, GLITCH_SIZE).alias("spike"),
-            novelty.otherwise(0.0).alias("novelty"),
+            F.first("day").over(series).alias("listed"),
             move.alias("move"),
         )
         .withColumn("turbulence", F.avg("move").over(recent))

@@ -65,6 +65,7 @@ class Forecaster:
         return F.log("actual_usd") - self._log_price()
 
 
+@dataclass(frozen=True)
 class Trainer:
     """Fits the forecaster as of any day, from a single pass over the signals.
 
@@ -72,23 +73,27 @@ class Trainer:
     the sums for any span of days are then a matter of adding a few small matrices.
     """
 
-    def __init__(self, signals: DataFrame):
+    sums_by_day: dict[str, list[float]]
+
+    @classmethod
+    def of(cls, signals: DataFrame) -> "Trainer":
+        """Sum the products for each day of ``signals`` that has labels."""
         move = clip(F.log("actual_usd") - F.col("level"), -MAX_TRAINING_MOVE, MAX_TRAINING_MOVE)
         columns = [F.lit(1.0), *map(F.col, SIGNALS), F.col("move")]
         sums = [F.sum(a * b) for a, b in itertools.combinations_with_replacement(columns, 2)]
         labelled = signals.where(F.col("actual_usd").isNotNull()).withColumn("move", move)
-        self._size = len(columns)
-        self._sums_by_day = sorted(labelled.groupBy("day").agg(F.array(*sums)).collect())
+        by_day = labelled.groupBy(F.col("day").cast("string")).agg(F.array(*sums))
+        return cls(dict(by_day.collect()))
 
     def fit(self, as_of: date) -> Forecaster:
         """Fit on the labels known on ``as_of``. Without any, the model forecasts no move."""
-        products = np.zeros((self._size, self._size))
-        upper = np.triu_indices(self._size)
-        for day, sums in self._sums_by_day:
-            if day + timedelta(days=HORIZON_DAYS) <= as_of:
+        size = len(SIGNALS) + 2
+        products, upper = np.zeros((size, size)), np.triu_indices(size)
+        for day, sums in sorted(self.sums_by_day.items()):
+            if day <= str(as_of - timedelta(days=HORIZON_DAYS)):
                 products[upper] += sums
         products += np.triu(products, 1).T
-        penalty = RIDGE_PENALTY * np.eye(self._size - 1)
+        penalty = RIDGE_PENALTY * np.eye(size - 1)
         solution = np.linalg.solve(products[:-1, :-1] + penalty, products[:-1, -1])
         intercept, *weights = solution.tolist()
         return Forecaster(intercept, dict(zip(SIGNALS, weights)))
@@ -97,7 +102,7 @@ class Trainer:
 def train_forecaster(signals: DataFrame, as_of: date) -> Forecaster:
     """Fit the forecaster and its range on nothing but the prices through ``as_of``."""
     known = signals.where(labelled_by(as_of))
-    model = Trainer(known).fit(as_of)
+    model = Trainer.of(known).fit(as_of)
     return model.with_range(known.agg(model.range_ends()).first()[0])
 
 

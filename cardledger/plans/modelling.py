@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardledger.jobs import training
 from cardledger.jobs.ingest import ingest_to_ledger
@@ -14,6 +15,7 @@ from cardledger.models.market_index import market_index
 from cardledger.models.neighbors import nearest_paths
 from cardledger.models.regimes import price_regimes
 from cardledger.models.smoothing import smoothed_forecast
+from cardledger.operators.runs import plan_runs, records_of
 from cardledger.operators.series import daily_prices
 from cardledger.sources.ledger import Ledger
 from cardledger.sources.partitioned import PartitionedTable
@@ -121,14 +123,15 @@ def estimate_unpriced_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_and_score_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the feeds, and replay the daily model cycle over their days.
+    """Ingest the feeds, and replay the model cycle after each one in the order of their landing.
 
-    One row per card and day: the week-ahead forecast, the day on which its model was promoted, and
-    the errors by which that day's new model won or lost.
+    One row per card and day: the week-ahead forecast, the day on which its model was promoted, the
+    errors by which that cycle's new model won or lost, and the last day that the cycle knew of.
     """
     ledger = Ledger(spark, scratch_path(spark, "ledger"))
+    fetch_runs = read_table(spark, data_dir, "fetch_runs")
     records = read_table(spark, data_dir, "feed_records")
-    ingest_to_ledger(read_table(spark, data_dir, "fetch_runs"), records, ledger)
-    log = read_table(spark, data_dir, "price_log")
-    desk = retrain_on_ledger(ledger, scratch_path(spark, "forecast_desk"), older=log)
-    return desk.forecasts.read()
+    ingest_to_ledger(fetch_runs, records, ledger)
+    landings = records_of(plan_runs(fetch_runs), records).groupBy("run_ts").agg(F.max("landed_at"))
+    log, path = read_table(spark, data_dir, "price_log"), scratch_path(spark, "forecast_desk")
+    return retrain_on_ledger(ledger, path, log, dict(landings.collect())).forecasts.read()

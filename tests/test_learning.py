@@ -7,16 +7,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardledger.jobs.retraining import ForecastDesk
-from cardledger.models.appraisal import appraise
+from cardledger.jobs.retraining import ForecastDesk, retrain_on_ledger
+from cardledger.models.appraisal import appraisal_quality, appraise
 from cardledger.models.features import price_signals
-from cardledger.models.forecaster import train_forecaster
+from cardledger.models.forecaster import Forecaster, train_forecaster
 from cardledger.models.rises import rise_quality, train_rise_model
+from cardledger.operators.series import daily_prices, dated
 from cardledger.plans import modelling
 from cardledger.plans.common_sql import daily, number
+from cardledger.sources.ledger import history_rows
 from cardledger.sources.tables import read_table
 from cardledger.workspace import materialize
-from tests.support import assert_matches_sql, assert_rows, data_files, day, frame, moment
+from tests.support import assert_matches_sql, assert_rows, data_files, day, frame, log_row, moment
 
 HELD_OUT = f"""
 WITH {daily()}
@@ -123,6 +125,18 @@ def test_every_card_is_appraised_and_none_by_its_own_price(spark, odd_dir):
     assert after != pytest.approx(before)
 
 
+def test_a_thousand_type_lines_all_have_an_effect(spark):
+    rng = random.Random(3)
+    effects = [rng.gauss(0, 1) for _ in range(1000)]
+    prices = [(n, n % 1000, math.exp(effects[n % 1000] + rng.gauss(0, 0.1))) for n in range(20_000)]
+    cards = [
+        {"card_id": f"c{n}", "type_line": f"Type {kind}", "prices": {"usd": str(usd)}}
+        for n, kind, usd in prices
+    ]
+    quality = appraisal_quality(appraise(frame(spark, "card_catalog", cards)))
+    assert quality["log_mae"] < 0.25 * quality["median_log_mae"]
+
+
 def test_a_model_is_promoted_only_if_it_is_better_and_cycles_are_not_repeated(spark, tmp_path):
     # By day 70 the drifts are steady again, but a model trained then has been misled by the turn.
     signals = signals_of(spark, drifting_prices(71, turn_on=30))
@@ -146,3 +160,34 @@ def test_every_ingested_day_gets_forecasts(spark, odd_dir):
     assert {row.day for row in rows} == {day(n) for n in (6, 44, 45, 46, 50)}
     assert len({(row.day, row.card_id) for row in rows}) == len(rows)
     assert all(0 < row.low_usd <= row.predicted_usd <= row.high_usd < math.inf for row in rows)
+
+
+def test_a_replay_equals_a_start_after_every_feed(spark, tmp_path, ledger):
+    prices = [(card, (when - day(0)).days, usd) for card, when, usd in drifting_prices(84)]
+    # One card pauses for longer than the memory's recent weeks, and one is listed late.
+    absent = {("c0", n) for n in range(36, 82)} | {("c1", n) for n in range(10)}
+    rows = [log_row(card, n, usd) for card, n, usd in prices if (card, n) not in absent]
+    log = materialize(dated(frame(spark, "price_log", rows)), "log")
+    older = log.where(F.col("day") < day(80)).drop("day", "snapshot_ts")
+    landings = [80, 82, 81, 83]
+    for n in landings:
+        feed = history_rows(log.where(F.col("day") == day(n)), F.col("snapshot_ts"), "feed")
+        ledger.history.append(feed)
+        # After the first start, the older log is not read again.
+        unreadable = older.withColumn("usd", F.raise_error(F.lit("read")).cast("double"))
+        live = retrain_on_ledger(ledger, str(tmp_path / "live"), unreadable if n > 80 else older)
+    landed_at = {moment(n): moment(90 + place) for place, n in enumerate(landings)}
+    replay = retrain_on_ledger(ledger, str(tmp_path / "replay"), older, landed_at)
+    assert live.finished_runs() == replay.finished_runs() == list(landed_at)
+    assert_rows(live.forecasts.read(), replay.forecasts.read().collect())
+    cycles = live.forecasts.read().select("day", "as_of").distinct()
+    assert_rows(cycles, [(day(n), day(max(n, 82) if n > 80 else n)) for n in landings])
+
+    everything = price_signals(daily_prices(log), day(0)).where(F.col("day") == day(83))
+    expected = Forecaster(**live.last_decision()["model"]).forecast(everything)
+    latest = live.forecasts.read().where(F.col("day") == day(83))
+    assert_rows(latest.select("card_id", "high_usd"), expected["card_id", "high_usd"].collect())
+
+    before = data_files(tmp_path)
+    retrain_on_ledger(ledger, str(tmp_path / "live"), unreadable)
+    assert data_files(tmp_path) == before
