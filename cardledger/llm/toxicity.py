@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.arrays import SortedHashes, chain, firsts, sigmoid, slide, sums
+from cardledger.llm.arrays import SortedHashes, chain, firsts, mix, sigmoid, slide, sums
 from cardledger.llm.batches import annotate, to_hashes, valid_text
 from cardledger.llm.counting import count_keys, partial_counts
 from cardledger.llm.examples import labelled_texts
@@ -34,23 +34,40 @@ LOG_RATIO_SCALE = 0.05
 SLOPE_PENALTY = 1e-2
 
 
+@dataclass(frozen=True)
+class BigramModel:
+    """One class's discounted bigram shares, and what each context leaves to the continuations.
+
+    A bigram is numbered as a cell of the square table of symbols. ``shares`` ends with a 0.
+    """
+
+    seen: SortedHashes
+    shares: np.ndarray
+    backoffs: np.ndarray
+    continuations: np.ndarray
+
+    def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
+        """The probability of each bigram's second symbol after its first."""
+        previous, current = np.divmod(bigrams, len(self.backoffs))
+        own = self.shares.take(self.seen.find(mix(bigrams)))
+        return own + self.backoffs.take(previous) * self.continuations.take(current)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Both bigram models, and the logistic curve that turns their difference into a score.
 
-    ``log_probabilities`` is indexed by class, previous symbol and symbol. The symbols are the
-    ``expressions``, then the boundary of a text, and last the one for all shared words.
+    Their symbols are the ``expressions``, the boundary of a text, and the one for all other words.
     """
 
     expressions: SortedHashes
-    log_probabilities: np.ndarray
+    ordinary: BigramModel
+    toxic: BigramModel
     slope: float = 1.0
     intercept: float = 0.0
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_expressions: int = 1500
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 200_000) -> ToxicityModel:
     """Fit both models on at most ``max_examples`` of ``labels``, where 1 means toxic.
 
     Copies and most near copies of a text count once. Without examples of both classes, every text
@@ -58,8 +75,9 @@ def fit_toxicity(
     """
     sample = labelled_texts(docs, labels, max_examples).withColumn("text", valid_text())
     with staged(_one_per_family(sample), "examples") as examples:
-        expressions = _telling_expressions(examples, max_expressions)
-        model = ToxicityModel(expressions, kneser_ney(_count_bigrams(examples, expressions)))
+        expressions = _telling_expressions(examples)
+        classes = kneser_ney(*_count_bigrams(examples, expressions), len(expressions) + 2)
+        model = ToxicityModel(expressions, *classes)
         ratios = score_toxicity(examples, model).groupBy(F.round("log_ratio", 3), "label").count()
         slope, intercept = _calibrate(*np.array(sorted(ratios.collect())).reshape(-1, 3).T)
     return replace(model, slope=slope, intercept=intercept)
@@ -74,27 +92,32 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score_slice(texts: pa.Array) -> dict:
         bigrams, offsets = _bigrams(texts, model.expressions)
-        ordinary, toxic = (sums(table.take(bigrams), offsets) for table in model.log_probabilities)
+        odds = model.toxic.probabilities(bigrams) / model.ordinary.probabilities(bigrams)
         n_tokens = np.diff(offsets)
-        ratio = np.where(n_tokens > 1, (toxic - ordinary) / n_tokens, 0)
+        ratio = np.where(n_tokens > 1, sums(np.log(odds), offsets) / n_tokens, 0)
         return {"log_ratio": ratio, "score": sigmoid(model.slope * _tame(ratio) + model.intercept)}
 
     return annotate(docs, score_slice, "log_ratio double, score double")
 
 
-def kneser_ney(bigram_counts: np.ndarray) -> np.ndarray:
-    """Interpolated log-probabilities from counts by class, previous symbol and symbol."""
-    seen = bigram_counts > 0
-    shared = _interpolate(seen.any(axis=0).sum(axis=0), 1 / seen.shape[-1])
-    own = _interpolate(seen.sum(axis=1), shared)
-    return np.log(_interpolate(bigram_counts, own[:, None, :]), dtype=np.float32)
+def kneser_ney(keys: np.ndarray, counts: np.ndarray, n_symbols: int) -> list[BigramModel]:
+    """The ordinary and the toxic model, from counted bigrams with their label as a last bit."""
+    bigrams, is_toxic = keys >> 1, keys & 1 == 1
+
+    def continuations(distinct: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+        n = np.bincount(distinct % n_symbols, minlength=n_symbols)
+        shares = np.maximum(n - DISCOUNT, 0) / max(n.sum(), 1)
+        return shares + (1 - shares.sum()) * lower
 
+    def estimate(seen: np.ndarray, n: np.ndarray) -> BigramModel:
+        previous = seen // n_symbols
+        shares = (n - DISCOUNT) / np.bincount(previous, n)[previous]
+        backoffs = 1 - np.bincount(previous, shares, n_symbols)
+        lower = continuations(seen, shared)
+        return BigramModel(SortedHashes(mix(seen)), np.append(shares, 0), backoffs, lower)
 
-def _interpolate(counts: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-    """Discount the counts along the last axis, and share out what that frees by ``lower``."""
-    total = counts.sum(axis=-1, keepdims=True)
-    freed = np.where(total > 0, DISCOUNT * np.count_nonzero(counts, axis=-1, keepdims=True), 1)
-    return (np.maximum(counts - DISCOUNT, 0) + freed * lower) / np.maximum(total, 1)
+    shared = continuations(np.unique(bigrams), 1 / n_symbols)
+    return [estimate(bigrams[own], counts[own]) for own in (~is_toxic, is_toxic)]
 
 
 def _forms(words: Tokens) -> list[np.ndarray]:
@@ -129,7 +152,7 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
     return ranked.where(F.col("rank") == 1).select("label", "text")
 
 
-def _telling_expressions(examples: DataFrame, limit: int) -> SortedHashes:
+def _telling_expressions(examples: DataFrame) -> SortedHashes:
     """The words and stems that toxic texts use significantly more. A text uses each word once."""
 
     def uses(batch: pa.RecordBatch) -> np.ndarray:
@@ -156,8 +179,8 @@ def _telling_expressions(examples: DataFrame, limit: int) -> SortedHashes:
         # More texts hold more expressions, of which more look telling by chance.
         significant = g >= max(MIN_G, 3 * math.log(examples.count()))
         frequent = toxic / all_toxic >= MIN_RATE_RATIO * ordinary / all_ordinary
-        chosen = usage.where(frequent & significant).orderBy(g.desc(), "form").limit(limit)
-        return SortedHashes(to_hashes(chosen.select("form").toArrow()["form"]))
+        chosen = usage.where(frequent & significant).select("form").toArrow()
+        return SortedHashes(np.sort(to_hashes(chosen["form"])))
 
 
 def _log_likelihood(hits: Column, trials: int) -> Column:
@@ -165,18 +188,15 @@ def _log_likelihood(hits: Column, trials: int) -> Column:
     return sum(F.when(k > 0, k * F.log(k / trials)).otherwise(0) for k in (hits, trials - hits))
 
 
-def _count_bigrams(examples: DataFrame, expressions: SortedHashes) -> np.ndarray:
-    n_symbols = len(expressions) + 2
+def _count_bigrams(examples: DataFrame, expressions: SortedHashes) -> list[np.ndarray]:
+    """The input of ``kneser_ney``. Without expressions it is empty, so both models are the same."""
 
-    def cells(batch: pa.RecordBatch) -> np.ndarray:
+    def labelled_bigrams(batch: pa.RecordBatch) -> np.ndarray:
         bigrams, offsets = _bigrams(batch["text"], expressions)
-        return bigrams + np.repeat(batch["label"].to_numpy(), np.diff(offsets)) * n_symbols**2
+        return bigrams << 1 | np.repeat(batch["label"].to_numpy(), np.diff(offsets))
 
-    table = np.zeros((2, n_symbols, n_symbols), np.int64)
-    if expressions:
-        totals = count_keys(examples, cells).toArrow()
-        table.flat[totals["key"].to_numpy()] = totals["n"].to_numpy()
-    return table
+    totals = count_keys(examples if expressions else examples.limit(0), labelled_bigrams)
+    return [column.to_numpy() for column in totals.toArrow().sort_by("key").columns]
 
 
 def _tame(ratios: np.ndarray) -> np.ndarray:

@@ -5,12 +5,21 @@ import random
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
+SCHEMAS = {
+    "documents": "doc_id int64, text string, lang string, source string, n_chars int64",
+    "labels": "doc_id int64, quality int32, toxic int32",
+    "benchmark": "item_id int64, text string",
+}
+
 # Made up for the tests: texts that are empty, blank, or full of unusual characters.
 ODD_TEXTS = [
     None,
@@ -56,6 +65,17 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.withColumns({name: F.lit("mine") for name in [*CLASHING, "odd.name"]})
 
 
+def write_corpus(folder: Path, docs: list, labels: list, items: list, extra: Sequence = ()) -> str:
+    """Write the three tables from rows, with ``extra`` constant columns in each."""
+    for (name, schema), rows in zip(SCHEMAS.items(), (docs, labels, items)):
+        fields = pa.schema(tuple(field.split()) for field in schema.split(", "))
+        table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+        for column in extra:
+            table = table.append_column(column, pa.repeat("mine", len(table)))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def edit_distance_within(pattern: Sequence, text: Sequence) -> int:
     """The least edit distance between the pattern and any run of the text."""
     row = [0] * (len(text) + 1)
@@ -71,10 +91,11 @@ def jaccard_classes(rows: Sequence[tuple[int, str | None]]) -> list[tuple[int, i
     sets = []
     for _, text in rows:
         words = words_of((text or "").lower())
-        sets.append({tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))})
+        sets.append({" ".join(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))})
     classes, n_links = [doc_id for doc_id, _ in rows], Counter()
     for i, j in itertools.combinations(range(len(rows)), 2):
-        if sets[i] and 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j]):
+        small, large = sorted([sets[i], sets[j]], key=len)
+        if small and 9 * len(small & large) >= 4 * (len(small) + len(large)):
             n_links.update([i, j])
             united = classes[i], classes[j]
             classes = [min(united) if own in united else own for own in classes]
