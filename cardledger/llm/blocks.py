@@ -20,7 +20,7 @@ from cardledger.llm.arrays import SortedHashes, firsts, mix, slide, whole_window
 from cardledger.llm.batches import ROW_BYTES, other_columns, to_hashes, valid_text
 
 BLOCK_BYTES = 1 << 22
-BLOCKS_PER_TASK = 8
+BLOCKS_PER_TASK = 64
 SLAB_SYMBOLS = 1 << 15
 
 
@@ -65,6 +65,7 @@ class Blocks:
 
     rows: DataFrame
     count: int
+    n_tasks: int
 
     @staticmethod
     def deal(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
@@ -76,7 +77,8 @@ class Blocks:
         count = max(n_bytes // block_bytes + 1, 2 * least)
         rows = rows.withColumn("block", F.pmod(F.hash("doc_id", "text"), count))
         rows = rows.withColumn("text_hash", F.xxhash64("text"))
-        return Blocks(rows.repartition(max(count // BLOCKS_PER_TASK, least), "block"), count)
+        n_tasks = max(count // BLOCKS_PER_TASK, least)
+        return Blocks(rows.repartition(n_tasks, "block"), count, n_tasks)
 
     def apply(
         self, step: Callable[..., dict], schema: str, answers: DataFrame | None = None

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardledger.llm.arrays import (
     firsts,
@@ -57,10 +58,12 @@ def remove_earlier_matches(
     blocks = Blocks.deal(docs, block_bytes)
     anchors = blocks.recurring_anchors(lambda block: _runs(_documents(block)[1], min_bytes))
     pieces = blocks.apply(partial(_cut_pieces, min_bytes), _PIECES, anchors)
-    shards = pieces.repartition(blocks.count // 2, "route").sortWithinPartitions(*_PLACE)
-    scan = partial(_scan_shard, min_bytes)
-    matches = shards.select("block", "start", "end", "text").mapInArrow(
-        scan, "block int, start long, end long"
+    matches = (
+        pieces.repartition(blocks.n_tasks, "route")
+        .withColumn("shard", F.pmod("route", blocks.count // blocks.n_tasks))
+        .sortWithinPartitions("shard", *_PLACE)
+        .select("shard", "block", "start", "end", "text")
+        .mapInArrow(partial(_scan_shards, min_bytes), "block int, start long, end long")
     )
     schema = "text string, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
     return blocks.finish(_remove_spans, schema, matches)
@@ -121,6 +124,17 @@ def _cut_pieces(width: int, block: pa.Table, anchors: pa.Table) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def _scan_shards(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scan a task's shards one after the other. There are about as many shards as blocks."""
+    parts = (
+        (shard, batch.filter(pc.equal(batch["shard"], shard)).drop_columns("shard"))
+        for batch in batches
+        for shard in pc.unique(batch["shard"]).to_pylist()
+    )
+    for _, own in itertools.groupby(parts, key=lambda part: part[0]):
+        yield from _scan_shard(width, (batch for _, batch in own))
+
+
 def _scan_shard(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The spans of a shard's pieces that match something earlier in it."""
     index, seen = SuffixIndex(width), {b""}
