@@ -30,6 +30,7 @@ BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512)
 SLICE_BYTES = 1 << 21
 
 _NO_MERGE = np.iinfo(np.int32).max
+_TOKEN_IDS = "token_ids array<int>"
 
 
 class Vocabulary:
@@ -72,13 +73,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def encode_slice(texts: pa.Array) -> dict:
-        split = regex.compile(vocabulary.pattern).findall
-        pieces = pa.array((split(text) for text in texts.to_pylist()), pa.list_(pa.string()))
-        distinct = pieces.values.dictionary_encode()
-        encoded = _encode_pieces(distinct.dictionary, vocabulary).take(distinct.indices)
-        return {"token_ids": to_lists(encoded.values, encoded.offsets.take(pieces.offsets))}
+        return {"token_ids": _encode(texts, vocabulary)}
 
-    return annotate(docs, encode_slice, "token_ids array<int>", size=SLICE_BYTES)
+    return annotate(docs, encode_slice, _TOKEN_IDS, size=SLICE_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -86,16 +83,42 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null array gives no bytes. An id that is null or not in the vocabulary is an error.
     """
-    tokens = vocabulary.tokens
+    ids = [F.col("token_ids")]
+    return annotate(rows, lambda own: {"decoded": _decode(own, vocabulary)}, "decoded binary", ids)
 
-    def decode_slice(ids: pa.Array) -> dict:
-        found = tokens.take(ids.flatten())
-        if found.null_count:
-            raise ValueError("A token id is null or not in the vocabulary.")
-        parts = to_lists(found, offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy()))
-        return {"decoded": pc.binary_join(parts, pa.scalar(b"", tokens.type))}
 
-    return annotate(rows, decode_slice, "decoded binary", [F.col("token_ids")])
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker, which halves the memory of a task.
+
+    If ``packed``, ``token_ids`` is binary, with each id as a little-endian 32-bit integer.
+    """
+
+    def code_slice(texts: pa.Array) -> dict:
+        ids = _encode(texts, vocabulary)
+        return {"token_ids": _pack(ids) if packed else ids, "decoded": _decode(ids, vocabulary)}
+
+    token_ids = "token_ids binary" if packed else _TOKEN_IDS
+    return annotate(docs, code_slice, f"{token_ids}, decoded binary", size=SLICE_BYTES)
+
+
+def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    split = regex.compile(vocabulary.pattern).findall
+    pieces = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
+    distinct = pa.concat_arrays(pieces).dictionary_encode()
+    encoded = _encode_pieces(distinct.dictionary, vocabulary).take(distinct.indices)
+    return to_lists(encoded.values, encoded.offsets.take(offsets_of(list(map(len, pieces)))))
+
+
+def _decode(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    found = vocabulary.tokens.take(ids.flatten())
+    if found.null_count:
+        raise ValueError("A token id is null or not in the vocabulary.")
+    parts = to_lists(found, offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy()))
+    return pc.binary_join(parts, pa.scalar(b"", found.type))
+
+
+def _pack(ids: pa.Array) -> list[bytes]:
+    return [row.astype("<u4").tobytes() for row in ids.to_numpy(zero_copy_only=False)]
 
 
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:

@@ -4,17 +4,13 @@ The queries that learn something hold out one fold of the documents, and say so
 that their accuracy can be measured on those.
 """
 
-import hashlib
 import os
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.llm import byte_bpe
-from cardledger.llm.batches import annotate
 from cardledger.llm.decontamination import find_contamination, summarize_contamination
 from cardledger.llm.examples import in_fold
 from cardledger.llm.jaccard_join import similarity_classes
@@ -72,13 +68,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    vocabulary = default_vocabulary()
-    encoded = byte_bpe.encode(read_corpus_table(spark, data_dir), vocabulary)
-    decoded = byte_bpe.decode(encoded.select("doc_id", "token_ids"), vocabulary)
-    digested = decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
-    digested = annotate(digested, _digest_ids, "ids_sha256 string", [F.col("token_ids")])
-    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return digested.select("doc_id", n_tokens, "ids_sha256", "decoded_sha256")
+    return byte_bpe.round_trip(_texts(spark, data_dir), default_vocabulary(), packed=True).select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +140,3 @@ def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Co
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
-
-
-def _digest_ids(ids: pa.Array) -> dict:
-    rows = ids.to_numpy(zero_copy_only=False)
-    return {"ids_sha256": [hashlib.sha256(np.asarray(row, "<u4")).hexdigest() for row in rows]}
