@@ -63,8 +63,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no tokens.
     """
-    vocabulary = default_vocabulary()
-    coded = byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    coded = byte_bpe.round_trip(docs.select("doc_id", "text"), default_vocabulary())
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return coded.select("doc_id", "token_ids", n_tokens, intact.alias("round_trip_ok"))
