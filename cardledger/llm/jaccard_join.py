@@ -3,10 +3,10 @@
 Copies are collapsed first. An LSH forest proposes the candidates among the distinct texts, and each
 candidate pair is verified exactly, once, for the first tree in which its texts meet.
 
-No pair ever becomes a row. A node of the forest is cut into slices of bounded size, a task compares
-two slices by a matrix product, and it returns for each text only its number of links and one edge
-that keeps it connected. Nodes with the same smallest member share their tasks, so that a group of
-near copies is sent once and not for every tree.
+No pair ever becomes a row. The forest's nodes with the same smallest member form a group, so that
+near copies are sent once and not for every tree. A group is cut into slices of bounded size, a task
+compares two slices by a matrix product, and it returns for each text only its number of links and
+one edge that keeps it connected.
 """
 
 import itertools
@@ -26,12 +26,12 @@ from cardledger.operators.skew import lookup_join
 from cardledger.workspace import materialize, staged
 
 # A slice holds about this many texts or this many shingles, whichever is reached first.
-SLICE_TEXTS = 512
+SLICE_TEXTS = 256
 SLICE_SHINGLES = 1 << 19
 MATRIX_COLUMNS = 1 << 12
 
 _ROW = ["doc_id", "text_hash"]
-_TILE = ["leader", "n_slices", "first_slice", "second_slice"]
+_TILE = ["leader", "first_slice", "second_slice"]
 _LINKS = "doc_id long, text_hash long, n long, peer struct<doc_id:long,text_hash:long>"
 
 
@@ -59,8 +59,8 @@ def similarity_classes(
         def verify(tile: pa.Table) -> pa.Table:
             return _verify_tile(tile, width, threshold, depth)
 
-        with staged(leaves, "leaves") as leaves:
-            links = _tiles(leaves, texts, rows).groupBy(*_TILE).applyInArrow(verify, _LINKS)
+        with staged(leaves, "leaves") as leaves, staged(_members(leaves), "members") as members:
+            links = _tiles(members, texts, rows).groupBy(*_TILE).applyInArrow(verify, _LINKS)
             with staged(links, "links") as links:
                 return materialize(_classes(signed, texts, links), "classes")
 
@@ -81,31 +81,30 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     return grouped.agg(first, F.count("*").alias("copies")).select("digest", "copies", "first.*")
 
 
-def _tiles(leaves: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
-    """Send each text to every pair of slices that its own slice is in.
-
-    ``trees`` has a bit for each tree whose node the text is in the tile for. The number of slices
-    is a power of two, so that nodes of similar size are sliced alike.
-    """
-    load = F.sum(F.greatest(F.col("n_shingles"), F.lit(SLICE_SHINGLES // SLICE_TEXTS)))
-    doublings = F.greatest(F.ceil(F.log2(load / SLICE_SHINGLES)), F.lit(0))
-    n_slices = F.pow(2, doublings).cast("int").alias("n_slices")
-    nodes = (
-        leaves.groupBy("tree", "node")
-        .agg(F.min("doc_id").alias("leader"), n_slices, F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-    )
-    members = (
-        lookup_join(leaves, nodes, ["tree", "node"])
-        .groupBy(*_ROW, "leader", "n_slices")
+def _members(leaves: DataFrame) -> DataFrame:
+    """Each text once per ``leader`` of its nodes, with a bit in ``trees`` for each such node."""
+    leader = F.when(F.count("*") > 1, F.min("doc_id")).alias("leader")
+    shared = leaves.groupBy("tree", "node").agg(leader).dropna()
+    return (
+        lookup_join(leaves, shared, ["tree", "node"])
+        .groupBy(*_ROW, "n_shingles", "leader")
         .agg(F.bit_or(F.expr("shiftleft(1L, tree)")).alias("trees"))
+    )
+
+
+def _tiles(members: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Send each member of a group to every pair of slices that its own slice is in."""
+    load = F.sum(F.greatest(F.col("n_shingles") / SLICE_SHINGLES, F.lit(1 / SLICE_TEXTS)))
+    groups = members.groupBy("leader").agg(F.ceil(load).alias("n_slices"))
+    dealt = (
+        lookup_join(members, groups, ["leader"])
         .join(texts.select(*_ROW, "labels", "copies"), _ROW)
         .join(rows.dropDuplicates(_ROW), _ROW)
         .withColumn("slice", F.pmod(F.hash(*_ROW), F.col("n_slices")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
     )
     pair = {"first_slice": F.least("slice", "other"), "second_slice": F.greatest("slice", "other")}
-    return members.withColumns(pair).drop("other")
+    return dealt.withColumns(pair).drop("other")
 
 
 def _verify_tile(tile: pa.Table, width: int, threshold: float, depth: int) -> pa.Table:
