@@ -5,10 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardledger.functions.columns import let
-
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
-
 # The JSON numbers that decoding would respell: those with a fraction or an exponent, and -0.
 _RESPELT_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
 
@@ -22,29 +18,26 @@ OVERRIDDEN = "(overridden)"
 def decode_json(text: Column, schema: str) -> Column:
     """Decode text that is exactly one JSON value of the given type; anything else gives null.
 
-    ``from_json`` stops after the first value, so it accepts trailing junk and glued records.
-    Here the text is decoded inside an envelope that keeps its two keys only if the text ended where
-    it should. The second key is a hash of the text, so the text cannot supply it.
+    Spark's parsers stop after the first value, so they accept trailing junk and glued records.
+    Here the text is parsed as the first element of an array, whose second is reached only if the
+    text ended where it should. That element is a hash of the text, so the text cannot supply it.
 
-    The last of two equal keys wins. Variants refuse such keys unless the session allows them, so a
-    text that fails is tried once more with its overridden keys renamed.
+    The last of two equal keys wins, and a bare NaN or Infinity passes. Variants refuse those, so a
+    text that fails for no other reason is tried once more in a form that they take.
     """
 
-    def enveloped(content: Column) -> Column:
-        return F.concat(F.lit('{"content":['), content, F.lit('],"'), seal, F.lit('":0}'))
-
-    def content_of(parsed: Column) -> Column:
-        is_whole = parsed["corrupt"].isNull() & (F.size(parsed["content"]) == 1)
-        return F.when(is_whole, parsed["content"][0])
-
     def attempt(found: Column, is_retry: Column) -> Column:
-        content = F.when(is_retry, _rename_overridden_keys(text)).otherwise(text)
-        fields = f"content array<{schema}>, corrupt string"
-        return F.coalesce(found, let(F.from_json(enveloped(content), fields, _OPTIONS), content_of))
+        is_json = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+        content = F.when(~is_retry, text).when(is_json, _fit_for_variants(text))
+        return F.coalesce(found, F.try_parse_json(F.concat(F.lit("["), content, tail)))
+
+    def content_of(envelope: Column) -> Column:
+        sealed = F.try_variant_get(envelope, "$[1]", "bigint") == seal
+        return F.when(sealed, F.try_variant_get(envelope, "$[0]", schema))
 
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.json_object_keys(enveloped(text)) == F.array(F.lit("content"), seal)
-    return F.when(sealed, F.aggregate(F.lit([False, True]), F.lit(None).cast(schema), attempt))
+    seal = F.xxhash64(text)
+    tail = F.concat(F.lit(","), seal.cast("string"), F.lit("]"))
+    return F.aggregate(F.lit([False, True]), F.lit(None).cast("variant"), attempt, content_of)
 
 
 def decode_data_list(body: Column, element_schema: str) -> Column:
@@ -87,15 +80,19 @@ def json_type(value: Column) -> Column:
     )
 
 
-def _rename_overridden_keys(text: Column) -> Column:
-    """Go through a JSON text backwards, and rename each key that its object has shown already."""
+def _fit_for_variants(text: Column) -> Column:
+    """Going backwards, rename each key that its object has shown already; quote NaN and such."""
 
     def step(state: Column, token: Column) -> Column:
         rest, depth, seen = state["rest"], state["depth"], state["seen"]
         key = F.struct(depth.alias("depth"), F.btrim(token, F.lit(" \t\r\n:")).alias("name"))
         is_key, opens, closes = token.endswith(":"), token == "{", token == "}"
         renamed = F.concat(F.lit(f'"{OVERRIDDEN}'), F.octet_length(rest), F.lit('":'))
-        spelt = F.when(is_key & F.array_contains(seen, key), renamed).otherwise(token)
+        spelt = (
+            F.when(is_key & F.array_contains(seen, key), renamed)
+            .when(token.startswith('"'), token)
+            .otherwise(F.regexp_replace(token, "NaN|-?Infinity", '"$0"'))
+        )
         outer = F.filter(seen, lambda other: other["depth"] < depth)
         seen = F.when(is_key, F.array_append(seen, key)).when(opens, outer).otherwise(seen)
         depth += closes.cast("int") - opens.cast("int")

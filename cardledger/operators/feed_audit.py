@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.functions.columns import let, once
+from cardledger.functions.columns import once
 from cardledger.functions.json_text import OVERRIDDEN, decode_json, json_type
 from cardledger.functions.prices import extract_usd
 from cardledger.operators.series import by_day
@@ -99,15 +99,8 @@ def _change(day: Column, change: Column, old_usd: Column, new_usd: Column) -> Co
 
 
 def _typed_paths(json_object: Column, prefix: str) -> Column:
-    def without_overridden(entries: Column) -> Column:
-        def holds(entry: Column, place: Column) -> Column:
-            later = F.slice(entries["key"], place + 2, F.size(entries))
-            return ~entry["key"].startswith(OVERRIDDEN) & ~F.array_contains(later, entry["key"])
-
-        return F.filter(entries, holds)
-
     described = F.transform(
-        let(F.map_entries(json_object), without_overridden),
+        F.filter(F.map_entries(json_object), lambda entry: ~entry["key"].startswith(OVERRIDDEN)),
         lambda entry: F.struct(
             F.concat(F.lit(prefix), entry["key"]).alias("path"),
             json_type(entry["value"]).alias("json_type"),

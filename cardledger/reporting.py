@@ -11,7 +11,7 @@ from cardledger.workspace import shared_folder
 
 # The session setting that names the folder for reports. No job ever removes them.
 REPORT_DIR = "spark.cardledger.reportDir"
-PREVIEW_ROWS = 10
+PREVIEW_ROWS = 50
 
 
 def warn_about(logger: logging.Logger, rows: DataFrame, subject: str) -> str:

@@ -52,7 +52,7 @@ def test_record_by_record_steps_do_not_shuffle(spark, as_if_large, odd_dir, quer
 
 
 def test_a_record_is_parsed_once(spark, as_if_large, odd_dir):
-    assert plan_of(ingestion.validate_feed_records(spark, odd_dir)).count("from_json(") == 1
+    assert plan_of(ingestion.validate_feed_records(spark, odd_dir)).count("parseJson(") == 1
 
 
 def test_the_log_is_pruned_filtered_and_combined_before_shuffling(spark, as_if_large, odd_dir):
