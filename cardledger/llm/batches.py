@@ -17,6 +17,9 @@ SLICE_BYTES = 1 << 19
 # Each row counts this much more than its length, which bounds the rows of a slice as well.
 ROW_BYTES = 512
 
+# What tells rows apart even where ids are null or repeated.
+ROW_KEY = ["doc_id", "text_hash"]
+
 
 def valid_text() -> Column:
     """The ``text`` column with null as the empty text, and U+FFFD for bytes that aren't UTF-8."""
@@ -24,7 +27,7 @@ def valid_text() -> Column:
 
 
 def text_hash() -> Column:
-    """Together with ``doc_id``, this tells rows apart even where ids are null or repeated."""
+    """The second column of ``ROW_KEY``."""
     return F.xxhash64(valid_text()).alias("text_hash")
 
 

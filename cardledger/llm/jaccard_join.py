@@ -6,9 +6,10 @@ candidate pair is verified exactly, once, for the first tree in which its texts
 No pair ever becomes a row. The forest's nodes with the same smallest member form a group, so that
 near copies are sent once and not for every tree. A group is cut into slices of bounded size, a task
 compares two slices by a matrix product, and it returns for each text only its number of links and
-one edge that keeps it connected.
+one edge that keeps it connected. The pairs within a clique (see ``cliques``) need no task at all.
 """
 
+import contextlib
 import itertools
 import uuid
 from functools import partial
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from cardledger.llm import lsh_forest
 from cardledger.llm.arrays import owners
-from cardledger.llm.batches import annotate, text_hash, to_matrix, valid_text
+from cardledger.llm.batches import ROW_KEY, annotate, text_hash, to_matrix, valid_text
+from cardledger.llm.cliques import clique_links, find_cliques
 from cardledger.operators.identity import connected_components
 from cardledger.operators.skew import lookup_join
 from cardledger.workspace import materialize, staged
@@ -30,7 +32,6 @@ SLICE_TEXTS = 256
 SLICE_SHINGLES = 1 << 19
 MATRIX_COLUMNS = 1 << 12
 
-_ROW = ["doc_id", "text_hash"]
 _TILE = ["leader", "first_slice", "second_slice"]
 _LINKS = "doc_id long, text_hash long, n long, peer struct<doc_id:long,text_hash:long>"
 
@@ -52,23 +53,31 @@ def similarity_classes(
     sign = partial(lsh_forest.signatures, width, threshold)
     signed = annotate(rows, sign, lsh_forest.SIGNATURE).drop("text")
     signed = signed.withColumn("digest", F.when(F.col("doc_id").isNotNull(), F.col("digest")))
-    with staged(signed, "signatures") as signed, staged(_distinct_texts(signed), "texts") as texts:
-        depth = lsh_forest.shorten_prefixes(texts, threshold, target_recall)
-        leaves = lsh_forest.shared_nodes(texts.select(*_ROW, "n_shingles", "labels"), depth)
+    with contextlib.ExitStack() as tables:
+
+        def store(table: DataFrame, label: str) -> DataFrame:
+            return tables.enter_context(staged(table, label))
 
         def verify(tile: pa.Table) -> pa.Table:
             return _verify_tile(tile, width, threshold, depth)
 
-        with staged(leaves, "leaves") as leaves, staged(_members(leaves), "members") as members:
-            links = _tiles(members, texts, rows).groupBy(*_TILE).applyInArrow(verify, _LINKS)
-            with staged(links, "links") as links:
-                return materialize(_classes(signed, texts, links), "classes")
+        signed = store(signed, "signatures")
+        texts = store(_distinct_texts(signed), "texts")
+        depth = lsh_forest.shorten_prefixes(texts, threshold, target_recall)
+        leaves = lsh_forest.shared_nodes(texts.select(*ROW_KEY, "n_shingles", "labels"), depth)
+        members = store(_members(store(leaves, "leaves")), "members")
+        candidates = texts.select(*ROW_KEY, "labels", "copies").join(members, ROW_KEY, "semi")
+        candidates = store(candidates.join(rows.dropDuplicates(ROW_KEY), ROW_KEY), "candidates")
+        cliques = store(find_cliques(members, candidates, width, threshold, SLICE_TEXTS), "cliques")
+        tiles = _tiles(members.join(cliques.drop("copies"), ROW_KEY, "left"), candidates)
+        links = tiles.groupBy(*_TILE).applyInArrow(verify, _LINKS).union(clique_links(cliques))
+        return materialize(_classes(signed, texts, store(links, "links")), "classes")
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their class, a repeated row only once."""
     key = ["doc_id", f"text_hash_{uuid.uuid4().hex}"]
-    others = classes.where(F.col("doc_id") != F.col("class_id")).select(*_ROW).toDF(*key)
+    others = classes.where(F.col("doc_id") != F.col("class_id")).select(*ROW_KEY).toDF(*key)
     distinct = docs.withColumn(key[1], text_hash()).dropDuplicates(key)
     same = [distinct[name] == others[name] for name in key]
     return distinct.join(others, same, "anti").drop(key[1])
@@ -76,35 +85,49 @@ def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _distinct_texts(signed: DataFrame) -> DataFrame:
     """The first row with each set of shingles, and how many rows have that set."""
-    first = F.min(F.struct(*_ROW, "n_shingles", "labels", "probe_depth")).alias("first")
+    first = F.min(F.struct(*ROW_KEY, "n_shingles", "labels", "probe_depth")).alias("first")
     grouped = signed.where(F.col("digest").isNotNull()).groupBy("digest")
     return grouped.agg(first, F.count("*").alias("copies")).select("digest", "copies", "first.*")
 
 
 def _members(leaves: DataFrame) -> DataFrame:
-    """Each text once per ``leader`` of its nodes, with a bit in ``trees`` for each such node."""
-    leader = F.when(F.count("*") > 1, F.min("doc_id")).alias("leader")
-    shared = leaves.groupBy("tree", "node").agg(leader).dropna()
+    """Each text once per ``leader`` of its nodes, with those nodes' ``trees`` and ``company``."""
+    summary = F.min("doc_id").alias("leader"), F.count("*").alias("size")
+    shared = leaves.groupBy("tree", "node").agg(*summary).where(F.col("size") > 1)
     return (
         lookup_join(leaves, shared, ["tree", "node"])
-        .groupBy(*_ROW, "n_shingles", "leader")
-        .agg(F.bit_or(F.expr("shiftleft(1L, tree)")).alias("trees"))
+        .groupBy(*ROW_KEY, "n_shingles", "leader")
+        .agg(F.bit_or(F.expr("shiftleft(1L, tree)")).alias("trees"), F.sum("size").alias("company"))
     )
 
 
-def _tiles(members: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
-    """Send each member of a group to every pair of slices that its own slice is in."""
-    load = F.sum(F.greatest(F.col("n_shingles") / SLICE_SHINGLES, F.lit(1 / SLICE_TEXTS)))
-    groups = members.groupBy("leader").agg(F.ceil(load).alias("n_slices"))
-    dealt = (
-        lookup_join(members, groups, ["leader"])
-        .join(texts.select(*_ROW, "labels", "copies"), _ROW)
-        .join(rows.dropDuplicates(_ROW), _ROW)
-        .withColumn("slice", F.pmod(F.hash(*_ROW), F.col("n_slices")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Send each member of a group to every pair of slices that its own slice is in.
+
+    The group's largest clique fills the inner slices, which meet only the outer ones.
+    """
+    load = F.sum(F.greatest("n_shingles", F.lit(SLICE_SHINGLES // SLICE_TEXTS))).alias("load")
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique")))
+    inner_load = F.coalesce(largest["load"], F.lit(0))
+    loads = members.groupBy("leader", "clique").agg(load)
+    groups = loads.groupBy("leader").agg(
+        largest["clique"].alias("inner_clique"),
+        F.ceil(inner_load / SLICE_SHINGLES).alias("n_inner"),
+        F.ceil((F.sum("load") - inner_load) / SLICE_SHINGLES).alias("n_outer"),
     )
+    n_inner, n_outer, draw = F.col("n_inner"), F.col("n_outer"), F.xxhash64(*ROW_KEY)
+    is_inner = F.col("clique") == F.col("inner_clique")
+    own = F.when(is_inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
+    n_met = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
     pair = {"first_slice": F.least("slice", "other"), "second_slice": F.greatest("slice", "other")}
-    return dealt.withColumns(pair).drop("other")
+    return (
+        lookup_join(members, groups.where(n_outer > 0), ["leader"])
+        .join(texts, ROW_KEY)
+        .withColumn("slice", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
+        .withColumns(pair)
+        .select(*_TILE, "slice", "trees", "clique", *texts.columns)
+    )
 
 
 def _verify_tile(tile: pa.Table, width: int, threshold: float, depth: int) -> pa.Table:
@@ -121,17 +144,19 @@ def _verify_tile(tile: pa.Table, width: int, threshold: float, depth: int) -> pa
         parts = itertools.product(first, second)
     nodes = to_matrix(tile["labels"]) >> lsh_forest.dropped_bits(depth)
     trees, copies = tile["trees"].to_numpy(), tile["copies"].to_numpy()
+    clique, in_clique = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_valid().to_numpy()
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for left, right in parts:
         meetings = nodes[left, None] == nodes[right]
         is_ours = trees[left, None] >> meetings.argmax(axis=2) & 1 == 1
+        is_ours &= ~in_clique[right] | (clique[left, None] != clique[right])
         one, other = np.nonzero(meetings.any(axis=2) & is_ours & (left[:, None] < right))
         pairs = np.stack([left[one], right[other]])
         pairs = pairs[:, _similarities(tile["text"], pairs, width) >= threshold]
         np.add.at(n_links, pairs.ravel(), copies[pairs[::-1].ravel()])
         roots = _unite(roots, pairs)
-    peers = tile.select(_ROW).take(roots).to_struct_array()
-    found = tile.select(_ROW).append_column("n", [n_links]).append_column("peer", peers)
+    peers = tile.select(ROW_KEY).take(roots).to_struct_array()
+    found = tile.select(ROW_KEY).append_column("n", [n_links]).append_column("peer", peers)
     return found.filter(n_links > 0)
 
 
@@ -165,14 +190,14 @@ def _unite(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
 
 
 def _classes(signed: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
-    roots = connected_components(links.select(F.struct(*_ROW).alias("own"), "peer"))
+    roots = connected_components(links.select(F.struct(*ROW_KEY).alias("own"), "peer"))
     roots = roots.select("node.*", F.col("root.doc_id").alias("root"))
     n_links = F.col("copies") - 1 + F.coalesce("n", F.lit(0))
     per_text = (
-        texts.join(links.groupBy(*_ROW).agg(F.sum("n").alias("n")), _ROW, "left")
-        .join(roots, _ROW, "left")
+        texts.join(links.groupBy(*ROW_KEY).agg(F.sum("n").alias("n")), ROW_KEY, "left")
+        .join(roots, ROW_KEY, "left")
         .select("digest", F.coalesce("root", "doc_id").alias("root"), n_links.alias("n"))
     )
     class_id = F.coalesce("root", "doc_id").alias("class_id")
-    joined = lookup_join(signed.select(*_ROW, "digest"), per_text, ["digest"], "left")
-    return joined.select(*_ROW, class_id, F.coalesce("n", F.lit(0)).alias("n_links"))
+    joined = lookup_join(signed.select(*ROW_KEY, "digest"), per_text, ["digest"], "left")
+    return joined.select(*ROW_KEY, class_id, F.coalesce("n", F.lit(0)).alias("n_links"))

@@ -27,6 +27,7 @@ def test_links_and_classes_equal_brute_force(spark, monkeypatch, slice_texts):
     numbered = [f"w{number}" for number in range(400)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Too short", "too\tSHORT", *[prose(1, 80)] * 30]
     texts += [edited(prose(1, 80), seed % 4, seed) for seed in range(70)]
+    texts += [edited(prose(4, 250), seed % 40 % 7, seed % 40) for seed in range(60)]
     texts += [f"{prose(2, 40)} {prose(seed, 25)}" for seed in range(10, 40)]
     texts += [prose(3, 30_000), edited(prose(3, 30_000), 200, 0)]
     # A chain whose ends have nothing in common, then similarities of exactly 0.8 and just under.
@@ -36,6 +37,23 @@ def test_links_and_classes_equal_brute_force(spark, monkeypatch, slice_texts):
     assert_rows(classes_of(documents(spark, rows)), jaccard_classes(rows))
 
 
+def test_a_tight_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SLICE_TEXTS", 16)
+    deal, n_dealt, words = jaccard_join._tiles, [], prose(1, 400).split()
+
+    def recording(members, texts):
+        n_dealt.append(deal(members, texts).count())
+        return deal(members, texts)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", recording)
+    crowd = [" ".join([*words[: n % 400], f"new{n}", *words[n % 400 :]]) for n in range(1500)]
+    # The text with the smallest id is linked to all others, but too far off to be in their clique.
+    texts = [" ".join(words[:345]), *crowd]
+    found = classes_of(documents(spark, enumerate(texts)))
+    assert_rows(found, [(number, 0, len(crowd)) for number in range(len(texts))])
+    assert n_dealt[0] < 2 * len(texts)
+
+
 def test_odd_ids_and_other_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(None, text), (3, text), (3, text), (4, edited(text, 1, 0)), (4, other), (5, None)]
