@@ -83,7 +83,7 @@ class LogBilinear:
 
     def trained(self, batches: Iterable[np.ndarray], seed: int) -> tuple["LogBilinear", int]:
         """A copy after one Adagrad pass over batches of n-grams, and how many n-grams it saw."""
-        model = replace(self, parameters=self.parameters.copy())
+        model = replace(self, parameters=self.parameters.astype(np.float32))
         squares = np.full(len(self.parameters), INITIAL_SQUARES, np.float32)
         random, seen = np.random.default_rng(seed), 0
         n_tokens = self.class_offsets[-1]
@@ -106,7 +106,8 @@ class LogBilinear:
     def gradient(self, history: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the log-likelihood of telling ``targets`` from the shared ``noise``."""
         inputs, positions, outputs, biases = self.unpack(self.parameters)
-        gradient = np.zeros_like(self.parameters)
+        # Not zeros_like: np.add.at is 30 times slower on an array whose dtype was unpickled.
+        gradient = np.zeros(len(self.parameters), np.float32)
         d_inputs, d_positions, d_outputs, d_biases = self.unpack(gradient)
         history = history.T.ravel()
         preceding = inputs.take(history, axis=0).reshape(-1, len(positions))
