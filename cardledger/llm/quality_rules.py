@@ -17,7 +17,7 @@ MAX_REPEAT_PERCENT = 50
 
 # Quartiles are exact to this many decimals of the log-perplexity.
 QUARTILE_DECIMALS = 2
-# The least distance assumed between the quartiles, so that many copies can't close a band.
+# The least distance assumed between the quartiles, so that few texts don't make a band too narrow.
 MIN_SPREAD = 0.4
 
 
@@ -48,7 +48,7 @@ def apply_rules(measured: DataFrame, fence: float = 3.0) -> DataFrame:
     A document fails the base rules if it has under 50 words, or over half of them in repeated
     windows. Otherwise it is kept if its log-perplexity lies in its language's band, ends included.
     The band reaches ``fence`` interquartile ranges beyond the quartiles of all documents in that
-    language that pass the base rules.
+    language that pass the base rules. Copies count once there, so they can't pull a band their way.
     """
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
@@ -66,6 +66,7 @@ def _quartiles(measured: DataFrame) -> DataFrame:
     value = F.round("log_perplexity", QUARTILE_DECIMALS).alias("value")
     band = Window.partitionBy("band")
     reached = F.sum("count").over(band.orderBy("value")) / F.sum("count").over(band)
-    histogram = measured.groupBy("band", value).count().withColumn("reached", reached)
+    distinct = measured.select("band", "log_perplexity").distinct()
+    histogram = distinct.groupBy("band", value).count().withColumn("reached", reached)
     lowest = (F.min(F.when(F.col("reached") >= share, F.col("value"))) for share in (0.25, 0.75))
     return histogram.groupBy("band").agg(*lowest)

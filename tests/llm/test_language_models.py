@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cardledger.llm.kneser_ney import DEFAULT_DISCOUNTS, UNKNOWN_WORDS, fit_ngram_model
 from cardledger.llm.lm_scoring import fit_corpus_model, score_documents
@@ -76,9 +75,10 @@ def test_a_pruned_model_is_normalised_in_every_language(spark):
 
 def test_each_language_has_its_own_band(spark):
     usual = [(band, 5.0 * band + step / 10, 50, 25) for band in (1, 2) for step in range(-5, 6)]
-    unusual = [(1, 10.0, 50, 0), (2, 5.0, 50, 0), (1, 5.0, 49, 0), (1, 5.0, 50, 26), (3, 1.0, 0, 0)]
+    unusual = [(1, 10.0, 50, 0), *[(2, 5.0, 50, 0)] * 9]
+    unusual += [(1, 5.0, 49, 0), (1, 5.0, 50, 26), (3, 1.0, 0, 0)]
     schema = "band long, log_perplexity double, n_words long, n_repeat_words long"
-    verdicts = [(False, True)] * len(usual) + [(False, False)] * 2 + [(True, False)] * 3
+    verdicts = [(False, True)] * len(usual) + [(False, False)] * 10 + [(True, False)] * 3
     expected = [row + verdict for row, verdict in zip(usual + unusual, verdicts)]
     assert_rows(apply_rules(frame(spark, schema, usual + unusual)), expected)
 
