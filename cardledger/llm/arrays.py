@@ -115,7 +115,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 class SortedHashes:
-    """Distinct hashes in a sorted array, with a directory of their leading bits for quick search."""
+    """Distinct hashes in a sorted array, with a directory of their leading bits to search by."""
 
     def __init__(self, hashes: np.ndarray):
         order = np.argsort(hashes)

@@ -26,6 +26,8 @@ from cardledger.llm.texts import Texts, with_history
 from cardledger.operators.skew import lookup_join
 from cardledger.workspace import materialize
 
+TOKENS_AT_ONCE = 1 << 18
+
 _END = np.zeros(1, np.uint64)
 
 
@@ -108,13 +110,15 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
         tokens, offsets = _tokens(texts)
         places = common.hashes.find(tokens)
         grams = common.ngrams(places, offsets, network.context + 1)
+        parts = np.array_split(grams, len(tokens) // TOKENS_AT_ONCE + 1, axis=1)
+        by_network = np.concatenate([network.log_probabilities(part) for part in parts])
         log_counts, rare = np.log10(common.counts.take(places) + 1), places < 0
         share_of_rest = np.where(grams[-1] == common.symbols[-1], log_counts - log_rest, 0)
         return {
             "n_tokens": np.diff(offsets),
             "n_known": counts(~rare, offsets),
             "base_score": sums(log_counts - np.log10(total), offsets),
-            "score": sums(network.log_probabilities(grams) / np.log(10) + share_of_rest, offsets),
+            "score": sums(by_network / np.log(10) + share_of_rest, offsets),
             "rare": to_lists(tokens[rare].view(np.int64), offsets_of(counts(rare, offsets))),
         }
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.arrays import SortedHashes, chain, firsts, mix, sigmoid, slide, sums
+from cardledger.llm.arrays import SortedHashes, chain, mix, sigmoid, slide, sums
 from cardledger.llm.batches import annotate, to_hashes, valid_text
 from cardledger.llm.counting import count_keys, partial_counts
 from cardledger.llm.examples import labelled_texts
