@@ -144,15 +144,21 @@ def _array_records(lines: DataFrame, verify: bool) -> DataFrame:
     if verify:
         regular &= F.count_if(continues) == F.greatest(F.count_if(filled) - 1, F.lit(0))
         regular &= F.count_if(filled & decode_json(body, "struct<id: string>").isNull()) == 0
-    files = lines.groupBy(*_FILE).agg(regular.alias("regular"))
-    irregular = materialize(files.where(~F.col("regular")).select(*_FILE), "irregular_files")
+    # A file that never opens or never closes is broken in any layout, and need not be read whole.
+    retry = F.lit(verify) & (F.count_if(opens) > 0) & (F.count_if(closes) > 0)
+    files = lines.groupBy(*_FILE).agg(regular.alias("regular"), retry.alias("retry"))
+    irregular = materialize(files.where(~F.col("regular")), "irregular_files")
     records = _numbered(lines).where(filled).withColumn("value", body)
-    if irregular.isEmpty():
+    any_retry = irregular.agg(F.bool_or("retry")).first()[0]
+    if any_retry is None:
         return records
-    if not verify:
-        return records.unionByName(irregular, allowMissingColumns=True)
-    others = _split_whole_files(lookup_join(_numbered(lines), irregular, _FILE, "left_semi"))
-    return lookup_join(records, irregular, _FILE, "left_anti").unionByName(others)
+    if verify:
+        records = lookup_join(records, irregular, _FILE, "left_anti")
+    if any_retry:
+        whole = lookup_join(_numbered(lines), irregular.where("retry"), _FILE, "left_semi")
+        records = records.unionByName(_split_whole_files(whole))
+    broken = irregular.where(~F.col("retry")).select(*_FILE)
+    return records.unionByName(broken, allowMissingColumns=True)
 
 
 def _split_whole_files(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,15 @@ from cardledger.cli import main
 from cardledger.plans import audits_sql
 from cardledger.sources.csv_log import read_csv_log
 from cardledger.sources.ledger import Ledger
-from tests.support import assert_matches_sql, assert_rows, moment
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    card_json,
+    feed_rows,
+    land,
+    moment,
+    run_row,
+)
 
 
 def run(spark, *words):
@@ -18,6 +26,17 @@ def test_the_exit_status_tells_whether_a_run_failed(spark, odd_dir, tmp_path):
     assert_rows(read_csv_log(spark, str(tmp_path)).select("id", "usd"), [("c1", 7.0)])
 
 
+def test_the_stream_fails_on_a_rejected_feed_and_on_a_failed_download(spark, tmp_path):
+    # The cut record is made up for the test.
+    days = [(200, [card_json()]), (200, ['{"id']), (503, []), (200, [card_json()])]
+    statuses = []
+    for number, (status, texts) in enumerate(days):
+        land(tmp_path, "fetch_runs", [run_row(number, manifest_status=status)])
+        land(tmp_path, "feed_records", feed_rows(number, texts))
+        statuses.append(run(spark, "stream", "--data", tmp_path, "--ledger", tmp_path / "ledger"))
+    assert statuses == [0, 1, 1, 0]
+
+
 def test_a_ledger_survives_export_and_migration(spark, odd_dir, tmp_path):
     first, log, second = tmp_path / "first", tmp_path / "log", tmp_path / "second"
     run(spark, "stream", "--data", odd_dir, "--ledger", first)

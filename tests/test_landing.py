@@ -28,6 +28,7 @@ from tests.support import (
     frame,
     land,
     moment,
+    plan_of,
     run_row,
     settings,
 )
@@ -125,6 +126,13 @@ def test_an_array_with_a_line_per_record_is_read_by_many_tasks_in_order(spark, t
     assert len({task for *_, task in rows}) > 5
 
 
+def test_a_cut_array_is_found_broken_without_being_read_whole(spark, tmp_path):
+    download(tmp_path, 0, [ARRAY[:-9]])
+    records = scan_first_run(spark, tmp_path, Layout.ARRAY).select("card_json")
+    assert_rows(records, [(None,)])
+    assert "collect_list" not in plan_of(records)
+
+
 def test_records_keep_their_text_however_the_array_is_laid_out(spark, tmp_path):
     texts = [*UNUSUAL_CARDS, '{"id": 1.50, "name": "]},{["}', json.dumps(card_json())]
     pretty = json.dumps(json.loads(card_json()), indent=2)
