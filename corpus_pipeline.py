@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate and encode.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder
-of tables. All but the last return the columns that they were given.
+of tables. All but the last return the columns that they were given. The stages lower the session's
+``BATCH_SETTING`` if it has not been set.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,15 @@ from cardledger.llm.queries import MIN_QUALITY, default_vocabulary, learn_qualit
 from cardledger.llm.suffix_dedup import remove_earlier_matches
 from cardledger.workspace import materialize
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the quality classifier, fitted on the folder's labels, accepts.
 
     Null and empty texts are scored like any other, and repeated rows fare alike.
     """
+    _use_small_batches(spark)
     scored = score_quality(_with_original(docs), learn_quality(spark, sf_dir))
     return scored.where(F.col("score") >= MIN_QUALITY).select("original.*")
 
@@ -30,6 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows without words or without an id are in no group. A repeated row is kept once.
     """
+    _use_small_batches(spark)
     return keep_one_per_class(docs, similarity_classes(docs))
 
 
@@ -39,6 +44,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A document goes if cutting leaves only white space. One that loses nothing stays as it is, even
     if its text is null or empty.
     """
+    _use_small_batches(spark)
     # The row put aside is shuffled along, so it only remembers whether its text was null.
     emptied = F.col("original").withField("text", F.substring("text", 1, 0))
     cut = remove_earlier_matches(_with_original(docs).withColumn("original", emptied))
@@ -54,6 +60,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's benchmark, and keep all others."""
+    _use_small_batches(spark)
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, find_contamination(docs, benchmark))
 
@@ -63,6 +70,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no tokens.
     """
+    _use_small_batches(spark)
     coded = byte_bpe.round_trip(docs.select("doc_id", "text"), default_vocabulary())
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
@@ -86,6 +94,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Spark's batches of 64 MB exist several times over, in the JVM and in each Python worker."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "4m")
+
+
 def _with_original(docs: DataFrame) -> DataFrame:
     """Put each whole row aside in ``original``, where an operator's columns can't replace any."""
     return docs.select("doc_id", "text", F.struct("*").alias("original"))
