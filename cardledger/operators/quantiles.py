@@ -55,4 +55,5 @@ def _interpolate(value: str, fraction: float) -> Column:
     position = (F.col("total") - 1) * fraction
     below = F.max(F.when(F.col("before") <= F.floor(position), F.col(value)))
     above = F.max(F.when(F.col("before") <= F.ceil(position), F.col(value)))
-    return below + (above - below) * F.max(position - F.floor(position))
+    between = below + (above - below) * F.max(position - F.floor(position))
+    return F.when(above == below, below).otherwise(between)
