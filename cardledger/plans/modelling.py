@@ -14,7 +14,9 @@ from cardledger.models.backtest import backtest
 from cardledger.models.market_index import market_index
 from cardledger.models.neighbors import nearest_paths
 from cardledger.models.regimes import price_regimes
+from cardledger.models.risk import value_at_risk
 from cardledger.models.smoothing import smoothed_forecast
+from cardledger.models.trading import replay_trades
 from cardledger.operators.runs import plan_runs, records_of
 from cardledger.operators.series import daily_prices
 from cardledger.sources.ledger import Ledger
@@ -135,3 +137,22 @@ def retrain_and_score_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     landings = records_of(plan_runs(fetch_runs), records).groupBy("run_ts").agg(F.max("landed_at"))
     log, path = read_table(spark, data_dir, "price_log"), scratch_path(spark, "forecast_desk")
     return retrain_on_ledger(ledger, path, log, dict(landings.collect())).forecasts.read()
+
+
+def simulate_card_trades(
+    spark: SparkSession, data_dir: str, rise: float = 1.2, fall: float = 0.9
+) -> DataFrame:
+    """Would it have paid to buy each card after a weekly rise, and sell it after a fall?
+
+    One row per purchase. A ``ratio`` above 1 is a gain, before any fees.
+    """
+    return replay_trades(daily_prices(read_table(spark, data_dir, "price_log")), rise, fall)
+
+
+def collection_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each collection could fall, if one of the worst twentieth of past weeks recurred.
+
+    All cards move as they did in the same week, so those that tend to fall together do so here.
+    """
+    daily = daily_prices(read_table(spark, data_dir, "price_log"))
+    return value_at_risk(read_table(spark, data_dir, "card_lists"), daily)

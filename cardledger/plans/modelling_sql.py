@@ -58,3 +58,61 @@ SELECT method, horizon_days, count(*) AS n_cases, avg(abs(ln(forecast / actual))
     sqrt(avg(ln(forecast / actual) ** 2)) AS log_rmse
 FROM cases GROUP BY ALL
 """
+
+SIMULATE_CARD_TRADES = f"""
+WITH RECURSIVE {daily()},
+steps AS MATERIALIZED (
+    SELECT a.*, a.usd >= 1.2::DOUBLE * b.usd AS rose,
+        row_number() OVER (PARTITION BY a.card_id ORDER BY a.day) AS n
+    FROM daily a LEFT JOIN daily b ON a.card_id = b.card_id AND b.day = a.day - 7
+),
+courses AS (
+    SELECT a.card_id, a.n + 1 AS bought, b.n, b.usd,
+        max(b.usd) OVER (PARTITION BY a.card_id, a.n ORDER BY b.n) AS peak
+    FROM steps a JOIN steps b ON a.card_id = b.card_id AND b.n > a.n WHERE a.rose
+),
+possible AS MATERIALIZED (
+    SELECT card_id, bought, min(n + 1) FILTER (usd <= 0.9::DOUBLE * peak) AS sold,
+        arg_max(usd, n) AS last_usd
+    FROM courses GROUP BY card_id, bought
+),
+trades AS (
+    SELECT card_id, min(bought) AS bought FROM possible GROUP BY card_id
+    UNION ALL
+    SELECT a.card_id, min(b.bought)
+    FROM trades JOIN possible a USING (card_id, bought)
+    JOIN possible b ON a.card_id = b.card_id AND b.bought > a.sold
+    GROUP BY a.card_id
+)
+SELECT t.card_id, buy.day AS bought_on, buy.usd AS buy_usd, sale.day AS sold_on,
+    coalesce(sale.usd, last_usd) AS end_usd, end_usd / buy_usd AS ratio
+FROM trades JOIN possible t USING (card_id, bought)
+JOIN steps buy ON buy.card_id = t.card_id AND buy.n = t.bought
+LEFT JOIN steps sale ON sale.card_id = t.card_id AND sale.n = t.sold
+"""
+
+COLLECTION_VALUE_AT_RISK = f"""
+WITH {daily()},
+moves AS MATERIALIZED (
+    SELECT a.card_id, a.day, a.usd / b.usd AS factor
+    FROM daily a JOIN daily b ON a.card_id = b.card_id AND b.day = a.day - 7
+),
+holdings AS MATERIALIZED (
+    SELECT list_id, card_id, quantity * usd AS value
+    FROM card_lists JOIN (SELECT card_id, arg_max(usd, day) AS usd FROM daily GROUP BY card_id)
+        USING (card_id)
+    WHERE quantity > 0
+),
+totals AS (
+    SELECT list_id, sum(value * coalesce(factor, 1)) AS total
+    FROM (SELECT * FROM holdings, (SELECT DISTINCT day FROM moves))
+    LEFT JOIN moves USING (card_id, day)
+    GROUP BY list_id, day
+    QUALIFY row_number() OVER (PARTITION BY list_id ORDER BY total)
+        <= ceil(count(*) OVER (PARTITION BY list_id) / 20)
+)
+SELECT list_id, value_usd, max(total) AS bad_week_usd, avg(total) AS tail_usd
+FROM (SELECT list_id, sum(value) AS value_usd FROM holdings GROUP BY list_id)
+LEFT JOIN totals USING (list_id)
+GROUP BY ALL
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.operators import card_lists, identity, market, sketches, trends
+from cardledger.operators import card_lists, identity, market, quotes, sketches, trends
 from cardledger.operators.series import daily_prices, latest_prices, positive, priced_span
 from cardledger.sources.tables import read_table
 
@@ -145,3 +145,12 @@ def list_value_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     entries = read_table(spark, data_dir, "card_lists")
     return card_lists.value_by_week(entries, read_table(spark, data_dir, "price_log"))
+
+
+def convert_other_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the foil, euro and other quotes that the log drops, each as a plain dollar price.
+
+    The rate is the day's median over the cards that have both, so cards without a dollar price get
+    one too.
+    """
+    return quotes.in_dollars(quotes.other_quotes(read_table(spark, data_dir, "feed_records")))

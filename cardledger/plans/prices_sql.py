@@ -1,7 +1,7 @@
 """What the price queries return, in DuckDB SQL."""
 
 from cardledger.plans.audits_sql import CARD_IDENTITY_GROUPS
-from cardledger.plans.common_sql import OBSERVED, daily
+from cardledger.plans.common_sql import OBSERVED, RECORDS, daily, number
 
 CARD_PRICE_SUMMARY = f"""
 WITH {daily()}
@@ -159,3 +159,29 @@ SELECT list_id, day, count(*) AS n_entries, count(*) - count(usd) AS n_unpriced,
 FROM card_lists JOIN sundays ON added_at::DATE <= day LEFT JOIN known USING (card_id, day)
 WHERE quantity > 0 GROUP BY ALL
 """
+
+CONVERT_OTHER_QUOTES = f"""
+WITH {RECORDS},
+latest AS (
+    SELECT run_ts::DATE AS day, id AS card_id, doc -> '$.prices' AS prices
+    FROM records WHERE has_text_id
+    QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY run_ts DESC, record_id DESC) = 1
+),
+kinds AS (
+    SELECT day, card_id, unnest(json_keys(prices)) AS kind, unnest(prices ->> '$.*') AS quote
+    FROM latest WHERE json_type(prices) = 'OBJECT'
+),
+quotes AS MATERIALIZED (
+    SELECT day, card_id, kind, {number("quote")} AS amount
+    FROM kinds WHERE isfinite(amount) AND amount > 0
+),
+ratios AS (
+    SELECT quotes.*, amount / usd AS ratio
+    FROM quotes LEFT JOIN (SELECT day, card_id, amount AS usd FROM quotes WHERE kind = 'usd')
+        USING (day, card_id)
+    WHERE kind <> 'usd'
+)
+SELECT *, median(ratio) OVER (PARTITION BY day, kind) AS usual_ratio,
+    amount / usual_ratio AS implied_usd
+FROM ratios
+"""
