@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.jobs import compaction, history
+from cardledger.jobs.archive import FeedArchive
 from cardledger.jobs.current_prices import CurrentPrices
 from cardledger.jobs.merge import MergedHistory
 from cardledger.operators.csv_lines import OK
@@ -126,3 +127,14 @@ def roll_up_old_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_ledger(spark: SparkSession) -> Ledger:
     return Ledger(spark, scratch_path(spark, "ledger"))
+
+
+def archive_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every download with each distinct record stored once, and size up each feed.
+
+    ``n_new`` and ``new_bytes`` are what a feed added to those that landed before it. A run that
+    only fetched an earlier feed again names that feed's run in ``same_as_run``.
+    """
+    archive = FeedArchive(spark, scratch_path(spark, "archive"))
+    archive.add(read_table(spark, data_dir, "feed_records"))
+    return archive.summary()

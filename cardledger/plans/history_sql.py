@@ -140,3 +140,24 @@ SELECT card_id, if(is_old, date_trunc('week', day)::DATE, day) AS period_start,
     min(usd) AS low_usd, arg_max(usd, day) AS close_usd, count(*) AS n_days
 FROM tiered GROUP BY ALL
 """
+
+ARCHIVE_RAW_FEEDS = """
+WITH feeds AS (
+    SELECT run_ts, download_uri, count(*) AS n_records,
+        coalesce(sum(strlen(card_json)), 0)::BIGINT AS raw_bytes,
+        list(card_json ORDER BY record_id) AS texts,
+        row_number() OVER (ORDER BY max(landed_at), run_ts, download_uri) AS feed
+    FROM feed_records GROUP BY run_ts, download_uri
+),
+firsts AS (
+    SELECT card_json, min(feed) AS feed
+    FROM feed_records JOIN feeds USING (run_ts, download_uri)
+    WHERE card_json IS NOT NULL GROUP BY card_json
+),
+added AS (SELECT feed, count(*) AS n, sum(strlen(card_json)) AS bytes FROM firsts GROUP BY feed)
+SELECT run_ts, download_uri, n_records, raw_bytes, coalesce(n, 0) AS n_new,
+    coalesce(bytes, 0)::BIGINT AS new_bytes,
+    (SELECT arg_min(b.run_ts, b.feed) FROM feeds b WHERE b.feed < a.feed AND b.texts = a.texts)
+        AS same_as_run
+FROM feeds a LEFT JOIN added USING (feed)
+"""
