@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.jobs import history, ingest
+from cardledger.jobs.archive import FeedArchive
 from cardledger.jobs.feed_files import landed_runs
 from cardledger.jobs.retraining import retrain_on_ledger
 from cardledger.operators.catalog import catalog_of, feed_positions
@@ -33,6 +34,8 @@ _OPTIONS = {
     "landing": {"help": "folder with downloaded manifests/ and feeds/"},
     "ledger": {"help": "folder of the history and quarantine tables"},
     "csv-log": {"help": "path of a CSV price log"},
+    "archive": {"help": "folder of the archive of raw feeds"},
+    "uri": {"help": "address that the feed was downloaded from"},
     "desk": {"help": "folder of the published forecasts and model decisions"},
     "out": {"help": "new Parquet folder for all rows; without it, the first rows are shown"},
     "run": {"type": datetime.fromisoformat, "help": "run time in UTC, such as 2025-08-21T08:00:50"},
@@ -67,7 +70,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     ledger, reports, download_failed = Ledger(spark, args.ledger), [], False
     if args.landing:
         sink = ledger, f"{args.ledger}/checkpoints/landing", reports.append
-        query = ingest_landing_stream(spark, args.landing, args.layout, *sink)
+        query = ingest_landing_stream(spark, args.landing, args.layout, *sink, args.strict)
+    elif args.strict:
+        raise SystemExit("--strict needs --landing: a table may deliver a feed in several batches.")
     else:
         fetch_runs = read_table(spark, args.data, "fetch_runs")
         # A failed download leaves no records for the stream to see.
@@ -111,6 +116,16 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     write_csv_log(project_snapshot(rows, F.col("snapshot_ts")), args.csv_log)
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the new feeds of the feed_records table to an archive."""
+    FeedArchive(spark, args.archive).add(read_table(spark, args.data, "feed_records"))
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild one feed's records, in order, from the archive alone."""
+    _deliver(FeedArchive(spark, args.archive).restore(args.run, args.uri), args.out)
+
+
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Retrain the forecaster on a ledger and any price_log table, and publish forecasts."""
     older = read_table(spark, args.data, "price_log") if args.data else None
@@ -135,7 +150,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _runs_and_records(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     if args.landing:
         manifests = scan_manifest(spark, f"{args.landing}/manifests", args.run)
-        return landed_runs(manifests, f"{args.landing}/feeds", args.layout, args.dataset)
+        return landed_runs(manifests, args.landing, args.layout, args.dataset)
     fetch_runs = read_table(spark, args.data, "fetch_runs")
     return of_run(fetch_runs, args.run), read_table(spark, args.data, "feed_records")
 
@@ -165,12 +180,14 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     add("ingest", _ingest, "data|landing csv-log|ledger", "run dataset layout strict")
-    add("stream", _stream, "data|landing ledger", "layout")
+    add("stream", _stream, "data|landing ledger", "layout strict")
     add("catalog", _catalog, "data|landing", "run dataset layout out")
     add("replay", _replay, "data ledger run")
     add("migrate", _migrate, "data|csv-log ledger", "source")
     add("import-lines", _import_lines, "data ledger source")
     add("export", _export, "ledger csv-log")
+    add("archive", _archive, "data archive")
+    add("restore", _restore, "archive run uri", "out")
     add("retrain", _retrain, "ledger desk", "data")
     add("search", _search, "data", "out").add_argument("words", nargs="+")
     names = {"choices": sorted(all_queries()), "metavar": "NAME", "help": "%(choices)s"}

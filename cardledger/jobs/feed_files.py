@@ -11,7 +11,7 @@ from cardledger.operators.runs import plan_runs, wanted_feeds
 from cardledger.operators.skew import lookup_join
 from cardledger.operators.snapshot import feed_named_columns
 from cardledger.operators.validation import MALFORMED_JSON, validate_cards
-from cardledger.sources.landing import FEED_KEY, Layout, scan_card_feed
+from cardledger.sources.landing import FEED_KEY, Layout, scan_card_feed, with_statuses
 from cardledger.workspace import materialize
 
 
@@ -37,13 +37,10 @@ class FeedScan:
 def landed_runs(
     manifests: DataFrame, path: str, layout: Layout, kind: str = DEFAULT_DATASET
 ) -> tuple[DataFrame, DataFrame]:
-    """The runs of landed ``manifests`` and their records under ``path``, ready to be ingested.
-
-    The downloader is trusted to land only the answers that came with a good status.
-    """
-    fetch_runs = manifests.withColumns({"manifest_status": F.lit(200), "feed_status": F.lit(200)})
+    """The runs of ``manifests`` and their records in a landing folder, ready to be ingested."""
+    fetch_runs = with_statuses(manifests, f"{path}/statuses")
     feeds = wanted_feeds(plan_runs(fetch_runs, kind))
-    records = scan_card_feed(manifests.sparkSession, path, layout, feeds)
+    records = scan_card_feed(manifests.sparkSession, f"{path}/feeds", layout, feeds)
     return fetch_runs, records.withColumn("record_id", F.lit(None).cast("bigint"))
 
 

@@ -17,6 +17,7 @@ from cardledger.operators.snapshot import project_snapshot
 from cardledger.operators.validation import is_kept, is_rejected, validate_cards
 from cardledger.schemas import CARD_COLUMNS
 from cardledger.sources.csv_log import write_csv_log
+from cardledger.sources.landing import number_records
 from cardledger.sources.ledger import Ledger, history_rows, quarantine_rows
 from cardledger.workspace import staged
 
@@ -95,7 +96,7 @@ def ingest_to_ledger(
 def check_records(planned: DataFrame, records: DataFrame) -> DataFrame:
     """Validate the planned runs' records, keeping raw text only for the faulty ones."""
     return validate_cards(records_of(planned, records)).select(
-        "record_id",
+        *(name for name in ("record_id", "position") if name in records.columns),
         "run_ts",
         "verdict",
         *CARD_COLUMNS,
@@ -124,7 +125,8 @@ def _checked_runs(
         outcomes = run_outcomes(planned, checked, strict).collect()
         if run_ts is not None and not outcomes:
             raise LookupError(f"There is no run at {run_ts}.")
-        yield checked, [RunReport(**row.asDict()) for row in sorted(outcomes)]
+        numbered = number_records(checked) if "position" in checked.columns else checked
+        yield numbered, [RunReport(**row.asDict()) for row in sorted(outcomes)]
 
 
 def _went_through(reports: list[RunReport], run_column: str) -> Column:

@@ -14,6 +14,7 @@ from cardledger.operators.validation import UNPRICED, is_kept, is_rejected
 OK = "ok"
 NO_FEED = "no_feed"
 NO_PRICES = "no_prices"
+REJECTED = "rejected"
 
 
 def of_run(rows: DataFrame, run_ts: datetime | None) -> DataFrame:
@@ -61,7 +62,7 @@ def run_outcomes(planned: DataFrame, validated: DataFrame, strict: bool) -> Data
     outcome = (
         F.when(F.col("failure").isNotNull(), F.col("failure"))
         .when(F.col("n_records") == 0, NO_FEED)
-        .when((F.col("n_rejected") > 0) & (F.lit(strict) | none_kept), "rejected")
+        .when((F.col("n_rejected") > 0) & (F.lit(strict) | none_kept), REJECTED)
         .when(none_kept, NO_PRICES)
         .otherwise(OK)
     )

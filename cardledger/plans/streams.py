@@ -1,16 +1,20 @@
 """Queries that read a table as a stream, and return what is stored once it has caught up."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators.snapshot import feed_named_columns
+from cardledger.sources.landing import Layout, land_manifests, land_statuses, land_whole_feeds
 from cardledger.sources.ledger import Ledger
 from cardledger.sources.tables import read_table, stream_table
 from cardledger.streaming.feed_arrivals import FeedArrivals
-from cardledger.streaming.ingest import ingest_stream
+from cardledger.streaming.ingest import ingest_landing_stream, ingest_stream
 from cardledger.streaming.latest_prices import PriceBoard
 from cardledger.streaming.live_table import LiveTable
 from cardledger.streaming.price_alerts import PriceAlerts
+from cardledger.streaming.runner import start_stream
 from cardledger.streaming.search_errors import SearchErrorRates
 from cardledger.streaming.search_hits import SavedSearchHits
 from cardledger.streaming.set_stats import DailySetStats
@@ -32,6 +36,33 @@ def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.history.read().select("record_id", stamp, *feed_named_columns(), "usd")
 
 
+def ingest_runs_as_they_land(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the strict job over downloaded files: once after the manifests, again after the feeds.
+
+    Each run has its ``state``: failed, pending, rejected, no_prices or ingested. An ingested run
+    has a row for each priced record, whose place in the feed is ``pos``, and any other a single row.
+    """
+    landing, path = scratch_path(spark, "landing"), scratch_path(spark, "ledger")
+    ledger = Ledger(spark, path)
+
+    def land_runs(runs: DataFrame) -> None:
+        land_statuses(runs, f"{landing}/statuses")
+        land_manifests(runs, f"{landing}/manifests")
+
+    def land_records(records: DataFrame) -> None:
+        land_whole_feeds(records, f"{landing}/feeds")
+
+    for table, land in (("fetch_runs", land_runs), ("feed_records", land_records)):
+        # A feed lands whole, so a backlog must not be cut into batches.
+        arrivals = stream_table(spark, data_dir, table, max_batch_bytes=sys.maxsize)
+        start_stream(arrivals, f"{path}/checkpoints/{table}", land).awaitTermination()
+        sink = ledger, f"{path}/checkpoints/landing"
+        ingest_landing_stream(spark, landing, Layout.ARRAY, *sink, strict=True).awaitTermination()
+    rows = ledger.history.read().select("snapshot_ts", "record_id", "card_id", "usd")
+    runs = ledger.run_states.read().join(rows.toDF("run_ts", "pos", "id", "usd"), "run_ts", "left")
+    return runs.select("run_ts", "pos", "state", "id", "usd")
+
+
 def stream_feed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch how large each feed is, and how long after its run it finished landing.
 

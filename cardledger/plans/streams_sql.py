@@ -57,3 +57,28 @@ SELECT query_id, id AS card_id, min(run_ts) AS first_run_ts, max(run_ts) AS last
 FROM searches JOIN records ON {has_terms("name")}
 WHERE has_text_id AND json_type(doc, '$.name') = 'VARCHAR' GROUP BY ALL
 """
+
+INGEST_RUNS_AS_THEY_LAND = f"""
+WITH {INGESTED_FEEDS},
+counts AS (
+    SELECT run_ts, bool_or(verdict = 'kept') AS priced,
+        bool_or(verdict NOT IN ('kept', 'unpriced')) AS faulty
+    FROM feeds GROUP BY run_ts
+),
+states AS (
+    SELECT run_ts, CASE
+        WHEN (manifest_status BETWEEN 400 AND 599 OR feed_status BETWEEN 400 AND 599) IS NOT FALSE
+            OR download_uri IS NULL THEN 'failed'
+        WHEN priced IS NULL THEN 'pending'
+        WHEN faulty THEN 'rejected'
+        WHEN NOT priced THEN 'no_prices'
+        ELSE 'ingested' END AS state
+    FROM resolved LEFT JOIN counts USING (run_ts)
+),
+cards AS (
+    SELECT run_ts, 'ingested' AS state, id, usd,
+        row_number() OVER (PARTITION BY run_ts ORDER BY record_id) - 1 AS pos
+    FROM feeds QUALIFY verdict = 'kept'
+)
+SELECT run_ts, pos, state, id, usd FROM states LEFT JOIN cards USING (run_ts, state)
+"""

@@ -1,43 +1,39 @@
 """Downloaded files, as they lie in a landing folder.
 
 Manifests lie in ``run_id=<run>/`` and feeds in ``run_id=<run>/feed_id=<MD5 of the address>/``.
-A feed may consist of any number of files, all in the same layout.
+A feed may consist of any number of files, all in the same layout. The HTTP statuses of the runs may
+lie beside them, as JSON Lines of ``run_id``, ``manifest_status`` and ``feed_status``.
 """
 
-import json
-import re
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from enum import StrEnum
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.json_text import decode_json
 from cardledger.functions.stamps import parse_run_id, run_id_of, time_literal
-from cardledger.models.shipping import ship_with_tasks
 from cardledger.operators.skew import lookup_join
 from cardledger.sources.frames import empty_frame
+from cardledger.sources.json_arrays import SEPARATOR, array_elements
 from cardledger.sources.storage import Location
 from cardledger.sources.tables import ANY_FILE_AGE
 from cardledger.workspace import materialize
 
-ship_with_tasks(__name__)
-
 FEED_KEY = ("run_ts", "download_uri")
 FILE_BYTES = 16 << 20
 
 _FILE = ["run_id", "feed_id", "file_name"]
-_PUNCTUATION = re.compile(r"[ \t\r\n]*([][,]?)[ \t\r\n]*")
+_STATUSES = ["manifest_status", "feed_status"]
 
 
 class Layout(StrEnum):
     """How the records of a feed are laid out in a file.
 
-    ``ARRAY`` is any JSON array. A file that turns out to have each record on a line of its own is
-    read in parallel however large it is, and any other by one task. ``ARRAY_LINES`` promises a
-    line per record, which spares that check and confines damage to its line, as in JSON ``LINES``.
+    ``ARRAY`` is any JSON array, even one on a single line. ``ARRAY_LINES`` promises a line per
+    record, which is cheaper to read and confines damage to its line, as in JSON ``LINES``. In every
+    layout a large file is read by many tasks.
     """
 
     ARRAY = "array"
@@ -46,10 +42,28 @@ class Layout(StrEnum):
 
 
 def land_manifests(runs: DataFrame, path: str) -> None:
-    """Write each run's ``manifest_body`` as one file in a new landing folder."""
+    """Write each run's ``manifest_body`` as one file in a landing folder."""
     files = runs.select(run_id_of(F.col("run_ts")).alias("run_id"), "manifest_body")
     tasks = runs.sparkSession.sparkContext.defaultParallelism
-    files.repartition(tasks, "run_id").write.partitionBy("run_id").text(path)
+    files.repartition(tasks, "run_id").write.partitionBy("run_id").mode("append").text(path)
+
+
+def land_statuses(runs: DataFrame, path: str) -> None:
+    """Note the HTTP statuses of each run's two downloads. Do this before its manifest lands."""
+    noted = runs.select(run_id_of(F.col("run_ts")).alias("run_id"), *_STATUSES)
+    noted.write.json(path, mode="append")
+
+
+def with_statuses(manifests: DataFrame, path: str) -> DataFrame:
+    """Add the statuses noted under ``path``. A run without a note is trusted to have had 200."""
+    spark, schema = manifests.sparkSession, "run_id string, manifest_status int, feed_status int"
+    if not Location(spark, path).exists():
+        return manifests.withColumns(dict.fromkeys(_STATUSES, F.lit(200)))
+    noted = spark.read.json(path, schema).distinct()
+    runs = manifests.join(noted, run_id_of(F.col("run_ts")) == F.col("run_id"), "left")
+    trusted = F.when(F.col("run_id").isNull(), 200)
+    statuses = {name: trusted.otherwise(F.col(name)) for name in _STATUSES}
+    return runs.withColumns(statuses).drop("run_id")
 
 
 def scan_manifest(spark: SparkSession, path: str, run_ts: datetime | None = None) -> DataFrame:
@@ -57,7 +71,7 @@ def scan_manifest(spark: SparkSession, path: str, run_ts: datetime | None = None
     if not Location(spark, path).exists():
         raise FileNotFoundError(path)
     run_id = spark.range(1).select(run_id_of(time_literal(run_ts))).first()[0] if run_ts else "*"
-    return _read_text(spark, path, ["run_id"], [[run_id]], whole_files=True).select(
+    return _read_text(spark, path, ["run_id"], [[run_id]], wholetext=True).select(
         parse_run_id(F.col("run_id")).alias("run_ts"), F.col("value").alias("manifest_body")
     )
 
@@ -89,8 +103,8 @@ def land_feeds(
     text = F.col("card_json")
     for line_break in "\r\n":
         text = F.replace(text, F.lit(line_break), F.lit("\t"))
-    text = F.when(F.trim("card_json") != "", text).otherwise("null")
-    folders = [run_id_of(F.col("run_ts")).alias("run_id"), _feed_id().alias("feed_id")]
+    text = F.when(F.btrim("card_json", F.lit(" \t\r\n")) != "", text).otherwise("null")
+    folders = [value.alias(name) for name, value in _feed_folders().items()]
     if layout == Layout.LINES:
         writer = records.select(*folders, text).write
     else:
@@ -106,6 +120,27 @@ def land_feeds(
     writer.partitionBy("run_id", "feed_id").text(path)
 
 
+def land_whole_feeds(records: DataFrame, path: str) -> None:
+    """Write each feed as the service sends it: one JSON array file, in the order of ``record_id``.
+
+    One file has one writer, which streams the records from a sort that can spill. A record that is
+    no JSON object lands as a string, so that it stays one faulty record among its neighbours.
+    """
+    text, place, folders = F.col("card_json"), F.col("record_id"), _feed_folders()
+    quoted = F.coalesce(F.to_json(text.cast("variant")), F.lit("null"))
+    element = F.when(decode_json(text, "struct<id: string>").isNull(), quoted).otherwise(text)
+    ends = records.groupBy(*FEED_KEY).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    opening = F.when(place == F.col("first"), "[").otherwise("")
+    closing = F.when(place == F.col("last"), "]").otherwise(",")
+    lines = (
+        lookup_join(records, ends, FEED_KEY)
+        .withColumns({**folders, "line": F.concat(opening, element, closing)})
+        .repartition(*folders)
+        .sortWithinPartitions(*folders, place)
+    )
+    lines.select(*folders, "line").write.partitionBy(*folders).mode("append").text(path)
+
+
 def scan_card_feed(spark: SparkSession, path: str, layout: Layout, feeds: DataFrame) -> DataFrame:
     """Read the landed records of ``feeds``: their columns, ``card_json`` and ``position``.
 
@@ -114,85 +149,58 @@ def scan_card_feed(spark: SparkSession, path: str, layout: Layout, feeds: DataFr
     array, gives a null record. A broken download thus fails validation instead of passing for an
     empty feed. The folders of other feeds are not even listed.
     """
-    folders = {"run_id": run_id_of(F.col("run_ts")), "feed_id": _feed_id()}
+    folders = _feed_folders()
     wanted = feeds.withColumns(folders)
-    lines = _read_text(spark, path, list(folders), set(wanted.select(*folders).collect()))
-    if layout == Layout.LINES:
+    separator = SEPARATOR if layout == Layout.ARRAY else None
+    named = set(wanted.select(*folders).collect())
+    lines = _read_text(spark, path, list(folders), named, lineSep=separator)
+    if layout == Layout.LINES or lines.isEmpty():
         records = _numbered(lines)
+    elif layout == Layout.ARRAY_LINES:
+        records = _array_lines(lines)
     else:
-        records = _array_records(lines, verify=layout == Layout.ARRAY)
+        place = F.struct(F.lit(0).alias("file_block_start"), F.col("number").alias("line"))
+        records = array_elements(lines, _FILE).withColumn("place", place)
     position = F.struct("file_name", "place.*").alias("position")
     records = lookup_join(records, wanted, list(folders))
     return records.select(*feeds.columns, F.col("value").alias("card_json"), position)
 
 
+def number_records(records: DataFrame) -> DataFrame:
+    """Make ``record_id`` each record's place in its run's feed, from 0, going by ``position``.
+
+    ``records`` must be stored, as it is read twice. Only the counts of its blocks are sorted.
+    """
+    block, size = ["run_ts", "file_name", "file_block_start"], F.col("size")
+    placed = records.select("*", "position.*")
+    blocks = placed.groupBy(*block).agg(F.count("*").alias("size"), F.min("line").alias("first"))
+    before = F.sum(size).over(Window.partitionBy("run_ts").orderBy(*block[1:])) - size
+    shifts = blocks.select(*block, (before - F.col("first")).alias("shift"))
+    numbered = lookup_join(placed, shifts, block, "left")
+    return numbered.withColumn("record_id", F.col("line") + F.col("shift")).select(*records.columns)
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     """Add a ``place`` that ascends through each file, whichever tasks read its parts."""
     line = F.monotonically_increasing_id().alias("line")
     return lines.select(*_FILE, "value", F.struct("file_block_start", line).alias("place"))
 
 
-def _array_records(lines: DataFrame, verify: bool) -> DataFrame:
-    """Strip the array's punctuation from each line, unless the lines prove not to be records."""
+def _array_lines(lines: DataFrame) -> DataFrame:
+    """Strip the array's punctuation from each line. A file that isn't one array also gives null."""
     line = F.btrim("value", F.lit(" \t"))
     opens, closes, continues = line.startswith("["), line.endswith("]"), line.endswith(",")
     head, tail = opens.cast("int"), (closes | continues).cast("int")
     raw = line.cast("binary")
     body = F.substring(raw, head + 1, F.length(raw) - head - tail).cast("string")
-    filled = F.trim(body) != ""
-    regular = (F.count_if(opens) == 1) & (F.count_if(closes) == 1)
-    if verify:
-        regular &= F.count_if(continues) == F.greatest(F.count_if(filled) - 1, F.lit(0))
-        regular &= F.count_if(filled & decode_json(body, "struct<id: string>").isNull()) == 0
-    # A file that never opens or never closes is broken in any layout, and need not be read whole.
-    retry = F.lit(verify) & (F.count_if(opens) > 0) & (F.count_if(closes) > 0)
-    files = lines.groupBy(*_FILE).agg(regular.alias("regular"), retry.alias("retry"))
-    irregular = materialize(files.where(~F.col("regular")), "irregular_files")
-    records = _numbered(lines).where(filled).withColumn("value", body)
-    any_retry = irregular.agg(F.bool_or("retry")).first()[0]
-    if any_retry is None:
-        return records
-    if verify:
-        records = lookup_join(records, irregular, _FILE, "left_anti")
-    if any_retry:
-        whole = lookup_join(_numbered(lines), irregular.where("retry"), _FILE, "left_semi")
-        records = records.unionByName(_split_whole_files(whole))
-    broken = irregular.where(~F.col("retry")).select(*_FILE)
-    return records.unionByName(broken, allowMissingColumns=True)
-
-
-def _split_whole_files(lines: DataFrame) -> DataFrame:
-    @F.arrow_udf("array<string>")
-    def split(texts: pa.Array) -> pa.Array:
-        return pa.array([_raw_elements(text) for text in texts.to_pylist()], pa.list_(pa.string()))
-
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
-    files = lines.groupBy(*_FILE).agg(text.alias("text"))
-    elements = files.select(*_FILE, F.posexplode(split("text")).alias("line", "value"))
-    place = F.struct(F.lit(0).alias("file_block_start"), "line").alias("place")
-    return elements.select(*_FILE, "value", place)
-
-
-def _raw_elements(text: str) -> list[str | None]:
-    """The unchanged text of each element of a JSON array, or one null if it is no whole array."""
-    decoder, elements = json.JSONDecoder(parse_int=str), []
-    gap = _PUNCTUATION.match(text)
-    if gap[1] != "[":
-        return [None]
-    if text.startswith("]", gap.end()):
-        gap = _PUNCTUATION.match(text, gap.end())
-    while gap[1] == ("," if elements else "["):
-        try:
-            _, end = decoder.raw_decode(text, gap.end())
-        except (ValueError, RecursionError):
-            return [None]
-        elements.append(text[gap.end() : end])
-        gap = _PUNCTUATION.match(text, end)
-    return elements if gap[1] == "]" and gap.end() == len(text) else [None]
-
-
-def _feed_id() -> Column:
-    return F.md5("download_uri")
+    whole = (F.count_if(opens) == 1) & (F.count_if(closes) == 1)
+    broken = lines.groupBy(*_FILE).agg(whole.alias("whole")).where(~F.col("whole")).drop("whole")
+    records = _numbered(lines.where(F.trim(body) != "")).withColumn("value", body)
+    return records.unionByName(materialize(broken, "broken_files"), allowMissingColumns=True)
+
+
+def _feed_folders() -> dict[str, Column]:
+    return {"run_id": run_id_of(F.col("run_ts")), "feed_id": F.md5("download_uri")}
 
 
 def _read_text(
@@ -200,7 +208,7 @@ def _read_text(
     path: str,
     folders: Sequence[str],
     wanted: Iterable[Sequence[str]],
-    whole_files: bool = False,
+    **options: str | bool | None,
 ) -> DataFrame:
     """Read the text files in the folders with the ``wanted`` values, which may be patterns.
 
@@ -214,7 +222,7 @@ def _read_text(
     if not present:
         return empty_frame(spark, described)
     reader = spark.read.schema(schema).option("basePath", path)
-    texts = reader.text([landing.child(pattern).path for pattern in present], wholetext=whole_files)
+    texts = reader.text([landing.child(pattern).path for pattern in present], **options)
     texts = texts.select("*", "_metadata.file_name", "_metadata.file_block_start")
     skipped = [
         (None, *(name.partition("=")[2] for name in parents[-len(folders) :]), file_name, 0)

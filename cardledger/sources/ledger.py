@@ -10,6 +10,7 @@ from cardledger.schemas import HISTORY, QUARANTINE
 from cardledger.sources.frames import conform
 from cardledger.sources.partitioned import PartitionedTable
 from cardledger.sources.storage import Location
+from cardledger.sources.versioned import VersionedTable
 
 UNKNOWN_RUN = "unknown"
 
@@ -17,12 +18,14 @@ UNKNOWN_RUN = "unknown"
 RECORD_KEY = ("source", "run_id", "record_id")
 
 _MIGRATIONS = "stamp string, checksum decimal(38, 0), source string"
+_RUN_STATES = "run_ts timestamp_ntz, manifest_body string, state string"
 
 
 class Ledger:
     """Two tables under one folder, each readable and replaceable one run at a time.
 
-    Beside them, ``migrations`` notes the content of every run that was copied from a log.
+    Beside them, ``migrations`` notes the content of every run that was copied from a log, and
+    ``run_states`` what became of every run that was taken from a landing folder.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -31,6 +34,7 @@ class Ledger:
             spark, f"{path}/quarantine", QUARANTINE, ["source", "run_id"]
         )
         self.migrations = PartitionedTable(spark, f"{path}/migrations", _MIGRATIONS, ["source"])
+        self.run_states = VersionedTable(spark, f"{path}/run_states", _RUN_STATES)
 
     def runs(self) -> list[datetime]:
         """The times of the stored runs in order, taken from the folder names alone."""

@@ -7,19 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardledger.functions.stamps import time_literal
 from cardledger.jobs.feed_files import landed_runs
 from cardledger.jobs.ingest import RunReport, check_records, ingest_to_ledger, ledger_entries
-from cardledger.operators.runs import NO_FEED, plan_runs, run_outcomes
+from cardledger.operators.runs import NO_FEED, NO_PRICES, OK, REJECTED, plan_runs, run_outcomes
 from cardledger.sources.landing import Layout, stream_manifests
 from cardledger.sources.ledger import RECORD_KEY, Ledger
-from cardledger.sources.versioned import VersionedTable
 from cardledger.streaming.runner import start_stream
 from cardledger.workspace import staged
 
 logger = logging.getLogger(__name__)
 
-_MANIFESTS = "run_ts timestamp_ntz, manifest_body string"
+INGESTED = "ingested"
+PENDING = "pending"
+FAILED = "failed"
+
+# A run's stored state by its outcome. Any other outcome is a failed download.
+_STATES = {OK: INGESTED, NO_FEED: PENDING, NO_PRICES: NO_PRICES, REJECTED: REJECTED}
 
 
 def ingest_stream(
@@ -59,32 +62,37 @@ def ingest_landing_stream(
     ledger: Ledger,
     checkpoint: str,
     on_report: Callable[[RunReport], None] = lambda report: None,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Ingest each run of a landing folder once both its manifest and its feed are there.
 
-    A run whose feed is missing waits, and is tried again at every start. ``on_report`` is told of
-    each run when its manifest lands, and of a waiting run again when its feed has. A feed of
-    several files should land as a whole, by renaming its folder.
-    """
-    waiting = VersionedTable(spark, f"{checkpoint}/waiting", _MANIFESTS)
+    Every run's state is kept in the ledger's ``run_states``. A run whose feed is missing is
+    pending, which is no failure, and is tried again at every start. ``on_report`` is told of each
+    run that is settled. If ``strict``, one faulty record rejects its whole run. A feed should land
+    as a whole, by renaming its file or folder.
 
-    def ingest(manifests: DataFrame) -> tuple[list[RunReport], DataFrame]:
-        reports = ingest_to_ledger(*landed_runs(manifests, f"{landing}/feeds", layout), ledger)
-        unfed = [time_literal(report.run_ts) for report in reports if report.outcome == NO_FEED]
-        return reports, manifests.where(F.col("run_ts").isin(unfed))
+    The state is stored after the history. A run that was stopped in between replaces its own rows.
+    """
+    states = ledger.run_states
+
+    def in_state(state: str) -> DataFrame:
+        return states.read().where(F.col("state") == state).drop("state")
+
+    def settle(manifests: DataFrame, are_new: bool) -> None:
+        reports = ingest_to_ledger(*landed_runs(manifests, landing, layout), ledger, strict=strict)
+        settled = [report for report in reports if report.outcome != NO_FEED]
+        if are_new or settled:
+            found = [(report.run_ts, _STATES.get(report.outcome, FAILED)) for report in reports]
+            found = spark.createDataFrame(found, "run_ts timestamp_ntz, state string")
+            others = states.read().join(manifests, "run_ts", "anti")
+            states.publish(others.unionByName(manifests.join(found, "run_ts")))
+        for report in settled:
+            on_report(report)
 
     def store(manifests: DataFrame) -> None:
-        reports, unfed = ingest(manifests)
-        if any(report.outcome == NO_FEED for report in reports):
-            waiting.publish(waiting.read().union(unfed).distinct())
-        for report in reports:
-            on_report(report)
+        with staged(manifests.distinct().join(in_state(INGESTED), "run_ts", "anti"), "runs") as new:
+            settle(new, are_new=True)
 
-    if not waiting.read().isEmpty():
-        retried, still_unfed = ingest(waiting.read())
-        fed = [report for report in retried if report.outcome != NO_FEED]
-        if fed:
-            waiting.publish(still_unfed)
-        for report in fed:
-            on_report(report)
+    if not in_state(PENDING).isEmpty():
+        settle(in_state(PENDING), are_new=False)
     return start_stream(stream_manifests(spark, f"{landing}/manifests"), checkpoint, store)

@@ -2,20 +2,24 @@
 
 import hashlib
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardledger.cli import main
 from cardledger.jobs.feed_files import landed_runs, read_feed_files
-from cardledger.jobs.ingest import ingest_snapshot
+from cardledger.jobs.ingest import ingest_snapshot, ingest_to_ledger
 from cardledger.operators.catalog import catalog_of
 from cardledger.operators.validation import validate_cards
 from cardledger.plans import ingestion
+from cardledger.sources import json_arrays
 from cardledger.sources.landing import (
     Layout,
     describe_feeds,
     land_feeds,
+    land_statuses,
+    land_whole_feeds,
     scan_card_feed,
     scan_manifest,
 )
@@ -80,7 +84,7 @@ def test_a_broken_file_fails_its_run(spark, tmp_path, layout, sound, broken):
     for number, text in enumerate(broken, 3):
         download(landing, number, [sound, text])
     manifests = scan_manifest(spark, str(landing / "manifests"))
-    inputs = landed_runs(manifests, str(landing / "feeds"), layout)
+    inputs = landed_runs(manifests, str(landing), layout)
     reports = ingest_snapshot(*inputs, str(tmp_path / "log"))
     assert [(report.outcome, report.n_rows) for report in reports] == [
         *[("ok", 2), ("no_feed", 0), ("no_dataset", 0)],
@@ -126,6 +130,47 @@ def test_an_array_with_a_line_per_record_is_read_by_many_tasks_in_order(spark, t
     assert len({task for *_, task in rows}) > 5
 
 
+@pytest.mark.parametrize("comma", [",", " \r\n,\t"])
+def test_any_array_is_split_by_many_tasks_wherever_they_start(spark, tmp_path, monkeypatch, comma):
+    draw = random.Random(1)
+
+    def value(depth):
+        word = "".join(draw.choices('{}[],:"\\é a', k=draw.choice([0, 3, 12, 200])))
+        inner = [value(depth - 1) for _ in range(draw.randrange(3) if depth else 0)]
+        return draw.choice([word, 7, None, inner, {word: inner}, {word: {}}])
+
+    texts = [json.dumps(value(3), ensure_ascii=False) for _ in range(600)]
+    download(tmp_path, 0, [f"[{comma.join(texts)}]"])
+    monkeypatch.setattr(json_arrays, "STRETCH_BYTES", 50)
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", **unmerged}):
+        records = scan_first_run(spark, tmp_path, Layout.ARRAY)
+        rows = records.select("position", "card_json", F.spark_partition_id()).collect()
+    assert [row.card_json for row in sorted(rows)] == texts
+    assert len({task for *_, task in rows}) > 5
+
+
+@pytest.mark.parametrize("layout", Layout)
+def test_records_are_numbered_through_all_blocks_and_files(spark, tmp_path, ledger, layout):
+    texts = [card_json(f"c{number}", "1" if number % 3 else None) for number in range(120)]
+    frame_of, gap = ("{}", "\n") if layout == Layout.LINES else ("[\n{}\n]", ",\n\n")
+    download(tmp_path, 0, [frame_of.format(gap.join(own)) for own in (texts[:70], texts[70:])])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        manifests = scan_manifest(spark, str(tmp_path / "manifests"))
+        ingest_to_ledger(*landed_runs(manifests, str(tmp_path), layout), ledger)
+    expected = [(number, f"c{number}") for number in range(120) if number % 3]
+    assert_rows(ledger.history.read().select("record_id", "card_id"), expected)
+
+
+def test_a_whole_feed_lands_as_one_array_in_which_damage_stays_apart(spark, tmp_path):
+    damaged = [f"{card_json()},{card_json()}", '{"id": "a"', '"name": "b"}', None]
+    rows = feed_rows(0, [card_json("b"), *damaged, card_json("a")])
+    land_whole_feeds(frame(spark, "feed_records", rows[::-1]).repartition(3), str(tmp_path))
+    (file,) = data_files(tmp_path)
+    first, *middle, last = json.loads(file.read_text())
+    assert (first["id"], middle, last["id"]) == ("b", damaged, "a")
+
+
 def test_a_cut_array_is_found_broken_without_being_read_whole(spark, tmp_path):
     download(tmp_path, 0, [ARRAY[:-9]])
     records = scan_first_run(spark, tmp_path, Layout.ARRAY).select("card_json")
@@ -160,7 +205,9 @@ def test_a_feed_that_lands_after_its_manifest_is_ingested_once(spark, tmp_path,
     landing = tmp_path / "landing"
     stream = ["stream", "--landing", str(landing), "--ledger", str(tmp_path / "ledger")]
     download(landing, 0, [])
-    assert [main(stream, spark), main(stream, spark)] == [1, 0]
+    assert [main(stream, spark), main(stream, spark)] == [0, 0]
+    assert_rows(ledger.run_states.read().select("state"), [("pending",)])
+    assert not ledger.history.exists()
     download(landing, 0, [ARRAY])
     assert main(stream, spark) == 0
     before = data_files(ledger.history.path)
@@ -170,6 +217,23 @@ def test_a_feed_that_lands_after_its_manifest_is_ingested_once(spark, tmp_path,
     assert_rows(ledger.history.read().select("snapshot_ts", "card_id"), [(moment(0), "a")])
 
 
+def test_a_strict_start_settles_every_run_before_it_fails(spark, tmp_path, ledger):
+    landing = tmp_path / "landing"
+    stream = ["stream", "--strict", "--landing", str(landing), "--ledger", str(tmp_path / "ledger")]
+    noted = [run_row(0, feed_status=503), run_row(1, manifest_status=None)]
+    land_statuses(frame(spark, "fetch_runs", noted), str(landing / "statuses"))
+    faulty, unpriced = f"[{card_json()}, 7]", f"[{card_json(usd=None)}]"
+    for number, files in enumerate([[ARRAY], [ARRAY], [faulty], [unpriced], [ARRAY], []]):
+        download(landing, number, files)
+    assert main(stream, spark) == 1
+    before = data_files(tmp_path)
+    assert main(stream, spark) == 0
+    assert data_files(tmp_path) == before
+    states = [row.state for row in ledger.run_states.read().orderBy("run_ts").collect()]
+    assert states == ["failed", "failed", "rejected", "no_prices", "ingested", "pending"]
+    assert_rows(ledger.history.read().select("snapshot_ts", "card_id"), [(moment(4), "a")])
+
+
 @pytest.mark.parametrize("prices", [("1", "9"), ("9", "1")])
 def test_the_catalog_takes_the_later_of_two_listings(spark, tmp_path, prices):
     texts = [card_json("a", usd, released_at="soon", colors=["Amber"]) for usd in prices]

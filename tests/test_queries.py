@@ -40,6 +40,11 @@ def test_query_on_odd_rows_planned_as_for_large_tables(spark, odd_dir, as_if_lar
         "estimate_unpriced_cards",
         "retrain_and_score_daily",
         "stream_price_alerts",
+        "ingest_runs_as_they_land",
+        "archive_raw_feeds",
+        "convert_other_quotes",
+        "collection_value_at_risk",
+        "simulate_card_trades",
     ],
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
