@@ -40,7 +40,7 @@ def ingest_runs_as_they_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the strict job over downloaded files: once after the manifests, again after the feeds.
 
     Each run has its ``state``: failed, pending, rejected, no_prices or ingested. An ingested run
-    has a row for each priced record, whose place in the feed is ``pos``, and any other a single row.
+    has a row for each priced record, whose place in the feed is ``pos``, and any other one row.
     """
     landing, path = scratch_path(spark, "landing"), scratch_path(spark, "ledger")
     ledger = Ledger(spark, path)

@@ -25,6 +25,8 @@ ship_with_tasks(__name__)
 # Files are read with this in place of a line break. Every object has one, and no escape does.
 SEPARATOR = "}"
 STRETCH_BYTES = 1 << 15
+# The running sums of this many stretches, some 50 MB, are sent to the texts, which then stay put.
+MAX_BROADCAST_STRETCHES = 250_000
 
 _PLACE = ["file_block_start", "stretch"]
 _STRETCH = "stretch long, text binary, n_quotes long, if_outside long, if_inside long"
@@ -74,11 +76,14 @@ def _fragments(pieces: DataFrame, file: Sequence[str]) -> DataFrame:
         states = stretches.withColumn("in_string", before(F.col("n_quotes")) % 2)
         states = states.select(*key, "in_string", before(change).alias("depth"))
         parts = F.arrow_udf(_cut_stretches, "array<binary>")("text", "in_string", "depth")
-        cut = stretches.join(states, key).select(*key, parts.cast("array<string>").alias("parts"))
+        strategy = "broadcast" if stretches.count() <= MAX_BROADCAST_STRETCHES else "shuffle_hash"
+        placed = stretches.join(states.hint(strategy), key)
+        cut = placed.select(*key, parts.cast("array<string>").alias("parts"))
         cut = materialize(cut.withColumn("n_cuts", F.size("parts") - 1), "parts")
     last = F.sum("n_cuts").over(of_file).alias("last")
     counts = cut.select(*key, before(F.col("n_cuts")).alias("first"), last)
-    fragments = cut.join(counts, key).select("*", F.posexplode("parts").alias("index", "part"))
+    each = F.posexplode("parts").alias("index", "part")
+    fragments = cut.join(counts.hint(strategy), key).select("*", each)
     return fragments.withColumn("number", F.col("first") + F.col("index")).drop("parts")
 
 

@@ -142,8 +142,7 @@ def test_any_array_is_split_by_many_tasks_wherever_they_start(spark, tmp_path, m
     texts = [json.dumps(value(3), ensure_ascii=False) for _ in range(600)]
     download(tmp_path, 0, [f"[{comma.join(texts)}]"])
     monkeypatch.setattr(json_arrays, "STRETCH_BYTES", 50)
-    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", **unmerged}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         records = scan_first_run(spark, tmp_path, Layout.ARRAY)
         rows = records.select("position", "card_json", F.spark_partition_id()).collect()
     assert [row.card_json for row in sorted(rows)] == texts
@@ -178,7 +177,9 @@ def test_a_cut_array_is_found_broken_without_being_read_whole(spark, tmp_path):
     assert "collect_list" not in plan_of(records)
 
 
-def test_records_keep_their_text_however_the_array_is_laid_out(spark, tmp_path):
+@pytest.mark.parametrize("limit", [0, json_arrays.MAX_BROADCAST_STRETCHES])
+def test_records_keep_their_text_however_the_array_is_laid_out(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(json_arrays, "MAX_BROADCAST_STRETCHES", limit)
     texts = [*UNUSUAL_CARDS, '{"id": 1.50, "name": "]},{["}', json.dumps(card_json())]
     pretty = json.dumps(json.loads(card_json()), indent=2)
     files = [f"[{', '.join(texts)}]", "[\n{}\n]".format(",\n".join(texts)), f" [{pretty}] ", "[ ]"]
