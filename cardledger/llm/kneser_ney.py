@@ -3,13 +3,18 @@
 The smoothing is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
 Modeling" (1998). Every token belongs to a language, so the languages share only the discounts.
 
-Counts, continuation counts and discounts come from all text. The model stores the n-grams that
-make up at least a given share of it, which bounds its size however large the corpus is. The
-probability of rarer n-grams is handed on to the shorter ones, so the model stays normalised.
+Counts, continuation counts and discounts come from all text, and every word has a probability of
+its own. That of the rarest longer n-grams is handed on to the shorter ones, so the model stays
+normalised, and a garbled text doesn't look fluent merely because it was counted itself.
+
+The model is a table of weights. An n-gram's ``gain`` is the log of how much likelier it makes its
+last token than backing off would, and its ``backoff`` the log of what it leaves to shorter ones.
+A text's log-probability is the sum of these over its n-grams, wherever each one is looked up.
 """
 
 import contextlib
-from collections.abc import Iterator, Sequence
+import functools
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,17 +22,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.llm.arrays import SortedHashes, chain, mix, sums
-from cardledger.llm.batches import sliced, to_hashes, valid_text
-from cardledger.llm.counting import count_keys
-from cardledger.llm.texts import Texts, with_history
-from cardledger.workspace import staged
+from cardledger.llm.arrays import SortedHashes, sums
+from cardledger.llm.batches import annotate, other_columns, to_hashes, to_lists, valid_text
+from cardledger.llm.ngram_counts import counted_ngrams, suffix_keys, word_grams
+from cardledger.operators.skew import lookup_join
+from cardledger.workspace import materialize, short_lived_shuffles, staged
 
-# A word outside the vocabulary is taken to be one of this many, all equally likely.
+# A word that was never seen is taken to be one of this many, all equally likely.
 UNKNOWN_WORDS = 1_000_000
 # The discounts of counts of 0, 1, 2 and more, where there is too little text to estimate them.
 DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
-NOMINATION_BYTES = 1 << 22
+# Weights are whole multiples of this, so that their sum is the same in any order.
+WEIGHT_UNIT = 2.0**-26
+MAX_FILTER_CELLS = 1 << 21
 
 
 def language_key() -> Column:
@@ -36,119 +43,123 @@ def language_key() -> Column:
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """Numbers the tokens: each language's boundary, each one's unknown word, then the words.
+class KeyFilter:
+    """A Bloom filter with three bits a key in one cell. A full one only lets more keys through."""
 
-    The languages are followed by one more, which stands for all that have no words of their own.
-    """
+    cells: np.ndarray
 
-    languages: SortedHashes
-    words: SortedHashes
-    language_of: np.ndarray
+    SHIFTS = 46, 52, 58
 
     @staticmethod
-    def of(languages: np.ndarray, words: np.ndarray) -> "Lexicon":
-        """The lexicon of these word keys, each with the key of its language."""
-        distinct, numbers = np.unique(languages, return_inverse=True)
-        specials = np.tile(np.arange(len(distinct) + 1), 2)
-        return Lexicon(SortedHashes(distinct), SortedHashes(words), np.append(specials, numbers))
-
-    @property
-    def bits(self) -> int:
-        """The bits that a token takes up in a packed n-gram."""
-        return len(self.language_of).bit_length()
-
-    def tokens(self, hashes: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> np.ndarray:
-        """The token of each word of a batch of texts."""
-        n_languages = len(self.languages) + 1
-        found = self.words.find(_word_keys(hashes, offsets, languages))
-        unknown = np.repeat(n_languages + self.boundaries(languages), np.diff(offsets))
-        return np.where(found >= 0, 2 * n_languages + found, unknown)
-
-    def boundaries(self, languages: np.ndarray) -> np.ndarray:
-        """The token that starts and ends a text in each of these languages."""
-        return self.languages.find(languages) % (len(self.languages) + 1)
-
-    def ngrams(
-        self, hashes: np.ndarray, offsets: np.ndarray, languages: np.ndarray, order: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram ending in each word and text's end, with its last token in the lowest bits."""
-        tokens = self.tokens(hashes, offsets, languages)
-        grams, offsets = with_history(tokens, offsets, order, self.boundaries(languages))
-        return sum(row << self.bits * back for back, row in enumerate(grams[::-1])), offsets
+    def of(table: DataFrame, n_keys: int) -> "KeyFilter":
+        """The filter that passes every ``key`` of the table."""
+        cells = np.zeros(min(1 << (n_keys // 4).bit_length(), MAX_FILTER_CELLS), np.uint64)
+        bits = " | ".join(f"shiftleft(1L, int(key >> {shift} & 63))" for shift in KeyFilter.SHIFTS)
+        cell = F.col("key").bitwiseAND(len(cells) - 1)
+        at, found = table.groupBy(cell).agg(F.bit_or(F.expr(bits))).toArrow().columns
+        cells[at.to_numpy()] = to_hashes(found)
+        return KeyFilter(cells)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        """Which keys may be in the table."""
+        bits = functools.reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in self.SHIFTS))
+        return self.cells.take((keys & len(self.cells) - 1).view(np.int64)) & bits == bits
 
 
 @dataclass(frozen=True)
-class Level:
-    """The stored n-grams of one length with their discounted shares, and their contexts' rest.
+class NgramModel:
+    """The weights of all n-grams as a table, and those of the commonest in memory.
 
-    Each array of values ends with the value for whatever is not stored.
+    ``unseen`` is the log-probability of an unseen word in each of the ``languages``. It and
+    ``common_weights`` end with the value for whatever is not among them.
     """
 
-    grams: SortedHashes
-    shares: np.ndarray
-    contexts: SortedHashes
-    backoffs: np.ndarray
-
-
-@dataclass(frozen=True)
-class NgramModel:
-    """The probability of each token alone, and the levels for two tokens and more."""
-
-    lexicon: Lexicon
-    unigrams: np.ndarray
-    levels: Sequence[Level]
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each packed n-gram's last token after the others."""
-        bits = self.lexicon.bits
-        found = self.unigrams[grams & (1 << bits) - 1]
-        for length, level in enumerate(self.levels, start=2):
-            gram = grams & (1 << bits * length) - 1
-            found *= level.backoffs[level.contexts.find(mix(gram >> bits))]
-            found += level.shares[level.grams.find(mix(gram))]
-        return found
-
-    def log_perplexity(
-        self, hashes: np.ndarray, offsets: np.ndarray, languages: np.ndarray
-    ) -> np.ndarray:
-        """The mean negative natural log-probability of each text's words and end."""
-        grams, offsets = self.lexicon.ngrams(hashes, offsets, languages, len(self.levels) + 1)
-        unknown = (grams & (1 << self.lexicon.bits) - 1) // (len(self.lexicon.languages) + 1) == 1
-        costs = unknown * np.log(UNKNOWN_WORDS) - np.log(self.probabilities(grams))
-        return sums(costs, offsets) / np.diff(offsets)
+    order: int
+    languages: SortedHashes
+    unseen: np.ndarray
+    weights: DataFrame
+    stored: KeyFilter
+    common: SortedHashes
+    common_weights: np.ndarray
 
 
 def fit_ngram_model(
-    docs: DataFrame,
-    order: int = 3,
-    min_word_share: float = 1e-4,
-    min_ngram_share: float = 1e-6,
-    min_count: int = 5,
+    docs: DataFrame, order: int = 3, min_count: int = 5, common_ngrams: int = 1_000_000
 ) -> NgramModel:
     """Estimate the model from every ``text``, in the language that ``lang`` names.
 
-    An n-gram is stored if it occurs ``min_count`` times and at ``min_ngram_share`` of all
-    positions, so no level holds more than ``1 / min_ngram_share`` of them. A word is in the
-    vocabulary if, besides, it makes up ``min_word_share`` of its language. Null texts are empty.
+    It has every word, and every longer n-gram that occurs ``min_count`` times in its language,
+    however large the corpus is. The weights of at most ``common_ngrams`` are sent to the tasks, and
+    the others stay in a table; the scores are the same wherever that line is drawn. Null texts are
+    empty.
     """
     corpus = docs.select(valid_text().alias("text"), language_key().alias("language"))
-    candidates = _nominate_words(corpus, min_word_share, min_ngram_share)
-    lexicon, floor = _choose_words(corpus, candidates, min_word_share, min_ngram_share, min_count)
-    if order * lexicon.bits > 63:
-        raise ValueError(f"{order} tokens of {lexicon.bits} bits don't fit in 63 bits.")
-    counted = count_keys(corpus, lambda batch: lexicon.ngrams(*_words_of(batch), order)[0])
-    table = counted.select(F.col("key").alias("gram"), "n", F.col("n").alias("seen"))
-    levels = []
-    with contextlib.ExitStack() as tables:
-        for length in range(order, 1, -1):
-            table = tables.enter_context(staged(table, "ngrams"))
-            levels.insert(0, _estimate_level(table, lexicon.bits, floor))
-            # A shorter n-gram counts the different tokens that it follows.
-            suffix = F.col("gram").bitwiseAND((1 << lexicon.bits * (length - 1)) - 1)
-            continued = F.count("*").alias("n"), F.sum("seen").alias("seen")
-            table = table.groupBy(suffix.alias("gram")).agg(*continued)
-        return NgramModel(lexicon, _estimate_unigrams(table.toArrow(), lexicon), levels)
+    with contextlib.ExitStack() as tables, short_lived_shuffles(docs.sparkSession):
+        counts = tables.enter_context(counted_ngrams(corpus, order, min_count))
+        languages, weights = _estimate(
+            counts, order, min_count, lambda rows: tables.enter_context(staged(rows, "level"))
+        )
+        weights = materialize(weights, "weights")
+    # There are few distinct counts: k of them take at least k (k + 1) / 2 n-grams.
+    histogram = sorted(weights.groupBy("seen").count().collect(), reverse=True)
+    seen, n_with = np.array(histogram, np.int64).reshape(-1, 2).T
+    too_rare = int(seen[np.cumsum(n_with) > common_ngrams].max(initial=0))
+    common = weights.where(F.col("seen") > too_rare).select("key", _weight()).toArrow()
+    with short_lived_shuffles(docs.sparkSession):
+        stored = KeyFilter.of(weights, int(n_with.sum()))
+    return NgramModel(
+        order,
+        SortedHashes(to_hashes(languages["context"])),
+        np.log(np.append(languages["uniform"].to_numpy(), 1) / UNKNOWN_WORDS),
+        weights,
+        stored,
+        SortedHashes(to_hashes(common["key"])),
+        np.append(common["weight"].to_numpy(), 0),
+    )
+
+
+def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
+    """The ``log_perplexity`` of each distinct ``text`` and ``lang``, beside their hashes.
+
+    That is the mean negative natural log-probability of the text's words and end. In a language
+    that the model never saw, all of them are unseen.
+    """
+    order, languages, unseen = model.order, model.languages, model.unseen
+    stored, common, common_weights = model.stored, model.common, model.common_weights
+
+    def score_slice(texts: pa.Array, language: pa.Array) -> dict:
+        grams, offsets = word_grams(texts, to_hashes(language), order)
+        keys = np.column_stack(suffix_keys(grams)[1:]).ravel()
+        passed = np.flatnonzero(stored.passes(keys))
+        places = common.find(keys[passed])
+        rare = passed[places < 0]
+        return {
+            "n_tokens": np.diff(offsets) - 1,
+            "unseen": unseen[languages.find(to_hashes(language))],
+            "common": sums(common_weights.take(places), np.searchsorted(passed, order * offsets)),
+            "rare": to_lists(keys[rare].view(np.int64), np.searchsorted(rare, order * offsets)),
+        }
+
+    identity = _identity()
+    keyed = docs.withColumns(identity).select(*identity, "text")
+    schema = "n_tokens long, unseen double, common long, rare array<long>"
+    scored = annotate(keyed, score_slice, schema, [valid_text(), F.col("_language")])
+    scored = scored.drop("text").dropDuplicates(list(identity))
+    with short_lived_shuffles(docs.sparkSession), staged(scored, "scores") as scored:
+        rare = scored.select(*identity, F.explode("rare").alias("key"))
+        found = lookup_join(rare, model.weights.select("key", _weight()), ["key"])
+        found = found.groupBy(*identity).agg(F.sum("weight").alias("weight"))
+        mended = scored.drop("rare").join(found, list(identity), "left").fillna(0, "weight")
+        mean = (F.col("common") + F.col("weight")) * WEIGHT_UNIT / F.col("n_tokens")
+        cost = (-F.col("unseen") - mean).alias("log_perplexity")
+        return materialize(mended.select(*identity, cost), "perplexities")
+
+
+def with_log_perplexity(docs: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add ``log_perplexity`` from the result of ``score_texts``, in place of any such column."""
+    identity = _identity()
+    keyed = docs.select(*other_columns(docs, ["log_perplexity"])).withColumns(identity)
+    return lookup_join(keyed, scores, list(identity), "left").drop(*identity)
 
 
 def discounts(counts_of_counts: Sequence[int]) -> np.ndarray:
@@ -161,77 +172,61 @@ def discounts(counts_of_counts: Sequence[int]) -> np.ndarray:
     return np.array(DEFAULT_DISCOUNTS)
 
 
-def _words_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words = Texts.of(batch["text"]).words()
-    return words.hashes(), words.offsets, to_hashes(batch["language"])
-
-
-def _word_keys(hashes: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> np.ndarray:
-    return chain(hashes, np.repeat(languages, np.diff(offsets)))
-
-
-def _nominate_words(corpus: DataFrame, word_share: float, ngram_share: float) -> pa.Table:
-    """A bounded superset of the vocabulary, found without shuffling the rare words.
-
-    A slice reports the words that reach half the required share in it. That leaves less than half
-    of a vocabulary word's count unreported, so the word is among those reported most.
-    """
-
-    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, NOMINATION_BYTES):
-            hashes, offsets, languages = _words_of(batch)
-            keys = _word_keys(hashes, offsets, languages).view(np.int64)
-            for language in np.unique(languages):
-                own = keys[np.repeat(languages == language, np.diff(offsets))]
-                words, n = np.unique(own, return_counts=True)
-                often = n >= word_share / 2 * len(own)
-                named = np.full(often.sum(), language).view(np.int64)
-                yield pa.record_batch({"language": named, "word": words[often], "n": n[often]})
-
-    nominated = corpus.mapInArrow(nominate, "language long, word long, n long")
-    totals = nominated.groupBy("language", "word").agg(F.sum("n").alias("n"))
-    with staged(totals, "words") as reported:
-        floor = (reported.agg(F.sum("n")).first()[0] or 0) * ngram_share / 2
-        return reported.where(F.col("n") >= floor).drop("n").toArrow().sort_by("word")
-
-
-def _choose_words(
-    corpus: DataFrame, candidates: pa.Table, word_share: float, ngram_share: float, min_count: int
-) -> tuple[Lexicon, float]:
-    """Count the candidates exactly. Returns the vocabulary, and the count that gets stored."""
-    languages, words = to_hashes(candidates["language"]), to_hashes(candidates["word"])
-    draft = Lexicon.of(languages, words)
-    found = count_keys(corpus, lambda batch: draft.tokens(*_words_of(batch))).toArrow()
-    n = np.bincount(found["key"].to_numpy(), found["n"].to_numpy(), len(draft.language_of))
-    floor = max(min_count, float(n.sum()) * ngram_share)
-    needed = np.maximum(floor, word_share * np.bincount(draft.language_of, n)[draft.language_of])
-    chosen = (n >= needed)[len(n) - len(words) :]
-    return Lexicon.of(languages[chosen], words[chosen]), floor
-
-
-def _estimate_level(table: DataFrame, bits: int, floor: float) -> Level:
-    rare = dict(table.where(F.col("n") <= 4).groupBy("n").count().collect())
-    discount = discounts([rare.get(n, 0) for n in range(1, 5)])
-    table = table.withColumn("context", F.shiftright("gram", bits))
-    # The floor bounds the stored n-grams, and with them their contexts.
-    stored = table.where(F.col("seen") >= floor)
-    in_use = table.join(F.broadcast(stored.select("context").distinct()), "context", "semi")
-    totals = in_use.groupBy("context").agg(F.sum("n").alias("total"))
-    found = stored.join(F.broadcast(totals), "context").select("gram", "n", "total").toArrow()
-    grams, n, total = (column.to_numpy() for column in found.sort_by("gram").columns)
-    shares = (n - discount.take(n, mode="clip")) / total
-    contexts, context_of = np.unique(grams >> bits, return_inverse=True)
-    backoffs = np.append(1 - np.bincount(context_of, shares), 1)
-    return Level(
-        SortedHashes(mix(grams)), np.append(shares, 0), SortedHashes(mix(contexts)), backoffs
-    )
-
-
-def _estimate_unigrams(table: pa.Table, lexicon: Lexicon) -> np.ndarray:
-    """Interpolate each language's discounted counts with the uniform distribution."""
-    language = lexicon.language_of
-    n = np.zeros(len(language), np.int64)
-    n[table["gram"].to_numpy()] = table["n"].to_numpy()
-    discount = discounts([np.count_nonzero(n == count) for count in range(1, 5)])
-    shares = (n - discount.take(n, mode="clip")) / np.maximum(np.bincount(language, n), 1)[language]
-    return shares + ((1 - np.bincount(language, shares)) / np.bincount(language))[language]
+def _estimate(
+    counts: DataFrame, order: int, min_count: int, store: Callable[[DataFrame], DataFrame]
+) -> tuple[pa.Table, DataFrame]:
+    """Each language's ``uniform`` share, and the ``gain`` and ``backoff`` of each ``key``."""
+    length, n, seen, kept, total = map(F.col, ("length", "n", "seen", "kept", "total"))
+    of_words = counts.where((length == 1) & n.between(1, 4)).groupBy("length", "n").count()
+    of_longer = counts.where(length < 0).groupBy(-length, "key").sum("n")
+    n_with = {(size, count): found for size, count, found in of_words.union(of_longer).collect()}
+
+    def discounted(size: int) -> DataFrame:
+        cuts = discounts([n_with.get((size, count), 0) for count in range(1, 5)]).tolist()
+        cut = F.when(n == 1, cuts[1]).when(n == 2, cuts[2]).otherwise(cuts[3])
+        return counts.where((length == size) & (n > 0)).drop("total").withColumn("kept", n - cut)
+
+    def interpolated(grams: DataFrame, handed_on: Column, otherwise: Column) -> DataFrame:
+        p = kept / total + handed_on
+        return store(grams.select("key", "seen", p.alias("p"), _units(p / otherwise).alias("gain")))
+
+    # Each language's words are interpolated with the uniform distribution over them and one more.
+    share = (1 - F.sum(kept) / F.sum(n)) / (F.count("*") + 1)
+    words, uniform = discounted(1), F.col("uniform")
+    languages = store(words.groupBy("context").agg(F.sum(n).alias("total"), share.alias("uniform")))
+    words = words.join(F.broadcast(languages), "context")
+    level = interpolated(words, uniform, uniform / UNKNOWN_WORDS)
+    weights = level
+    for size in range(2, order + 1):
+        grams, whole = discounted(size), seen if size == order else total
+        totals = counts.where((length == size - 1) & (whole > 0))
+        totals = totals.select(F.col("key").alias("context"), whole.alias("total"))
+        contexts = store(
+            totals.unionByName(grams.select("context", "kept", "seen"), allowMissingColumns=True)
+            .groupBy("context")
+            .agg(*(F.sum(name).alias(name) for name in ("total", "kept", "seen")))
+            .where(kept.isNotNull())
+            .select("context", "total", "seen", (1 - kept / total).alias("rest"))
+        )
+        lower = level.where(seen >= min_count).select(F.col("key").alias("suffix"), "p")
+        grams = lookup_join(grams, contexts.drop("seen"), ["context"])
+        handed_on = F.col("rest") * F.col("p")
+        level = interpolated(lookup_join(grams, lower, ["suffix"]), handed_on, handed_on)
+        backoff = _units(F.col("rest")).alias("backoff")
+        for more in level, contexts.select(F.col("context").alias("key"), "seen", backoff):
+            weights = weights.unionByName(more, allowMissingColumns=True)
+    both = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("gain", "backoff"))
+    weights = weights.groupBy("key").agg(F.max(seen).alias("seen"), *both)
+    return languages.toArrow().sort_by("context"), weights
+
+
+def _identity() -> dict[str, Column]:
+    return {"_text": F.xxhash64(valid_text()), "_language": language_key()}
+
+
+def _units(ratio: Column) -> Column:
+    return F.rint(F.log(ratio) / WEIGHT_UNIT).cast("long")
+
+
+def _weight() -> Column:
+    return (F.col("gain") + F.col("backoff")).alias("weight")

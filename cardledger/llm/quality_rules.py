@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.llm.batches import annotate, to_hashes, valid_text
-from cardledger.llm.kneser_ney import NgramModel, language_key
+from cardledger.llm.kneser_ney import NgramModel, language_key, score_texts, with_log_perplexity
 from cardledger.llm.text_statistics import BASE_COUNTS, base_counts
 from cardledger.llm.texts import Texts
 
@@ -24,22 +24,20 @@ MIN_SPREAD = 0.4
 def measure_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Add the ``base_counts``, ``log_perplexity`` and ``band``, in place of any such columns.
 
-    ``band`` numbers the row's ``lang`` among the model's languages; those without words in the
-    model share one. A null text is empty. Every row is measured on its own, repeated or not.
+    ``band`` numbers the row's ``lang`` among the model's languages; those that it never saw share
+    one. A null text is empty. Every row is measured on its own, repeated or not.
     """
+    languages = model.languages
 
     def measure_slice(column: pa.Array, language: pa.Array) -> dict:
-        texts, languages = Texts.of(column), to_hashes(language)
+        texts = Texts.of(column)
         words = texts.words()
-        hashes = words.hashes()
-        return {
-            **base_counts(texts, words, hashes),
-            "log_perplexity": model.log_perplexity(hashes, words.offsets, languages),
-            "band": model.lexicon.boundaries(languages),
-        }
+        band = languages.find(to_hashes(language)) % (len(languages) + 1)
+        return {**base_counts(texts, words, words.hashes()), "band": band}
 
-    schema = f"{BASE_COUNTS}, log_perplexity double, band long"
-    return annotate(docs, measure_slice, schema, [valid_text(), language_key()])
+    schema = f"{BASE_COUNTS}, band long"
+    counted = annotate(docs, measure_slice, schema, [valid_text(), language_key()])
+    return with_log_perplexity(counted, score_texts(docs, model))
 
 
 def apply_rules(measured: DataFrame, fence: float = 3.0) -> DataFrame:

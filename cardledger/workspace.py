@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.sources.storage import Location, TemporaryFolder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path in a new folder that is removed when the application ends."""
@@ -39,6 +41,17 @@ def successive(label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield advance
 
 
+@contextlib.contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a ``with`` block, have Spark free each query's shuffle files as soon as it ends."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without, and use its disk."""
     context = spark.sparkContext

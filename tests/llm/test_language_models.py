@@ -1,16 +1,29 @@
 """The n-gram and log-bilinear models against plain formulas, and what is built on them."""
 
+import itertools
 import math
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cardledger.llm.kneser_ney import DEFAULT_DISCOUNTS, UNKNOWN_WORDS, fit_ngram_model
+from cardledger.llm import ngram_counts
+from cardledger.llm.arrays import SortedHashes
+from cardledger.llm.batches import to_hashes
+from cardledger.llm.kneser_ney import (
+    DEFAULT_DISCOUNTS,
+    UNKNOWN_WORDS,
+    WEIGHT_UNIT,
+    fit_ngram_model,
+    language_key,
+)
 from cardledger.llm.lm_scoring import fit_corpus_model, score_documents
 from cardledger.llm.log_bilinear import NOISE_SAMPLES, LogBilinear
+from cardledger.llm.ngram_counts import END, START, suffix_keys
 from cardledger.llm.quality_rules import apply_rules, measure_texts
+from cardledger.llm.texts import Texts
 from tests.llm.corpora import documents, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, frame
 
@@ -47,7 +60,7 @@ def test_perplexities_follow_the_definition(spark):
     texts = [prose(seed, 150, "a b c") for seed in range(12)] + [None]
     rows = [(n, text, "xx") for n, text in enumerate(texts)]
     docs = documents(spark, rows, ", lang string")
-    model = fit_ngram_model(docs, min_word_share=0, min_ngram_share=0, min_count=1)
+    model = fit_ngram_model(docs, min_count=1)
     probability, known = textbook_kneser_ney(texts), {"", *words_of(" ".join(texts[:-1]))}
 
     def log_perplexity(text):
@@ -63,14 +76,50 @@ def test_perplexities_follow_the_definition(spark):
 
 def test_a_pruned_model_is_normalised_in_every_language(spark):
     rows = [(n, prose(n, 200, "a b c d"), ["xx", None][n % 2]) for n in range(40)]
-    model = fit_ngram_model(documents(spark, rows, ", lang string"), 3, 0.01, 0.001, 2)
-    assert all(0 < len(level.grams) <= 1000 for level in model.levels[:1])
-    bits, language_of = model.lexicon.bits, model.lexicon.language_of
-    for language in np.unique(language_of):
-        tokens = np.flatnonzero(language_of == language)
-        grams = (tokens[:, None, None] << bits | tokens[:, None]) << bits | tokens
-        totals = model.probabilities(grams.ravel()).reshape(grams.shape).sum(axis=2)
-        assert totals == pytest.approx(1)
+    docs = documents(spark, rows, ", lang string")
+    model = fit_ngram_model(docs, 3, min_count=2, common_ngrams=1000)
+    table = model.weights.toArrow()
+    assert 0 < len(model.common) <= 1000 < len(table)
+    stored = SortedHashes(to_hashes(table["key"]))
+
+    def total(name, grams):
+        values = np.append(table[name].to_numpy(), 0) * WEIGHT_UNIT
+        return sum(values[stored.find(keys)] for keys in suffix_keys(grams)[1:])
+
+    languages = docs.select("lang", language_key().alias("key")).distinct().toArrow()
+    for lang, key in zip(languages["lang"].to_pylist(), to_hashes(languages["key"])):
+        n = Counter(word for _, text, own in rows if own == lang for word in text.split())
+        words = Texts.of(pa.array(["unseen", *dict(n.most_common())])).words().hashes()
+        history, targets = [START, *words[:25], *words[-3:]], [*words, END]
+        grams = np.array(list(itertools.product([key], history, history, targets))).T
+        unseen = model.unseen[model.languages.find(grams[0])]
+        found = np.exp(unseen + total("gain", grams) + total("backoff", grams[:-1]))
+        found = found.reshape(-1, len(targets))
+        found[:, 0] *= UNKNOWN_WORDS
+        assert found.sum(axis=1) == pytest.approx(1)
+
+
+def log_perplexities(spark, model, texts):
+    tried = documents(spark, [(n, text, "xx") for n, text in enumerate(texts)], ", lang string")
+    return [row.log_perplexity for row in sorted(measure_texts(tried, model).collect())]
+
+
+def test_words_with_a_tiny_share_of_their_language_cost_by_their_own_counts(spark):
+    rare = ["scarce"] * 9 + ["scarcer"] * 5
+    texts = [prose(0, 100_000), *(f"v{n} {word} w{n}" for n, word in enumerate(rare))]
+    model = fit_ngram_model(documents(spark, [(0, text, "xx") for text in texts], ", lang string"))
+    scarce, scarcer, never = log_perplexities(spark, model, ["scarce", "scarcer", "never"])
+    assert scarce < scarcer < never
+
+
+def test_scores_are_the_same_however_the_model_is_sharded_and_looked_up(spark, monkeypatch):
+    texts = [*(prose(seed % 25, 200, "a b c d") for seed in range(30)), None]
+    docs = documents(spark, [(0, text, "xx") for text in texts], ", lang string")
+    from_memory = log_perplexities(spark, fit_ngram_model(docs), texts)
+    monkeypatch.setattr(ngram_counts, "SHARD_BYTES", 1000)
+    monkeypatch.setattr(ngram_counts, "PASS_BYTES", 8000)
+    from_table = log_perplexities(spark, fit_ngram_model(docs, common_ngrams=10), texts)
+    assert from_table == pytest.approx(from_memory, rel=1e-9)
 
 
 def test_each_language_has_its_own_band(spark):
