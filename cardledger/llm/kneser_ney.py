@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cardledger.llm.arrays import SortedHashes, sums
 from cardledger.llm.batches import annotate, other_columns, to_hashes, to_lists, valid_text
-from cardledger.llm.ngram_counts import counted_ngrams, suffix_keys, word_grams
+from cardledger.llm.ngram_counts import MAX_PASSES, counted_ngrams, suffix_keys, word_grams
 from cardledger.operators.skew import lookup_join
 from cardledger.workspace import materialize, short_lived_shuffles, staged
 
@@ -35,6 +35,8 @@ DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # Weights are whole multiples of this, so that their sum is the same in any order.
 WEIGHT_UNIT = 2.0**-26
 MAX_FILTER_CELLS = 1 << 21
+# More lookups in the table than this are made in several passes, which take turns on the disk.
+PASS_LOOKUPS = 1 << 22
 
 
 def language_key() -> Column:
@@ -145,10 +147,18 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     schema = "n_tokens long, unseen double, common long, rare array<long>"
     scored = annotate(keyed, score_slice, schema, [valid_text(), F.col("_language")])
     scored = scored.drop("text").dropDuplicates(list(identity))
-    with short_lived_shuffles(docs.sparkSession), staged(scored, "scores") as scored:
+    with contextlib.ExitStack() as tables, short_lived_shuffles(docs.sparkSession):
+        scored = tables.enter_context(staged(scored, "scores"))
+        n_lookups = scored.agg(F.sum(F.size("rare"))).first()[0] or 0
+        n_passes = min(n_lookups // PASS_LOOKUPS + 1, MAX_PASSES)
         rare = scored.select(*identity, F.explode("rare").alias("key"))
-        found = lookup_join(rare, model.weights.select("key", _weight()), ["key"])
-        found = found.groupBy(*identity).agg(F.sum("weight").alias("weight"))
+        weights, summed = model.weights.select("key", _weight()), F.sum("weight").alias("weight")
+        parts = []
+        for number in range(n_passes):
+            own = F.pmod("key", n_passes) == number
+            found = lookup_join(rare.where(own), weights.where(own), ["key"])
+            parts.append(tables.enter_context(staged(found.groupBy(*identity).agg(summed), "rare")))
+        found = functools.reduce(DataFrame.union, parts).groupBy(*identity).agg(summed)
         mended = scored.drop("rare").join(found, list(identity), "left").fillna(0, "weight")
         mean = (F.col("common") + F.col("weight")) * WEIGHT_UNIT / F.col("n_tokens")
         cost = (-F.col("unseen") - mean).alias("log_perplexity")

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cardledger.llm import ngram_counts
+from cardledger.llm import kneser_ney, ngram_counts
 from cardledger.llm.arrays import SortedHashes
 from cardledger.llm.batches import to_hashes
 from cardledger.llm.kneser_ney import (
@@ -112,12 +112,20 @@ def test_words_with_a_tiny_share_of_their_language_cost_by_their_own_counts(spar
     assert scarce < scarcer < never
 
 
+def test_a_large_language_takes_no_ngrams_from_a_small_one(spark):
+    rows = [(0, "one two three four", "xx")] * 5 + [(1, "a " * 100_000, "yy")] * 70
+    model = fit_ngram_model(documents(spark, rows, ", lang string"))
+    ordered, shuffled = log_perplexities(spark, model, ["one two three four", "four three two one"])
+    assert ordered < shuffled - 1
+
+
 def test_scores_are_the_same_however_the_model_is_sharded_and_looked_up(spark, monkeypatch):
     texts = [*(prose(seed % 25, 200, "a b c d") for seed in range(30)), None]
     docs = documents(spark, [(0, text, "xx") for text in texts], ", lang string")
     from_memory = log_perplexities(spark, fit_ngram_model(docs), texts)
     monkeypatch.setattr(ngram_counts, "SHARD_BYTES", 1000)
     monkeypatch.setattr(ngram_counts, "PASS_BYTES", 8000)
+    monkeypatch.setattr(kneser_ney, "PASS_LOOKUPS", 3000)
     from_table = log_perplexities(spark, fit_ngram_model(docs, common_ngrams=10), texts)
     assert from_table == pytest.approx(from_memory, rel=1e-9)
 
