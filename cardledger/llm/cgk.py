@@ -24,7 +24,10 @@ SPANS = (0, 2, 4, 8, 16, 32, 64)
 SAMPLED_POSITIONS = 4
 SAMPLES_PER_SPAN = 4
 # Longer items are indexed in equal parts, of which one has no more than its share of the edits.
-PART_WORDS = 60
+# A walk moves on at every other step, so this is about as far as it gets.
+PART_WORDS = max(STEPS) // 2
+# Recall is measured with the edits confined to each of these leading shares of an item's parts.
+PROBE_REACHES = (1.0, 0.5, 0.25)
 MIN_PROBES = 4000
 MAX_WALKS = 200
 
@@ -114,12 +117,15 @@ def build_tables(
 ) -> list[Table]:
     """Add walks until items of every size are found often enough at their greatest distance.
 
-    Recall is measured on copies of the items with ``max_edits`` random edits each. Closer matches
-    are found more often, and exact ones always.
+    Recall is measured on copies of the items with ``max_edits`` random edits each: scattered, and
+    apart from those, crowded into the opening words of the parts, where every walk passes. Closer
+    matches are found more often, and exact ones always.
     """
     lengths = np.diff(offsets)
     probed = np.resize(np.arange(len(lengths)), max(MIN_PROBES, len(lengths)))
-    probes, probe_offsets = _edited_copies(words, offsets, probed, max_edits[probed])
+    kinds = np.repeat(np.arange(len(PROBE_REACHES)), len(probed))
+    probed, reaches = np.tile(probed, len(PROBE_REACHES)), np.take(PROBE_REACHES, kinds)
+    probes, probe_offsets = _edited_copies(words, offsets, probed, max_edits[probed], reaches)
     indexed = np.zeros(len(lengths), bool)
     size_class = np.log2(lengths).astype(np.int64)
     found, lagging, tables = np.zeros(len(probed), bool), np.arange(len(lengths)), []
@@ -130,9 +136,10 @@ def build_tables(
         items, starts = tables[-1].collisions(probes, probe_offsets)
         probe = owners_at(probe_offsets, starts)
         found[probe[probed[probe] == items]] = True
-        shortfall = np.bincount(size_class[probed], target_recall - found)
+        trials = size_class[probed] * len(PROBE_REACHES) + kinds
+        shortfall = np.bincount(trials, target_recall - found).reshape(-1, len(PROBE_REACHES))
         indexed[tables[-1].items] = True
-        lagging = np.flatnonzero((shortfall[size_class] > 0) | ~indexed)
+        lagging = np.flatnonzero((shortfall[size_class] > 0).any(axis=1) | ~indexed)
     return tables
 
 
@@ -144,12 +151,22 @@ def _draw_sample(random: np.random.Generator, span: int) -> tuple[int, ...]:
 
 
 def _edited_copies(
-    words: np.ndarray, offsets: np.ndarray, items: np.ndarray, n_edits: np.ndarray
+    words: np.ndarray,
+    offsets: np.ndarray,
+    items: np.ndarray,
+    n_edits: np.ndarray,
+    reaches: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Copies of these items in which random words are deleted, replaced or followed by another."""
+    """Copies of these items in which random words are deleted, replaced or followed by another.
+
+    Words within a copy's reach, as a share of each of its parts, are the first to be edited.
+    """
     random, lengths = np.random.default_rng(0), np.diff(offsets)[items]
     copy = owners(offsets_of(lengths))
-    edited = (ranges(0, lengths) < n_edits[copy])[np.argsort(copy + random.random(len(copy)))]
+    place, part_size = ranges(0, lengths), (lengths // -(-lengths // PART_WORDS))[copy]
+    beyond = place % part_size >= reaches[copy] * part_size
+    edited = np.zeros(len(copy), bool)
+    edited[np.argsort(2 * copy + beyond + random.random(len(copy)))] = place < n_edits[copy]
     repeats = np.where(edited, random.integers(0, 3, len(copy)), 1)
     copies, ends = np.repeat(words[ranges(offsets[items], lengths)], repeats), offsets_of(repeats)
     foreign = ends[1:][edited & (repeats > 0)] - 1

@@ -59,6 +59,18 @@ def test_items_with_the_most_edits_allowed_are_found_at_the_target_recall(n_word
     assert recall(n_words // 10) >= 0.92
 
 
+@pytest.mark.parametrize(("n_words", "n_opening"), [(30, 15), (40, 20), (50, 25), (60, 30)])
+def test_items_with_all_edits_in_their_opening_words_are_found_as_often(n_words, n_opening):
+    items = [[f"w{item}x{n}" for n in range(n_words)] for item in range(200)]
+    table = pa.table({"item_id": range(200), "text": list(map(" ".join, items))})
+    texts = [
+        " ".join([edited(" ".join(words[:n_opening]), n_words // 10, seed), *words[n_opening:]])
+        for seed, words in enumerate(items * 5)
+    ]
+    matches = BenchmarkIndex.build(table, 0.1, 0.95).search(pa.array(texts))["matches"]
+    assert sum(map(len, matches)) / len(texts) >= 0.92
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 22, 400])
 def test_matches_are_exact_and_odd_rows_do_no_harm(spark, shard_bytes):
     item, other = prose(1, 30), prose(2, 40)
