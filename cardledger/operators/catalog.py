@@ -58,5 +58,5 @@ def feed_positions(records: DataFrame) -> DataFrame:
     )
     position = (F.col("record_id") - F.col("first_id")) / (F.col("last_id") - F.col("first_id") + 1)
     best = F.min(F.struct(-F.col("n_records"), *feed, position.alias("feed_position")))
-    listed = lookup_join(identified_cards(records), extents, feed)
+    listed = lookup_join(identified_cards(records), F.broadcast(extents), feed)
     return listed.groupBy("card_id").agg(best["feed_position"].alias("feed_position"))

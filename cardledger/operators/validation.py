@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.columns import once
 from cardledger.functions.json_text import as_written, decode_json, json_string
 from cardledger.functions.prices import cast_price, extract_usd, is_finite
 from cardledger.schemas import CARD_JSON, CARD_KEYS, PRICES_JSON
@@ -79,7 +78,10 @@ def identified_cards(records: DataFrame) -> DataFrame:
 
 
 def _with_card(records: DataFrame) -> DataFrame:
-    return records.withColumn("card", once(decode_json(F.col("card_json"), CARD_JSON)))
+    # As with ``once``, but decoded in a step of its own. Spark scales its size estimate down when
+    # the wide card is dropped, so it must see it added, or it will broadcast feeds of any size.
+    decoded = records.withColumn("card", F.array(decode_json(F.col("card_json"), CARD_JSON)))
+    return decoded.withColumn("card", F.explode_outer("card"))
 
 
 def _typed_prices(card: Column) -> Column:
