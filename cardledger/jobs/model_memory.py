@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.stamps import run_id_of, time_literal
-from cardledger.models.features import HORIZON_DAYS, LOOKBACK_PRICES, price_signals
+from cardledger.models.features import HORIZON_DAYS, LOOKBACK_PRICES, own_signals, with_novelty
 from cardledger.models.forecaster import Trainer
-from cardledger.operators.series import by_day, dated, log_rows, positive
+from cardledger.operators.series import by_day, dated, gather_cards, log_rows, positive
 from cardledger.operators.snapshot import append_history
 from cardledger.sources.ledger import Ledger
 from cardledger.sources.versioned import VersionedTable
@@ -50,17 +50,18 @@ class ModelMemory:
         usable = set() < set(notes["runs"]) <= set(names) and notes["whole_from"] <= str(since)
         if not usable:
             notes, new, since, stale = _BLANK, runs, date.min, date.min
-        with staged(self._closes(new, from_scratch=not usable), "closes") as closes:
-            first_day = closes.agg(F.min("day")).first()[0] or earliest
-            signals = price_signals(closes.drop("snapshot_ts"), first_day)
-            with staged(_from_day(signals, since), "signals") as signals:
-                fresh = Trainer.of(_from_day(signals, stale))
-                trainer = Trainer({**notes["sums"], **fresh.sums_by_day})
-                yield signals, trainer
-            kept_days = timedelta(days=self._days_needed + LATE_DAYS)
-            whole_from = max(notes["whole_from"], str(max(runs).date() - kept_days))
+        kept_days = timedelta(days=self._days_needed + LATE_DAYS)
+        whole_from = max(notes["whole_from"], str(max(runs).date() - kept_days))
+        closes = _marked(self._closes(new, from_scratch=not usable), date.fromisoformat(whole_from))
+        with staged(_signals_from(closes, since), "signals") as described:
+            first_day = described.agg(F.min("day")).first()[0] or earliest
+            signals = with_novelty(described.drop("snapshot_ts", "needed"), first_day)
+            signals = _from_day(signals, since)
+            fresh = Trainer.of(_from_day(signals, stale))
+            trainer = Trainer({**notes["sums"], **fresh.sums_by_day})
+            yield signals, trainer
             notes = {"runs": sorted(names), "whole_from": whole_from, "sums": trainer.sums_by_day}
-            self._table.publish(_trimmed(closes, date.fromisoformat(whole_from)), **notes)
+            self._table.publish(described.where("needed"), **notes)
 
     def _closes(self, runs: Sequence[datetime], from_scratch: bool) -> DataFrame:
         run_ids = [run_id_of(time_literal(run)) for run in runs]
@@ -72,14 +73,27 @@ class ModelMemory:
         if not from_scratch:
             rows = rows.unionByName(self._table.read())
         close = F.max(F.struct("snapshot_ts", "usd")).alias("close")
-        return rows.groupBy("card_id", "day").agg(close).select("card_id", "day", "close.*")
+        days = gather_cards(rows).groupBy("card_id", "day")
+        return days.agg(close).select("card_id", "day", "close.*")
 
 
 def _from_day(rows: DataFrame, day: date) -> DataFrame:
     return rows if day == date.min else rows.where(F.col("day") >= day)
 
 
-def _trimmed(closes: DataFrame, whole_from: date) -> DataFrame:
+def _marked(closes: DataFrame, whole_from: date) -> DataFrame:
+    """Say of each price whether it is ``needed`` for the signals from that day on."""
     is_recent = F.coalesce(F.lead("day", LOOKBACK_PRICES).over(by_day()) >= whole_from, F.lit(True))
     is_first = F.row_number().over(by_day()) == 1
-    return closes.withColumn("needed", is_recent | is_first).where("needed")
+    return closes.withColumn("needed", is_recent | is_first)
+
+
+def _signals_from(closes: DataFrame, day: date) -> DataFrame:
+    """The prices from ``day`` on with their signals, and the earlier ``needed`` ones without."""
+    signals = own_signals(closes)
+    if day == date.min:
+        return signals
+    is_recent = F.col("day") >= day
+    added = [name for name in signals.columns if name not in closes.columns]
+    blanked = {name: F.when(is_recent, F.col(name)) for name in added}
+    return signals.where(is_recent | F.col("needed")).withColumns(blanked)

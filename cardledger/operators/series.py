@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.columns import all_present, once
 from cardledger.functions.prices import is_finite, is_positive
 from cardledger.functions.stamps import day_of_run_id, parse_stamp
+from cardledger.operators.skew import level_out
 
 
 def time_columns(rows: DataFrame) -> list[str]:
@@ -54,6 +55,21 @@ def positive(log: DataFrame) -> DataFrame:
     return log.where(is_positive(F.col("usd")))
 
 
+def gather_cards(prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Bring each card's rows into one task, so that its aggregations and windows shuffle no more.
+
+    Of a hot card's rows that differ only in ``usd``, just the highest travels. Unusable prices
+    must therefore be filtered out first.
+    """
+    keys, others = [*by, "card_id"], [name for name in prices.columns if name != "usd"]
+
+    def highest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*others).agg(F.max("usd").alias("usd"))
+
+    rows, n_tasks = level_out(log_rows(prices, *keys), keys, highest)
+    return rows.repartition(*n_tasks, *keys)
+
+
 def observations(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per card and run, with the highest finite price logged for it.
 

@@ -1,12 +1,16 @@
 """Keeping work spread over the cluster when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.workspace import materialize
 
+# A task can sort this many narrow rows in a few hundred megabytes.
+TASK_ROWS = 1 << 21
+_KEY_SLOTS = 4096
+
 
 def lookup_join(
     rows: DataFrame,
@@ -31,6 +35,25 @@ def lookup_join(
     return rows.join(renamed, conditions, how).drop(*theirs)
 
 
+def level_out(
+    rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, list[int]]:
+    """Make ``rows`` fit to be shuffled by ``keys``, and give the first arguments of that shuffle.
+
+    One pass counts the rows by a short hash of their keys. Only the hashes that hold a hot key go
+    through ``combine``, which must keep the columns. The arguments are a number of tasks if the
+    session's own would have to spill, and otherwise none.
+    """
+    slot = F.pmod(F.xxhash64(*keys), _KEY_SLOTS)
+    sizes = dict(rows.groupBy(slot).count().collect())
+    n_rows = sum(sizes.values())
+    if hot := [at for at, size in sizes.items() if size > n_rows / _KEY_SLOTS + TASK_ROWS / 4]:
+        rows = rows.where(~slot.isin(hot)).unionByName(combine(rows.where(slot.isin(hot))))
+    n_tasks = n_rows // TASK_ROWS + 1
+    needs_more = n_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows, [n_tasks] if needs_more else []
+
+
 def is_clustered(rows: DataFrame, key: str, task: Column | None = None) -> bool:
     """Whether equal keys mostly lie together, as the runs of a log that was only appended to do.
 

@@ -2,10 +2,15 @@
 
 import uuid
 
+from pyspark.sql import functions as F
+
+from cardledger.jobs.history import migrate_log
+from cardledger.jobs.model_memory import ModelMemory
+from cardledger.operators import series, skew
 from cardledger.operators.catalog import feed_positions
 from cardledger.operators.validation import identified_cards
 from cardledger.sources.tables import read_table
-from tests.support import card_json, feed_rows, land, plan_of, settings
+from tests.support import assert_rows, card_json, feed_rows, frame, land, log_row, plan_of, settings
 
 
 def card_ids(n_cards):
@@ -19,3 +24,53 @@ def test_decoded_feeds_over_the_threshold_are_not_broadcast(spark, tmp_path):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(file.stat().st_size // 10)}):
         assert "BuildLeft" not in plan_of(feed_positions(records))
         assert "Broadcast" not in plan_of(cards.join(records, "record_id"))
+
+
+def daily_log(n_cards=1000, n_days=28):
+    ids = card_ids(n_cards)
+    return [log_row(card_id, n, 1.0 + n / 100) for n in range(n_days) for card_id in ids]
+
+
+def shuffled_by(spark, job):
+    """The numbers of rows and bytes that ``job`` writes to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, [])
+        return map(newest_first.apply, range(newest_first.size()))
+
+    last = next((stage.stageId() for stage in stages()), -1)
+    job()
+    n_rows = n_bytes = 0
+    for stage in stages():
+        if stage.stageId() <= last:
+            break
+        n_rows += stage.shuffleWriteRecords()
+        n_bytes += stage.shuffleWriteBytes()
+    return n_rows, n_bytes
+
+
+def test_a_model_cycle_shuffles_its_prices_once(spark, tmp_path, ledger):
+    rows = daily_log()
+    migrate_log(frame(spark, "price_log", rows[-1:]), ledger)
+    land(tmp_path, "price_log", rows[:-1])
+    older = read_table(spark, str(tmp_path), "price_log")
+    memory = ModelMemory(str(tmp_path / "memory"), ledger, older, 14)
+
+    def cycle():
+        with memory.knowing(ledger.runs()) as (signals, _):
+            assert signals.count() == len(rows)
+
+    assert len(rows) <= shuffled_by(spark, cycle)[0] < 1.2 * len(rows)
+
+
+def test_a_hot_card_is_combined_before_it_is_gathered(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    repeats = [log_row("hot", n % 2, 1.0 + n) for n in range(1000)]
+    log = frame(spark, "price_log", daily_log(50, 3) + repeats)
+    gathered = series.gather_cards(log)
+    assert gathered.rdd.getNumPartitions() == 12
+    assert_rows(gathered.where(F.col("card_id") == "hot").select("usd"), [(999.0,), (1000.0,)])
+    assert_rows(series.daily_prices(gathered), series.daily_prices(log).collect())
