@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.operators.series import keep_latest, observations, positive
+from cardledger.operators.series import (
+    gather_cards,
+    keep_latest,
+    observations,
+    positive,
+    time_columns,
+)
 from cardledger.sources.partitioned import PartitionedTable
 from cardledger.streaming.live_table import LiveTable
 from cardledger.workspace import staged
@@ -36,7 +42,10 @@ class PriceAlerts(LiveTable):
 
     def absorb(self, batch: DataFrame) -> None:
         """Record log rows and revise the alerts that they may affect."""
-        prices = observations(positive(batch)).withColumnRenamed("snapshot_ts", "priced_at")
+        rows = gather_cards(positive(batch).select("card_id", *time_columns(batch), "usd"))
+        prices = observations(rows).withColumnRenamed("snapshot_ts", "priced_at")
+        # With a card's prices side by side, every later file and shuffle compresses its id away.
+        prices = prices.sortWithinPartitions("card_id", "priced_at")
         places = {"month": F.trunc("day", "month"), "bucket": _bucket()}
         with (
             staged(prices.withColumns(places), "arrived") as arrived,

@@ -10,6 +10,7 @@ from cardledger.operators import series, skew
 from cardledger.operators.catalog import feed_positions
 from cardledger.operators.validation import identified_cards
 from cardledger.sources.tables import read_table
+from cardledger.streaming.price_alerts import PriceAlerts
 from tests.support import assert_rows, card_json, feed_rows, frame, land, log_row, plan_of, settings
 
 
@@ -74,3 +75,14 @@ def test_a_hot_card_is_combined_before_it_is_gathered(spark, monkeypatch):
     assert gathered.rdd.getNumPartitions() == 12
     assert_rows(gathered.where(F.col("card_id") == "hot").select("usd"), [(999.0,), (1000.0,)])
     assert_rows(series.daily_prices(gathered), series.daily_prices(log).collect())
+
+
+def test_alerts_shuffle_little_more_than_their_batch(spark, as_if_large, tmp_path):
+    land(tmp_path, "price_log", daily_log(3000))
+    batch = read_table(spark, str(tmp_path), "price_log").select(*PriceAlerts.inputs)
+    alerts = PriceAlerts(spark, str(tmp_path / "alerts"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        copy = batch.repartition("card_id").write.format("noop").mode("append")
+        _, one_shuffle = shuffled_by(spark, copy.save)
+        _, n_bytes = shuffled_by(spark, lambda: alerts.absorb(batch))
+    assert n_bytes < 2.5 * one_shuffle
