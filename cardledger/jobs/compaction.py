@@ -44,7 +44,7 @@ def compact_by_day(log: DataFrame, path: str, quarantine: PartitionedTable) -> P
         quarantine_rows(unusable, no_run, "compaction", reason, row_as_json(log))
     )
     table = PartitionedTable(log.sparkSession, path, DAILY_HISTORY, ["day"])
-    n_rows = table.replace_partitions(versions.last_row_of_day(log))
+    n_rows = table.replace_partitions(versions.last_row_of_day(log), clustered=True)
     logger.info("Compacted the log to %d rows and quarantined %d", n_rows, n_rejected)
     return table
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cardledger.functions.columns import whole
 from cardledger.functions.prices import is_finite
 from cardledger.functions.stamps import monday_of
-from cardledger.operators.series import dated, log_rows, observations
+from cardledger.operators.series import dated, log_rows, observations, time_columns
+from cardledger.operators.skew import level_out
 from cardledger.schemas import CARD_ATTRIBUTES
 
 
@@ -17,11 +18,20 @@ def last_row_of_day(log: DataFrame) -> DataFrame:
     """Each card's latest finitely priced row of each day, with the ``n_rows`` it stands for.
 
     Ties go to the highest price and then to the greatest attributes, so row order doesn't matter.
+    The log is shuffled once, into ranges of days, so each task of the result holds few days.
     """
-    rows = dated(log_rows(log, "card_id").where(is_finite(F.col("usd"))))
-    last = F.max(F.struct("snapshot_ts", "usd", *CARD_ATTRIBUTES)).alias("last")
-    days = rows.groupBy("card_id", "day").agg(last, F.count("*").alias("n_rows"))
-    return days.select("card_id", "day", "last.*", "n_rows")
+
+    def last_rows(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+        last = F.max(F.struct(*order, "usd", *CARD_ATTRIBUTES)).alias("last")
+        groups = rows.groupBy(*keys).agg(last, F.sum("n_rows").alias("n_rows"))
+        return groups.select(*keys, "last.*", "n_rows")
+
+    run, day = ["card_id", *time_columns(log)], ["day", "card_id"]
+    rows = log_rows(log, "card_id").where(is_finite(F.col("usd")))
+    rows = rows.select(*run, "usd", *CARD_ATTRIBUTES, F.lit(1).alias("n_rows"))
+    rows, n_tasks = level_out(rows, ["card_id"], lambda hot: last_rows(hot, run))
+    days = last_rows(dated(rows).repartitionByRange(*n_tasks, *day), day, "snapshot_ts")
+    return days.select("card_id", "day", "snapshot_ts", "usd", *CARD_ATTRIBUTES, "n_rows")
 
 
 def price_intervals(log: DataFrame) -> DataFrame:

@@ -92,7 +92,8 @@ class PartitionedTable:
         if not clustered:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = isolated_writer(rows.observe(written, F.count("*").alias("n_rows")))
-        writer.partitionBy(*self.partition_by).parquet(path, mode="append")
+        # Ids rarely repeat within a partition, and Snappy shrinks nothing but repeats.
+        writer.partitionBy(*self.partition_by).parquet(path, mode="append", compression="zstd")
         return written.get["n_rows"]
 
 

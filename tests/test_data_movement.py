@@ -4,9 +4,10 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from cardledger.jobs.compaction import compact_by_day
 from cardledger.jobs.history import migrate_log
 from cardledger.jobs.model_memory import ModelMemory
-from cardledger.operators import series, skew
+from cardledger.operators import series, skew, versions
 from cardledger.operators.catalog import feed_positions
 from cardledger.operators.validation import identified_cards
 from cardledger.sources.tables import read_table
@@ -86,3 +87,22 @@ def test_alerts_shuffle_little_more_than_their_batch(spark, as_if_large, tmp_pat
         _, one_shuffle = shuffled_by(spark, copy.save)
         _, n_bytes = shuffled_by(spark, lambda: alerts.absorb(batch))
     assert n_bytes < 2.5 * one_shuffle
+
+
+def test_compaction_shuffles_the_log_once_into_few_files(spark, tmp_path, ledger):
+    land(tmp_path, "price_log", rows := daily_log())
+    log, path = read_table(spark, str(tmp_path), "price_log"), tmp_path / "daily"
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        n_rows, _ = shuffled_by(spark, lambda: compact_by_day(log, str(path), ledger.quarantine))
+    assert len(rows) <= n_rows < 1.2 * len(rows)
+    assert 28 <= len(list(path.rglob("part-*"))) < 28 + 8
+
+
+def test_a_hot_card_keeps_its_last_row_and_its_count(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    repeats = [log_row("hot", 0, n % 5 - 1.0, 8 + n % 2, rarity=f"r{n % 3}") for n in range(999)]
+    found = versions.last_row_of_day(frame(spark, "price_log", [*repeats, log_row("a", 0, 1.0)]))
+    assert_rows(
+        found.select("card_id", F.hour("snapshot_ts"), "usd", "rarity", "n_rows"),
+        [("hot", 9, 3.0, "r2", 999), ("a", 8, 1.0, "common", 1)],
+    )
