@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger.functions.stamps import monday_of
 from cardledger.jobs import training
 from cardledger.jobs.ingest import ingest_to_ledger
 from cardledger.jobs.retraining import retrain_on_ledger
@@ -18,7 +19,7 @@ from cardledger.models.risk import value_at_risk
 from cardledger.models.smoothing import smoothed_forecast
 from cardledger.models.trading import replay_trades
 from cardledger.operators.runs import plan_runs, records_of
-from cardledger.operators.series import daily_prices
+from cardledger.operators.series import daily_prices, gather_cards, positive
 from cardledger.sources.ledger import Ledger
 from cardledger.sources.partitioned import PartitionedTable
 from cardledger.sources.tables import read_table
@@ -78,10 +79,13 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The ratios look only backwards. ``target_usd``, the price a week later, is the label.
     """
-    daily = daily_prices(read_table(spark, data_dir, "price_log"), by=["set_code"])
+    log = read_table(spark, data_dir, "price_log").select("set_code", "card_id", "stamp", "usd")
+    daily = daily_prices(gather_cards(positive(log), by=["set_code"]), by=["set_code"])
     path = scratch_path(spark, "features")
     table = PartitionedTable(spark, path, features.RATIO_FEATURES, ["day"])
-    table.append(features.ratio_features(daily))
+    # A card's days of one week travel side by side, so the shuffle compresses its id away.
+    rows = features.ratio_features(daily).withColumn("week", monday_of(F.col("day")))
+    table.append(rows.hint("rebalance", "week"), clustered=True)
     return table.read()
 
 

@@ -10,6 +10,7 @@ from cardledger.jobs.model_memory import ModelMemory
 from cardledger.operators import series, skew, versions
 from cardledger.operators.catalog import feed_positions
 from cardledger.operators.validation import identified_cards
+from cardledger.plans.modelling import forecast_features
 from cardledger.sources.tables import read_table
 from cardledger.streaming.price_alerts import PriceAlerts
 from tests.support import assert_rows, card_json, feed_rows, frame, land, log_row, plan_of, settings
@@ -106,3 +107,9 @@ def test_a_hot_card_keeps_its_last_row_and_its_count(spark, monkeypatch):
         found.select("card_id", F.hour("snapshot_ts"), "usd", "rarity", "n_rows"),
         [("hot", 9, 3.0, "r2", 999), ("a", 8, 1.0, "common", 1)],
     )
+
+
+def test_features_are_shuffled_once_by_card_and_once_for_storing(spark, tmp_path):
+    land(tmp_path, "price_log", rows := daily_log())
+    n_rows, _ = shuffled_by(spark, lambda: forecast_features(spark, str(tmp_path)))
+    assert 2 * len(rows) <= n_rows < 2.2 * len(rows)
