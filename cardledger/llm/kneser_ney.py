@@ -14,17 +14,25 @@ A text's log-probability is the sum of these over its n-grams, wherever each one
 
 import contextlib
 import functools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.llm.arrays import SortedHashes, sums
-from cardledger.llm.batches import annotate, other_columns, to_hashes, to_lists, valid_text
-from cardledger.llm.ngram_counts import MAX_PASSES, counted_ngrams, suffix_keys, word_grams
+from cardledger.llm.arrays import SortedHashes, firsts, sums
+from cardledger.llm.batches import other_columns, sliced, slices, to_hashes, valid_text
+from cardledger.llm.ngram_counts import (
+    counted_ngrams,
+    pack,
+    suffix_keys,
+    sums_by,
+    unpack,
+    word_grams,
+)
 from cardledger.operators.skew import lookup_join
 from cardledger.workspace import materialize, short_lived_shuffles, staged
 
@@ -35,8 +43,17 @@ DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # Weights are whole multiples of this, so that their sum is the same in any order.
 WEIGHT_UNIT = 2.0**-26
 MAX_FILTER_CELLS = 1 << 21
-# More lookups in the table than this are made in several passes, which take turns on the disk.
+# Texts that may need more lookups than this are scored in passes, which take turns on the disk.
 PASS_LOOKUPS = 1 << 22
+MAX_PASSES = 3
+# A task holds about this many of the table's weights while it answers the lookups for them.
+SHARD_WEIGHTS = 1 << 19
+
+_UNPACKED_BYTES = 1 << 22
+_SCORES = dict.fromkeys(["_text", "weight", "n_tokens"], pa.int64()) | {"unseen": pa.float64()}
+_SCORE_COLUMNS = "_text long, weight long, n_tokens long, unseen double"
+_DEALT = {"shard": pa.int64(), "packed": pa.binary()}
+_DEALT_COLUMNS = "shard long, packed binary"
 
 
 def language_key() -> Column:
@@ -121,48 +138,36 @@ def fit_ngram_model(
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """The ``log_perplexity`` of each distinct ``text`` and ``lang``, beside their hashes.
+    """The ``log_perplexity`` of each distinct ``text`` and ``lang``, beside their hash.
 
     That is the mean negative natural log-probability of the text's words and end. In a language
     that the model never saw, all of them are unseen.
     """
-    order, languages, unseen = model.order, model.languages, model.unseen
-    stored, common, common_weights = model.stored, model.common, model.common_weights
-
-    def score_slice(texts: pa.Array, language: pa.Array) -> dict:
-        grams, offsets = word_grams(texts, to_hashes(language), order)
-        keys = np.column_stack(suffix_keys(grams)[1:]).ravel()
-        passed = np.flatnonzero(stored.passes(keys))
-        places = common.find(keys[passed])
-        rare = passed[places < 0]
-        return {
-            "n_tokens": np.diff(offsets) - 1,
-            "unseen": unseen[languages.find(to_hashes(language))],
-            "common": sums(common_weights.take(places), np.searchsorted(passed, order * offsets)),
-            "rare": to_lists(keys[rare].view(np.int64), np.searchsorted(rare, order * offsets)),
-        }
-
-    identity = _identity()
-    keyed = docs.withColumns(identity).select(*identity, "text")
-    schema = "n_tokens long, unseen double, common long, rare array<long>"
-    scored = annotate(keyed, score_slice, schema, [valid_text(), F.col("_language")])
-    scored = scored.drop("text").dropDuplicates(list(identity))
-    with contextlib.ExitStack() as tables, short_lived_shuffles(docs.sparkSession):
-        scored = tables.enter_context(staged(scored, "scores"))
-        n_lookups = scored.agg(F.sum(F.size("rare"))).first()[0] or 0
-        n_passes = min(n_lookups // PASS_LOOKUPS + 1, MAX_PASSES)
-        rare = scored.select(*identity, F.explode("rare").alias("key"))
-        weights, summed = model.weights.select("key", _weight()), F.sum("weight").alias("weight")
+    spark = docs.sparkSession
+    keyed = docs.withColumns(_identity())
+    keyed = keyed.select("_text", valid_text().alias("text"), language_key().alias("language"))
+    # A word and its separator take at least two bytes.
+    most_words = (keyed.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // 2
+    n_rare = model.weights.count() - len(model.common)
+    n_passes = min(model.order * most_words // PASS_LOOKUPS + 1, MAX_PASSES) if n_rare else 1
+    n_shards = max(n_rare // SHARD_WEIGHTS + 1, spark.sparkContext.defaultParallelism)
+    in_memory = model.languages, model.unseen, model.stored, model.common, model.common_weights
+    with contextlib.ExitStack() as tables, short_lived_shuffles(spark):
+        shared = spark.sparkContext.broadcast(cloudpickle.dumps(in_memory))
+        tables.callback(shared.destroy)
+        weights = _deal_weights(model.weights, n_shards).withColumn("is_lookup", F.lit(False))
         parts = []
         for number in range(n_passes):
-            own = F.pmod("key", n_passes) == number
-            found = lookup_join(rare.where(own), weights.where(own), ["key"])
-            parts.append(tables.enter_context(staged(found.groupBy(*identity).agg(summed), "rare")))
-        found = functools.reduce(DataFrame.union, parts).groupBy(*identity).agg(summed)
-        mended = scored.drop("rare").join(found, list(identity), "left").fillna(0, "weight")
-        mean = (F.col("common") + F.col("weight")) * WEIGHT_UNIT / F.col("n_tokens")
+            own = keyed.where(F.pmod("_text", n_passes) == number)
+            scored = _score_from_memory(own, model.order, shared, n_shards)
+            dealt = scored.withColumn("is_lookup", F.lit(True))
+            dealt = dealt.unionByName(weights, allowMissingColumns=True)
+            parts.append(tables.enter_context(staged(_look_up(dealt, n_shards), "scores")))
+        # Every copy of a text has added the same weight.
+        mean = F.expr("weight div n_copies") * WEIGHT_UNIT / F.col("n_tokens")
         cost = (-F.col("unseen") - mean).alias("log_perplexity")
-        return materialize(mended.select(*identity, cost), "perplexities")
+        scores = functools.reduce(DataFrame.union, parts).select("_text", cost)
+        return materialize(scores, "perplexities")
 
 
 def with_log_perplexity(docs: DataFrame, scores: DataFrame) -> DataFrame:
@@ -198,18 +203,21 @@ def _estimate(
 
     def interpolated(grams: DataFrame, handed_on: Column, otherwise: Column) -> DataFrame:
         p = kept / total + handed_on
-        return store(grams.select("key", "seen", p.alias("p"), _units(p / otherwise).alias("gain")))
+        return grams.select("key", "seen", p.alias("p"), _units(p / otherwise).alias("gain"))
 
     # Each language's words are interpolated with the uniform distribution over them and one more.
     share = (1 - F.sum(kept) / F.sum(n)) / (F.count("*") + 1)
     words, uniform = discounted(1), F.col("uniform")
     languages = store(words.groupBy("context").agg(F.sum(n).alias("total"), share.alias("uniform")))
     words = words.join(F.broadcast(languages), "context")
-    level = interpolated(words, uniform, uniform / UNKNOWN_WORDS)
+    words = interpolated(words, uniform, uniform / UNKNOWN_WORDS)
+    level, rare_words = store(words.where(seen >= min_count)), words.where(seen < min_count)
     weights = level
     for size in range(2, order + 1):
         grams, whole = discounted(size), seen if size == order else total
-        totals = counts.where((length == size - 1) & (whole > 0))
+        # What is too rare for the model itself is the context of nothing in it.
+        may_be_context = seen.isNull() | (seen >= min_count)
+        totals = counts.where((length == size - 1) & (whole > 0) & may_be_context)
         totals = totals.select(F.col("key").alias("context"), whole.alias("total"))
         contexts = store(
             totals.unionByName(grams.select("context", "kept", "seen"), allowMissingColumns=True)
@@ -218,20 +226,118 @@ def _estimate(
             .where(kept.isNotNull())
             .select("context", "total", "seen", (1 - kept / total).alias("rest"))
         )
-        lower = level.where(seen >= min_count).select(F.col("key").alias("suffix"), "p")
+        lower = level.select(F.col("key").alias("suffix"), "p")
         grams = lookup_join(grams, contexts.drop("seen"), ["context"])
         handed_on = F.col("rest") * F.col("p")
-        level = interpolated(lookup_join(grams, lower, ["suffix"]), handed_on, handed_on)
+        level = store(interpolated(lookup_join(grams, lower, ["suffix"]), handed_on, handed_on))
         backoff = _units(F.col("rest")).alias("backoff")
         for more in level, contexts.select(F.col("context").alias("key"), "seen", backoff):
             weights = weights.unionByName(more, allowMissingColumns=True)
     both = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("gain", "backoff"))
     weights = weights.groupBy("key").agg(F.max(seen).alias("seen"), *both)
-    return languages.toArrow().sort_by("context"), weights
+    rare_words = rare_words.select("key", "seen", "gain", F.lit(0).cast("long").alias("backoff"))
+    return languages.toArrow().sort_by("context"), weights.unionByName(rare_words)
+
+
+def _score_from_memory(texts: DataFrame, order: int, shared: Broadcast, n_shards: int) -> DataFrame:
+    """A row with each text's common weights, and rows of its other keys, packed by shard."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages, unseen, stored, common, common_weights = cloudpickle.loads(shared.value)
+        for batch in sliced(batches):
+            names, language = to_hashes(batch["_text"]), to_hashes(batch["language"])
+            grams, offsets = word_grams(batch["text"], language, order)
+            keys = np.column_stack(suffix_keys(grams)[1:]).ravel()
+            passed = np.flatnonzero(stored.passes(keys))
+            places = common.find(keys[passed])
+            yield _batch(
+                _SCORES | _DEALT,
+                _text=batch["_text"],
+                weight=sums(common_weights.take(places), np.searchsorted(passed, order * offsets)),
+                n_tokens=np.diff(offsets) - 1,
+                unseen=unseen[languages.find(language)],
+                shard=names % n_shards,
+            )
+            rare = passed[places < 0]
+            owners = np.repeat(names, np.diff(np.searchsorted(rare, order * offsets)))
+            yield _batch(_SCORES | _DEALT, **_by_shard(keys[rare], owners, n_shards))
+
+    return texts.mapInArrow(score, f"{_SCORE_COLUMNS}, {_DEALT_COLUMNS}")
+
+
+def _deal_weights(weights: DataFrame, n_shards: int) -> DataFrame:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(_by_shard(*map(to_hashes, batch.columns), n_shards))
+
+    return weights.select("key", _weight()).mapInArrow(deal, _DEALT_COLUMNS)
+
+
+def _look_up(dealt: DataFrame, n_shards: int) -> DataFrame:
+    """Add up each text's weights.
+
+    A task takes in its shard of the table and streams the lookups past it. The answers go back to
+    the shards of their texts packed, so a text has no row for each key or shard that it asked.
+    """
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, table, weights = [np.zeros((2, 0), np.uint64)], None, None
+        for batch in batches:
+            is_lookup = batch["is_lookup"].to_numpy(zero_copy_only=False)
+            held.append(unpack(batch["packed"].filter(~is_lookup), 2))
+            if not is_lookup.any():
+                continue
+            if table is None:
+                keys, weights = np.hstack(held)
+                table, weights = SortedHashes(keys), np.append(weights.view(np.int64), 0)
+            yield batch.filter(batch["packed"].is_null()).select(list(_SCORES | _DEALT))
+            for keys, owners in _pairs(batch["packed"].filter(is_lookup)):
+                starts = np.flatnonzero(firsts(owners))
+                found = np.add.reduceat(weights.take(table.find(keys)), starts).view(np.uint64)
+                yield _batch(_SCORES | _DEALT, **_by_shard(owners[starts], found, n_shards))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(list(_SCORES)).drop_null()
+            for owners, answers in _pairs(batch["packed"]):
+                at, found = sums_by(owners, answers.view(np.int64))
+                yield _batch(_SCORES, _text=owners[at].view(np.int64), weight=found)
+
+    shard = F.col("shard").cast("int")
+    found = (
+        dealt.repartitionById(n_shards, shard)
+        .sortWithinPartitions("is_lookup")
+        .mapInArrow(look_up, f"{_SCORE_COLUMNS}, {_DEALT_COLUMNS}")
+        .repartitionById(n_shards, shard)
+        .mapInArrow(add_up, _SCORE_COLUMNS)
+    )
+    return found.groupBy("_text").agg(
+        F.sum(F.col("weight").cast("decimal(19, 0)")).alias("weight"),
+        F.count("n_tokens").alias("n_copies"),
+        *(F.max(name).alias(name) for name in ("n_tokens", "unseen")),
+    )
+
+
+def _pairs(packed: pa.Array) -> Iterator[np.ndarray]:
+    packed = packed.drop_null()
+    return (unpack(packed[part], 2) for part in slices(packed, _UNPACKED_BYTES))
+
+
+def _by_shard(keys: np.ndarray, values: np.ndarray, n_shards: int) -> dict[str, pa.Array]:
+    shards = (keys % n_shards).astype(np.min_scalar_type(n_shards))
+    in_order = np.argsort(shards, kind="stable")
+    return pack(shards[in_order], np.vstack([keys[in_order], values[in_order]]))
+
+
+def _batch(types: dict[str, pa.DataType], **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """A batch in which the columns that are not given are null."""
+    size = len(next(iter(columns.values())))
+    blank = {name: pa.nulls(size, kind) for name, kind in types.items()}
+    return pa.record_batch(blank | columns, pa.schema(types))
 
 
 def _identity() -> dict[str, Column]:
-    return {"_text": F.xxhash64(valid_text()), "_language": language_key()}
+    return {"_text": F.xxhash64(valid_text(), language_key())}
 
 
 def _units(ratio: Column) -> Column:

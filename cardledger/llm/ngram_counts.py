@@ -1,12 +1,12 @@
 """Exact counts and continuation counts of word n-grams, on the words' own 64-bit hashes.
 
-The n-grams are dealt into shards by their last two words, and travel as packed arrays. A shard thus
-holds every n-gram that ends in one of its bigrams, and can count their shorter forms by itself.
+The n-grams are dealt into shards by their last word but one, and travel as packed arrays. A shard
+thus sees all that comes before and after its words, and can count them and their n-grams by itself.
+The n-grams of a very frequent word are dealt by their last word too, and its counts are added up.
 """
 
 import contextlib
 import functools
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.llm.arrays import chain, firsts, mix
+from cardledger.llm.arrays import chain, firsts, mix, ranges
 from cardledger.llm.batches import sliced, to_hashes
+from cardledger.llm.counting import count_keys
 from cardledger.llm.texts import Texts, with_history
 from cardledger.workspace import short_lived_shuffles, staged
 
@@ -26,7 +27,9 @@ SHARD_BYTES = 1 << 21
 TALLY_BYTES = 1 << 22
 # The n-grams are several times the size of their text, so the shards take turns on the disk.
 PASS_BYTES = 1 << 25
-MAX_PASSES = 6
+MAX_PASSES = 4
+# Very frequent words are sought in this share of the texts, which evens out shards and no more.
+BALANCING_SHARE = 0.01
 
 _COLUMNS = "length", "key", "context", "suffix", "n", "seen", "total"
 
@@ -53,6 +56,22 @@ def suffix_keys(grams: np.ndarray) -> list[np.ndarray]:
     return keys
 
 
+def pack(shards: np.ndarray, matrix: np.ndarray) -> dict[str, pa.Array]:
+    """The ``shard`` and the ``packed`` columns of each run of equal shards, row after row."""
+    starts = np.flatnonzero(firsts(shards))
+    cells = [part.tobytes() for part in np.split(matrix, starts, axis=1)[1:]]
+    return {"shard": pa.array(shards[starts], pa.int64()), "packed": pa.array(cells, pa.binary())}
+
+
+def unpack(packed: pa.Array, height: int) -> np.ndarray:
+    """The matrices that ``pack`` made these values of, side by side."""
+    cells = Texts.of(packed)
+    values, offsets = cells.data.view(np.uint64), cells.offsets // 8
+    widths = np.diff(offsets) // height
+    at, step = ranges(offsets[:-1], widths), np.repeat(widths, widths)
+    return np.vstack([values[at + row * step] for row in range(height)])
+
+
 @contextlib.contextmanager
 def counted_ngrams(corpus: DataFrame, order: int, min_count: int) -> Iterator[DataFrame]:
     """Count every n-gram in ``text`` by ``language``, into a table that lasts for a ``with`` block.
@@ -67,89 +86,144 @@ def counted_ngrams(corpus: DataFrame, order: int, min_count: int) -> Iterator[Da
     """
     n_bytes = corpus.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     n_passes = min(n_bytes // PASS_BYTES + 1, MAX_PASSES)
-    side = n_passes * (math.isqrt(n_bytes // SHARD_BYTES) // n_passes + 1)
+    n_shards = n_passes * (n_bytes // SHARD_BYTES // n_passes + 1)
     with contextlib.ExitStack() as tables:
         parts = []
-        for number in range(n_passes):
-            dealt = _deal(corpus, order, side, number, n_passes)
-            with short_lived_shuffles(corpus.sparkSession):
-                parts.append(tables.enter_context(staged(_count(dealt, order, min_count), "grams")))
-        yield functools.reduce(DataFrame.union, parts)
-
-
-def _deal(corpus: DataFrame, order: int, side: int, number: int, n_passes: int) -> DataFrame:
-    """One pass's n-grams with their counts, packed by their cell in a square of shards."""
+        with short_lived_shuffles(corpus.sparkSession):
+            spread = _spread_slots(corpus, order)
+            for number in range(n_passes):
+                dealt = _deal(corpus, order, spread, range(number, n_shards, n_passes))
+                counts = _count(dealt, order, spread, min_count)
+                parts.append(tables.enter_context(staged(counts, "grams")))
+            found = functools.reduce(DataFrame.union, parts)
+            summed = tables.enter_context(staged(_summed(found.where("partial")), "sums"))
+        yield found.where("NOT partial").drop("partial").unionByName(summed)
+
+
+def _spread_slots(corpus: DataFrame, order: int) -> np.ndarray:
+    """Flags, by the last bits of a token, for the tokens that are counted in many shards."""
+    if order < 3:
+        # Bigrams don't show what comes before their first word.
+        return np.ones(1, bool)
+    sample = corpus.select("text").sample(BALANCING_SHARE, seed=0)
+    words = count_keys(sample, lambda batch: Texts.of(batch["text"]).words().hashes())
+    frequent = words.where(F.col("n") > BALANCING_SHARE * SHARD_BYTES / 32).toArrow()
+    tokens = np.append(to_hashes(frequent["key"]), [START, END])
+    spread = np.zeros(1 << (64 * len(tokens)).bit_length(), bool)
+    spread[tokens & len(spread) - 1] = True
+    return spread
+
+
+def _is_spread(tokens: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    return spread.take((tokens & len(spread) - 1).view(np.int64))
+
+
+def _deal(corpus: DataFrame, order: int, spread: np.ndarray, shards: range) -> DataFrame:
+    """The n-grams of one pass's ``shards`` with their counts, packed by shard."""
+
+    def shard_of(grams: np.ndarray) -> np.ndarray:
+        dealt_by = chain(grams[-2], grams[-1] * _is_spread(grams[-2], spread))
+        return ((dealt_by >> 32) * shards.stop >> 32).astype(np.uint32)
 
     def own_grams(batch: pa.RecordBatch) -> np.ndarray:
         grams, _ = word_grams(batch["text"], to_hashes(batch["language"]), order)
-        own = grams.compress((grams[-1] >> 32) % n_passes == number, axis=1)
-        return np.vstack([own, np.ones(own.shape[1], np.uint64)])
+        return grams.compress(shard_of(grams) % shards.step == shards.start, axis=1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, TALLY_BYTES):
-            counted = _add_up(np.hstack([own_grams(part) for part in sliced([batch])]))
-            row, column = (counted[-3:-1] >> 32).astype(np.int64) % side
-            shards = row * side + column
-            # With equal languages side by side, the shuffle compresses them away.
-            by_shard = np.argsort(shards << 16 | (counted[0] >> 48).astype(np.int64))
-            shards, packed = shards[by_shard], counted.T[by_shard]
-            starts = np.flatnonzero(firsts(shards))
-            cells = [part.tobytes() for part in np.split(packed, starts)[1:]]
-            yield pa.record_batch({"shard": shards[starts], "grams": pa.array(cells, pa.binary())})
+            grams = np.hstack([own_grams(part) for part in sliced([batch])])
+            shard, keys = shard_of(grams).astype(np.uint64), suffix_keys(grams)[-1]
+            # With equal languages and words side by side, the shuffle compresses them away.
+            likeness = grams[0] >> 58 << 58 | grams[-2] << 52 >> 6 | grams[-1] << 54 >> 18
+            bits = shards.stop.bit_length()
+            by_shard = np.argsort(shard << 64 - bits | (likeness | keys >> 28) >> bits)
+            starts = np.flatnonzero(firsts(keys[by_shard]))
+            at, n = by_shard[starts], np.diff(starts, append=len(keys)).view(np.uint64)
+            yield pa.record_batch(pack(shard[at], np.vstack([grams.take(at, axis=1), n])))
 
-    return corpus.mapInArrow(deal, "shard long, grams binary")
+    return corpus.mapInArrow(deal, "shard long, packed binary")
 
 
-def _count(dealt: DataFrame, order: int, min_count: int) -> DataFrame:
+def _count(dealt: DataFrame, order: int, spread: np.ndarray, min_count: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted = np.zeros((order + 2, 0), np.uint64)
         for batch in batches:
-            more = Texts.of(batch["grams"]).data.view(np.uint64).reshape(-1, order + 2)
-            counted = _add_up(np.hstack([counted, more.T]))
-        yield from _summarize(counted[:-1], counted[-1].astype(np.int64), min_count)
+            counted = _add_up(np.hstack([counted, unpack(batch["packed"], order + 2)]))
+        yield from _summarize(counted[:-1], counted[-1].astype(np.int64), spread, min_count)
 
     schema = ", ".join(f"{name} long" for name in _COLUMNS)
+    return dealt.groupBy("shard").applyInArrow(count, f"{schema}, partial boolean")
+
+
+def _summed(partial: DataFrame) -> DataFrame:
     links = (F.max(name).alias(name) for name in ("context", "suffix"))
     totals = (F.sum(name).alias(name) for name in ("n", "seen", "total"))
-    found = dealt.groupBy("shard").applyInArrow(count, schema)
-    return found.groupBy("length", "key").agg(*links, *totals)
+    return partial.groupBy("length", "key").agg(*links, *totals)
+
 
+def _summarize(
+    grams: np.ndarray, seen: np.ndarray, spread: np.ndarray, min_count: int
+) -> Iterator[pa.RecordBatch]:
+    """A shard's part of the table, from its distinct n-grams of the full order.
 
-def _summarize(grams: np.ndarray, seen: np.ndarray, min_count: int) -> Iterator[pa.RecordBatch]:
-    """A shard's part of the table, from its distinct n-grams of the full order."""
+    Rows that other shards add to are ``partial``.
+    """
     order = len(grams) - 1
+    if order >= 3:
+        # Something follows every word, so these hold all bigrams that end in the shard's own words.
+        own = ~_is_spread(grams[-2], spread)
+        before = grams[[0, -3, -2]].compress(own, axis=1)
+        at, n = sums_by(suffix_keys(before)[-1], seen[own])
+        own_words = _described(*_shortened(before.take(at, axis=1), n, n))
     # A start is only ever a context.
     n = np.where(grams[-1] == START, 0, seen)
     for length in range(order, 0, -1):
-        *_, suffix, key = suffix_keys(grams)
-        context = suffix_keys(grams[:-1])[-1]
-        own = {"key": key, "context": context, "suffix": suffix, "n": n, "seen": seen}
+        kept = seen >= min_count if length > 1 else _is_spread(grams[-1], spread)
+        described = _described(grams.compress(kept, axis=1), n[kept], seen[kept])
+        yield _rows(length, partial=length == 1, **described)
         if length == 1:
-            yield _rows(length, **own)
             return
-        yield _rows(length, **own).filter(seen >= min_count)
         yield _rows(-length, key=np.arange(1, 5), n=np.bincount(n[n < 5], minlength=5)[1:])
         if length < order:
-            at, total = _sums_by(context, n)
+            context = suffix_keys(grams[:-1])[-1]
+            at, total = sums_by(context, n)
+            if length == 2:
+                # The own words and their totals are both in the order of their keys.
+                own = ~_is_spread(grams[-2, at], spread)
+                yield _rows(1, partial=False, **own_words, total=total[own])
+                at, total = at[~own], total[~own]
             yield _rows(length - 1, key=context[at], total=total)
-        at, n, seen = _sums_by(suffix, np.sign(n), seen)
-        grams = np.delete(grams, 1, axis=0).take(at, axis=1)
+        grams, n, seen = _shortened(grams, n, seen)
+
+
+def _shortened(grams: np.ndarray, n: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The suffixes of distinct n-grams, how many tokens come before each, and its count."""
+    shorter = np.delete(grams, 1, axis=0)
+    at, n, seen = sums_by(suffix_keys(shorter)[-1], np.sign(n), seen)
+    return shorter.take(at, axis=1), n, seen
+
+
+def _described(grams: np.ndarray, n: np.ndarray, seen: np.ndarray) -> dict[str, np.ndarray]:
+    *_, suffix, key = suffix_keys(grams)
+    context = suffix_keys(grams[:-1])[-1]
+    return {"key": key, "context": context, "suffix": suffix, "n": n, "seen": seen}
 
 
-def _rows(length: int, **columns: np.ndarray) -> pa.RecordBatch:
+def _rows(length: int, partial: bool = True, **columns: np.ndarray) -> pa.RecordBatch:
     size = len(columns["key"])
     given = {name: values.view(np.int64) for name, values in columns.items()}
     blank = dict.fromkeys(_COLUMNS, pa.nulls(size, pa.int64()))
-    return pa.record_batch(blank | given | {"length": np.full(size, length)})
+    constants = {"length": np.full(size, length), "partial": np.full(size, partial)}
+    return pa.record_batch(blank | given | constants)
 
 
 def _add_up(counted: np.ndarray) -> np.ndarray:
     """Unite the equal columns of a matrix of n-grams whose last row holds their counts."""
-    at, n = _sums_by(suffix_keys(counted[:-1])[-1], counted[-1])
+    at, n = sums_by(suffix_keys(counted[:-1])[-1], counted[-1])
     return np.vstack([counted[:-1].take(at, axis=1), n])
 
 
-def _sums_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+def sums_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """One position of each distinct key, and its sum in each array of values."""
     by_key = np.argsort(keys)
     starts = np.flatnonzero(firsts(keys[by_key]))

@@ -25,7 +25,7 @@ from cardledger.llm.ngram_counts import END, START, suffix_keys
 from cardledger.llm.quality_rules import apply_rules, measure_texts
 from cardledger.llm.texts import Texts
 from tests.llm.corpora import documents, prose, with_clashing_columns, words_of
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, shuffled_by
 
 
 def trigrams(text):
@@ -130,6 +130,29 @@ def test_scores_are_the_same_however_the_model_is_sharded_and_looked_up(spark, m
     assert from_table == pytest.approx(from_memory, rel=1e-9)
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_weights_are_the_same_whichever_words_are_spread_over_shards(spark, monkeypatch, order):
+    rows = [(n, prose(n % 9, 150, "a b c d"), ["xx", None][n % 2]) for n in range(30)]
+    docs = documents(spark, [*rows, (30, None, "xx")], ", lang string")
+    in_one_shard = fit_ngram_model(docs, order, min_count=2).weights.toPandas().set_index("key")
+    monkeypatch.setattr(ngram_counts, "SHARD_BYTES", 1000)
+    monkeypatch.setattr(ngram_counts, "PASS_BYTES", 8000)
+    monkeypatch.setattr(ngram_counts, "BALANCING_SHARE", 1.0)
+    spread = fit_ngram_model(docs, order, min_count=2).weights.toPandas().set_index("key")
+    assert sorted(spread.index) == sorted(in_one_shard.index)
+    differences = (spread - in_one_shard).abs().max()
+    assert differences.seen == 0
+    assert max(differences.gain, differences.backoff) <= 1
+
+
+def test_lookups_in_the_table_do_not_travel_row_by_row(spark, as_if_large):
+    texts = [prose(seed, 2000) for seed in range(10)]
+    docs = documents(spark, [(0, text, "xx") for text in texts], ", lang string")
+    model = fit_ngram_model(docs, common_ngrams=10)
+    n_rows, _ = shuffled_by(spark, lambda: kneser_ney.score_texts(docs, model))
+    assert n_rows < 1000
+
+
 def test_each_language_has_its_own_band(spark):
     usual = [(band, 5.0 * band + step / 10, 50, 25) for band in (1, 2) for step in range(-5, 6)]
     unusual = [(1, 10.0, 50, 0), *[(2, 5.0, 50, 0)] * 9]

@@ -5,7 +5,7 @@ import importlib
 import io
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
@@ -128,6 +128,27 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
     return text.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
+def shuffled_by(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
+    """The numbers of rows and bytes that ``job`` writes to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, [])
+        return map(newest_first.apply, range(newest_first.size()))
+
+    last = next((stage.stageId() for stage in stages()), -1)
+    job()
+    n_rows = n_bytes = 0
+    for stage in stages():
+        if stage.stageId() <= last:
+            break
+        n_rows += stage.shuffleWriteRecords()
+        n_bytes += stage.shuffleWriteBytes()
+    return n_rows, n_bytes
+
+
 def sql_of(query: Query) -> str | None:
     """The DuckDB statement that stands beside a query, if there is one."""
     return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)

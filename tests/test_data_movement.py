@@ -13,7 +13,17 @@ from cardledger.operators.validation import identified_cards
 from cardledger.plans.modelling import forecast_features
 from cardledger.sources.tables import read_table
 from cardledger.streaming.price_alerts import PriceAlerts
-from tests.support import assert_rows, card_json, feed_rows, frame, land, log_row, plan_of, settings
+from tests.support import (
+    assert_rows,
+    card_json,
+    feed_rows,
+    frame,
+    land,
+    log_row,
+    plan_of,
+    settings,
+    shuffled_by,
+)
 
 
 def card_ids(n_cards):
@@ -34,27 +44,6 @@ def daily_log(n_cards=1000, n_days=28):
     return [log_row(card_id, n, 1.0 + n / 100) for n in range(n_days) for card_id in ids]
 
 
-def shuffled_by(spark, job):
-    """The numbers of rows and bytes that ``job`` writes to shuffles."""
-    context = spark.sparkContext._jsc.sc()
-
-    def stages():
-        context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, [])
-        return map(newest_first.apply, range(newest_first.size()))
-
-    last = next((stage.stageId() for stage in stages()), -1)
-    job()
-    n_rows = n_bytes = 0
-    for stage in stages():
-        if stage.stageId() <= last:
-            break
-        n_rows += stage.shuffleWriteRecords()
-        n_bytes += stage.shuffleWriteBytes()
-    return n_rows, n_bytes
-
-
 def test_a_model_cycle_shuffles_its_prices_once(spark, tmp_path, ledger):
     rows = daily_log()
     migrate_log(frame(spark, "price_log", rows[-1:]), ledger)
