@@ -85,7 +85,8 @@ def _fit_for_variants(text: Column) -> Column:
 
     def step(state: Column, token: Column) -> Column:
         rest, depth, seen = state["rest"], state["depth"], state["seen"]
-        name = F.try_parse_json(F.btrim(token, F.lit(" \t\r\n:"))).cast("string")
+        listed = F.concat(F.lit("["), F.btrim(token, F.lit(" \t\r\n:")), F.lit("]"))
+        name = F.get(F.from_json(listed, "array<string>"), 0)
         key = F.struct(depth.alias("depth"), name.alias("name"))
         is_key, opens, closes = token.endswith(":"), token == "{", token == "}"
         renamed = F.concat(F.lit(f'"{OVERRIDDEN}'), F.octet_length(rest), F.lit('":'))
